@@ -3,13 +3,13 @@
 Spark's CSV reader binds the columns of many files by position, and its casts accept text such as
 ``3d`` while refusing ``2.0`` as an integer. These expressions apply the shop's own rules instead.
 Each reader gives null for text that is not of its type.
+
+The functions take the plain name of a text column and return Spark SQL. Every load builds dozens of
+these expressions, which takes seconds through the Column API and no time as text.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The spellings of "no value" that spreadsheets and data frame tools write.
 NULL_MARKERS = (
     "",
@@ -35,7 +35,8 @@ NULL_MARKERS = (
 
 # Possessive quantifiers keep these patterns linear and off the stack on cells of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL_AND_COMMA = rf'("{_QUOTED_TEXT}"|[^,]*+),'
+# The group leaves out a cell's enclosing quotes. A cell with stray quotes runs to the next comma as it is.
+_CELL_AND_COMMA = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
 _LAST_CELL_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _NOT_ZERO = r"\A[^1-9eE]*+[1-9]"
@@ -43,64 +44,60 @@ _OVER_19_DIGITS = r"\A[^1-9]*+(?:[0-9]\.?+){19}[0.]*+[1-9]"
 _DAY_OR_SECOND = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def split_record(record: Column) -> Column:
-    """A record's cells, still in their quotes. Most records have none and take the plain split."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+def split_record(record: str) -> str:
+    """A record's cells without their enclosing quotes. Most records have none and take the plain split."""
+    quote_aware = f"regexp_extract_all({record} || ',', r'{_CELL_AND_COMMA}', 1)"
+    return f"""if(contains({record}, '"'), {quote_aware}, split({record}, ','))"""
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """True if the line's last cell opens a quote that it does not close, so the record goes on."""
-    return line.contains('"') & line.rlike(_LAST_CELL_OPEN)
+def ends_inside_quotes(line: str) -> str:
+    """True if the line's last cell opens a quote that it does not close, so that the record goes on."""
+    return f"""contains({line}, '"') AND {line} RLIKE r'{_LAST_CELL_OPEN}'"""
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def has_unpaired_quote(line: str) -> str:
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
 
 
-def unquote(cell: Column) -> Column:
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _single_quotes(cell: str) -> str:
+    return f"""replace({cell}, '""', '"')"""
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: str) -> str:
     """The column names in a header line. An empty file has none."""
-    return F.coalesce(F.transform(split_record(header), unquote), F.array())
+    return f"coalesce(transform({split_record(header)}, name -> {_single_quotes('name')}), array())"
+
 
+def has_value(cell: str) -> str:
+    return f"{cell} NOT IN {NULL_MARKERS}"
 
-def null_if_marker(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_MARKERS), text)
 
+def read_text(cell: str) -> str:
+    return f"CASE WHEN {has_value(cell)} THEN {_single_quotes(cell)} END"
 
-def read_float(text: Column) -> Column:
+
+def read_float(cell: str) -> str:
     """A finite decimal number, with optional sign, exponent and spaces around it."""
-    value = text.try_cast("double")
-    return F.when((F.abs(value) < float("inf")) & text.rlike(_NUMBER), value)
-
-
-def read_int(text: Column) -> Column:
-    """A number that is whole and fits 64 bits, such as ``7``, ``007``, ``7.0`` or ``7e3``, to the last digit."""
-    plain = text.try_cast("bigint")
-    exact = text.try_cast("decimal(38,19)")
-    # Within these limits the decimal holds the number without rounding.
-    fits_decimal = (F.abs(text.try_cast("double")) >= 1) & ~text.rlike(_OVER_19_DIGITS)
-    return (
-        F.when(plain.cast("string") == text, plain)
-        .when(~text.rlike(_NUMBER), None)
-        .when(~text.rlike(_NOT_ZERO), 0)
-        .when(~fits_decimal, None)
-        .when(exact % 1 == 0, exact.try_cast("bigint"))
-    )
-
-
-def read_date(text: Column) -> Column:
+    value = f"try_cast({cell} AS double)"
+    return f"CASE WHEN {cell} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
+
+
+def read_int(cell: str) -> str:
+    """A number that is whole and fits 64 bits, such as ``7``, ``007``, ``7.0`` or ``7e3``, to the last digit.
+
+    Plain integers are settled by the first test. The others rule out what a decimal could not hold exactly.
+    """
+    plain, exact = f"try_cast({cell} AS bigint)", f"try_cast({cell} AS decimal(38, 19))"
+    return f"""CASE WHEN string({plain}) = {cell} THEN {plain}
+                    WHEN {cell} NOT RLIKE r'{_NUMBER}' THEN NULL
+                    WHEN {cell} NOT RLIKE r'{_NOT_ZERO}' THEN 0
+                    WHEN {cell} RLIKE r'{_OVER_19_DIGITS}' OR abs(try_cast({cell} AS double)) < 1 THEN NULL
+                    WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""
+
+
+def read_date(cell: str) -> str:
     """Exactly ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, naming a real day and time."""
-    return F.when(text.rlike(_DAY_OR_SECOND), text.try_cast("timestamp_ntz"))
+    return f"CASE WHEN {cell} RLIKE r'{_DAY_OR_SECOND}' THEN try_cast({cell} AS timestamp_ntz) END"
 
 
-READERS: dict[str, Callable[[Column], Column]] = {
-    "int": read_int,
-    "float": read_float,
-    "date": read_date,
-    "str": lambda text: text,
-}
+READERS: dict[str, Callable[[str], str]] = {"int": read_int, "float": read_float, "date": read_date, "str": read_text}

@@ -1,8 +1,7 @@
 """Small general-purpose column expressions."""
 
-import operator
+import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def or_zero(value: Column | str) -> Column:
@@ -32,9 +31,15 @@ def rate(part: Column, whole: Column) -> Column:
     return whole_quotient(part * 200 + whole, whole * 2) / 100
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in the form in which Spark takes it literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_one_of(column: str, values: Iterable[object]) -> str:
+    """The SQL test ``column IN (values)``. ``Column.isin`` makes several JVM calls for each value."""
+    texts = [re.sub(r"[\\'$]", lambda special: f"\\u{ord(special[0]):04x}", str(value)) for value in values]
+    return column + " IN ('" + "', '".join(texts) + "')" if texts else "false"
 
 
 def free_names(wanted: Iterable[str], taken: Iterable[str]) -> dict[str, str]:

@@ -2,80 +2,88 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero, present
 from tallyhouse.functions.money import line_value
 from tallyhouse.functions.orders import has_status, order_month
-from tallyhouse.models.logistic import RiskFeatures
+from tallyhouse.models.logistic import fit_weights, probability
 from tallyhouse.operators.dedup import current_orders
 from tallyhouse.operators.enrich import with_category
 from tallyhouse.operators.joins import lookup
+from tallyhouse.parallel import side_by_side
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.warehouse import Warehouse
 
-# A buyer's record counts for as much as the shop's average once this many cancellations were to be expected.
+# The model keeps a record of past cancellations for each value of these columns.
+RECORDED = ("user_id", "category")
+# A record counts for as much as the shop's average once this many cancellations were to be expected.
 PRIOR_CANCELLATIONS = 2
 
 
-def settled_orders(history: DataFrame) -> DataFrame:
-    """The dated orders whose latest version is completed or cancelled, with the outcome as ``cancelled``."""
+def settled_orders(history: DataFrame, products: DataFrame) -> DataFrame:
+    """The dated orders whose latest version is completed or cancelled, with ``cancelled`` and their category."""
     settled = current_orders(history).where(has_status("completed", "cancelled") & present("order_date"))
-    return settled.withColumn("cancelled", has_status("cancelled")).drop("order_status")
+    outcomes = settled.withColumn("cancelled", has_status("cancelled")).drop("order_status")
+    return materialize(with_category(outcomes, products))
 
 
-def _features() -> RiskFeatures:
-    observed, expected = (or_zero(name) + PRIOR_CANCELLATIONS for name in ("observed", "expected"))
-    return RiskFeatures(
-        {
-            "log_value": F.log1p(F.greatest(line_value(), F.lit(0))),
-            "has_value": F.coalesce(line_value() > 0, F.lit(False)),
-            "time_of_day": F.floor(F.hour("order_date") / 3).cast("string"),
-            "kind_of_product": F.lower(F.trim("category")),
-            "buyer_record": F.log(observed / expected),
-        }
-    )
+def _features() -> dict[str, Column]:
+    return {
+        "log_value": F.when(line_value() > 0, F.log1p(line_value())),
+        "has_value": line_value() > 0,
+        "at_night": F.hour("order_date").between(1, 5),
+        **{f"{key}_record": F.col(f"{key}_record") for key in RECORDED},
+    }
+
+
+def _record(key: str, observed: Column, expected: Column) -> Column:
+    """The log ratio of cancellations to those expected at the shop's rate, drawn toward 0 while there are few."""
+    ratio = (or_zero(observed) + PRIOR_CANCELLATIONS) / (or_zero(expected) + PRIOR_CANCELLATIONS)
+    return F.log(ratio).alias(f"{key}_record")
 
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A regression on value, category, time of day and the buyer's record.
+    """A regression on an order's value, its time of day, and the ``records`` of its buyer and its category."""
 
-    ``buyers`` holds each buyer's ``observed`` cancellations and the number ``expected`` at the shop's rate.
-    """
-
-    regression: LogisticRegressionModel
-    buyers: DataFrame
+    weights: dict[str, float]
+    records: dict[str, DataFrame]
 
     @classmethod
-    def train(cls, settled: DataFrame, products: DataFrame) -> "CancellationModel":
-        """Learn from ``settled_orders``. An order sees its buyer's earlier months only, never its own outcome."""
-        settled = materialize(with_category(settled, products).withColumn("month", order_month()))
+    def train(cls, settled: DataFrame) -> "CancellationModel":
+        """Learn from ``settled_orders``. An example sees the records of earlier months, never its own outcome."""
+        examples = settled = settled.withColumn("month", order_month())
         shop_rate = settled.agg(F.avg(F.col("cancelled").cast("int"))).first()[0] or 0.0
-        monthly = (
-            settled.where(present("user_id"))
-            .groupBy("user_id", "month")
-            .agg(F.count_if("cancelled").alias("observed"), (F.count("*") * shop_rate).alias("expected"))
-        )
-        record = ("observed", "expected")
-        earlier = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-        known_then = monthly.withColumns({name: F.sum(name).over(earlier) for name in record})
-        examples = materialize(lookup(settled, known_then, ["user_id", "month"]))
-        buyers = monthly.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in record])
-        return cls(_features().fit(examples, "cancelled"), buyers)
+        observed, expected = F.sum("observed"), F.sum("expected")
+        records = {}
+        for key in RECORDED:
+            monthly = settled.groupBy(key, "month").agg(
+                F.count_if("cancelled").alias("observed"), (F.count("*") * shop_rate).alias("expected")
+            )
+            earlier = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+            known_then = monthly.select(key, "month", _record(key, observed.over(earlier), expected.over(earlier)))
+            examples = lookup(examples, known_then, [key, "month"])
+            records[key] = monthly.groupBy(key).agg(_record(key, observed, expected))
+        return cls(fit_weights(examples, _features(), "cancelled"), records)
 
     def save(self, path: str) -> None:
-        """Store the model in a folder that does not hold one yet."""
-        self.regression.save(f"{path}/regression")
-        Warehouse(self.buyers.sparkSession, path).write("buyers", self.buyers)
+        """Store the model as the tables ``weights``, ``user_id_records`` and ``category_records``."""
+        tables = {f"{key}_records": records for key, records in self.records.items()}
+        spark = self.records[RECORDED[0]].sparkSession
+        weights = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
+        side_by_side(spark, Warehouse(spark, path).write, [*tables.items(), ("weights", spark.createDataFrame(weights))])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CancellationModel":
-        return cls(LogisticRegressionModel.load(f"{path}/regression"), Warehouse(spark, path).read("buyers"))
-
-    def score(self, orders: DataFrame, products: DataFrame) -> DataFrame:
-        """Add each order's ``risk``. Its status is not read, and any of its other columns may be null."""
-        described = lookup(with_category(orders, products), self.buyers, ["user_id"])
-        return _features().score(self.regression, described).select(*orders.columns, "risk")
+        tables = Warehouse(spark, path)
+        return cls(dict(tables.read("weights").collect()), {key: tables.read(f"{key}_records") for key in RECORDED})
+
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add the ``risk`` to orders with a category. Their status is not read, and any value may be null."""
+        described = orders
+        for key, records in self.records.items():
+            described = lookup(described, records, [key])
+        return described.select(*orders.columns, probability(self.weights, _features()).alias("risk"))

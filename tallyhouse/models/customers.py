@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_value
 from tallyhouse.functions.orders import order_day, ordered_between
-from tallyhouse.models.logistic import RiskFeatures
+from tallyhouse.models.logistic import fit_weights, probability
 from tallyhouse.reports.cohorts import purchases
 from tallyhouse.reports.customers import buyer_profiles
 from tallyhouse.scratch import materialize
@@ -42,10 +42,10 @@ def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataF
     bought = purchases(orders).where(ordered_between(None, cutoff + horizon))
     visits = materialize(bought.select("user_id", order_day().alias("day")).distinct())
     logs = {f"log_{name}": F.log1p(name) for name in ("recency_days", "tenure_days", "visits", "recent_visits")}
-    features = RiskFeatures(logs | {"horizons_away": F.least(F.col("recency_days") / horizon_days, F.lit(3))})
-    model = features.fit(_as_seen_on(visits, cutoff - horizon, horizon_days), "churned")
-    scored = features.score(model, _as_seen_on(visits, cutoff, horizon_days))
-    return scored.select("user_id", "recency_days", "churned", "risk")
+    features = logs | {"horizons_away": F.least(F.col("recency_days") / horizon_days, F.lit(3))}
+    weights = fit_weights(_as_seen_on(visits, cutoff - horizon, horizon_days), features, "churned")
+    buyers = _as_seen_on(visits, cutoff, horizon_days)
+    return buyers.select("user_id", "recency_days", "churned", probability(weights, features).alias("risk"))
 
 
 def segments(orders: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:

@@ -1,39 +1,34 @@
-"""The logistic regression that the risk models share."""
+"""The logistic regression that the risk models share. MLlib fits it, and a plain expression applies it."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import materialize
 
-@dataclass(frozen=True)
-class RiskFeatures:
-    """Named feature expressions. Numbers enter as they are, text as indicators, and null as absent.
+INTERCEPT = "intercept"
 
-    Features are hashed into ``slots``, so the model has a fixed size however many categories there are.
-    """
 
-    columns: dict[str, Column]
-    slots: int = 4096
+def _number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))
+
 
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        return FeatureHasher(numFeatures=self.slots, inputCols=list(self.columns), outputCol="features").transform(rows)
+def fit_weights(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> dict[str, float]:
+    """Learn the boolean column ``outcome``, and give the intercept and each feature's weight. Null counts as 0.
 
-    def fit(self, examples: DataFrame, outcome: str) -> LogisticRegressionModel:
-        """Learn the boolean column ``outcome``.
+    Newton's method needs about five passes over the examples, where L-BFGS needs dozens. One blank example
+    of each outcome is added as a prior, so that little or one-sided history gives a model and not an error.
+    """
+    labelled = examples.select(F.array(*map(_number, features.values())).alias("numbers"), F.col(outcome).cast("double"))
+    prior = examples.sparkSession.range(2, numPartitions=1).select(F.array_repeat(F.lit(0.0), len(features)), "id")
+    training = materialize(labelled.union(prior).select(array_to_vector(F.col("numbers")).alias("features"), outcome))
+    model = GeneralizedLinearRegression(family="binomial", labelCol=outcome, regParam=1e-3, tol=1e-2).fit(training)
+    return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist(), strict=True))}
 
-        One blank example of each outcome is added as a prior, so that a shop with little or one-sided
-        history gets cautious risks instead of an error.
-        """
-        prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-        labelled = examples.withColumns(self.columns).select(*self.columns, F.col(outcome).cast("double").alias("label"))
-        training = self._vectors(labelled.unionByName(prior, allowMissingColumns=True))
-        return LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
 
-    def score(self, model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-        """Add ``risk``, the probability of the outcome."""
-        scored = model.transform(self._vectors(rows.withColumns(self.columns)))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+def probability(weights: Mapping[str, float], features: Mapping[str, Column]) -> Column:
+    log_odds = sum((_number(feature) * weights[name] for name, feature in features.items()), F.lit(weights[INTERCEPT]))
+    return 1 / (1 + F.exp(-log_odds))

@@ -23,12 +23,10 @@ from tallyhouse.sources.tables import read_table, read_tables
 
 def cancellation_risk(spark: SparkSession, data_dir: str, start: date = date(2025, 8, 1)) -> DataFrame:
     """Train and store a model on the orders settled before ``start``, and score the later ones with it."""
-    history, products = read_tables(spark, data_dir, "order_history", "products")
-    settled, is_later = materialize(settled_orders(history)), ordered_between(start, None)
-    path = scratch_folder(spark, "cancellation_model")
-    CancellationModel.train(settled.where(~is_later), products).save(path)
-    scored = CancellationModel.load(spark, path).score(settled.where(is_later), products)
-    return scored.select("order_id", "cancelled", "risk")
+    settled = settled_orders(*read_tables(spark, data_dir, "order_history", "products"))
+    is_later, path = ordered_between(start, None), scratch_folder(spark, "cancellation_model")
+    CancellationModel.train(settled.where(~is_later)).save(path)
+    return CancellationModel.load(spark, path).score(settled.where(is_later)).select("order_id", "cancelled", "risk")
 
 
 def customer_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 24)) -> DataFrame:

@@ -31,14 +31,10 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *mea
     return _pick(F.max_by, rows, keys, order, measures)
 
 
-def first_listed(listing: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` from each product's first line in the catalog or the inventory."""
-    return first_per_key(listing.select("product_id", "line_no", *columns), ["product_id"], "line_no").drop("line_no")
-
-
 def catalog_entries(products: DataFrame, *columns: str) -> DataFrame:
     """``columns`` from the first catalog line of each product that has an id."""
-    return first_listed(products.where(present("product_id")), *columns)
+    lines = products.where(present("product_id")).select("product_id", "line_no", *columns)
+    return first_per_key(lines, ["product_id"], "line_no").drop("line_no")
 
 
 def current_orders(history: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import PRODUCTS
 from tallyhouse.functions.common import free_names, quoted
 from tallyhouse.functions.money import order_total
 from tallyhouse.functions.orders import is_completed
-from tallyhouse.operators.dedup import catalog_entries, first_listed
+from tallyhouse.operators.dedup import catalog_entries
 from tallyhouse.operators.joins import lookup
 
 # The columns that lead every enriched table, in the order in which readers expect them.
@@ -35,14 +36,19 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(rows, catalog_entries(products, "category"), ["product_id"])
 
 
-def _with_details(orders: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
-    """Left join both listings. They are paired first, so that the orders take part in one join, not two."""
-    stock = stock.withColumnRenamed("product_id", "_stocked_id")
-    details = (
-        products.join(stock, F.col("product_id").eqNullSafe(F.col("_stocked_id")), "full")
-        .withColumn("product_id", F.coalesce("product_id", "_stocked_id"))
-        .drop("_stocked_id")
+def _first_details(products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each product's first catalog line beside its first inventory line, so that orders need only one join."""
+    listed = products.selectExpr("product_id", "line_no AS catalog_line", "struct(product_name, category) AS entry")
+    stocked = inventory.selectExpr("product_id", "line_no AS stock_line", "stock_on_hand")
+    return (
+        listed.unionByName(stocked, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(F.min_by("entry", "catalog_line").alias("entry"), F.min_by("stock_on_hand", "stock_line").alias("stock"))
+        .selectExpr("product_id", "entry.*", "stock AS stock_on_hand")
     )
+
+
+def _with_details(orders: DataFrame, details: DataFrame) -> DataFrame:
     added = {name.lower() for name in details.columns} - {"product_id"}
     clashing = [name for name in orders.columns if name.lower() in added]
     orders = orders.withColumnsRenamed(free_names(clashing, taken=[*orders.columns, *added]))
@@ -56,24 +62,31 @@ def enrich_orders(orders: DataFrame, products: DataFrame, inventory: DataFrame)
     never a sum. Columns beyond ``ENRICHED_COLUMNS`` follow in their original order; one that has the
     name of a product detail is kept with the suffix ``_2``.
     """
-    enriched = _with_details(
-        completed_with_totals(orders).withColumn("qty", F.col("qty").cast("double")),
-        first_listed(products, "product_name", "category"),
-        first_listed(inventory, "stock_on_hand"),
-    )
+    orders = completed_with_totals(orders).withColumn("qty", F.col("qty").cast("double"))
+    enriched = _with_details(orders, _first_details(products, inventory))
     others = [quoted(name) for name in enriched.columns if name not in ENRICHED_COLUMNS]
     return enriched.select(*ENRICHED_COLUMNS, *others)
 
 
-def order_positions(orders: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each completed order once for every catalog line and every inventory line of its product.
+def stock_positions(products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every catalog line with the ``stock_on_hand`` of every inventory line of its product. Unmatched lines stay.
 
-    This is the shape of the daily tables: a product in three warehouses gives three rows. All catalog
-    columns come along, and an order without a match stays once.
+    Extra catalog columns come along, with the suffix ``_2`` if an order has a column of that name.
     """
-    orders = completed_with_totals(orders)
     products = products.drop("line_no", "_source")
-    order_names = {name.lower() for name in orders.columns} - {"product_id", "product_name", "category", "price"}
-    clashing = [name for name in products.columns if name.lower() in order_names | {"stock_on_hand"}]
-    products = products.withColumnsRenamed(free_names(clashing, taken=[*products.columns, *order_names]))
-    return _with_details(orders, products, inventory.select("product_id", "stock_on_hand"))
+    extras = [name for name in products.columns if name not in PRODUCTS.columns]
+    stock = inventory.selectExpr("product_id AS _stocked_id", "stock_on_hand")
+    return (
+        products.withColumnsRenamed(free_names(extras, taken=ENRICHED_COLUMNS))
+        .join(stock, F.expr("product_id <=> _stocked_id"), "full")
+        .withColumn("product_id", F.coalesce("product_id", "_stocked_id"))
+        .drop("_stocked_id")
+    )
+
+
+def order_positions(orders: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each completed order once for each of its product's ``stock_positions``, or once if there are none.
+
+    This is the shape of the daily tables: a product in three warehouses gives three rows.
+    """
+    return _with_details(completed_with_totals(orders), positions)

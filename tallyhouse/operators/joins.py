@@ -23,5 +23,5 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     its shuffle, and the hot key would stay in one task.
     """
     own_names = {key: f"_details_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(own_name)) for key, own_name in own_names.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> {own_name}" for key, own_name in own_names.items()))
     return rows.join(details.withColumnsRenamed(own_names), same_key, how).drop(*own_names.values())

@@ -1,5 +1,6 @@
 """Typing input against its feed, and finding what does not fit."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -8,16 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationError
 from tallyhouse.feeds import Feed
-from tallyhouse.functions.cells import READERS, null_if_marker, split_record, unquote
-from tallyhouse.functions.common import free_names, present, quoted
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.functions.cells import READERS, has_value, split_record
+from tallyhouse.functions.common import free_names, is_one_of, quoted
 from tallyhouse.sources.landing import FileSet
 
 # Columns that loads add. A file's own column of such a name is kept under a numbered one.
 _ADDED_BY_LOADS = (
     "line_no",
     "_source",
-    "_landed_at",
     "_reason",
     "_bad_columns",
     "_csv_line",
@@ -51,20 +50,22 @@ def validate(rows: DataFrame, feed: Feed) -> DataFrame:
     """
     require_columns(feed, rows.columns)
     given_types = dict(rows.dtypes)
-    typed, examples = {}, []
+    typed, texts = {}, {}
     for name, kind in feed.columns.items():
         if kind == "str":
             typed[name] = F.col(name).cast("string")
         elif kind == "date" and given_types[name] in ("date", "timestamp", "timestamp_ntz"):
             typed[name] = F.col(name).cast("timestamp_ntz")
         else:
-            text = null_if_marker(F.col(name).cast("string"))
-            typed[name] = READERS[kind](text)
-            examples.append(F.min(F.when(typed[name].isNull(), text)).alias(name))
-    for name, example in rows.agg(*examples).first().asDict().items():
+            texts[name] = f"_text_{name}"
+            typed[name] = F.expr(READERS[kind](texts[name]))
+    rows = rows.withColumns({text: F.col(name).cast("string") for name, text in texts.items()}).withColumns(typed)
+    unreadable = [f"min({text}) FILTER (WHERE {name} IS NULL AND {has_value(text)})" for name, text in texts.items()]
+    examples = rows.selectExpr(*unreadable).first()
+    for name, example in zip(texts, examples, strict=True):
         if example is not None:
             raise ValidationError(f"{bad_value_message(feed, name)}: {example!r}")
-    return rows.withColumns(typed)
+    return rows.drop(*texts.values())
 
 
 @dataclass(frozen=True)
@@ -80,24 +81,19 @@ class CheckedLines:
     rows: DataFrame
     cell_columns: dict[str, str]
 
-    def good(self, *also: str) -> DataFrame:
+    def good(self) -> DataFrame:
         """The valid lines: the required columns, any extra ones as text, then ``_source`` and ``line_no``."""
         cells = map(quoted, self.cell_columns.values())
-        return self.rows.where(~present("_reason")).select(*cells, "_source", "line_no", *also)
+        return self.rows.where("_reason IS NULL").select(*cells, "_source", "line_no")
 
     def bad(self) -> DataFrame:
         """The other lines, in the shape of the quarantine."""
-        return self.rows.where(present("_reason")).select(
-            "line_no",
-            F.col("_source").alias("file_name"),
-            F.col("_reason").alias("reason"),
-            F.col("_bad_columns").alias("bad_columns"),
-            F.col("_csv_line").alias("csv_line"),
-        )
+        bad = self.rows.where("_reason IS NOT NULL").select("line_no", "_source", "_reason", "_bad_columns", "_csv_line")
+        return bad.toDF("line_no", "file_name", "reason", "bad_columns", "csv_line")
 
     def raise_if_bad(self) -> None:
         """Raise a ``ValidationError`` for a malformed line, or else for the first column with a bad value."""
-        worst = self.rows.where(present("_reason")).orderBy(first_bad_place(self.feed), "_source", "line_no").first()
+        worst = self.rows.where("_reason IS NOT NULL").orderBy(first_bad_place(self.feed), "_source", "line_no").first()
         if worst is None:
             return
         if worst["_bad_columns"] is None:
@@ -112,24 +108,15 @@ def first_bad_place(feed: Feed) -> Column:
     return F.find_in_set(F.substring_index("_bad_columns", ",", 1), F.lit(",".join(feed.columns)))
 
 
-def _cells_by_name(files: FileSet, names: list[str]) -> DataFrame:
-    """Each line with ``text_0``, ``text_1``... for the named cells, found through its own file's header."""
-    layouts = files.files.select(
-        "file_name",
-        "landed_at",
-        F.size("columns").alias("width"),
-        F.transform(F.lit(names), lambda name: F.array_position("columns", name).cast("int") - 1).alias("places"),
-    )
-    cells, places = F.col("cells"), F.col("places")
-    texts = [f"text_{number}" for number in range(len(names))]
-    return (
-        files.lines.join(broadcast_if_small(layouts, len(files.headers)), "file_name")
-        .withColumn("cells", split_record(F.col("csv_line")))
-        .withColumn("malformed", F.size(cells) > F.col("width"))
-        .withColumns({text: F.get(cells, places[number]) for number, text in enumerate(texts)})
-        .withColumns({text: unquote(F.col(text)) for text in texts})
-        .withColumns({text: null_if_marker(F.col(text)) for text in texts})
-    )
+def _layout(files: FileSet, names: Iterable[str]) -> str:
+    """SQL for the places of the named cells in a line, -1 where absent, followed by its header's width."""
+    names_by_layout = defaultdict(list)
+    for file_name, header in (files.headers or {"": []}).items():
+        places = [header.index(name) if name in header else -1 for name in names]
+        names_by_layout[f"array{(*places, len(header))}"].append(file_name)
+    *others, commonest = sorted(names_by_layout, key=lambda layout: len(names_by_layout[layout]))
+    cases = " ".join(f"WHEN {is_one_of('file_name', names_by_layout[layout])} THEN {layout}" for layout in others)
+    return f"CASE {cases} ELSE {commonest} END" if others else commonest
 
 
 def check_lines(files: FileSet, feed: Feed) -> CheckedLines:
@@ -141,27 +128,37 @@ def check_lines(files: FileSet, feed: Feed) -> CheckedLines:
     """
     extras = [name for name in files.column_names if name not in feed.columns]
     cell_columns = {name: name for name in feed.columns} | free_names(extras, [*feed.columns, *_ADDED_BY_LOADS])
-    text = {name: F.col(f"text_{number}") for number, name in enumerate(cell_columns)}
-
-    unreadable = [F.when(text[name].isNotNull() & F.col(name).isNull(), name) for name in feed.columns]
-    reason = F.when(F.col("malformed"), "malformed").when(F.col("unreadable") != "", "bad_value")
-    if feed.keys:
-        reason = reason.when(~present(*feed.keys), "no_key")
-    checked = F.struct(
-        *feed.columns,
-        *[text[name].alias(cell_columns[name]) for name in extras],
-        "line_no",
-        F.col("file_name").alias("_source"),
-        F.col("landed_at").alias("_landed_at"),
-        reason.alias("_reason"),
-        F.when(reason == "bad_value", F.col("unreadable")).alias("_bad_columns"),
-        F.when(reason.isNotNull(), F.col("csv_line")).alias("_csv_line"),
-    )
+    cell = {column: f"cell_{number}" for number, column in enumerate(cell_columns.values())}
+    value = {column: READERS[feed.columns.get(column, "str")](cell[column]) for column in cell}
+    checked = [column for column, kind in feed.columns.items() if kind != "str"]
+    unreadable = [f"if({value[column]} IS NULL AND {has_value(cell[column])}, '{column}', NULL)" for column in checked]
+    no_key = " OR ".join(f"{cell[key]} IS NULL" for key in feed.keys) or "false"
+    reason = f"CASE WHEN malformed THEN 'malformed' WHEN unreadable != '' THEN 'bad_value' WHEN {no_key} THEN 'no_key' END"
+    outputs = cell | {
+        "line_no": "line_no",
+        "_source": "file_name",
+        "_reason": reason,
+        "_bad_columns": f"if({reason} = 'bad_value', unreadable, NULL)",
+        "_csv_line": f"if({reason} IS NULL, NULL, csv_line)",
+    }
+    line = ("line_no", "file_name", "csv_line")
     rows = (
-        _cells_by_name(files, list(cell_columns))
-        .withColumns({name: READERS[kind](text[name]) for name, kind in feed.columns.items()})
-        .withColumn("unreadable", F.concat_ws(",", *unreadable))
+        files.lines.selectExpr(*line, f"{split_record('csv_line')} AS cells", f"{_layout(files, cell_columns)} AS layout")
+        .selectExpr(
+            *line,
+            f"size(cells) > layout[{len(cell)}] AS malformed",
+            *[f"get(cells, layout[{number}]) AS {name}" for number, name in enumerate(cell.values())],
+        )
+        # Naming each reader twice in one projection makes Spark compile it as a method of its own.
+        # Inlined, they add up to a method too long for the JVM's JIT compiler.
+        .selectExpr(
+            *line,
+            "malformed",
+            f"concat_ws(',', {', '.join(unreadable)}) AS unreadable",
+            *[f"{value[column]} AS {name}" for column, name in cell.items()],
+        )
         # Filters stop at a generator. Pushed further down, each would split the line again for every cell it tests.
-        .select(F.inline(F.array(checked)))
+        .selectExpr(f"inline(array(struct({', '.join(outputs.values())})))")
+        .toDF(*outputs)
     )
     return CheckedLines(feed, files, rows, cell_columns)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def finished_days(warehouse: Warehouse) -> DataFrame:
 
 
 def _record_finished(warehouse: Warehouse, days: Sequence[date], stored: DataFrame) -> None:
-    calendar = warehouse.spark.range(1).select(F.explode(F.lit(list(days))).alias("run_date"))
+    calendar = warehouse.spark.createDataFrame(pa.table({"run_date": days}))
     rows = or_zero("count")
     records = calendar.join(stored.groupBy("run_date").count(), "run_date", "left").select(
         "run_date",
@@ -39,7 +40,7 @@ def _record_finished(warehouse: Warehouse, days: Sequence[date], stored: DataFra
         rows.alias("row_count"),
         (rows > 0).alias("has_orders"),
     )
-    warehouse.write("finished_days", records, "append")
+    warehouse.write("finished_days", records.hint("rebalance"), "append")
 
 
 def backfill(run: DailyRun, days: Sequence[date], with_reports: bool = True, days_per_step: int = 60) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
+from tallyhouse.functions.common import is_one_of
 from tallyhouse.functions.file_names import name_date
-from tallyhouse.operators.enrich import order_positions
+from tallyhouse.operators.enrich import order_positions, stock_positions
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.imports import load_listings
 from tallyhouse.plans.intake import intake
@@ -39,20 +40,25 @@ class DailyRun:
         """The tables ``products`` and ``inventory``, replaced from their files once per run."""
         return load_listings(self.landing, self.warehouse, "replace", self._strict, or_capitalised=True)
 
+    @cached_property
+    def _positions(self) -> DataFrame:
+        """The listings, paired once and stored. Spark then knows their true size, and so whether to broadcast them."""
+        return self.warehouse.write("stock_positions", stock_positions(*self._listings))
+
     def store(self, days: Sequence[date]) -> DataFrame:
         """Replace each day of the table ``daily_orders`` from its file, and return those days as stored.
 
         A line belongs to the ``run_date`` in its file's name, whatever its order date. A day without a
         file or without a completed order ends up empty.
         """
-        products, inventory = self._listings
-        files = self.landing.open(F.col("file_name").isin([f"orders_{day:%Y%m%d}.csv" for day in days]))
+        positions = self._positions
+        files = self.landing.open(is_one_of("file_name", [f"orders_{day:%Y%m%d}.csv" for day in days]))
         load = f"daily_{min(days, default='')}_{max(days, default='')}"
         with intake({ORDERS: files}, self.warehouse, load, self._strict) as (lines,):
             orders = lines.good().withColumn("run_date", name_date("_source"))
             # The join scatters the days over all tasks. This regroups them, and still splits a peak day.
-            positions = order_positions(orders, products, inventory).hint("rebalance", "run_date")
-            return self.warehouse.replace_days("daily_orders", positions, "run_date", days)
+            rows = order_positions(orders, positions).hint("rebalance", "run_date")
+            return self.warehouse.replace_days("daily_orders", rows, "run_date", days)
 
     def write_summaries(self, stored: DataFrame) -> DataFrame:
         """Write ``summary_yyyy-MM-dd.json`` for each stored day that has orders, and return the summaries."""

@@ -3,12 +3,13 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
 from tallyhouse.feeds import Feed
+from tallyhouse.functions.common import is_one_of
 from tallyhouse.operators.validation import CheckedLines, check_lines, require_columns
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.landing import FileSet, Landing
@@ -16,14 +17,12 @@ from tallyhouse.sources.landing import FileSet, Landing
 
 def open_listings(landing: Landing, *feeds: Feed, or_capitalised: bool = False) -> dict[Feed, FileSet]:
     """Open ``products.csv`` or ``inventory.csv`` for each feed, or raise a ``LoadError`` that names the missing."""
-    opened = {}
-    for feed in feeds:
-        opened[feed] = landing.open(F.col("file_name") == f"{feed.name}.csv")
-        if or_capitalised and not opened[feed].headers:
-            opened[feed] = landing.open(F.col("file_name") == f"{feed.name.capitalize()}.csv")
-    if missing := [f"{feed.name}.csv" for feed, files in opened.items() if not files.headers]:
+    spellings = {feed: [f"{feed.name}.csv", f"{feed.name.capitalize()}.csv"][: 1 + or_capitalised] for feed in feeds}
+    files = landing.open(is_one_of("file_name", chain(*spellings.values())))
+    found = {feed: [name for name in names if name in files.headers] for feed, names in spellings.items()}
+    if missing := [spellings[feed][0] for feed in feeds if not found[feed]]:
         raise LoadError(f"input files are missing: {', '.join(missing)}")
-    return opened
+    return {feed: files.only(found[feed][0]) for feed in feeds}
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
-from tallyhouse.functions.common import or_zero
+from tallyhouse.functions.common import is_one_of, or_zero
 from tallyhouse.functions.file_names import is_day_file, name_date
 from tallyhouse.functions.money import line_value
 from tallyhouse.operators.enrich import completed_with_totals
@@ -52,11 +52,11 @@ def apply_deliveries(landing: Landing, warehouse: Warehouse, deliveries: Iterabl
     latest = {delivery.run_date: delivery for delivery in sorted(applied | new)}
     due = {day: delivery.file_name for day, delivery in latest.items() if delivery in new}
 
-    files = landing.open(F.col("file_name").isin(list(due.values())))
+    files = landing.open(is_one_of("file_name", due.values()))
     with intake({ORDERS: files}, warehouse, f"deliveries_{len(applied)}") as (lines,):
         orders = completed_with_totals(lines.good()).withColumn("run_date", name_date("_source"))
         warehouse.replace_days("delivered_orders", orders, "run_date", due)
-    noted = _landed(landing).where(F.col("file_name").isin([delivery.file_name for delivery in new]))
+    noted = _landed(landing).where(is_one_of("file_name", [delivery.file_name for delivery in new]))
     warehouse.write("deliveries", noted, "append")
     return sorted(due)
 

@@ -4,11 +4,11 @@ from collections.abc import Collection
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LoadError
+from tallyhouse.functions.common import is_one_of
 from tallyhouse.storage import Folder, escape_glob
 
 Mode = Literal["replace", "append"]
@@ -32,7 +32,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether any write to the table has completed. An interrupted first write leaves only hidden files."""
-        return bool(self.folder.glob(f"{escape_glob(table)}/[!_.]*"))
+        return any(self.folder.glob(f"{escape_glob(table)}/[!_.]*"))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. Without a ``schema``, all file footers are read to find the columns of every load."""
@@ -58,23 +58,18 @@ class Warehouse:
         Other days are untouched. Spark's dynamic overwrite alone would keep the old rows of a day that
         now has none, so such a day is overwritten with an empty file.
         """
-        seen = Observation()
-        (
-            rows.observe(seen, F.collect_set(F.unix_date(day_column)).alias("days"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column)
-            .parquet(self.folder / table)
-        )
-        written = set(seen.get.get("days", ()))
-        empty = [f"{table}/{day_column}={day}" for day in sorted(days) if (day - date(1970, 1, 1)).days not in written]
-        if empty:
-            stored = set(self.folder.glob(f"{escape_glob(table)}/{day_column}=*"))
-            # A table without any rows gets one empty day, so that readers can still learn its columns.
-            for partition in stored.intersection(empty) if stored else empty[:1]:
-                rows.drop(day_column).limit(0).write.mode("overwrite").parquet(self.folder / partition)
+        partitions = {f"{table}/{day_column}={day}" for day in days}
+        stored = partitions.intersection(self.folder.glob(f"{escape_glob(table)}/*"))
+        old_files = {name: next(self.folder.glob(f"{escape_glob(name)}/part-*"), None) for name in stored}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_column)
+        writer.parquet(self.folder / table)
+
+        stale = [name for name, old_file in old_files.items() if old_file and self.folder.exists(old_file)]
+        # A table without any rows gets one empty day, so that readers can still learn its columns.
+        for name in stale if self.exists(table) else sorted(partitions)[:1]:
+            rows.drop(day_column).limit(0).write.mode("overwrite").parquet(self.folder / name)
         self._publish(table, partitioned=True)
-        return self.read(table, rows.schema).where(F.col(day_column).isin(list(days)))
+        return self.read(table, rows.schema).where(is_one_of(f"string({day_column})", days))
 
     def write_partition(self, table: str, partition: str, rows: DataFrame) -> DataFrame:
         """Replace one partition, named as ``column=value``, and return it as stored."""

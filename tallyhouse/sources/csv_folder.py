@@ -34,8 +34,8 @@ def _multiline_records(lines: DataFrame) -> DataFrame:
 
     Such a record runs from a line that leaves a quoted cell open to the next line with an unpaired quote.
     """
-    marks = lines.where(has_unpaired_quote(F.col("csv_line"))).select(
-        "file_name", "line_no", ends_inside_quotes(F.col("csv_line")).alias("opens"), F.lit(1).alias("marks")
+    marks = lines.where(has_unpaired_quote("csv_line")).select(
+        "file_name", "line_no", F.expr(ends_inside_quotes("csv_line")).alias("opens"), F.lit(1).alias("marks")
     )
     place, opens = F.col("running_marks"), F.col("opens")
     marks = running_sums(marks, ["file_name"], ["line_no"], "marks").withColumn("closed", F.when(~opens, place))
@@ -82,7 +82,7 @@ class CsvFolder(Landing):
         }
         return self.spark.createDataFrame(pa.table(rows), "file_name string, landed_at timestamp_ntz")
 
-    def open(self, chosen: Column) -> FileSet:
+    def open(self, chosen: Column | str) -> FileSet:
         listing = self.listing.where(chosen)
         paths = [escape_glob(self._folder / file.file_name) for file in listing.collect()]
         row, line = F.col("row"), F.col("csv_line")
@@ -103,7 +103,7 @@ class CsvFolder(Landing):
                 F.count("*").alias("lines"),
                 F.max(row).alias("last_row"),
                 F.min_by(line, row).alias("first_line"),
-                F.bool_or(ends_inside_quotes(line)).alias("broken"),
+                F.bool_or(F.expr(ends_inside_quotes("csv_line"))).alias("broken"),
             )
             .withColumn("shift", lines_through - F.col("last_row"))
         )
@@ -118,7 +118,7 @@ class CsvFolder(Landing):
             lines = _join_broken_records(lines)
 
         files = listing.join(splits.where(F.col("split") == 0), "file_name", "left").select(
-            "file_name", header_names(F.col("first_line")).alias("columns"), "landed_at"
+            "file_name", F.expr(header_names("first_line")).alias("columns"), "landed_at"
         )
         return FileSet(read_headers(files), files, lines.where(line != ""))
 

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import header_names
+from tallyhouse.functions.common import is_one_of
 from tallyhouse.sources.tables import read_table, stream_table
 
 
@@ -32,6 +32,10 @@ class FileSet:
         """The names in any header, in order of first appearance."""
         return list(dict.fromkeys(name for _, names in sorted(self.headers.items()) for name in names))
 
+    def only(self, name: str) -> "FileSet":
+        is_named = is_one_of("file_name", [name])
+        return FileSet({name: self.headers[name]}, self.files.where(is_named), self.lines.where(is_named))
+
 
 def read_headers(files: DataFrame) -> dict[str, list[str]]:
     """Fetch the column names of each file. They decide the schema, so they are needed before a plan exists."""
@@ -47,7 +51,7 @@ class Landing(ABC):
         """One row per file: ``file_name`` and ``landed_at``."""
 
     @abstractmethod
-    def open(self, chosen: Column) -> FileSet:
+    def open(self, chosen: Column | str) -> FileSet:
         """The files of the listing that meet a condition. The others are not read."""
 
     @abstractmethod
@@ -72,12 +76,11 @@ class LandingArchive(Landing):
     def listing(self) -> DataFrame:
         return self._files.select("file_name", "landed_at")
 
-    def open(self, chosen: Column) -> FileSet:
-        columns = header_names(F.col("header")).alias("columns")
-        files = self._files.where(chosen).select("file_name", columns, "landed_at")
+    def open(self, chosen: Column | str) -> FileSet:
+        files = self._files.where(chosen).selectExpr("file_name", f"{header_names('header')} AS columns", "landed_at")
         headers = read_headers(files)
         # A list of names, unlike a join or a pattern, lets Parquet skip the other files' row groups.
-        lines = self._lines.where(F.col("file_name").isin(list(headers)) & (F.col("csv_line") != ""))
+        lines = self._lines.where(is_one_of("file_name", headers)).where("csv_line != ''")
         return FileSet(headers, files, lines)
 
     def arrivals(self) -> DataFrame:

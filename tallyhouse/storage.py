@@ -43,10 +43,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The relative names of the entries that match, in order."""
-        matches = self._files.globStatus(self._make_path(f"{escape_glob(self.path)}/{pattern}")) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in matches)
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The relative names of the entries that match."""
+        for match in self._files.globStatus(self._make_path(f"{escape_glob(self.path)}/{pattern}")) or []:
+            yield match.getPath().toString().removeprefix(f"{self.path}/")
 
     def list_files(self) -> list[FileInfo]:
         """The files directly in the folder; none if there is no such folder."""
