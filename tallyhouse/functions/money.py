@@ -1,20 +1,32 @@
-"""The value of an order line, in the three forms that reports need."""
+"""The value of order lines, in the three forms that reports need: approximate, exact and as billed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def line_value() -> Column:
-    """Quantity times price as a double: the cheap form, for sums that are shown but never compared."""
+    """Quantity times price as a double, for sums that are shown but never compared."""
     return F.col("qty") * F.col("unit_price")
 
 
-def exact_value() -> Column:
-    """Quantity times price as a decimal with six places, for sums that are ranked or tested for ties.
+def exact_parts() -> tuple[Column, Column]:
+    """Quantity times the price to six decimals, as two integers: whole currency units and millionths.
 
-    Sums of doubles depend on the order of addition, so a tie would be broken by the partitioning.
+    Sums of doubles depend on the order of addition, so the partitioning would decide a tie. Integers add
+    up exactly and much faster than decimals, and two of them leave room for sums that one would not.
     """
-    return F.col("qty").cast("bigint") * F.col("unit_price").cast("decimal(38,6)")
+    qty, price = F.col("qty").cast("bigint"), F.col("unit_price")
+    return qty * F.floor(price), qty * F.rint((price - F.floor(price)) * 1e6).cast("bigint")
+
+
+def exact_sum(whole: Column | str, millionths: Column | str) -> Column:
+    """The aggregate that adds up ``exact_parts`` to a decimal."""
+    return F.sum(whole).cast("decimal(19,0)") + F.sum(millionths).cast("decimal(19,0)") * F.expr("0.000001BD")
+
+
+def exact_revenue() -> Column:
+    """The aggregate of exact line values, for revenue that is ranked or tested for ties."""
+    return exact_sum(*exact_parts())
 
 
 def total_cents() -> Column:

@@ -1,0 +1,15 @@
+"""The sizes at which an operator changes from its simple plan to the one for large data.
+
+Each can be changed with a session setting. They affect the speed of a job and never its result.
+"""
+
+from pyspark.sql import SparkSession
+
+BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
+WINDOW_ROWS = "spark.tallyhouse.maxWindowRows"
+
+DEFAULTS = {BROADCAST_BYTES: 128 * 1024**2, WINDOW_ROWS: 100_000}
+
+
+def limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(DEFAULTS[setting])))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.common import present, sum_or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
@@ -21,42 +22,81 @@ TILE = 64
 _MOST_HELD_BACK = 1000
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row twice: as it is, and with ``a`` and ``b`` swapped."""
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.select(F.inline(ends), *[name for name in pairs.columns if name not in ("a", "b")])
+
+
 class Baskets:
-    """Baskets given as distinct rows of ``basket`` and ``item``, both of any sortable type."""
+    """Baskets given as distinct rows of an ``item`` and any further columns, the ``keys``, that name its basket.
 
-    def __init__(self, items: DataFrame, tile: int = TILE):
+    The rows are computed once, for any number of questions. ``all_narrow`` promises that no basket exceeds
+    a ``tile``, which spares counting them.
+    """
+
+    def __init__(self, items: DataFrame, tile: int = TILE, all_narrow: bool = False):
         self.items = materialize(items)
+        self.keys = [name for name in items.columns if name != "item"]
         self.tile = tile
+        self._all_narrow = all_narrow
+
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        return self.items.groupBy(self.keys).agg(F.count("*").alias("size"))
+
+    @cached_property
+    def _count_and_wide(self) -> tuple[int, int]:
+        return tuple(self._sizes.agg(F.count("*"), F.count_if(F.col("size") > self.tile)).first())
+
+    @property
+    def count(self) -> int:
+        """The number of baskets."""
+        return self._count_and_wide[0]
 
     @cached_property
     def wide(self) -> DataFrame | None:
-        """The ``size`` of each ``basket`` that exceeds a tile, or None in the usual case that none does."""
-        sizes = self.items.groupBy("basket").agg(F.count("*").alias("size"))
-        wide = materialize(sizes.where(F.col("size") > self.tile))
-        return None if wide.isEmpty() else wide
+        """The ``size`` of each basket that exceeds a tile, or None in the usual case that none does."""
+        if self._all_narrow or self._count_and_wide[1] == 0:
+            return None
+        return materialize(self._sizes.where(F.col("size") > self.tile))
 
-    def narrow_pairs(self) -> DataFrame:
-        """``basket``, ``a`` and ``b`` for each two items, both ways round, of the baskets that fit a tile."""
-        items = self.items if self.wide is None else lookup(self.items, self.wide, ["basket"], "left_anti")
-        return items.toDF("basket", "a").join(items.toDF("basket", "b"), "basket").where(F.col("a") != F.col("b"))
+    @cached_property
+    def item_counts(self) -> DataFrame:
+        """The ``count`` of baskets that hold each ``item``."""
+        return materialize(self.items.groupBy("item").count())
+
+    @cached_property
+    def narrow_links(self) -> DataFrame:
+        """The ``count`` of narrow baskets that items ``a`` and ``b`` share, with ``a < b``."""
+        return materialize(self._narrow_pairs().groupBy("a", "b").count())
+
+    def _narrow_pairs(self) -> DataFrame:
+        items = self.items if self.wide is None else lookup(self.items, self.wide, self.keys, "left_anti")
+        return items.withColumnRenamed("item", "a").join(items.withColumnRenamed("item", "b"), self.keys).where("a < b")
+
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
+        """The ``count`` of baskets that ``a`` and ``b`` share, with ``a < b``, where it is at least ``min_shared``."""
+        return self.occurrences(min_shared).groupBy("a", "b").count().where(F.col("count") >= min_shared)
 
     def occurrences(self, min_shared: int) -> DataFrame:
-        """``basket``, ``a`` and ``b``, with ``a < b``, for every basket of every pair that shares ``min_shared``.
+        """The keys, ``a`` and ``b``, with ``a < b``, for every basket of every pair that shares ``min_shared``.
 
         Rarer pairs may appear too, so callers count and filter. No frequent pair is missed: its
         smallest shared basket has ``min_shared - 1`` larger ones and so is held back by neither item.
         """
         if self.wide is None:
-            return self.narrow_pairs().where(F.col("a") < F.col("b"))
+            return self._narrow_pairs()
         held_count = min(min_shared - 1, _MOST_HELD_BACK)
         held, rest = self._hold_back(held_count)
-        found = self._tiled_join(rest, rest).where(F.col("a") < F.col("b"))
+        found = self._tiled_join(rest, rest).where("a < b")
         candidates = materialize(found.groupBy("a", "b").count().where(F.col("count") >= min_shared - held_count))
 
         def probe(holder: str, other: str, members: DataFrame) -> DataFrame:
+            """The baskets that one item of a candidate held back and in which ``members`` has the other."""
             asked = lookup(candidates, held.withColumnRenamed("item", holder), [holder], "inner")
-            confirmed = lookup(asked, members.withColumnRenamed("item", other), ["basket", other], "left_semi")
-            return confirmed.select("basket", "a", "b")
+            confirmed = lookup(asked, members.withColumnRenamed("item", other), [*self.keys, other], "left_semi")
+            return confirmed.select(found.columns)
 
         return found.unionByName(probe("a", "b", self.items)).unionByName(probe("b", "a", rest))
 
@@ -66,29 +106,34 @@ class Baskets:
         An item's widest basket counts by its size. Only the neighbours outside it are listed.
         """
         if self.wide is None:
-            return self.narrow_pairs().groupBy(F.col("a").alias("item")).agg(F.count_distinct("b").alias("neighbours"))
+            return both_ways(self.narrow_links).groupBy("a").count().toDF("item", "neighbours")
         held, rest = self._hold_back(1)
-        listed = self._tiled_join(rest, lookup(self.items, self.wide, ["basket"])).select("a", "b").distinct()
+        listed = self._tiled_join(rest, self._sized_items).select("a", "b").where("a != b").distinct()
         with_widest = lookup(listed, held.withColumnRenamed("item", "a"), ["a"])
-        outside = lookup(with_widest, self.items.toDF("basket", "b"), ["basket", "b"], "left_anti")
+        outside = lookup(with_widest, self.items.withColumnRenamed("item", "b"), [*self.keys, "b"], "left_anti")
         return (
             held.select("item", (F.col("size") - 1).alias("neighbours"))
-            .unionByName(outside.select(F.col("a").alias("item"), F.lit(1).alias("neighbours")))
+            .union(outside.select("a", F.lit(1)))
             .groupBy("item")
-            .agg(F.sum("neighbours").alias("neighbours"))
+            .agg(sum_or_zero("neighbours").alias("neighbours"))
         )
 
+    @cached_property
+    def _sized_items(self) -> DataFrame:
+        """The items with their basket's ``size``, which is null for a narrow one."""
+        return materialize(lookup(self.items, self.wide, self.keys))
+
     def _hold_back(self, count: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of each item's ``count`` widest baskets, and all other rows. ``size`` is null in a narrow one."""
-        sized = materialize(lookup(self.items, self.wide, ["basket"]))
-        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-        held = sized.where(F.col("size").isNotNull()).withColumn("place", place).where(F.col("place") <= count)
-        held = materialize(held.drop("place"))
-        return held, materialize(sized.join(held, ["basket", "item"], "left_anti"))
+        """The sized rows of each item's ``count`` widest baskets, and all the others."""
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *self.keys))
+        in_wide = self._sized_items.where(present("size"))
+        held = materialize(in_wide.withColumn("place", place).where(F.col("place") <= count).drop("place"))
+        return held, materialize(lookup(self._sized_items, held, [*self.keys, "item"], "left_anti"))
 
     def _tiled_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pair sized rows within their basket, on a grid in which each two items meet in exactly one cell."""
         tiles = F.coalesce(F.ceil(F.col("size") / self.tile), F.lit(1))
         own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-        rows = left.select("basket", F.col("item").alias("a"), own.alias("row"), each.alias("column"))
-        columns = right.select("basket", F.col("item").alias("b"), each.alias("row"), own.alias("column"))
-        return rows.join(columns, ["basket", "row", "column"]).select("basket", "a", "b")
+        rows = left.select(*self.keys, F.col("item").alias("a"), own.alias("row"), each.alias("column"))
+        columns = right.select(*self.keys, F.col("item").alias("b"), each.alias("row"), own.alias("column"))
+        return rows.join(columns, [*self.keys, "row", "column"]).select(*self.keys, "a", "b")

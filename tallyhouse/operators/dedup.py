@@ -1,42 +1,43 @@
-"""One row per key, chosen by an explicit order.
+"""One row per key, chosen by an explicit order. Null is a key like any other.
 
-These are aggregates, not windows: every task first reduces its own rows, so a key with millions of
-copies sends one row per task through the shuffle. Null is a key like any other.
+Spark applies a rank limit inside every task before it shuffles, so a key with millions of copies sends
+one row per task to the window, not all of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import present, quoted
-from tallyhouse.functions.orders import arrival
+from tallyhouse.functions.common import present
+from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
 
 
-def _pick(
-    choose: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Column | str, measures: Sequence[Column]
-) -> DataFrame:
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*others), order).alias("_row"), *measures)
-    return picked.select(["_row.*" if name == "_row" else name for name in picked.columns])
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's whole row that comes first in ``order``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *measures: Column) -> DataFrame:
-    """Each key's whole row with the least ``order``, followed by any aggregates over all the key's rows."""
-    return _pick(F.min_by, rows, keys, order, measures)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *measures: Column) -> DataFrame:
-    """Each key's whole row with the greatest ``order``, followed by any aggregates over all the key's rows."""
-    return _pick(F.max_by, rows, keys, order, measures)
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Each key's whole row that comes last in ``order``."""
+    return first_per_key(rows, keys, *map(F.desc, order))
 
 
 def catalog_entries(products: DataFrame, *columns: str) -> DataFrame:
     """``columns`` from the first catalog line of each product that has an id."""
-    lines = products.where(present("product_id")).select("product_id", "line_no", *columns)
-    return first_per_key(lines, ["product_id"], "line_no").drop("line_no")
+    firsts = [F.min_by(name, "line_no").alias(name) for name in columns]
+    return products.where(present("product_id")).groupBy("product_id").agg(*firsts)
 
 
 def current_orders(history: DataFrame) -> DataFrame:
     """The version of each order that arrived last. Lines without an order id are left out."""
-    return last_per_key(history.where(present("order_id")), ["order_id"], arrival()).drop("file_day", "line_no")
+    arrival = ("file_day", "line_no")
+    return last_per_key(history.where(present("order_id")), ["order_id"], *arrival).drop(*arrival)
+
+
+def lines_of_orders(history: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of the orders whose ids are in ``orders``, for work that concerns a small share of all orders."""
+    order_ids = materialize(orders.where(present("order_id")).select("order_id").distinct())
+    return lookup(history.where(present("order_id")), order_ids, ["order_id"], "left_semi")

@@ -1,27 +1,50 @@
-"""Joining a large table with a hot key to a table that describes its keys."""
+"""Joining a large table with a hot key to a table that describes its keys.
+
+Catalogs grow with the shop, so nothing here is broadcast unless it has been measured to be small.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+from tallyhouse.functions.common import or_zero, quoted, sum_or_zero
+from tallyhouse.limits import BROADCAST_BYTES, limit
+
+_BYTES_PER_COLUMN = 8
+# What a broadcast hash table needs for each row beyond the row's own columns.
+_BYTES_PER_ROW = 48
 
 
-def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a table whose rows have been counted and are few; leave any other to a shuffled join."""
-    return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of numbers, dates and text, and tell whether it is small enough to broadcast."""
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)).cast("bigint")
+    texts = [or_zero(F.octet_length(quoted(name))) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return rows.agg(sum_or_zero(sum(texts, fixed))).first()[0] <= limit(rows.sparkSession, BROADCAST_BYTES)
 
 
 def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``details`` to ``rows`` on ``keys``, with a null key matching a null key.
 
-    There is no broadcast hint, because catalogs grow with the shop: Spark broadcasts ``details`` only
-    while it measures small. Beyond that, adaptive execution splits a hot key's partition over many
-    tasks. It can do so only where both sides come straight from a shuffle, which the null-safe
-    comparison ensures: with plain equality, a side that was just grouped by the same keys would skip
-    its shuffle, and the hot key would stay in one task.
+    Spark broadcasts ``details`` while its files are small. Beyond that, adaptive execution splits a hot
+    key's partition over many tasks. It can do so only where both sides come straight from a shuffle,
+    which the null-safe comparison ensures: with plain equality, a side that was just grouped by the same
+    keys would skip its shuffle, and the hot key would stay in one task.
     """
     own_names = {key: f"_details_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> {own_name}" for key, own_name in own_names.items()))
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(own_name)}" for key, own_name in own_names.items()))
     return rows.join(details.withColumnsRenamed(own_names), same_key, how).drop(*own_names.values())
+
+
+def lookup_for_sums(rows: DataFrame, details: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for rows that are about to be summed ``by`` some of their columns and some details.
+
+    Every column of ``rows`` outside ``keys`` and ``by`` must be such an amount. If ``details`` can be
+    broadcast, the rows are not shuffled at all. Otherwise they are summed per key first, so that a best
+    seller reaches the join as one row per day, say, and not as millions.
+    """
+    if fits_broadcast(details):
+        return lookup(rows, F.broadcast(details), keys)
+    groups = [*keys, *by]
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in groups]
+    return lookup(rows.groupBy(groups).agg(*sums), details, keys)

@@ -1,56 +1,74 @@
 """Running totals and ranks over groups of any size.
 
-A window sends each group, or without a key the whole table, through one task. Here the rows are
-first cut into evenly sized slices of the sort order. The window runs within each slice, and one
-summary row per slice carries the result over to the slices that follow.
+A window sends each group, or without a key the whole table, through one task. That is left as it is
+for groups that are counted to be small. Larger ones are cut into evenly sized slices of the sort order.
+The window runs within each slice, and one summary row per slice carries the result over to the next.
 """
 
 import operator
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.limits import WINDOW_ROWS, limit
+from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
 
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Sequence[str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    # Slice bounds come from a sample, so they are fixed by a checkpoint before anything depends on them.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only the first and last group of a slice can reach into another, so this has at most two rows per slice.
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[aggregate(name).alias(name) for name in columns])
-        .select(
-            F.struct(*keys, "_slice").alias("_part"),
-            F.count("*").over(every).alias("_slices"),
-            F.struct(*[aggregate(name).over(earlier).alias(name) for name in columns]).alias("_earlier"),
-            F.struct(*[aggregate(name).over(every).alias(name) for name in columns]).alias("_every"),
+@dataclass(frozen=True)
+class _Running:
+    """An ``aggregate`` of some ``columns``, whose results for two stretches of rows ``combine`` into one."""
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    columns: Sequence[str]
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return self._in_slices(rows)
+        rows = materialize(rows)
+        large = rows.groupBy(*self.keys).count().where(F.col("count") > limit(rows.sparkSession, WINDOW_ROWS))
+        if large.isEmpty():
+            return self._within(rows, self.keys)
+        large = materialize(large)
+        small_groups = self._within(lookup(rows, large, self.keys, "left_anti"), self.keys)
+        return small_groups.unionByName(self._in_slices(lookup(rows, large, self.keys, "left_semi")))
+
+    def _up_to(self, last_row: int, window: WindowSpec, prefix: str) -> list[Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return [self.aggregate(name).over(frame).alias(f"{prefix}_{name}") for name in self.columns]
+
+    def _within(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        return rows.select(
+            "*",
+            *self._up_to(Window.currentRow, window, "running"),
+            *self._up_to(Window.unboundedFollowing, window, "overall"),
         )
-        .where(F.col("_slices") > 1)
-    )
 
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = []
-    for name in columns:
-        local = aggregate(name).over(so_far)
-        results.append(F.coalesce(combine(F.col(f"_earlier.{name}"), local), local).alias(f"running_{name}"))
-        results.append(F.coalesce(f"_every.{name}", aggregate(name).over(whole)).alias(f"overall_{name}"))
-    joined = sliced.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_part"), "left")
-    return joined.select(*rows.columns, *results)
+    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        # Spark may cut the ranges differently on a retry, so they are stored before anything depends on them.
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        part = [*self.keys, "_slice"]
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        carried = (
+            sliced.groupBy(part)
+            .agg(*[self.aggregate(name).alias(name) for name in self.columns])
+            .select(*part, *self._up_to(-1, slices, "_earlier"), *self._up_to(Window.unboundedFollowing, slices, "_all"))
+        )
+
+        def running(name: str) -> Column:
+            in_slice = F.col(f"running_{name}")
+            return F.coalesce(self.combine(F.col(f"_earlier_{name}"), in_slice), in_slice).alias(f"running_{name}")
+
+        overall = [F.col(f"_all_{name}").alias(f"overall_{name}") for name in self.columns]
+        results = lookup(self._within(sliced, part), carried, part)
+        return results.select(*rows.columns, *map(running, self.columns), *overall)
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *columns: str) -> DataFrame:
@@ -58,12 +76,12 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     ``order`` must tell the rows of a group apart, and the summed columns must not be null.
     """
-    return _scan(rows, keys, order, columns, F.sum, operator.add)
+    return _Running(keys, order, columns, F.sum, operator.add).add_to(rows)
 
 
 def running_maxima(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *columns: str) -> DataFrame:
     """Like ``running_sums`` with the greatest value in place of the sum. Nulls are skipped."""
-    return _scan(rows, keys, order, columns, F.max, F.greatest)
+    return _Running(keys, order, columns, F.max, F.greatest).add_to(rows)
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, descending: bool = False) -> DataFrame:

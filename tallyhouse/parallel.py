@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,11 +13,12 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 4
 
 
-def side_by_side(spark: SparkSession, action: Callable[..., Result], arguments: Iterable[tuple]) -> list[Result]:
-    """Call ``action`` with each tuple of arguments and give the results in order.
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Call each action and give the results in order.
 
-    The calls inherit the caller's job group. If one fails, its error is raised once all have ended.
+    The calls inherit the caller's job group and scratch space. If one fails, its error is raised once
+    all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), *given) for given in arguments]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [call.result() for call in calls]

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import LoadError
+from tallyhouse.storage import Folder, escape_glob
+
+_open_space: ContextVar[str | None] = ContextVar("open_scratch_space", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -15,18 +21,38 @@ def scratch_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise LoadError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tallyhouse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the scratch root that no other run uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that no other run uses, in the open ``scratch_space`` or else directly under the scratch root."""
+    return f"{_open_space.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch files in a new folder, and remove that folder when the block ends.
+
+    Results that were built inside the block must also be written or collected inside it.
+    """
+    root = Folder(spark, scratch_root(spark))
+    with root.temporary_subfolder("run") as name:
+        token = _open_space.set(root / name)
+        try:
+            yield
+        finally:
+            _open_space.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for a result that is read again or ends a loop's step."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a scratch table, for a result that is read again or ends a loop's step.
+
+    Unlike a cache, the table survives the loss of executors. Unlike ``checkpoint()``, it can be read a
+    column at a time and has a known size, from which Spark decides whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))

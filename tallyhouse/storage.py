@@ -1,4 +1,7 @@
-"""File listings and renames on whatever storage the session can reach (HDFS, S3, GCS, local disk)."""
+"""File listings and renames on whatever storage the session can reach (HDFS, S3, GCS, local disk).
+
+PySpark has no interface for these, so this module, and no other, calls Hadoop's file system classes.
+"""
 
 import re
 import uuid
@@ -24,7 +27,7 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """One folder, with its entries addressed by relative name."""
+    """One folder, with its entries addressed by relative name. ``folder / name`` is an entry's full path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
@@ -61,14 +64,15 @@ class Folder:
         """Move a file into place, taking over the name if an earlier version has it."""
         if not self._files.rename(self._at(source), self._at(target)):
             # HDFS and object stores refuse to rename onto an existing file.
+            delete_source, overwrite = False, True
             self._hadoop.FileUtil.copy(
-                self._files, self._at(source), self._files, self._at(target), False, True, self._settings
+                self._files, self._at(source), self._files, self._at(target), delete_source, overwrite, self._settings
             )
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """Make a new, hidden subfolder, give its name and remove it again afterwards."""
-        name = f"_staging-{uuid.uuid4().hex}"
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new, random name, give that name and remove the subfolder again afterwards."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._at(name))
         try:
             yield name
