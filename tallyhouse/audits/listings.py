@@ -1,32 +1,36 @@
 """Repeated and missing keys in the catalog and the inventory, and what they do to reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero, present, sum_or_zero
 from tallyhouse.functions.money import line_value
 from tallyhouse.functions.orders import is_completed
-from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_for_sums
+
+
+def _of_first_line(*columns: str) -> list[Column]:
+    return [F.min("line_no").alias("line_no"), *[F.min_by(name, "line_no").alias(name) for name in columns]]
 
 
 def catalog_conflicts(products: DataFrame) -> DataFrame:
     """Each product's first catalog line, with its number of lines and of differing versions among them."""
-    versions = products.groupBy("product_id", "product_name", "category", "price").agg(
-        F.min("line_no").alias("line_no"), F.count("*").alias("lines")
+    version = ("product_name", "category", "price")
+    return (
+        products.groupBy("product_id", *version)
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
+        .groupBy("product_id")
+        .agg(*_of_first_line(*version), F.sum("lines").alias("row_count"), F.count("*").alias("version_count"))
     )
-    return first_per_key(
-        versions, ["product_id"], "line_no", F.sum("lines").alias("row_count"), F.count("*").alias("version_count")
-    ).select("product_id", "line_no", "product_name", "category", "price", "row_count", "version_count")
 
 
 def hidden_stock(inventory: DataFrame) -> DataFrame:
     """Each product's first inventory line, which is all that enrichment sees, and the stock in its other lines."""
-    lines = inventory.select("product_id", "line_no", "warehouse_id", "stock_on_hand", "last_restock_date")
-    firsts = first_per_key(
-        lines, ["product_id"], "line_no", F.count("*").alias("row_count"), sum_or_zero("stock_on_hand").alias("total")
+    return inventory.groupBy("product_id").agg(
+        *_of_first_line("warehouse_id", "stock_on_hand", "last_restock_date"),
+        F.count("*").alias("row_count"),
+        (sum_or_zero("stock_on_hand") - or_zero(F.min_by("stock_on_hand", "line_no"))).alias("hidden_stock"),
     )
-    return firsts.withColumn("hidden_stock", F.col("total") - or_zero("stock_on_hand")).drop("total")
 
 
 def _line_counts(products: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -46,15 +50,13 @@ def join_fanout(orders: DataFrame, products: DataFrame, inventory: DataFrame) ->
     The daily load repeats an order for every catalog and inventory line of its product. The ``fanned``
     figures are worked out by multiplication, without making those rows.
     """
-    sales = (
-        orders.where(is_completed())
-        .groupBy("file_day", "product_id")
-        .agg(F.count("*").alias("orders"), sum_or_zero(line_value()).alias("revenue"))
+    sales = orders.where(is_completed()).select(
+        "file_day", "product_id", F.lit(1).alias("orders"), or_zero(line_value()).alias("revenue")
     )
     factor = F.greatest("catalog_lines", F.lit(1)) * F.greatest("stock_lines", F.lit(1))
     count, revenue = F.col("orders"), F.col("revenue")
     return (
-        lookup(sales, _line_counts(products, inventory), ["product_id"])
+        lookup_for_sums(sales, _line_counts(products, inventory), ["product_id"], by=["file_day"])
         .groupBy("file_day")
         .agg(
             F.sum(count).alias("order_count"),

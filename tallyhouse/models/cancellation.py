@@ -13,7 +13,6 @@ from tallyhouse.models.logistic import fit_weights, probability
 from tallyhouse.operators.dedup import current_orders
 from tallyhouse.operators.enrich import with_category
 from tallyhouse.operators.joins import lookup
-from tallyhouse.parallel import side_by_side
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.warehouse import Warehouse
 
@@ -74,7 +73,7 @@ class CancellationModel:
         tables = {f"{key}_records": records for key, records in self.records.items()}
         spark = self.records[RECORDED[0]].sparkSession
         weights = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
-        side_by_side(spark, Warehouse(spark, path).write, [*tables.items(), ("weights", spark.createDataFrame(weights))])
+        Warehouse(spark, path).write_all(tables | {"weights": spark.createDataFrame(weights)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CancellationModel":

@@ -53,7 +53,7 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
 
     Segments are numbered from 1 by rising mean spend.
     """
-    buyers = buyer_profiles(orders, line_value()).drop("first_day")
+    buyers = buyer_profiles(orders, F.sum(line_value())).drop("first_day")
     axes = [F.col("recency_days"), F.log("order_days"), F.log1p(F.greatest("spend", F.lit(0)))]
     spreads = buyers.agg(*map(F.stddev_pop, axes)).first()
     if spreads[0] is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero
 from tallyhouse.functions.orders import ordered_between
-from tallyhouse.operators.cooccurrence import Baskets
+from tallyhouse.operators.cooccurrence import Baskets, both_ways
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import running_sums
 from tallyhouse.reports.baskets import checkout_baskets
@@ -26,9 +26,7 @@ def companions(baskets: Baskets) -> DataFrame:
 
     A product's shares sum to under 1, so the threshold leaves it fewer than fifty companions.
     """
-    both_ways = F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("companion")) for a, b in ("ab", "ba")])
-    repeated = baskets.occurrences(2).groupBy("a", "b").count().where(F.col("count") >= 2)
-    pairings = materialize(repeated.select(F.inline(both_ways), "count"))
+    pairings = materialize(both_ways(baskets.frequent_pairs(2)).toDF("product_id", "companion", "count"))
     totals = pairings.groupBy("product_id").agg(F.sum("count").alias("total"))
     share = F.col("count") / (F.col("total") + PRIOR_PAIRINGS)
     return (
@@ -59,8 +57,8 @@ def recommend(orders: DataFrame, start: date, count: int = 10) -> DataFrame:
     """
     baskets = checkout_baskets(orders.where(ordered_between(None, start - timedelta(days=1))))
     owned = materialize(
-        baskets.items.groupBy("basket.user_id", F.col("item").alias("product_id")).agg(
-            F.datediff(F.lit(start), F.max("basket.order_date")).alias("age")
+        baskets.items.groupBy("user_id", F.col("item").alias("product_id")).agg(
+            F.datediff(F.lit(start), F.max("order_date")).alias("age")
         )
     )
     buyers = owned.groupBy("user_id").agg(F.count("*").alias("owned_count"))

@@ -8,7 +8,7 @@ from tallyhouse.functions.common import free_names, quoted
 from tallyhouse.functions.money import order_total
 from tallyhouse.functions.orders import is_completed
 from tallyhouse.operators.dedup import catalog_entries
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_lookup
 
 # The columns that lead every enriched table, in the order in which readers expect them.
 ENRICHED_COLUMNS = (
@@ -33,7 +33,7 @@ def completed_with_totals(orders: DataFrame) -> DataFrame:
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the category of the product's first catalog line; null for an unknown or missing product."""
-    return lookup(rows, catalog_entries(products, "category"), ["product_id"])
+    return salted_lookup(rows, catalog_entries(products, "category"), ["product_id"])
 
 
 def _first_details(products: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _with_details(orders: DataFrame, details: DataFrame) -> DataFrame:
     added = {name.lower() for name in details.columns} - {"product_id"}
     clashing = [name for name in orders.columns if name.lower() in added]
     orders = orders.withColumnsRenamed(free_names(clashing, taken=[*orders.columns, *added]))
-    return lookup(orders, details, ["product_id"])
+    return salted_lookup(orders, details, ["product_id"])
 
 
 def enrich_orders(orders: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:

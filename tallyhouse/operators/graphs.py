@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = lookup(merged, components.toDF("into", "component"), ["into"]).select(
             "node", F.coalesce("component", "into").alias("component")
         )
-    return components
+    return materialize(components)
 
 
 def _hop(source: Column, target: Column, share: Column, home: bool) -> list[Column]:

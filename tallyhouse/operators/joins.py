@@ -1,35 +1,33 @@
 """Joining a large table with a hot key to a table that describes its keys.
 
-Catalogs grow with the shop, so nothing here is broadcast unless it has been measured to be small.
+Catalogs grow with the shop, so nothing here forces a broadcast. Spark broadcasts the describing table
+only while its size is within ``spark.sql.autoBroadcastJoinThreshold``, and the large table is then not
+shuffled at all. The functions differ in how they deal with a hot key beyond that size.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import or_zero, quoted, sum_or_zero
-from tallyhouse.limits import BROADCAST_BYTES, limit
+from tallyhouse.functions.common import quoted
 
-_BYTES_PER_COLUMN = 8
-# What a broadcast hash table needs for each row beyond the row's own columns.
-_BYTES_PER_ROW = 48
+# A key is hot if it is on one in this many rows, so no more than this many keys can be.
+MAX_HOT_KEYS = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of numbers, dates and text, and tell whether it is small enough to broadcast."""
-    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)).cast("bigint")
-    texts = [or_zero(F.octet_length(quoted(name))) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return rows.agg(sum_or_zero(sum(texts, fixed))).first()[0] <= limit(rows.sparkSession, BROADCAST_BYTES)
+    """Whether Spark, going by the size of a table's files or cached blocks, will broadcast it. Runs no job."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``details`` to ``rows`` on ``keys``, with a null key matching a null key.
 
-    Spark broadcasts ``details`` while its files are small. Beyond that, adaptive execution splits a hot
-    key's partition over many tasks. It can do so only where both sides come straight from a shuffle,
-    which the null-safe comparison ensures: with plain equality, a side that was just grouped by the same
-    keys would skip its shuffle, and the hot key would stay in one task.
+    Adaptive execution splits an oversized partition of this join over many tasks. It can do so only where
+    both sides come straight from a shuffle, which the null-safe comparison ensures: with plain equality,
+    a side that was just grouped by the same keys would skip its shuffle.
     """
     own_names = {key: f"_details_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(own_name)}" for key, own_name in own_names.items()))
@@ -39,12 +37,32 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
 def lookup_for_sums(rows: DataFrame, details: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """A left ``lookup`` for rows that are about to be summed ``by`` some of their columns and some details.
 
-    Every column of ``rows`` outside ``keys`` and ``by`` must be such an amount. If ``details`` can be
-    broadcast, the rows are not shuffled at all. Otherwise they are summed per key first, so that a best
-    seller reaches the join as one row per day, say, and not as millions.
+    Every column of ``rows`` outside ``keys`` and ``by`` must be such an amount. Rows that have to be
+    shuffled are summed first, so that a best seller reaches the join as one row per day, say.
+    """
+    if not fits_broadcast(details):
+        groups = [*keys, *by]
+        rows = rows.groupBy(groups).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in groups])
+    return lookup(rows, details, keys)
+
+
+def salted_lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` for rows that must stay as they are, such as order lines.
+
+    If they have to be shuffled, one pass over the key columns first finds the hot keys. The rows of those
+    are spread over all tasks, each of which gets a copy of their details.
     """
     if fits_broadcast(details):
-        return lookup(rows, F.broadcast(details), keys)
-    groups = [*keys, *by]
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in groups]
-    return lookup(rows.groupBy(groups).agg(*sums), details, keys)
+        return lookup(rows, details, keys, how)
+    is_hot = _is_hot(rows, keys)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    key = F.xxhash64(*map(quoted, keys))
+    commonest, total = rows.agg(F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS)), F.count("*")).first()
+    return key.isin([value for value, count in commonest if count * MAX_HOT_KEYS >= total])

@@ -12,10 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.limits import WINDOW_ROWS, limit
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
+# The session setting for the size from which a group is sliced. It affects speed, never the result.
+WINDOW_ROWS = "spark.tallyhouse.maxWindowRows"
+DEFAULT_WINDOW_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class _Running:
@@ -31,7 +34,8 @@ class _Running:
         if not self.keys:
             return self._in_slices(rows)
         rows = materialize(rows)
-        large = rows.groupBy(*self.keys).count().where(F.col("count") > limit(rows.sparkSession, WINDOW_ROWS))
+        window_rows = int(rows.sparkSession.conf.get(WINDOW_ROWS, str(DEFAULT_WINDOW_ROWS)))
+        large = rows.groupBy(*self.keys).count().where(F.col("count") > window_rows)
         if large.isEmpty():
             return self._within(rows, self.keys)
         large = materialize(large)

@@ -13,7 +13,6 @@ from tallyhouse.functions.file_names import ORDERS_PATTERN, is_selected
 from tallyhouse.functions.orders import ordered_between
 from tallyhouse.operators.enrich import enrich_orders
 from tallyhouse.operators.validation import require_columns
-from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.intake import intake, open_listings
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.csv_folder import as_landing
@@ -82,7 +81,7 @@ def run_batch(
             outputs = {"orders": enriched, "products": products, "inventory": inventory}
         else:
             outputs = {f"{load}.parquet": enriched}
-        stored = side_by_side(spark, warehouse.write, outputs.items())
+        stored = warehouse.write_all(outputs)
 
     path = warehouse.folder / next(iter(outputs))
     log.info("loaded %d order files into %s", len(inputs[ORDERS].headers), path)

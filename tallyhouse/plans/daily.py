@@ -6,7 +6,7 @@ steps take many days as readily as one, which makes a backfill one job instead o
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +73,14 @@ class DailyRun:
         products, inventory = self._listings
         alerts = stock_alerts(inventory, products)
         days = stored.select("run_date").distinct().collect()
-        reports = [(alerts, f"{self._reports}/inventory_alerts_{day}.csv") for (day,) in days]
-        written = side_by_side(self.landing.spark, write_csv_report, reports)
+        reports = [partial(write_csv_report, alerts, f"{self._reports}/inventory_alerts_{day}.csv") for (day,) in days]
+        written = side_by_side(self.landing.spark, reports)
         return written[0] if written else alerts.limit(0)
 
     def report(self, stored: DataFrame) -> DataFrame:
         """Write both reports, and return one completion record for each stored day that has orders."""
-        steps = [(self.write_summaries,), (self.write_alerts,)]
-        summaries, alerts = side_by_side(self.landing.spark, lambda write: write(stored), steps)
+        steps = [partial(self.write_summaries, stored), partial(self.write_alerts, stored)]
+        summaries, alerts = side_by_side(self.landing.spark, steps)
         return summaries.select(
             F.col("date").alias("run_date"),
             "total_orders",

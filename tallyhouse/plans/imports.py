@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.feeds import INVENTORY, ORDERS, PRODUCTS
 from tallyhouse.functions.file_names import belongs_to, is_day_file, is_selected, name_date
-from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.intake import intake, open_listings, quarantined
 from tallyhouse.sinks.warehouse import Mode, Warehouse, save_mode
 from tallyhouse.sources.landing import Landing
@@ -22,9 +21,7 @@ def load_listings(
     load = "listings" if save_mode(mode) == "overwrite" else f"listings_{datetime.now():%Y%m%d_%H%M%S}"
     inputs = open_listings(landing, PRODUCTS, INVENTORY, or_capitalised=or_capitalised)
     with intake(inputs, warehouse, load, strict) as checked:
-        products, inventory = side_by_side(
-            landing.spark, warehouse.write, [(lines.feed.name, lines.good(), mode) for lines in checked]
-        )
+        products, inventory = warehouse.write_all({lines.feed.name: lines.good() for lines in checked}, mode)
     return products, inventory
 
 
@@ -51,5 +48,5 @@ def split_good_from_bad(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """
     inputs = open_listings(landing, PRODUCTS, INVENTORY) | {ORDERS: landing.open(belongs_to(ORDERS))}
     with intake(inputs, warehouse, "all_files") as checked:
-        side_by_side(landing.spark, warehouse.write, [(f"valid_{lines.feed.name}", lines.good()) for lines in checked])
+        warehouse.write_all({f"valid_{lines.feed.name}": lines.good() for lines in checked})
     return quarantined(warehouse, "all_files")

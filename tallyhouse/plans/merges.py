@@ -13,7 +13,6 @@ from tallyhouse.feeds import INVENTORY, ORDERS, PRODUCTS, Feed
 from tallyhouse.functions.common import present
 from tallyhouse.functions.file_names import ORDERS_PATTERN, matches
 from tallyhouse.operators.dedup import current_orders, first_per_key, last_per_key
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.intake import intake, open_listings
 from tallyhouse.sinks.versioned import DELETED, KeyedTable
 from tallyhouse.sinks.warehouse import Warehouse
@@ -60,7 +59,7 @@ class OrderBook:
         A line without an order id cannot be merged and joins the bad ones in the quarantine.
         """
         files = landing.open(matches(pattern))
-        times = broadcast_if_small(files.files.selectExpr("file_name AS _source", "landed_at"), len(files.headers))
+        times = files.files.selectExpr("file_name AS _source", "landed_at")
         inputs = {replace(ORDERS, keys=("order_id",)): files}
         with intake(inputs, self._warehouse, f"order_merge_{self.table.next_version()}") as (lines,):
             landed = (

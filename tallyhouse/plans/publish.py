@@ -1,5 +1,7 @@
 """Writing the four standing reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.parallel import side_by_side
@@ -18,5 +20,5 @@ def publish_reports(orders: DataFrame, products: DataFrame, inventory: DataFrame
         "inventory_alerts": inventory_alerts(inventory, products),
         "cohort_retention": cohort_retention(orders),
     }
-    targets = [(rows, f"{path}/{name}.csv") for name, rows in reports.items()]
-    return dict(zip(reports, side_by_side(orders.sparkSession, write_csv_report, targets), strict=True))
+    writes = [partial(write_csv_report, rows, f"{path}/{name}.csv") for name, rows in reports.items()]
+    return dict(zip(reports, side_by_side(orders.sparkSession, writes), strict=True))

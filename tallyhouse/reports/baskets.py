@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import present
-from tallyhouse.operators.cooccurrence import TILE, Baskets
+from tallyhouse.operators.cooccurrence import TILE, Baskets, both_ways
 from tallyhouse.operators.graphs import connected_components, pagerank
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.cohorts import purchases
@@ -17,29 +17,17 @@ from tallyhouse.scratch import materialize
 
 def checkout_baskets(orders: DataFrame, tile: int = TILE) -> Baskets:
     """The baskets of the completed orders, computed once for any number of the reports below."""
-    bought = purchases(orders).where(present("product_id")).select("user_id", "order_date", "product_id").distinct()
-    items = bought.select(F.struct("user_id", "order_date").alias("basket"), F.col("product_id").alias("item"))
-    return Baskets(items, tile)
-
-
-def _basket_count(baskets: Baskets) -> DataFrame:
-    return baskets.items.select("basket.*").distinct().groupBy().count()
+    bought = purchases(orders).where(present("product_id"))
+    return Baskets(bought.select("user_id", "order_date", F.col("product_id").alias("item")).distinct(), tile)
 
 
 def bought_together(baskets: Baskets, min_shared: int = 2) -> DataFrame:
     """Pairs of products that share at least ``min_shared`` baskets, with confidence and lift."""
-    shared, with_a, with_b = F.col("shared_baskets"), F.col("baskets_a"), F.col("baskets_b")
-    pairs = (
-        baskets.occurrences(min_shared)
-        .groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
-        .agg(F.count("*").alias("shared_baskets"))
-        .where(shared >= min_shared)
-    )
-    per_product = baskets.items.groupBy("item").count()
+    pairs = baskets.frequent_pairs(min_shared).toDF("product_a", "product_b", "shared_baskets")
     for side in "ab":
-        pairs = lookup(pairs, per_product.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"], "inner")
-    all_baskets = _basket_count(baskets).scalar()
-    return pairs.withColumns({"confidence": shared / with_a, "lift": shared / with_a * all_baskets / with_b})
+        pairs = lookup(pairs, baskets.item_counts.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
+    confidence = F.col("shared_baskets") / F.col("baskets_a")
+    return pairs.withColumns({"confidence": confidence, "lift": confidence * baskets.count / F.col("baskets_b")})
 
 
 def product_families(baskets: Baskets, min_shared: int = 2, min_percent: int = 5) -> DataFrame:
@@ -50,25 +38,23 @@ def product_families(baskets: Baskets, min_shared: int = 2, min_percent: int = 5
     shared = F.col("shared_baskets")
     either = F.col("baskets_a") + F.col("baskets_b") - shared
     links = bought_together(baskets, min_shared).where(shared * 100 >= either * min_percent)
-    components = connected_components(links.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")))
-    members = materialize(
-        baskets.items.select(F.col("item").alias("node"))
-        .distinct()
-        .join(components, "node", "left")
-        .select(F.col("node").alias("product_id"), F.coalesce("component", "node").alias("component"))
+    members = connected_components(links.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")))
+    families = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    linked = lookup(members, families, ["component"]).withColumnRenamed("node", "item")
+    return baskets.item_counts.join(linked, "item", "left").select(
+        F.col("item").alias("product_id"),
+        F.coalesce("smallest", "item").alias("family_id"),
+        F.coalesce("size", F.lit(1)).alias("family_size"),
     )
-    families = members.groupBy("component").agg(
-        F.min("product_id").alias("family_id"), F.count("*").alias("family_size")
-    )
-    return lookup(members, families, ["component"]).drop("component")
 
 
 def product_centrality(baskets: Baskets) -> DataFrame:
     """Each product's number of neighbours and its PageRank, with links weighted by shared baskets."""
-    links = baskets.narrow_pairs().groupBy("a", "b").agg(F.count("*").alias("weight"))
+    links = both_ways(baskets.narrow_links).withColumnRenamed("count", "weight")
     cliques = None
     if baskets.wide is not None:
-        cliques = lookup(baskets.items, baskets.wide, ["basket"], "inner").toDF("clique", "node", "size")
+        in_wide = lookup(baskets.items, baskets.wide, baskets.keys, "inner")
+        cliques = in_wide.select(F.struct(*baskets.keys).alias("clique"), F.col("item").alias("node"), "size")
     scores = pagerank(links, cliques).withColumnRenamed("node", "item")
     return baskets.neighbour_counts().join(scores, "item").withColumnRenamed("item", "product_id")
 
@@ -82,29 +68,16 @@ def frequent_sets(
     last product. MLlib's FP-growth has no limit on size, so three equal baskets of forty products would
     make it list 2^40 sets.
     """
-    support = max(min_baskets, math.ceil(min_share * _basket_count(baskets).first()[0]))
-    products, is_frequent = F.col("products"), F.col("count") >= support
-    popular = baskets.items.groupBy("item").count().where(is_frequent)
-    found = lookup(baskets.items, popular, ["item"], "left_semi").select(
-        F.col("basket").alias("checkout"), F.array("item").alias("products")
-    )
-    levels = []
-    for size in range(2, max_size + 1):
-        siblings = found.select(
-            F.struct("checkout", F.slice(products, 1, size - 2).alias("stem")).alias("basket"),
-            products[size - 2].alias("item"),
-        )
-        grown = (
-            Baskets(siblings, baskets.tile)
-            .occurrences(support)
-            .select("basket.checkout", F.concat("basket.stem", F.array("a", "b")).alias("products"))
-        )
-        levels.append(materialize(grown.groupBy(products).count().where(is_frequent)))
-        if levels[-1].isEmpty():
-            break
-        found = lookup(grown, levels[-1], ["products"], "left_semi")
-    return reduce(DataFrame.unionByName, levels).select(
-        F.array_join(products.cast("array<string>"), ",").alias("product_ids"),
-        F.size(products).alias("set_size"),
-        F.col("count").alias("basket_count"),
-    )
+    support = max(min_baskets, math.ceil(min_share * baskets.count))
+    levels, stem = [], []
+    while True:
+        members = [*stem, "a", "b"]
+        grown = baskets.occurrences(support)
+        frequent = materialize(grown.groupBy(members).count().where(F.col("count") >= support))
+        levels.append(frequent.select(F.concat_ws(",", *members), F.lit(len(members)), "count"))
+        if len(members) >= max_size or frequent.isEmpty():
+            return reduce(DataFrame.union, levels).toDF("product_ids", "set_size", "basket_count")
+        # The sets of a checkout that share all but their last product form a basket of the next level.
+        stem.append(f"product_{len(members) - 1}")
+        siblings = lookup(grown, frequent, members, "left_semi").withColumnsRenamed({"a": stem[-1], "b": "item"})
+        baskets = Baskets(siblings, baskets.tile, all_narrow=baskets.wide is None)

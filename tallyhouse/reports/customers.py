@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import sum_or_zero, whole_quotient
-from tallyhouse.functions.money import exact_value
+from tallyhouse.functions.common import or_zero, sum_or_zero, whole_quotient
+from tallyhouse.functions.money import exact_revenue
 from tallyhouse.functions.orders import month_label, order_day
 from tallyhouse.operators.running import value_ranks
 from tallyhouse.reports.cohorts import purchases
@@ -17,21 +17,20 @@ def _latest(rows: DataFrame, day: str) -> Column:
     return F.lit(rows.agg(F.max(day)).first()[0]).cast("date")
 
 
-def buyer_profiles(orders: DataFrame, value: Column) -> DataFrame:
-    """One row per buyer: ``first_day``, ``recency_days``, distinct ``order_days`` and ``spend``.
+def buyer_profiles(orders: DataFrame, spend: Column) -> DataFrame:
+    """One row per buyer: ``first_day``, ``recency_days``, distinct ``order_days`` and the aggregate ``spend``.
 
-    ``spend`` sums ``value``, and recency is counted back from the latest purchase of anybody.
+    Recency is counted back from the latest purchase of anybody.
     """
     buyers = materialize(
         purchases(orders)
-        .groupBy("user_id", order_day().alias("day"))
-        .agg(F.sum(value).alias("spend"))
+        .withColumn("day", order_day())
         .groupBy("user_id")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.count("*").alias("order_days"),
-            sum_or_zero("spend").alias("spend"),
+            F.count_distinct("day").alias("order_days"),
+            or_zero(spend).alias("spend"),
         )
     )
     recency = F.datediff(_latest(buyers, "last_day"), "last_day")
@@ -44,7 +43,7 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     Equal values get equal scores. An exact distributed ranking finds the least value that earns each
     score, and buyers are then compared with those fifteen values, without a join or a global window.
     """
-    buyers = buyer_profiles(orders, exact_value())
+    buyers = buyer_profiles(orders, exact_revenue())
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_days"), "m_score": F.col("spend")}
     stacked = buyers.select([merit.cast("decimal(38,6)").alias(name) for name, merit in merits.items()]).unpivot(
         [], list(merits), "measure", "merit"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import present, rate, sum_or_zero
-from tallyhouse.functions.money import exact_value, line_value
+from tallyhouse.functions.common import or_zero, present, rate
+from tallyhouse.functions.money import exact_revenue, line_value
 from tallyhouse.functions.orders import has_status, is_completed, month_label, order_month
 from tallyhouse.operators.enrich import with_category
 from tallyhouse.operators.joins import lookup
@@ -46,7 +46,7 @@ def top_products_monthly(orders: DataFrame, products: DataFrame, top: int = 10)
     monthly = (
         orders.where(is_completed() & present("product_id", "order_date"))
         .groupBy(order_month().alias("month"), "product_id")
-        .agg(sum_or_zero(exact_value()).alias("revenue"))
+        .agg(or_zero(exact_revenue()).alias("revenue"))
     )
     sales = materialize(with_category(monthly, products))
     level = ["month", "category", "revenue"]
@@ -81,7 +81,7 @@ def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
     earners = (
         orders.where(is_completed() & present("product_id"))
         .groupBy("product_id")
-        .agg(F.sum(exact_value()).alias("revenue"), F.lit(1).alias("products"))
+        .agg(exact_revenue().alias("revenue"), F.lit(1).alias("products"))
         .where(F.col("revenue") > 0)
     )
     through, total = F.col("running_revenue"), F.col("overall_revenue")

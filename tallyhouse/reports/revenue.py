@@ -1,25 +1,24 @@
 """Revenue by day, month and category. Only completed orders earn revenue, and repeated lines all count."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import present, sum_or_zero
-from tallyhouse.functions.money import exact_value, line_value, total_cents
+from tallyhouse.functions.money import exact_parts, exact_sum, line_value, total_cents
 from tallyhouse.functions.orders import is_completed, month_label, order_day, order_month
 from tallyhouse.operators.calendar import fill_gaps
+from tallyhouse.operators.dedup import catalog_entries
 from tallyhouse.operators.enrich import with_category
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_for_sums
 
 BASELINE_WEEKS = 8
 
 
-def _product_days(orders: DataFrame) -> DataFrame:
-    """Revenue per day and product. Summing before any join leaves a best seller with one row a day."""
-    return (
-        orders.where(is_completed())
-        .groupBy(order_day().alias("order_day"), "product_id")
-        .agg(F.sum(line_value()).alias("revenue"), F.sum(exact_value()).alias("exact_revenue"))
-    )
+def _sales_with(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Amounts of ``revenue``, and their exact parts, with their ``order_day`` and the product's ``details``."""
+    amounts = {"order_day": order_day(), "revenue": line_value(), **exact_parts()}
+    sales = orders.where(is_completed()).withColumns(amounts).select("product_id", *amounts)
+    return lookup_for_sums(sales, details, ["product_id"], by=["order_day"])
 
 
 def _ranked_categories(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -37,11 +36,11 @@ def _ranked_categories(orders: DataFrame, products: DataFrame) -> DataFrame:
     lines, listed = F.col("lines"), present("lines")
     day = Window.partitionBy("order_day")
     return (
-        lookup(_product_days(orders), listings, ["product_id"])
+        _sales_with(orders, listings)
         .groupBy("order_day", "category", listed.alias("listed"))
         .agg(
             F.sum(F.col("revenue") * lines).alias("revenue"),
-            F.sum(F.col("exact_revenue") * lines).alias("exact_revenue"),
+            exact_sum(F.col("whole") * lines, F.col("millionths") * lines).alias("exact_revenue"),
             F.sum(F.when(~listed | (F.col("listing") == 1), F.col("revenue"))).alias("counted_once"),
         )
         .withColumn("day_revenue", F.sum("counted_once").over(day))
@@ -111,12 +110,12 @@ def revenue_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _category_series(orders: DataFrame, products: DataFrame, measure: str) -> DataFrame:
+def _category_series(orders: DataFrame, products: DataFrame, revenue: Column) -> DataFrame:
     """``revenue`` for every category and calendar day, so that windows over it are bounded by the calendar."""
     daily = (
-        with_category(_product_days(orders.where(present("order_date"))), products)
+        _sales_with(orders.where(present("order_date")), catalog_entries(products, "category"))
         .groupBy("category", "order_day")
-        .agg(F.sum(measure).alias("revenue"))
+        .agg(revenue.alias("revenue"))
     )
     return fill_gaps(daily, ["category"], "order_day", "day")
 
@@ -125,7 +124,7 @@ def revenue_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's daily revenue with the trailing week, the month so far and the same weekday a year ago."""
     days = Window.partitionBy("category").orderBy("order_day")
     month_so_far = Window.partitionBy("category", F.trunc("order_day", "month")).orderBy("order_day")
-    return _category_series(orders, products, "revenue").select(
+    return _category_series(orders, products, F.sum("revenue")).select(
         "*",
         F.sum("revenue").over(days.rowsBetween(-6, 0)).alias("revenue_7d"),
         F.sum("revenue").over(month_so_far).alias("revenue_mtd"),
@@ -147,7 +146,7 @@ def revenue_anomalies(orders: DataFrame, products: DataFrame, factor: int = 2) -
     twice_median = history[BASELINE_WEEKS // 2 - 1] + history[BASELINE_WEEKS // 2]
     direction = F.when(revenue * 2 > twice_median * factor, "high").when(revenue * 2 * factor < twice_median, "low")
     return (
-        _category_series(orders, products, "exact_revenue")
+        _category_series(orders, products, exact_sum())
         .withColumn("history", F.sort_array(F.collect_list("revenue").over(earlier_weeks)))
         .where(F.when(F.size(history) == BASELINE_WEEKS, (twice_median > 0) & direction.isNotNull()))
         .select(

@@ -26,7 +26,7 @@ def write_json_documents(rows: DataFrame, path: str, name: Column) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, path)
     paths = []
-    with folder.staging() as staging:
+    with folder.temporary_subfolder("_staging") as staging:
         writer = rows.withColumn("name", name).write.mode("append").partitionBy("name")
         writer.option("ignoreNullFields", False).json(folder / staging)
         for part in folder.glob(f"{staging}/name=*/part-*"):

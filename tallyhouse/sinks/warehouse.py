@@ -1,7 +1,8 @@
 """Named Parquet tables in one folder, optionally published as a catalog database for SQL users."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LoadError
 from tallyhouse.functions.common import is_one_of
+from tallyhouse.parallel import side_by_side
 from tallyhouse.storage import Folder, escape_glob
 
 Mode = Literal["replace", "append"]
@@ -52,6 +54,10 @@ class Warehouse:
             self._publish(table)
         return self.read(table, rows.schema)
 
+    def write_all(self, tables: Mapping[str, DataFrame], mode: Mode = "replace") -> list[DataFrame]:
+        """``write`` several tables at the same time, and return them as stored."""
+        return side_by_side(self.spark, [partial(self.write, table, rows, mode) for table, rows in tables.items()])
+
     def replace_days(self, table: str, rows: DataFrame, day_column: str, days: Collection[date]) -> DataFrame:
         """Make ``days`` of a day-partitioned table hold exactly ``rows``, and return those days as stored.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import ends_inside_quotes, has_unpaired_quote, header_names
 from tallyhouse.functions.common import or_zero
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.running import running_maxima, running_sums
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.landing import FileSet, Landing, read_headers
@@ -54,7 +53,6 @@ def _multiline_records(lines: DataFrame) -> DataFrame:
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     parts = materialize(_multiline_records(lines))
-    parts = broadcast_if_small(parts, parts.count())
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "csv_line")))["csv_line"]
     records = (
         lines.join(parts, ["file_name", "line_no"])
@@ -107,8 +105,8 @@ class CsvFolder(Landing):
             )
             .withColumn("shift", lines_through - F.col("last_row"))
         )
-        split_count, any_broken = splits.agg(F.count("*"), F.bool_or("broken")).first()
-        shifts = broadcast_if_small(splits.select("file_name", "split", "shift"), split_count)
+        any_broken = splits.agg(F.bool_or("broken")).first()[0]
+        shifts = splits.select("file_name", "split", "shift")
         lines = (
             text.join(shifts, ["file_name", "split"])
             .select("file_name", (row + F.col("shift")).alias("line_no"), line)
