@@ -2,26 +2,25 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS, ORDERS
+from tallyhouse.feeds import FEEDS, ORDERS, Feed
 from tallyhouse.functions.common import or_zero, present, quoted, sum_or_zero
 from tallyhouse.functions.file_names import belongs_to, is_selected, matches, name_date, selection_verdict
-from tallyhouse.operators.validation import (
-    CheckedLines,
-    bad_value_message,
-    check_lines,
-    first_bad_place,
-    missing_columns_message,
-)
+from tallyhouse.operators.parsing import CheckedLines
+from tallyhouse.operators.validation import bad_value_message, missing_columns_message
+from tallyhouse.parallel import side_by_side
 from tallyhouse.sources.landing import Landing
 
 
 def _for_every_feed(landing: Landing, audit: Callable[[CheckedLines], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [audit(check_lines(landing.open(belongs_to(feed)), feed)) for feed in FEEDS])
+    def plan(feed: Feed) -> DataFrame:
+        return audit(CheckedLines(landing.open(belongs_to(feed)), feed))
+
+    return reduce(DataFrame.unionByName, side_by_side(landing.spark, [partial(plan, feed) for feed in FEEDS]))
 
 
 def file_selection(landing: Landing, pattern: str, start: date | None, end: date | None) -> DataFrame:
@@ -39,12 +38,12 @@ def file_selection(landing: Landing, pattern: str, start: date | None, end: date
 def _verdicts(lines: CheckedLines) -> DataFrame:
     feed = lines.feed
     faults = (
-        lines.rows.where(present("_reason"))
-        .groupBy(F.col("_source").alias("file_name"))
+        lines.bad()
+        .groupBy("file_name")
         .agg(
             F.count("*").alias("bad_lines"),
-            F.bool_or(F.col("_reason") == "malformed").alias("malformed"),
-            F.min(first_bad_place(feed)).alias("first_bad"),
+            F.bool_or(F.col("reason") == "malformed").alias("malformed"),
+            F.min(lines.first_bad_place()).alias("first_bad"),
         )
     )
     missing = F.array_join(F.array_except(F.lit(list(feed.columns)), "columns"), ", ")
@@ -73,7 +72,8 @@ def file_verdicts(landing: Landing) -> DataFrame:
 def _cell_counts(lines: CheckedLines) -> DataFrame:
     columns = lines.feed.columns
     per_file = (
-        lines.rows.where(~F.col("_reason").eqNullSafe("malformed"))
+        lines.all()
+        .where(~F.col("_reason").eqNullSafe("malformed"))
         .groupBy("_source")
         .agg(
             F.count("*").alias("lines"),
@@ -103,7 +103,7 @@ def cell_report(landing: Landing) -> DataFrame:
 
 def column_drift(landing: Landing) -> DataFrame:
     """Every column that an order file has had: in how many files and places, when, and how often it is filled."""
-    lines = check_lines(landing.open(belongs_to(ORDERS)), ORDERS)
+    lines = CheckedLines(landing.open(belongs_to(ORDERS)), ORDERS)
     counts = [
         F.struct(F.lit(name).alias("column_name"), F.count(quoted(column)).alias("filled_cells"))
         for name, column in lines.cell_columns.items()

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import present, sum_or_zero, whole_quotient
 from tallyhouse.functions.orders import order_day
+from tallyhouse.operators.dedup import lines_of_orders
 
 LINES_PER_BLOCK = 100_000
 
 
+def _repeated_orders(history: DataFrame) -> DataFrame:
+    """The lines of the orders that have several. Most have one, and counting ids is the cheap way to drop those."""
+    identified = history.where(present("order_id"))
+    return lines_of_orders(identified, identified.groupBy("order_id").count().where("count > 1"))
+
+
 def duplicate_orders(history: DataFrame) -> DataFrame:
     """Order ids that are stored more than once, and the ``cause``.
 
@@ -20,7 +27,7 @@ def duplicate_orders(history: DataFrame) -> DataFrame:
         F.when(F.col("version_count") > 1, "changed").when(F.col("source_lines") > 1, "resent").otherwise("reimported")
     )
     return (
-        history.where(present("order_id"))
+        _repeated_orders(history)
         .groupBy("order_id", *version)
         .agg(F.count("*").alias("rows"), F.count_distinct("file_day", "line_no").alias("lines"))
         .groupBy("order_id")
@@ -63,7 +70,8 @@ def status_flow(history: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     statuses, runs = F.col("statuses"), F.col("runs")
     lines = F.sort_array(F.collect_set(F.struct("line_no", F.lower("order_status").alias("status"))))
     blocks = (
-        history.where(present("order_id", "order_status"))
+        _repeated_orders(history)
+        .where(present("order_status"))
         .groupBy("order_id", "file_day", whole_quotient(F.col("line_no"), F.lit(lines_per_block)).alias("block"))
         .agg(lines["status"].alias("statuses"))
         .withColumn("runs", F.filter(statuses, lambda status, place: ~status.eqNullSafe(F.get(statuses, place - 1))))
@@ -77,12 +85,11 @@ def status_flow(history: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     began_here = ~first.eqNullSafe(before)
     last_change = F.max(F.when(began_here | second.isNotNull(), day))
     waited = F.datediff(day, last_change.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    opening_moves = F.array(_move(before, first, waited), _move(first, second, F.when(began_here, 0).otherwise(waited)))
     across_blocks = (
         blocks.withColumns({"first": runs[0], "second": F.get(runs, 1), "last": F.element_at(runs, -1)})
         .withColumn("before", F.lag("last").over(in_order))
-        .withColumn(
-            "moves", F.array(_move(before, first, waited), _move(first, second, F.when(began_here, 0).otherwise(waited)))
-        )
+        .withColumn("moves", opening_moves)
         .select(F.inline("moves"))
         .where(F.col("from_status") != F.col("to_status"))
     )

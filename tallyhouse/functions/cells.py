@@ -8,7 +8,7 @@ The functions take the plain name of a text column and return Spark SQL. Every l
 these expressions, which takes seconds through the Column API and no time as text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 # The spellings of "no value" that spreadsheets and data frame tools write.
 NULL_MARKERS = (
@@ -39,10 +39,22 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL_AND_COMMA = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
 _LAST_CELL_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_PLAIN_INT = r"-?[0-9]{1,18}+"
 _NOT_ZERO = r"\A[^1-9eE]*+[1-9]"
 _OVER_19_DIGITS = r"\A[^1-9]*+(?:[0-9]\.?+){19}[0.]*+[1-9]"
 _DAY_OR_SECOND = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
+# The usual way to write a value of each type. Every cell that fits is valid, but not every valid cell fits.
+PLAIN_CELLS = {
+    "int": _PLAIN_INT,
+    "float": rf"{_PLAIN_INT}(?:\.[0-9]++)?",
+    "date": (
+        r"[12][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+        r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+    ),
+    "str": rf'[^,"]++|"{_QUOTED_TEXT}"',
+}
+
 
 def split_record(record: str) -> str:
     """A record's cells without their enclosing quotes. Most records have none and take the plain split."""
@@ -50,6 +62,11 @@ def split_record(record: str) -> str:
     return f"""if(contains({record}, '"'), {quote_aware}, split({record}, ','))"""
 
 
+def cells_match(record: str, patterns: Iterable[str]) -> str:
+    """True if a record has exactly one cell for each pattern, and each fits. This is cheaper than splitting it."""
+    return rf"{record} RLIKE r'\A{','.join(patterns)}\z'"
+
+
 def ends_inside_quotes(line: str) -> str:
     """True if the line's last cell opens a quote that it does not close, so that the record goes on."""
     return f"""contains({line}, '"') AND {line} RLIKE r'{_LAST_CELL_OPEN}'"""
@@ -87,12 +104,12 @@ def read_int(cell: str) -> str:
 
     Plain integers are settled by the first test. The others rule out what a decimal could not hold exactly.
     """
-    plain, exact = f"try_cast({cell} AS bigint)", f"try_cast({cell} AS decimal(38, 19))"
-    return f"""CASE WHEN string({plain}) = {cell} THEN {plain}
-                    WHEN {cell} NOT RLIKE r'{_NUMBER}' THEN NULL
-                    WHEN {cell} NOT RLIKE r'{_NOT_ZERO}' THEN 0
-                    WHEN {cell} RLIKE r'{_OVER_19_DIGITS}' OR abs(try_cast({cell} AS double)) < 1 THEN NULL
-                    WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""
+    exact = f"try_cast({cell} AS decimal(38, 19))"
+    return rf"""CASE WHEN {cell} RLIKE r'\A{_PLAIN_INT}\z' THEN try_cast({cell} AS bigint)
+                     WHEN {cell} NOT RLIKE r'{_NUMBER}' THEN NULL
+                     WHEN {cell} NOT RLIKE r'{_NOT_ZERO}' THEN 0
+                     WHEN {cell} RLIKE r'{_OVER_19_DIGITS}' OR abs(try_cast({cell} AS double)) < 1 THEN NULL
+                     WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""
 
 
 def read_date(cell: str) -> str:

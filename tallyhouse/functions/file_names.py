@@ -30,13 +30,13 @@ def belongs_to(feed: Feed) -> Column:
     return matches(ORDERS_PATTERN) if feed is ORDERS else F.col("file_name") == f"{feed.name}.csv"
 
 
-def _date_digits(name: str = "file_name") -> Column:
-    return F.regexp_extract(name, "[0-9]{8}", 0)
+def _date_digits() -> Column:
+    return F.regexp_extract("file_name", "[0-9]{8}", 0)
 
 
-def name_date(name: str = "file_name") -> Column:
+def name_date() -> Column:
     """The name's first eight consecutive digits read as yyyyMMdd; null if absent or not a real date."""
-    day = F.regexp_replace(_date_digits(name), "(....)(..)(..)", "$1-$2-$3").try_cast("date")
+    day = F.regexp_replace(_date_digits(), "(....)(..)(..)", "$1-$2-$3").try_cast("date")
     return F.when(F.year(day) > 0, day)
 
 
@@ -46,6 +46,11 @@ def is_day_file(with_resends: bool = False) -> Column:
     return F.col("file_name").rlike(rf"(?s)\Aorders_[0-9]{{8}}{resend}\.csv\z") & name_date().isNotNull()
 
 
+def delivered_day() -> Column:
+    """The day of the day file named in ``_source``. Unlike ``name_date``, this is cheap enough for every line."""
+    return F.expr("date(concat_ws('-', substr(_source, 8, 4), substr(_source, 12, 2), substr(_source, 14, 2)))")
+
+
 def selection_verdict(pattern: str, start: date | None, end: date | None) -> Column:
     """Where a file stands against a load's pattern and inclusive date bounds, either of which may be None."""
     day = name_date()

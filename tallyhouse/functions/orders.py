@@ -49,8 +49,3 @@ def ordered_between(start: date | None, end: date | None) -> Column:
     if end is not None:
         inside &= F.col("order_date") < midnight(end + timedelta(days=1))
     return inside
-
-
-def arrival() -> Column:
-    """The order in which imported lines arrived. Lines that are equal in this are copies."""
-    return F.struct("file_day", "line_no")

@@ -26,7 +26,7 @@ def settled_orders(history: DataFrame, products: DataFrame) -> DataFrame:
     """The dated orders whose latest version is completed or cancelled, with ``cancelled`` and their category."""
     settled = current_orders(history).where(has_status("completed", "cancelled") & present("order_date"))
     outcomes = settled.withColumn("cancelled", has_status("cancelled")).drop("order_status")
-    return materialize(with_category(outcomes, products))
+    return materialize(with_category(outcomes, products, sample=history))
 
 
 def _features() -> dict[str, Column]:

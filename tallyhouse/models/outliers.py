@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import present
 from tallyhouse.functions.money import line_value
 from tallyhouse.operators.dedup import catalog_entries
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.scratch import materialize
 
 # With fewer orders than this, a product's median could be the slip itself.
@@ -60,7 +60,7 @@ class OrderNorms:
             .select("product_id", "usual_qty", F.coalesce("paid", "price").alias("usual_price"))
         )
         tails = [F.percentile_approx(distance, [0.9, 0.99]) for distance in (_price_distance(), _qty_distance())]
-        return cls(usual, *map(_fence, lookup(orders, usual, ["product_id"]).agg(*tails).first()))
+        return cls(usual, *map(_fence, salted_lookup(orders, usual, ["product_id"]).agg(*tails).first()))
 
     def flag(self, orders: DataFrame) -> DataFrame:
         """The unusual lines, with the product's usual values and what is wrong.
@@ -79,7 +79,7 @@ class OrderNorms:
             "quantity_not_positive": qty <= 0,
         }
         return (
-            lookup(orders, self.usual, ["product_id"])
+            salted_lookup(orders, self.usual, ["product_id"])
             .withColumns(
                 {
                     "reasons": F.concat_ws(",", *[F.when(found, name) for name, found in findings.items()]),

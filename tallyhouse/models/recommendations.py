@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import or_zero
 from tallyhouse.functions.orders import ordered_between
 from tallyhouse.operators.cooccurrence import Baskets, both_ways
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.operators.running import running_sums
 from tallyhouse.reports.baskets import checkout_baskets
 from tallyhouse.scratch import materialize
@@ -36,9 +36,9 @@ def companions(baskets: Baskets) -> DataFrame:
     )
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
+def _popularity(bought: DataFrame) -> DataFrame:
     """Each product's share of recent buyers (``popularity``) and its ``place`` by that."""
-    weights = owned.groupBy("product_id").agg(
+    weights = bought.groupBy("product_id").agg(
         F.sum(F.pow(0.5, F.col("age") / POPULARITY_HALF_LIFE_DAYS)).alias("weight"), F.lit(1).alias("products")
     )
     return running_sums(weights, [], [F.desc("weight"), "product_id"], "weight", "products").select(
@@ -48,6 +48,18 @@ def _popularity(owned: DataFrame) -> DataFrame:
     )
 
 
+def _best_places(buyers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Rows of ``user_id`` and ``place`` that include the ``count`` most popular products that each buyer lacks.
+
+    Such a product is among the first ``count`` or at most that far behind one that the buyer owns, and no
+    further down than ``count`` plus all that they own. No row thus gives rise to more than ``count`` others.
+    """
+    first = F.greatest("place", F.lit(count)) + 1
+    last = F.least("place", "owned_count") + count
+    behind_owned = owned.where(first <= last).select("user_id", F.explode(F.sequence(first, last)).alias("place"))
+    return behind_owned.union(buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(count)))))
+
+
 def recommend(orders: DataFrame, start: date, count: int = 10) -> DataFrame:
     """For each buyer, the ``count`` best products that they had not bought before ``start``.
 
@@ -56,32 +68,37 @@ def recommend(orders: DataFrame, start: date, count: int = 10) -> DataFrame:
     is among the ``count`` most popular that the buyer lacks, so scoring those gives the exact result.
     """
     baskets = checkout_baskets(orders.where(ordered_between(None, start - timedelta(days=1))))
-    owned = materialize(
+    bought = materialize(
         baskets.items.groupBy("user_id", F.col("item").alias("product_id")).agg(
             F.datediff(F.lit(start), F.max("order_date")).alias("age")
         )
     )
-    buyers = owned.groupBy("user_id").agg(F.count("*").alias("owned_count"))
-    popular = materialize(_popularity(owned))
+    buyers = materialize(bought.groupBy("user_id").agg(F.count("*").alias("owned_count")))
+    popular = materialize(_popularity(bought))
+
+    # From here to the last join, a product goes by its place in popularity.
+    places = popular.select("product_id", "place")
+    pulls = materialize(lookup(companions(baskets), places.toDF("companion", "place"), ["companion"]))
+    with_counts = salted_lookup(bought.drop("age"), buyers, ["user_id"])
+    owned = materialize(salted_lookup(with_counts, places, ["product_id"], sample=bought))
 
-    pulled = lookup(lookup(owned, buyers, ["user_id"]), companions(baskets), ["product_id"], "inner").select(
+    pulled = salted_lookup(owned.drop("place"), pulls, ["product_id"], "inner").select(
         "user_id",
-        F.col("companion").alias("product_id"),
+        "place",
         (COMPANION_WEIGHT * F.col("share") / F.sqrt("owned_count")).alias("pull"),
         F.lit(False).alias("is_owned"),
     )
-    places = buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owned_count") + count)).alias("place"))
-    best_sellers = lookup(places, popular, ["place"], "inner")
+    best_sellers = _best_places(buyers, owned, count)
     candidates = (
-        pulled.union(best_sellers.select("user_id", "product_id", F.lit(0.0), F.lit(False)))
-        .union(owned.select("user_id", "product_id", F.lit(0.0), F.lit(True)))
-        .groupBy("user_id", "product_id")
+        pulled.union(best_sellers.select("user_id", "place", F.lit(0.0), F.lit(False)))
+        .union(owned.select("user_id", "place", F.lit(0.0), F.lit(True)))
+        .groupBy("user_id", "place")
         .agg(F.sum("pull").alias("pull"), F.max("is_owned").alias("is_owned"))
         .where(~F.col("is_owned"))
     )
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
     return (
-        lookup(candidates, popular, ["product_id"])
+        salted_lookup(candidates, popular, ["place"], "inner", sample=best_sellers)
         .withColumn("score", F.col("popularity") + F.col("pull"))
         .select("user_id", rank.alias("item_rank"), "product_id", "score")
         .where(F.col("item_rank") <= count)

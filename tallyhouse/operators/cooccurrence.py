@@ -41,6 +41,10 @@ class Baskets:
         self.tile = tile
         self._all_narrow = all_narrow
 
+    def derive(self, items: DataFrame) -> "Baskets":
+        """Other baskets, each of which is a part of one of these."""
+        return Baskets(items, self.tile, all_narrow=self.wide is None)
+
     @cached_property
     def _sizes(self) -> DataFrame:
         return self.items.groupBy(self.keys).agg(F.count("*").alias("size"))

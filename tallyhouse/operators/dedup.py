@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import present
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.scratch import materialize
 
 
@@ -38,6 +38,5 @@ def current_orders(history: DataFrame) -> DataFrame:
 
 
 def lines_of_orders(history: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines of the orders whose ids are in ``orders``, for work that concerns a small share of all orders."""
-    order_ids = materialize(orders.where(present("order_id")).select("order_id").distinct())
-    return lookup(history.where(present("order_id")), order_ids, ["order_id"], "left_semi")
+    """The lines of some ``orders``, given as one row per id, for work that concerns a small share of all orders."""
+    return salted_lookup(history, materialize(orders.select("order_id")), ["order_id"], "left_semi")

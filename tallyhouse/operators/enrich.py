@@ -1,4 +1,8 @@
-"""Completed orders with their totals, product details and stock."""
+"""Completed orders with their totals, product details and stock.
+
+Each function takes an optional ``sample`` of the orders' product ids, for orders that are costly to compute twice.
+It is read only if the listings are too large to broadcast, to find the best sellers; see ``salted_lookup``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +35,9 @@ def completed_with_totals(orders: DataFrame) -> DataFrame:
     return orders.where(is_completed()).withColumn("order_total", order_total())
 
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_category(orders: DataFrame, products: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Add the category of the product's first catalog line; null for an unknown or missing product."""
-    return salted_lookup(rows, catalog_entries(products, "category"), ["product_id"])
+    return salted_lookup(orders, catalog_entries(products, "category"), ["product_id"], sample=sample)
 
 
 def _first_details(products: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -48,22 +52,24 @@ def _first_details(products: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def _with_details(orders: DataFrame, details: DataFrame) -> DataFrame:
+def _with_details(orders: DataFrame, details: DataFrame, sample: DataFrame | None) -> DataFrame:
     added = {name.lower() for name in details.columns} - {"product_id"}
     clashing = [name for name in orders.columns if name.lower() in added]
     orders = orders.withColumnsRenamed(free_names(clashing, taken=[*orders.columns, *added]))
-    return salted_lookup(orders, details, ["product_id"])
+    return salted_lookup(orders, details, ["product_id"], sample=sample)
 
 
-def enrich_orders(orders: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+def enrich_orders(
+    orders: DataFrame, products: DataFrame, inventory: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
     """One row per completed order, described by the first catalog and inventory line of its product.
 
-    No row is added or lost: an unknown product gets null details, and stock is the first warehouse's,
-    never a sum. Columns beyond ``ENRICHED_COLUMNS`` follow in their original order; one that has the
-    name of a product detail is kept with the suffix ``_2``.
+    The first line is the one with the lowest ``line_no``. No row is added or lost: an unknown product gets
+    null details, and stock is the first warehouse's, never a sum. Columns beyond ``ENRICHED_COLUMNS`` follow
+    in their original order; one that has the name of a product detail is kept with the suffix ``_2``.
     """
     orders = completed_with_totals(orders).withColumn("qty", F.col("qty").cast("double"))
-    enriched = _with_details(orders, _first_details(products, inventory))
+    enriched = _with_details(orders, _first_details(products, inventory), sample)
     others = [quoted(name) for name in enriched.columns if name not in ENRICHED_COLUMNS]
     return enriched.select(*ENRICHED_COLUMNS, *others)
 
@@ -84,9 +90,9 @@ def stock_positions(products: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def order_positions(orders: DataFrame, positions: DataFrame) -> DataFrame:
+def order_positions(orders: DataFrame, positions: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Each completed order once for each of its product's ``stock_positions``, or once if there are none.
 
     This is the shape of the daily tables: a product in three warehouses gives three rows.
     """
-    return _with_details(completed_with_totals(orders), positions)
+    return _with_details(completed_with_totals(orders), positions, sample)

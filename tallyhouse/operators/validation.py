@@ -1,30 +1,13 @@
-"""Typing input against its feed, and finding what does not fit."""
+"""Checking a table against its feed: are the required columns there, and is every value of its type?"""
 
-from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationError
 from tallyhouse.feeds import Feed
-from tallyhouse.functions.cells import READERS, has_value, split_record
-from tallyhouse.functions.common import free_names, is_one_of, quoted
-from tallyhouse.sources.landing import FileSet
-
-# Columns that loads add. A file's own column of such a name is kept under a numbered one.
-_ADDED_BY_LOADS = (
-    "line_no",
-    "_source",
-    "_reason",
-    "_bad_columns",
-    "_csv_line",
-    "file_day",
-    "run_date",
-    "order_day",
-    "batch_id",
-)
+from tallyhouse.functions.cells import READERS, has_value
 
 
 def missing_columns_message(feed: Feed, names: str) -> str:
@@ -66,99 +49,3 @@ def validate(rows: DataFrame, feed: Feed) -> DataFrame:
         if example is not None:
             raise ValidationError(f"{bad_value_message(feed, name)}: {example!r}")
     return rows.drop(*texts.values())
-
-
-@dataclass(frozen=True)
-class CheckedLines:
-    """The lines of some files of one feed, each either typed or marked with what is wrong.
-
-    In ``rows``, a bad line has a ``_reason``, its ``_csv_line`` and, for bad values, the comma-separated
-    ``_bad_columns``. ``cell_columns`` maps each header name to the column that holds its cells.
-    """
-
-    feed: Feed
-    files: FileSet
-    rows: DataFrame
-    cell_columns: dict[str, str]
-
-    def good(self) -> DataFrame:
-        """The valid lines: the required columns, any extra ones as text, then ``_source`` and ``line_no``."""
-        cells = map(quoted, self.cell_columns.values())
-        return self.rows.where("_reason IS NULL").select(*cells, "_source", "line_no")
-
-    def bad(self) -> DataFrame:
-        """The other lines, in the shape of the quarantine."""
-        bad = self.rows.where("_reason IS NOT NULL").select("line_no", "_source", "_reason", "_bad_columns", "_csv_line")
-        return bad.toDF("line_no", "file_name", "reason", "bad_columns", "csv_line")
-
-    def raise_if_bad(self) -> None:
-        """Raise a ``ValidationError`` for a malformed line, or else for the first column with a bad value."""
-        worst = self.rows.where("_reason IS NOT NULL").orderBy(first_bad_place(self.feed), "_source", "line_no").first()
-        if worst is None:
-            return
-        if worst["_bad_columns"] is None:
-            problem = f"[{self.feed.name}] {worst['_reason']} line"
-        else:
-            problem = bad_value_message(self.feed, worst["_bad_columns"].partition(",")[0])
-        raise ValidationError(f"{problem}: {worst['_source']}, line {worst['line_no']}")
-
-
-def first_bad_place(feed: Feed) -> Column:
-    """Where a checked line's first bad column stands in the feed, counting from 1; null if it has none."""
-    return F.find_in_set(F.substring_index("_bad_columns", ",", 1), F.lit(",".join(feed.columns)))
-
-
-def _layout(files: FileSet, names: Iterable[str]) -> str:
-    """SQL for the places of the named cells in a line, -1 where absent, followed by its header's width."""
-    names_by_layout = defaultdict(list)
-    for file_name, header in (files.headers or {"": []}).items():
-        places = [header.index(name) if name in header else -1 for name in names]
-        names_by_layout[f"array{(*places, len(header))}"].append(file_name)
-    *others, commonest = sorted(names_by_layout, key=lambda layout: len(names_by_layout[layout]))
-    cases = " ".join(f"WHEN {is_one_of('file_name', names_by_layout[layout])} THEN {layout}" for layout in others)
-    return f"CASE {cases} ELSE {commonest} END" if others else commonest
-
-
-def check_lines(files: FileSet, feed: Feed) -> CheckedLines:
-    """Split and type the lines of files with any mix of headers, in one scan and without a shuffle.
-
-    A line is ``malformed`` if it has more cells than its header, has a ``bad_value`` if a required cell
-    is neither null nor of its type, and has ``no_key`` if one of the feed's keys is null. A column that a
-    header or a short line lacks is null.
-    """
-    extras = [name for name in files.column_names if name not in feed.columns]
-    cell_columns = {name: name for name in feed.columns} | free_names(extras, [*feed.columns, *_ADDED_BY_LOADS])
-    cell = {column: f"cell_{number}" for number, column in enumerate(cell_columns.values())}
-    value = {column: READERS[feed.columns.get(column, "str")](cell[column]) for column in cell}
-    checked = [column for column, kind in feed.columns.items() if kind != "str"]
-    unreadable = [f"if({value[column]} IS NULL AND {has_value(cell[column])}, '{column}', NULL)" for column in checked]
-    no_key = " OR ".join(f"{cell[key]} IS NULL" for key in feed.keys) or "false"
-    reason = f"CASE WHEN malformed THEN 'malformed' WHEN unreadable != '' THEN 'bad_value' WHEN {no_key} THEN 'no_key' END"
-    outputs = cell | {
-        "line_no": "line_no",
-        "_source": "file_name",
-        "_reason": reason,
-        "_bad_columns": f"if({reason} = 'bad_value', unreadable, NULL)",
-        "_csv_line": f"if({reason} IS NULL, NULL, csv_line)",
-    }
-    line = ("line_no", "file_name", "csv_line")
-    rows = (
-        files.lines.selectExpr(*line, f"{split_record('csv_line')} AS cells", f"{_layout(files, cell_columns)} AS layout")
-        .selectExpr(
-            *line,
-            f"size(cells) > layout[{len(cell)}] AS malformed",
-            *[f"get(cells, layout[{number}]) AS {name}" for number, name in enumerate(cell.values())],
-        )
-        # Naming each reader twice in one projection makes Spark compile it as a method of its own.
-        # Inlined, they add up to a method too long for the JVM's JIT compiler.
-        .selectExpr(
-            *line,
-            "malformed",
-            f"concat_ws(',', {', '.join(unreadable)}) AS unreadable",
-            *[f"{value[column]} AS {name}" for column, name in cell.items()],
-        )
-        # Filters stop at a generator. Pushed further down, each would split the line again for every cell it tests.
-        .selectExpr(f"inline(array(struct({', '.join(outputs.values())})))")
-        .toDF(*outputs)
-    )
-    return CheckedLines(feed, files, rows, cell_columns)

@@ -1,7 +1,11 @@
-"""Running independent Spark actions at the same time, so that a small write does not leave the cluster idle."""
+"""Running independent Spark actions at the same time, so that a small write does not leave the cluster idle.
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+The actions inherit the caller's job group and scratch space. If one fails, its error is raised once all have ended.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,12 +17,21 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 4
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Call each action and give the results in order.
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
 
-    The calls inherit the caller's job group and scratch space. If one fails, its error is raised once
-    all have ended.
-    """
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Call each action and give the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        calls = [_submit(pool, spark, action) for action in actions]
     return [call.result() for call in calls]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Call an action while the block runs, and wait for it when the block ends."""
+    with ThreadPoolExecutor(1) as pool:
+        call = _submit(pool, spark, action)
+        yield
+    call.result()

@@ -1,7 +1,7 @@
 """Catching up on many days, in a way that can be stopped and resumed."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -19,10 +19,14 @@ log = logging.getLogger(__name__)
 _RECORD_SCHEMA = "run_date date, table_name string, row_count bigint, has_orders boolean"
 
 
+def _days_with_a_file(landing: Landing) -> set[date]:
+    return {day for (day,) in landing.listing.where(is_day_file()).select(name_date()).collect()}
+
+
 def days_to_load(landing: Landing, start: date, end: date | None = None) -> list[date]:
     """Every calendar day from ``start`` to ``end``, or to the latest day that has a file."""
     if end is None:
-        end = landing.listing.where(is_day_file()).agg(F.max(name_date())).first()[0]
+        end = max(_days_with_a_file(landing), default=None)
     return [] if end is None else [start + timedelta(days=age) for age in range((end - start).days + 1)]
 
 
@@ -43,16 +47,27 @@ def _record_finished(warehouse: Warehouse, days: Sequence[date], stored: DataFra
     warehouse.write("finished_days", records.hint("rebalance"), "append")
 
 
-def backfill(run: DailyRun, days: Sequence[date], with_reports: bool = True, days_per_step: int = 60) -> DataFrame:
+def _steps(days: Sequence[date], with_a_file: Collection[date], files_per_step: int) -> Iterator[list[date]]:
+    """Cut the days into steps. Days without a file cost next to nothing, so a step takes any number of them."""
+    step, files = [], 0
+    for day in days:
+        step.append(day)
+        files += day in with_a_file
+        if files == files_per_step:
+            yield step
+            step, files = [], 0
+    if step:
+        yield step
+
+
+def backfill(run: DailyRun, days: Sequence[date], with_reports: bool = True, files_per_step: int = 60) -> DataFrame:
     """Run those of ``days`` that are not yet recorded as finished, and return the whole record.
 
-    Days are loaded ``days_per_step`` at a time and recorded last, so a stop costs at most one step.
+    Days are loaded ``files_per_step`` at a time and recorded last, so a stop costs at most one step.
     A day that was stored but not recorded is replaced by the next run, never doubled.
     """
     finished = {day for (day,) in finished_days(run.warehouse).select("run_date").collect()}
-    pending = sorted(set(days) - finished)
-    for first in range(0, len(pending), days_per_step):
-        step = pending[first : first + days_per_step]
+    for step in _steps(sorted(set(days) - finished), _days_with_a_file(run.landing), files_per_step):
         stored = run.store(step)
         if with_reports:
             run.report(stored)

@@ -8,12 +8,14 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import LoadError
-from tallyhouse.feeds import INVENTORY, ORDERS, PRODUCTS
+from tallyhouse.feeds import INVENTORY, PRODUCTS
 from tallyhouse.functions.file_names import ORDERS_PATTERN, is_selected
 from tallyhouse.functions.orders import ordered_between
 from tallyhouse.operators.enrich import enrich_orders
+from tallyhouse.operators.parsing import CheckedLines
 from tallyhouse.operators.validation import require_columns
-from tallyhouse.plans.intake import intake, open_listings
+from tallyhouse.plans.intake import open_listings, open_orders, quarantining
+from tallyhouse.scratch import scratch_folder, scratch_space
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.csv_folder import as_landing
 from tallyhouse.sources.landing import Landing
@@ -40,6 +42,17 @@ def output_name(start: date | None, end: date | None) -> str:
     return f"orders_{start:%Y-%m-%d}" if start == end else f"orders_{start:%Y%m%d}_to_{end:%Y%m%d}"
 
 
+def _open_inputs(landing: Landing, pattern: str, start: date | None, end: date | None) -> list[CheckedLines]:
+    """The products, inventory and orders of a load, each known to be there and to have its required columns."""
+    listings = open_listings(landing, PRODUCTS, INVENTORY)
+    orders = open_orders(landing, is_selected(pattern, start, end))
+    if not orders.files.headers:
+        raise LoadError(f"no order file matches {pattern} from {start or 'the beginning'} to {end or 'the end'}")
+    for lines in (*listings, orders):
+        require_columns(lines.feed, lines.files.column_names)
+    return [*listings, orders]
+
+
 def run_batch(
     spark: SparkSession,
     source: str | Landing,
@@ -64,25 +77,19 @@ def run_batch(
     if output_format not in OUTPUT_FORMATS:
         raise LoadError(f"unknown output format {output_format!r}; use one of: {', '.join(OUTPUT_FORMATS)}")
     start, end = (bound.date() if isinstance(bound, datetime) else bound for bound in (start, end))
-    landing = as_landing(spark, source)
-    inputs = open_listings(landing, PRODUCTS, INVENTORY) | {ORDERS: landing.open(is_selected(pattern, start, end))}
-    if not inputs[ORDERS].headers:
-        raise LoadError(f"no order file matches {pattern} from {start or 'the beginning'} to {end or 'the end'}")
-    for feed, files in inputs.items():
-        require_columns(feed, files.column_names)
-
     as_tables = output_format == "tables"
     warehouse = Warehouse(spark, output_dir, database if as_tables else None)
     load = "orders" if as_tables else output_name(start, end)
-    with intake(inputs, warehouse, load, strict) as checked:
-        products, inventory, orders = (lines.good() for lines in checked)
-        enriched = enrich_orders(orders.where(ordered_between(start, end)), products, inventory)
-        if as_tables:
-            outputs = {"orders": enriched, "products": products, "inventory": inventory}
-        else:
-            outputs = {f"{load}.parquet": enriched}
-        stored = warehouse.write_all(outputs)
-
-    path = warehouse.folder / next(iter(outputs))
-    log.info("loaded %d order files into %s", len(inputs[ORDERS].headers), path)
-    return BatchOutput(path, *stored)
+    table = load if as_tables else f"{load}.parquet"
+
+    with scratch_space(spark):
+        products, inventory, orders = inputs = _open_inputs(as_landing(spark, source), pattern, start, end)
+        with quarantining(inputs, warehouse, load, strict):
+            # Once stored, the listings have a known size, from which Spark decides whether to broadcast them.
+            home = warehouse if as_tables else Warehouse(spark, scratch_folder(spark, "listings"))
+            listings = home.write_all({"products": products.good(), "inventory": inventory.good()})
+            in_range = orders.good().where(ordered_between(start, end))
+            stored = warehouse.write(table, enrich_orders(in_range, *listings, orders.sample("product_id")))
+
+    log.info("loaded %d order files into %s", len(orders.files.headers), warehouse.folder / table)
+    return BatchOutput(warehouse.folder / table, stored, *(listings if as_tables else ()))

@@ -11,34 +11,36 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ORDERS
-from tallyhouse.functions.common import is_one_of
-from tallyhouse.functions.file_names import name_date
+from tallyhouse.feeds import INVENTORY, PRODUCTS
+from tallyhouse.functions.file_names import delivered_day
 from tallyhouse.operators.enrich import order_positions, stock_positions
 from tallyhouse.parallel import side_by_side
-from tallyhouse.plans.imports import load_listings
-from tallyhouse.plans.intake import intake
-from tallyhouse.reports.stock import stock_alerts
-from tallyhouse.reports.summary import summarise, tally
-from tallyhouse.sinks.documents import write_csv_report, write_json_documents
+from tallyhouse.plans.day_reports import write_alerts, write_summaries
+from tallyhouse.plans.imports import store_listings
+from tallyhouse.plans.intake import open_days, open_listings, quarantining
+from tallyhouse.reports.summary import tally
+from tallyhouse.scratch import scratch_space
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.csv_folder import as_landing
 from tallyhouse.sources.landing import Landing
 
 
 class DailyRun:
-    """The steps of the daily run. Tables go to ``warehouse``, and reports to its ``reports`` folder."""
+    """The steps of the daily run. Tables go to ``warehouse``, and reports to its ``reports`` folder.
+
+    Raises a ``LoadError`` unless the product and inventory files are there, with a small or capital initial.
+    """
 
     def __init__(self, landing: Landing, warehouse: Warehouse, strict: bool = False):
         self.landing = landing
         self.warehouse = warehouse
         self._strict = strict
-        self._reports = warehouse.folder / "reports"
+        self._listing_lines = open_listings(landing, PRODUCTS, INVENTORY, or_capitalised=True)
 
     @cached_property
-    def _listings(self) -> tuple[DataFrame, DataFrame]:
+    def _listings(self) -> list[DataFrame]:
         """The tables ``products`` and ``inventory``, replaced from their files once per run."""
-        return load_listings(self.landing, self.warehouse, "replace", self._strict, or_capitalised=True)
+        return store_listings(self._listing_lines, self.warehouse, "replace", self._strict)
 
     @cached_property
     def _positions(self) -> DataFrame:
@@ -51,36 +53,20 @@ class DailyRun:
         A line belongs to the ``run_date`` in its file's name, whatever its order date. A day without a
         file or without a completed order ends up empty.
         """
-        positions = self._positions
-        files = self.landing.open(is_one_of("file_name", [f"orders_{day:%Y%m%d}.csv" for day in days]))
         load = f"daily_{min(days, default='')}_{max(days, default='')}"
-        with intake({ORDERS: files}, self.warehouse, load, self._strict) as (lines,):
-            orders = lines.good().withColumn("run_date", name_date("_source"))
-            # The join scatters the days over all tasks. This regroups them, and still splits a peak day.
-            rows = order_positions(orders, positions).hint("rebalance", "run_date")
-            return self.warehouse.replace_days("daily_orders", rows, "run_date", days)
-
-    def write_summaries(self, stored: DataFrame) -> DataFrame:
-        """Write ``summary_yyyy-MM-dd.json`` for each stored day that has orders, and return the summaries."""
-        summaries = summarise(tally(stored, F.col("run_date")))
-        return write_json_documents(summaries, self._reports, F.concat(F.lit("summary_"), F.col("date").cast("string")))
-
-    def write_alerts(self, stored: DataFrame) -> DataFrame:
-        """Write ``inventory_alerts_yyyy-MM-dd.csv`` for each stored day that has orders, and return the report.
-
-        The listings are the same for all days of a run, and so is the report. Without such a day it is empty.
-        """
-        products, inventory = self._listings
-        alerts = stock_alerts(inventory, products)
-        days = stored.select("run_date").distinct().collect()
-        reports = [partial(write_csv_report, alerts, f"{self._reports}/inventory_alerts_{day}.csv") for (day,) in days]
-        written = side_by_side(self.landing.spark, reports)
-        return written[0] if written else alerts.limit(0)
+        with scratch_space(self.warehouse.spark):
+            lines = open_days(self.landing, days)
+            with quarantining([lines], self.warehouse, load, self._strict):
+                orders = lines.good().withColumn("run_date", delivered_day())
+                rows = order_positions(orders, self._positions, lines.sample("product_id"))
+                return self.warehouse.replace_days("daily_orders", rows, "run_date", days)
 
     def report(self, stored: DataFrame) -> DataFrame:
-        """Write both reports, and return one completion record for each stored day that has orders."""
-        steps = [partial(self.write_summaries, stored), partial(self.write_alerts, stored)]
-        summaries, alerts = side_by_side(self.landing.spark, steps)
+        """Write the summary and stock alerts of each stored day that has orders, and return its completion record."""
+        path = self.warehouse.folder / "reports"
+        totals = tally(stored, F.col("run_date"))
+        writes = [partial(write_summaries, totals, path), partial(write_alerts, *self._listings, stored, path)]
+        summaries, alerts = side_by_side(self.warehouse.spark, writes)
         return summaries.select(
             F.col("date").alias("run_date"),
             "total_orders",
@@ -102,5 +88,6 @@ def run_day(
 
     There is no record, and there are no reports, if the day has no completed order.
     """
-    run = DailyRun(as_landing(spark, source), Warehouse(spark, output_dir, database), strict)
-    return run.report(run.store([day]))
+    with scratch_space(spark):
+        run = DailyRun(as_landing(spark, source), Warehouse(spark, output_dir, database), strict)
+        return run.report(run.store([day]))

@@ -1,28 +1,35 @@
 """Loads that store validated lines as they are, without filtering or enriching them."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.feeds import INVENTORY, ORDERS, PRODUCTS
-from tallyhouse.functions.file_names import belongs_to, is_day_file, is_selected, name_date
-from tallyhouse.plans.intake import intake, open_listings, quarantined
+from tallyhouse.functions.file_names import belongs_to, delivered_day, is_day_file, is_selected, name_date
+from tallyhouse.operators.parsing import CheckedLines
+from tallyhouse.plans.intake import open_listings, open_orders, quarantined, quarantining
 from tallyhouse.sinks.warehouse import Mode, Warehouse, save_mode
 from tallyhouse.sources.landing import Landing
 
 
+def store_listings(
+    listings: Sequence[CheckedLines], warehouse: Warehouse, mode: Mode, strict: bool = False
+) -> list[DataFrame]:
+    """Store the valid lines of each listing in the table that is named after its feed; return the tables."""
+    load = "listings" if save_mode(mode) == "overwrite" else f"listings_{datetime.now():%Y%m%d_%H%M%S}"
+    with quarantining(listings, warehouse, load, strict):
+        return warehouse.write_all({lines.feed.name: lines.good() for lines in listings}, mode)
+
+
 def load_listings(
-    landing: Landing, warehouse: Warehouse, mode: Mode = "append", strict: bool = False, or_capitalised: bool = False
-) -> tuple[DataFrame, DataFrame]:
+    landing: Landing, warehouse: Warehouse, mode: Mode = "append", strict: bool = False
+) -> list[DataFrame]:
     """Append the product and inventory files to their tables, or replace the tables; return both as stored.
 
     Nothing is merged or deduplicated, and a table that does not exist yet is created.
     """
-    load = "listings" if save_mode(mode) == "overwrite" else f"listings_{datetime.now():%Y%m%d_%H%M%S}"
-    inputs = open_listings(landing, PRODUCTS, INVENTORY, or_capitalised=or_capitalised)
-    with intake(inputs, warehouse, load, strict) as checked:
-        products, inventory = warehouse.write_all({lines.feed.name: lines.good() for lines in checked}, mode)
-    return products, inventory
+    return store_listings(open_listings(landing, PRODUCTS, INVENTORY), warehouse, mode, strict)
 
 
 def import_orders(
@@ -33,10 +40,10 @@ def import_orders(
     Each file replaces its own ``file_day`` partition, so one day can be imported again by itself. The
     reports take this table as their orders.
     """
-    files = landing.open(is_day_file() & is_selected("*", start, end))
-    days = [day for (day,) in files.files.select(name_date()).collect()]
-    with intake({ORDERS: files}, warehouse, f"import_{start or 'first'}_{end or 'last'}", strict) as (lines,):
-        orders = lines.good().withColumn("file_day", name_date("_source"))
+    lines = open_orders(landing, is_day_file() & is_selected("*", start, end))
+    days = [day for (day,) in lines.files.files.select(name_date()).collect()]
+    with quarantining([lines], warehouse, f"import_{start or 'first'}_{end or 'last'}", strict):
+        orders = lines.good().withColumn("file_day", delivered_day())
         return warehouse.replace_days("order_lines", orders, "file_day", days)
 
 
@@ -46,7 +53,7 @@ def split_good_from_bad(landing: Landing, warehouse: Warehouse) -> DataFrame:
     Valid lines go, typed, to ``valid_orders``, ``valid_products`` and ``valid_inventory``; the others
     go to the quarantine with the reason.
     """
-    inputs = open_listings(landing, PRODUCTS, INVENTORY) | {ORDERS: landing.open(belongs_to(ORDERS))}
-    with intake(inputs, warehouse, "all_files") as checked:
-        warehouse.write_all({f"valid_{lines.feed.name}": lines.good() for lines in checked})
+    inputs = [open_orders(landing, belongs_to(ORDERS)), *open_listings(landing, PRODUCTS, INVENTORY)]
+    with quarantining(inputs, warehouse, "all_files"):
+        warehouse.write_all({f"valid_{lines.feed.name}": lines.good() for lines in inputs})
     return quarantined(warehouse, "all_files")

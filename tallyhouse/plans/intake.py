@@ -1,53 +1,63 @@
 """The steps with which every load begins: find the files, check their lines and set the bad ones aside."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.errors import LoadError
-from tallyhouse.feeds import Feed
+from tallyhouse.feeds import ORDERS, Feed
 from tallyhouse.functions.common import is_one_of
-from tallyhouse.operators.validation import CheckedLines, check_lines, require_columns
+from tallyhouse.operators.parsing import CheckedLines
+from tallyhouse.parallel import meanwhile
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.landing import FileSet, Landing
+from tallyhouse.sources.landing import Landing
 
 
-def open_listings(landing: Landing, *feeds: Feed, or_capitalised: bool = False) -> dict[Feed, FileSet]:
+def open_listings(landing: Landing, *feeds: Feed, or_capitalised: bool = False) -> list[CheckedLines]:
     """Open ``products.csv`` or ``inventory.csv`` for each feed, or raise a ``LoadError`` that names the missing."""
-    spellings = {feed: [f"{feed.name}.csv", f"{feed.name.capitalize()}.csv"][: 1 + or_capitalised] for feed in feeds}
+    spellings = {feed: [f"{feed.name}.csv"] for feed in feeds}
+    if or_capitalised:
+        spellings = {feed: [name, name.capitalize()] for feed, (name,) in spellings.items()}
     files = landing.open(is_one_of("file_name", chain(*spellings.values())))
     found = {feed: [name for name in names if name in files.headers] for feed, names in spellings.items()}
     if missing := [spellings[feed][0] for feed in feeds if not found[feed]]:
         raise LoadError(f"input files are missing: {', '.join(missing)}")
-    return {feed: files.only(found[feed][0]) for feed in feeds}
+    return [CheckedLines(files.only(found[feed][0]), feed) for feed in feeds]
+
+
+def open_orders(landing: Landing, chosen: Column | str) -> CheckedLines:
+    """Open the files whose ``file_name`` meets a condition, as orders."""
+    return CheckedLines(landing.open(chosen), ORDERS)
+
+
+def open_days(landing: Landing, days: Iterable[date]) -> CheckedLines:
+    """Open ``orders_yyyyMMdd.csv`` for each of the days that has one."""
+    return open_orders(landing, is_one_of("file_name", [f"orders_{day:%Y%m%d}.csv" for day in days]))
 
 
 @contextmanager
-def intake(
-    inputs: Mapping[Feed, FileSet], warehouse: Warehouse, load: str, strict: bool = False
-) -> Iterator[list[CheckedLines]]:
-    """Check the inputs, set their bad lines aside, and give each input's lines.
-
-    Bad lines become the partition ``load`` of the table ``quarantine``, which a retry replaces. If
-    ``strict``, a missing column or a bad line instead raises a ``ValidationError`` before anything has
-    been written. The text is parsed once and cached until the block ends.
+def quarantining(
+    inputs: Sequence[CheckedLines], warehouse: Warehouse, load: str, strict: bool = False
+) -> Iterator[None]:
+    """Set the bad lines of the inputs aside while the block stores the good ones.
+
+    They become the partition ``load`` of the table ``quarantine``, which a retry replaces. If ``strict``,
+    a missing column or a bad line instead raises a ``ValidationError`` before the block begins.
     """
-    checked = [check_lines(files, feed) for feed, files in inputs.items()]
-    try:
-        for lines in checked:
-            lines.rows.persist()
-            if strict and lines.files.headers:
-                require_columns(lines.feed, lines.files.column_names)
-                lines.raise_if_bad()
-        bad_lines = reduce(DataFrame.unionByName, [lines.bad() for lines in checked])
-        warehouse.write_partition("quarantine", f"load={load}", bad_lines.hint("rebalance"))
-        yield checked
-    finally:
-        for lines in checked:
-            lines.rows.unpersist()
+
+    def write_bad_lines() -> None:
+        bad = reduce(DataFrame.unionByName, [lines.bad() for lines in inputs])
+        warehouse.write_partition("quarantine", f"load={load}", bad.hint("rebalance"))
+
+    if strict:
+        for lines in inputs:
+            lines.raise_if_bad()
+    with meanwhile(warehouse.spark, write_bad_lines):
+        yield
 
 
 def quarantined(warehouse: Warehouse, load: str) -> DataFrame:

@@ -13,7 +13,9 @@ from tallyhouse.feeds import INVENTORY, ORDERS, PRODUCTS, Feed
 from tallyhouse.functions.common import present
 from tallyhouse.functions.file_names import ORDERS_PATTERN, matches
 from tallyhouse.operators.dedup import current_orders, first_per_key, last_per_key
-from tallyhouse.plans.intake import intake, open_listings
+from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators.parsing import CheckedLines
+from tallyhouse.plans.intake import open_listings, quarantining
 from tallyhouse.sinks.versioned import DELETED, KeyedTable
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.landing import Landing
@@ -37,6 +39,12 @@ def _compare(old: DataFrame, new: DataFrame, keys: list[str], gone: str) -> Data
     return sides.withColumn("action", action)
 
 
+def _logged(warehouse: Warehouse, log: str, version: int, changes: DataFrame) -> DataFrame:
+    """Write a merge's changes as one partition of a log table, and return them as stored."""
+    warehouse.write_partition(log, f"merge={version}", changes)
+    return warehouse.read(f"{log}/merge={version}", changes.schema)
+
+
 class OrderBook:
     """The table ``current_orders``: the latest version of every order, and the ``action`` that last wrote it."""
 
@@ -59,15 +67,12 @@ class OrderBook:
         A line without an order id cannot be merged and joins the bad ones in the quarantine.
         """
         files = landing.open(matches(pattern))
-        times = files.files.selectExpr("file_name AS _source", "landed_at")
-        inputs = {replace(ORDERS, keys=("order_id",)): files}
-        with intake(inputs, self._warehouse, f"order_merge_{self.table.next_version()}") as (lines,):
-            landed = (
-                lines.good()
-                .join(times, "_source")
-                .select(*ORDERS.columns, F.struct("landed_at", "_source", "line_no").alias("arrival"))
-            )
-            winners = last_per_key(landed, ["order_id"], "arrival").drop("arrival")
+        lines = CheckedLines(files, replace(ORDERS, keys=("order_id",)))
+        times = broadcast_if_few(files.files.selectExpr("file_name AS _source", "landed_at"), len(files.headers))
+        arrival = ("landed_at", "_source", "line_no")
+        with quarantining([lines], self._warehouse, f"order_merge_{self.table.next_version()}"):
+            landed = lines.good().select(*ORDERS.columns, "_source", "line_no").join(times, "_source")
+            winners = last_per_key(landed, ["order_id"], *arrival).drop(*arrival)
             known = self.table.read().select("order_id", F.lit("replaced").alias("action"))
             self.table.merge(winners.join(known, "order_id", "left").fillna({"action": "inserted"}))
 
@@ -93,7 +98,8 @@ class Catalog:
     def merge(self, landing: Landing) -> DataFrame:
         """Merge ``products.csv``, and return what happened to each product as logged in ``catalog_changes``."""
         version, action = self.table.next_version(), F.col("action")
-        with intake(open_listings(landing, PRODUCTS), self._warehouse, f"catalog_merge_{version}") as (lines,):
+        (lines,) = open_listings(landing, PRODUCTS)
+        with quarantining([lines], self._warehouse, f"catalog_merge_{version}"):
             changes = (
                 _compare(self.table.read(), self._on_sale(lines.good()), self.table.keys, gone="retired")
                 .withColumn("kept", F.coalesce("new", "old"))
@@ -107,7 +113,7 @@ class Catalog:
                     F.col("old.price").alias("old_price"),
                 )
             )
-            changes = self._warehouse.write_partition("catalog_changes", f"merge={version}", changes)
+            changes = _logged(self._warehouse, "catalog_changes", version, changes)
         changed = changes.where(action != "unchanged").select(*PRODUCTS.columns, (action == "retired").alias("retired"))
         self.table.merge(changed, version)
         return changes
@@ -132,7 +138,8 @@ class StockLedger:
         """Merge ``inventory.csv``, and return what happened to each position as logged in ``stock_changes``."""
         version, keys, action = self.table.next_version(), self.table.keys, F.col("action")
         restocked = F.col("new.last_restock_date") > F.col("old.last_restock_date")
-        with intake(open_listings(landing, INVENTORY), self._warehouse, f"stock_merge_{version}") as (lines,):
+        (lines,) = open_listings(landing, INVENTORY)
+        with quarantining([lines], self._warehouse, f"stock_merge_{version}"):
             delivered = _one_per_key(lines.good(), INVENTORY, keys)
             changes = _compare(self.table.read(), delivered, keys, gone="deleted").select(
                 *keys,
@@ -142,7 +149,7 @@ class StockLedger:
                 F.coalesce(restocked, F.lit(False)).alias("restocked"),
                 "new.last_restock_date",
             )
-            changes = self._warehouse.write_partition("stock_changes", f"merge={version}", changes)
+            changes = _logged(self._warehouse, "stock_changes", version, changes)
         changed = changes.where(action != "unchanged").select(
             *keys,
             F.col("stock_after").alias("stock_on_hand"),

@@ -14,6 +14,7 @@ from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 from tallyhouse.plans.backfill import backfill, days_to_load
 from tallyhouse.plans.batch import run_batch
 from tallyhouse.plans.daily import DailyRun, run_day
+from tallyhouse.plans.day_reports import issue_alerts, issue_summaries
 from tallyhouse.plans.imports import import_orders, load_listings, split_good_from_bad
 from tallyhouse.plans.merges import Catalog, OrderBook, StockLedger
 from tallyhouse.plans.publish import publish_reports
@@ -69,8 +70,7 @@ def batch_etl_to_tables(spark: SparkSession, data_dir: str, pattern: str = "orde
 def dimension_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the product and inventory files to copies of their tables, and return control totals per product."""
     warehouse = _new_warehouse(spark)
-    for table in ("products", "inventory"):
-        warehouse.write(table, read_table(spark, data_dir, table))
+    warehouse.write_all({table: read_table(spark, data_dir, table) for table in ("products", "inventory")})
     products, inventory = load_listings(LandingArchive(spark, data_dir), warehouse, "append")
     listed = products.select("product_id", "price", F.lit(1).alias("listed"))
     stocked = inventory.select("product_id", "stock_on_hand", F.lit(1).alias("stocked"))
@@ -110,9 +110,8 @@ def daily_run(spark: SparkSession, data_dir: str, day: date = FIRST_DELIVERY) ->
 
 
 def daily_stock_alerts(spark: SparkSession, data_dir: str, day: date = FIRST_DELIVERY) -> DataFrame:
-    """Load one day, write its stock alerts if it has orders, and return the report."""
-    run = DailyRun(LandingArchive(spark, data_dir), _new_warehouse(spark))
-    return run.write_alerts(run.store([day]))
+    """Write one day's stock alerts if it has orders, and return the report."""
+    return issue_alerts(LandingArchive(spark, data_dir), [day], scratch_folder(spark, "reports"))
 
 
 def backfill_day_tables(spark: SparkSession, data_dir: str, start: date = FIRST_DELIVERY) -> DataFrame:
@@ -137,8 +136,8 @@ def backfill_day_tables(spark: SparkSession, data_dir: str, start: date = FIRST_
 
 def backfill_summaries(spark: SparkSession, data_dir: str, start: date = FIRST_DELIVERY) -> DataFrame:
     """Write the JSON summary of every day since ``start``, and return them with one row per category."""
-    run = DailyRun(LandingArchive(spark, data_dir), _new_warehouse(spark))
-    return run.write_summaries(run.store(days_to_load(run.landing, start))).select(
+    landing = LandingArchive(spark, data_dir)
+    return issue_summaries(landing, days_to_load(landing, start), scratch_folder(spark, "reports")).select(
         F.col("date").alias("run_date"),
         F.explode_outer("category_breakdown").alias("category", "category_revenue"),
         "total_orders",

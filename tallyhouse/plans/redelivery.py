@@ -7,12 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.common import is_one_of, or_zero
-from tallyhouse.functions.file_names import is_day_file, name_date
+from tallyhouse.functions.file_names import delivered_day, is_day_file, name_date
 from tallyhouse.functions.money import line_value
 from tallyhouse.operators.enrich import completed_with_totals
-from tallyhouse.plans.intake import intake
+from tallyhouse.plans.intake import open_orders, quarantining
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.landing import Landing
 
@@ -52,9 +51,9 @@ def apply_deliveries(landing: Landing, warehouse: Warehouse, deliveries: Iterabl
     latest = {delivery.run_date: delivery for delivery in sorted(applied | new)}
     due = {day: delivery.file_name for day, delivery in latest.items() if delivery in new}
 
-    files = landing.open(is_one_of("file_name", due.values()))
-    with intake({ORDERS: files}, warehouse, f"deliveries_{len(applied)}") as (lines,):
-        orders = completed_with_totals(lines.good()).withColumn("run_date", name_date("_source"))
+    lines = open_orders(landing, is_one_of("file_name", due.values()))
+    with quarantining([lines], warehouse, f"deliveries_{len(applied)}"):
+        orders = completed_with_totals(lines.good()).withColumn("run_date", delivered_day())
         warehouse.replace_days("delivered_orders", orders, "run_date", due)
     noted = _landed(landing).where(is_one_of("file_name", [delivery.file_name for delivery in new]))
     warehouse.write("deliveries", noted, "append")

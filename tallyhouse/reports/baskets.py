@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import present
 from tallyhouse.operators.cooccurrence import TILE, Baskets, both_ways
 from tallyhouse.operators.graphs import connected_components, pagerank
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.reports.cohorts import purchases
 from tallyhouse.scratch import materialize
 
@@ -69,6 +69,10 @@ def frequent_sets(
     make it list 2^40 sets.
     """
     support = max(min_baskets, math.ceil(min_share * baskets.count))
+    if support > min_baskets:
+        # In a large shop, most products are too rare to be in any set.
+        popular = baskets.item_counts.where(F.col("count") >= support)
+        baskets = baskets.derive(salted_lookup(baskets.items, popular, ["item"], "left_semi"))
     levels, stem = [], []
     while True:
         members = [*stem, "a", "b"]
@@ -80,4 +84,4 @@ def frequent_sets(
         # The sets of a checkout that share all but their last product form a basket of the next level.
         stem.append(f"product_{len(members) - 1}")
         siblings = lookup(grown, frequent, members, "left_semi").withColumnsRenamed({"a": stem[-1], "b": "item"})
-        baskets = Baskets(siblings, baskets.tile, all_narrow=baskets.wide is None)
+        baskets = baskets.derive(siblings)

@@ -12,8 +12,8 @@ from tallyhouse.operators.enrich import with_category
 from tallyhouse.reports.cohorts import active_months, cohort_cells, purchases, retention_table
 from tallyhouse.scratch import materialize
 
-# Distinct-count sketches keep 2^15 entries, for a standard error of about 0.6%.
-SKETCH_BITS = 15
+# Distinct-count sketches keep 2^14 entries, for a standard error of about 0.8%.
+SKETCH_BITS = 14
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
 # The best-seller sketch's counts are off by at most 3.5 / TRACKED_PRODUCTS of the month's orders.

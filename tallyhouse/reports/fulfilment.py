@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import or_zero, present
 from tallyhouse.functions.orders import has_status
 from tallyhouse.functions.stock import RESTOCK_THRESHOLD
-from tallyhouse.operators.dedup import current_orders
+from tallyhouse.operators.dedup import current_orders, lines_of_orders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.queues import match_queues
 
 
+def open_orders(history: DataFrame) -> DataFrame:
+    """The orders whose latest version is pending and asks for units of a product."""
+    ever_pending = history.where(has_status("pending") & present("order_id")).select("order_id").distinct()
+    latest = current_orders(lines_of_orders(history, ever_pending))
+    return latest.where(has_status("pending") & present("product_id") & (F.col("qty") > 0))
+
+
 def _oldest_first(dated: str, number: str, warehouse: Column) -> Column:
     """A queue entry that sorts by a date, with unknown dates last, and then by a number."""
     return F.struct(
@@ -27,15 +34,11 @@ def allocate_open_orders(history: DataFrame, inventory: DataFrame) -> DataFrame:
     There is one row for each inventory line that an order draws on, and one without a line for the
     units that remain short.
     """
-    demand = (
-        current_orders(history)
-        .where(has_status("pending") & present("product_id") & (F.col("qty") > 0))
-        .select(
-            "product_id",
-            F.lit(True).alias("is_demand"),
-            F.col("qty").alias("units"),
-            _oldest_first("order_date", "order_id", warehouse=F.lit(None)),
-        )
+    demand = open_orders(history).select(
+        "product_id",
+        F.lit(True).alias("is_demand"),
+        F.col("qty").alias("units"),
+        _oldest_first("order_date", "order_id", warehouse=F.lit(None)),
     )
     supply = inventory.where(present("product_id") & (F.col("stock_on_hand") > 0)).select(
         "product_id",

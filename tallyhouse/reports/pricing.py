@@ -9,20 +9,20 @@ from tallyhouse.functions.common import present
 from tallyhouse.functions.money import line_value
 from tallyhouse.functions.orders import is_completed, month_label, order_day, order_month
 from tallyhouse.operators.dedup import catalog_entries
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_for_sums
 from tallyhouse.operators.running import value_ranks
 
 
 def discount_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Prices paid against list prices, by month and category, for products that have a list price."""
-    sales = (
-        orders.where(is_completed() & (F.col("qty") > 0) & present("unit_price", "order_date", "product_id"))
-        .groupBy(order_month().alias("month"), "product_id", "unit_price")
-        .agg(F.count("*").alias("orders"), F.sum("qty").alias("qty"))
+    priced = is_completed() & (F.col("qty") > 0) & present("unit_price", "order_date", "product_id")
+    sales = orders.where(priced).select(
+        order_month().alias("month"), "product_id", "unit_price", "qty", F.lit(1).alias("orders")
     )
     price = F.col("price")
     return (
-        lookup(sales, catalog_entries(products, "category", "price").where(price > 0), ["product_id"], "inner")
+        lookup_for_sums(sales, catalog_entries(products, "category", "price"), ["product_id"], ["month", "unit_price"])
+        .where(price > 0)
         .groupBy(F.col("month").alias("order_month"), "category")
         .agg(
             F.sum("orders").alias("order_count"),

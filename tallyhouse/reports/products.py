@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import or_zero, present, rate
 from tallyhouse.functions.money import exact_revenue, line_value
 from tallyhouse.functions.orders import has_status, is_completed, month_label, order_month
-from tallyhouse.operators.enrich import with_category
+from tallyhouse.operators.dedup import catalog_entries
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import running_sums, value_ranks
 from tallyhouse.scratch import materialize
@@ -48,7 +48,7 @@ def top_products_monthly(orders: DataFrame, products: DataFrame, top: int = 10)
         .groupBy(order_month().alias("month"), "product_id")
         .agg(or_zero(exact_revenue()).alias("revenue"))
     )
-    sales = materialize(with_category(monthly, products))
+    sales = materialize(lookup(monthly, catalog_entries(products, "category"), ["product_id"]))
     level = ["month", "category", "revenue"]
     ranks = value_ranks(sales, ["month", "category"], "revenue", descending=True).select(
         *level, (F.col("ahead") + 1).cast("int").alias("rank")

@@ -9,12 +9,7 @@ from tallyhouse.functions.common import or_zero, present
 from tallyhouse.functions.orders import is_completed, order_day, ordered_between
 from tallyhouse.functions.stock import RESTOCK_THRESHOLD, stock_status
 from tallyhouse.operators.dedup import catalog_entries
-from tallyhouse.operators.joins import lookup
-
-ALERTS_SCHEMA = (
-    "product_id bigint, product_name string, category string, warehouse_id string, stock_on_hand bigint, "
-    "stock_status string"
-)
+from tallyhouse.operators.joins import salted_lookup
 
 
 def _lowest_first(inventory: DataFrame, products: DataFrame, is_low: Column) -> DataFrame:
@@ -47,7 +42,7 @@ def warehouse_status(inventory: DataFrame, products: DataFrame) -> DataFrame:
     levels = ("Critical", "Low", "Warning", "Normal", "Unknown")
     positions = inventory.select("warehouse_id", "product_id", "stock_on_hand")
     return (
-        lookup(positions, catalog_entries(products, "price"), ["product_id"])
+        salted_lookup(positions, catalog_entries(products, "price"), ["product_id"])
         .groupBy("warehouse_id")
         .agg(
             F.count_distinct("product_id").alias("product_count"),

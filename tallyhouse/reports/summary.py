@@ -6,10 +6,11 @@ It is made in two steps, so that a stream can keep the category totals and add t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import present, sum_or_zero
+from tallyhouse.functions.common import or_zero, present, sum_or_zero
 from tallyhouse.functions.money import total_cents
 from tallyhouse.functions.orders import is_completed, order_day
-from tallyhouse.operators.enrich import with_category
+from tallyhouse.operators.dedup import catalog_entries
+from tallyhouse.operators.joins import lookup, lookup_for_sums
 
 TOTALS_SCHEMA = "date date, category string, orders bigint, cents double"
 SUMMARY_SCHEMA = (
@@ -31,8 +32,22 @@ def add_up(tallies: DataFrame) -> DataFrame:
 
 def category_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Tally dated, completed orders by order day and category, each order once."""
-    per_product = tally(orders.where(is_completed() & present("order_date")), order_day(), by="product_id")
-    return add_up(with_category(per_product, products))
+    sales = orders.where(is_completed() & present("order_date")).select(
+        order_day().alias("date"), "product_id", F.lit(1).alias("orders"), or_zero(total_cents()).alias("cents")
+    )
+    return add_up(lookup_for_sums(sales, catalog_entries(products, "category"), ["product_id"], by=["date"]))
+
+
+def position_totals(per_product: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Turn tallies per product into the category totals of the daily tables, without making their rows.
+
+    Those tables repeat an order for every catalog and inventory line of its product, which is a multiplication here.
+    """
+    listed = products.groupBy("product_id", "category").agg(F.count("*").alias("catalog_lines"))
+    stocked = inventory.groupBy("product_id").agg(F.count("*").alias("stock_lines"))
+    repeats = F.coalesce("catalog_lines", F.lit(1)) * F.coalesce("stock_lines", F.lit(1))
+    described = lookup(lookup(per_product, listed, ["product_id"]), stocked, ["product_id"])
+    return add_up(described.withColumns({amount: F.col(amount) * repeats for amount in ("orders", "cents")}))
 
 
 def summarise(totals: DataFrame) -> DataFrame:

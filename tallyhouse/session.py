@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default of 100 classes is too few to keep a load's generated code from one day or batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Have Spark clear its own checkpoint files once no DataFrame needs them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -27,8 +27,9 @@ def write_json_documents(rows: DataFrame, path: str, name: Column) -> DataFrame:
     folder = Folder(spark, path)
     paths = []
     with folder.temporary_subfolder("_staging") as staging:
-        writer = rows.withColumn("name", name).write.mode("append").partitionBy("name")
-        writer.option("ignoreNullFields", False).json(folder / staging)
+        # Creating a file takes far longer than filling it, so even a few rows are shared among all tasks.
+        named = rows.withColumn("name", name).repartition(spark.sparkContext.defaultParallelism, "name")
+        named.write.mode("append").partitionBy("name").option("ignoreNullFields", False).json(folder / staging)
         for part in folder.glob(f"{staging}/name=*/part-*"):
             document = f"{part.split('/')[1].removeprefix('name=')}.json"
             folder.rename(part, document)

@@ -5,11 +5,10 @@ from datetime import date
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LoadError
-from tallyhouse.functions.common import is_one_of
 from tallyhouse.parallel import side_by_side
 from tallyhouse.storage import Folder, escape_glob
 
@@ -24,6 +23,11 @@ def save_mode(mode: Mode) -> str:
     return _SAVE_MODES[mode]
 
 
+def _by_day(rows: DataFrame, day_column: str) -> DataFrameWriter:
+    """Gather each day into well-sized files, however a join has scattered it. Rebalancing still splits a peak day."""
+    return rows.hint("rebalance", day_column).write.mode("overwrite").partitionBy(day_column)
+
+
 class Warehouse:
     """Each table is the folder ``<root>/<name>``. With a ``database``, it is also ``<database>.<name>`` in SQL."""
 
@@ -61,27 +65,31 @@ class Warehouse:
     def replace_days(self, table: str, rows: DataFrame, day_column: str, days: Collection[date]) -> DataFrame:
         """Make ``days`` of a day-partitioned table hold exactly ``rows``, and return those days as stored.
 
-        Other days are untouched. Spark's dynamic overwrite alone would keep the old rows of a day that
-        now has none, so such a day is overwritten with an empty file.
+        Other days are neither touched nor listed. Spark's dynamic overwrite alone would keep the old rows
+        of a day that now has none, so such a day is overwritten with an empty file.
         """
         partitions = {f"{table}/{day_column}={day}" for day in days}
-        stored = partitions.intersection(self.folder.glob(f"{escape_glob(table)}/*"))
-        old_files = {name: next(self.folder.glob(f"{escape_glob(name)}/part-*"), None) for name in stored}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_column)
-        writer.parquet(self.folder / table)
 
+        def stored_partitions() -> set[str]:
+            return partitions.intersection(self.folder.glob(f"{escape_glob(table)}/*"))
+
+        old_files = {name: next(self.folder.glob(f"{escape_glob(name)}/part-*"), None) for name in stored_partitions()}
+        _by_day(rows, day_column).option("partitionOverwriteMode", "dynamic").parquet(self.folder / table)
         stale = [name for name, old_file in old_files.items() if old_file and self.folder.exists(old_file)]
         # A table without any rows gets one empty day, so that readers can still learn its columns.
         for name in stale if self.exists(table) else sorted(partitions)[:1]:
             rows.drop(day_column).limit(0).write.mode("overwrite").parquet(self.folder / name)
         self._publish(table, partitioned=True)
-        return self.read(table, rows.schema).where(is_one_of(f"string({day_column})", days))
 
-    def write_partition(self, table: str, partition: str, rows: DataFrame) -> DataFrame:
-        """Replace one partition, named as ``column=value``, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.folder / f"{table}/{partition}")
+        paths = [escape_glob(self.folder / name) for name in stored_partitions()]
+        reader = self.spark.read.schema(rows.schema).option("basePath", self.folder / table)
+        return reader.parquet(*paths) if paths else rows.limit(0)
+
+    def write_partition(self, table: str, partition: str, rows: DataFrame, day_column: str | None = None) -> None:
+        """Replace one partition, named as ``column=value``. With a ``day_column``, it has a folder for each day."""
+        writer = rows.write.mode("overwrite") if day_column is None else _by_day(rows, day_column)
+        writer.option("partitionOverwriteMode", "static").parquet(self.folder / f"{table}/{partition}")
         self._publish(table, partitioned=True)
-        return self.read(f"{table}/{partition}", rows.schema)
 
     def _catalog_name(self, table: str) -> str:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})

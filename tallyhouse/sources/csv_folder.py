@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import ends_inside_quotes, has_unpaired_quote, header_names
 from tallyhouse.functions.common import or_zero
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.operators.running import running_maxima, running_sums
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.landing import FileSet, Landing, read_headers
@@ -28,6 +29,33 @@ def _scanned_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def _read_lines(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, bool]:
+    """Each ``csv_line`` with its ``file_name``, ``split`` and ``line_no``, and whether any line leaves a quote open.
+
+    A line's number is its place in its split plus the lines of the splits before, which takes two passes. Both
+    read a compressed copy, so they see the same text even if a file is delivered again in between.
+    """
+    row = F.col("row")
+    text = materialize(
+        spark.read.text(paths).select(
+            _scanned_file_name(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("csv_line"),
+            F.expr(ends_inside_quotes("value")).alias("broken"),
+        )
+    )
+    lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    splits = materialize(
+        text.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max(row).alias("last_row"), F.bool_or("broken").alias("broken"))
+        .select("file_name", "split", "broken", (lines_through - F.col("last_row")).alias("shift"))
+    )
+    split_count, any_broken = splits.agg(F.count("*"), F.bool_or("broken")).first()
+    shifted = text.join(broadcast_if_few(splits.drop("broken"), split_count), ["file_name", "split"])
+    return shifted.select("file_name", "split", (row + F.col("shift")).alias("line_no"), "csv_line"), bool(any_broken)
+
+
 def _multiline_records(lines: DataFrame) -> DataFrame:
     """``file_name``, ``line_no`` and the ``record``'s first line, for lines of records with a quoted line break.
 
@@ -52,7 +80,9 @@ def _multiline_records(lines: DataFrame) -> DataFrame:
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record with a quoted line break together again, under the number of the first."""
     parts = materialize(_multiline_records(lines))
+    parts = broadcast_if_few(parts, parts.count())
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "csv_line")))["csv_line"]
     records = (
         lines.join(parts, ["file_name", "line_no"])
@@ -83,42 +113,13 @@ class CsvFolder(Landing):
     def open(self, chosen: Column | str) -> FileSet:
         listing = self.listing.where(chosen)
         paths = [escape_glob(self._folder / file.file_name) for file in listing.collect()]
-        row, line = F.col("row"), F.col("csv_line")
-        # Lines are numbered in two passes. The checkpoint makes both see the same text in the same splits,
-        # even if a file is delivered again or the cluster changes size in between.
-        text = materialize(
-            self.spark.read.text(paths).select(
-                _scanned_file_name(),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("row"),
-                F.col("value").alias("csv_line"),
-            )
-        )
-        lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-        splits = materialize(
-            text.groupBy("file_name", "split")
-            .agg(
-                F.count("*").alias("lines"),
-                F.max(row).alias("last_row"),
-                F.min_by(line, row).alias("first_line"),
-                F.bool_or(F.expr(ends_inside_quotes("csv_line"))).alias("broken"),
-            )
-            .withColumn("shift", lines_through - F.col("last_row"))
-        )
-        any_broken = splits.agg(F.bool_or("broken")).first()[0]
-        shifts = splits.select("file_name", "split", "shift")
-        lines = (
-            text.join(shifts, ["file_name", "split"])
-            .select("file_name", (row + F.col("shift")).alias("line_no"), line)
-            .where(F.col("line_no") > 1)
-        )
+        numbered, any_broken = _read_lines(self.spark, paths)
+        headed = listing.join(numbered.where("split = 0 AND line_no = 1"), "file_name", "left")
+        files = materialize(headed.selectExpr("file_name", f"{header_names('csv_line')} AS columns", "landed_at"))
+        lines = numbered.where("line_no > 1").drop("split")
         if any_broken:
             lines = _join_broken_records(lines)
-
-        files = listing.join(splits.where(F.col("split") == 0), "file_name", "left").select(
-            "file_name", F.expr(header_names("first_line")).alias("columns"), "landed_at"
-        )
-        return FileSet(read_headers(files), files, lines.where(line != ""))
+        return FileSet(read_headers(files), files, lines.where("csv_line != ''"))
 
     def arrivals(self) -> DataFrame:
         return (

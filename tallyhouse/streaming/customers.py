@@ -6,13 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.common import present
 from tallyhouse.functions.orders import order_day
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.reports.cohorts import active_months, cohort_cells, purchases, retention_table
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.versioned import DELETED
 from tallyhouse.streaming.days import DayRanges
 from tallyhouse.streaming.job import StreamJob
 
+_BOUNDS = ("session_start", "session_end")
+
 
 class ShoppingSessions(StreamJob):
     """Each user's orders, grouped into sessions that end after a pause of more than ``gap_minutes``.
@@ -37,21 +39,19 @@ class ShoppingSessions(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         placed = self._orders.where(present("user_id", "order_date")).select("user_id", "order_date", "order_id")
-        return {"sessions": placed.writeStream.foreachBatch(self._apply)}
+        return {"sessions": self._each_batch(placed, self._apply)}
 
     def _slot(self, time: str) -> Column:
         seconds = (F.col(time) - F.expr("timestamp_ntz '0001-01-01'")).cast("bigint")
         return F.floor(seconds / (60 * self._gap_minutes))
 
-    def _merged_spans(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new slots and the stored sessions that they touch, each with the ``session_start`` it now has."""
+    def _touched_sessions(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The start and end of the sessions that new orders fall into, once merged with the stored ones."""
         slots = arrived.groupBy("user_id", self._slot("order_date")).agg(
             F.min("order_date").alias("start"), F.max("order_date").alias("end")
         )
-        near = DayRanges.covering(arrived, order_day()).widened(*[self._gap_minutes // (24 * 60) + 1] * 2)
-        neighbours = stored.where(near.overlap("session_start", "session_end")).join(slots, "user_id", "left_semi")
         spans = slots.select("user_id", "start", "end", F.lit(True).alias("is_new")).union(
-            neighbours.select("user_id", "session_start", "session_end", F.lit(False))
+            stored.select("user_id", "session_start", "session_end", F.lit(False))
         )
         in_order = Window.partitionBy("user_id").orderBy("start")
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -59,30 +59,32 @@ class ShoppingSessions(StreamJob):
         return (
             spans.withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
             .withColumn("session_start", F.max("opening").over(in_order))
-            .withColumn("touched", F.bool_or("is_new").over(Window.partitionBy("user_id", "session_start")))
+            .groupBy("user_id", "session_start")
+            .agg(F.max("end").alias("session_end"), F.bool_or("is_new").alias("touched"))
             .where("touched")
-            .drop("opening", "touched")
+            .drop("touched")
         )
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._placed.append(batch, batch_id)
-        spans = materialize(self._merged_spans(arrived, self._sessions.read(before=batch_id)))
-        days = DayRanges.covering(spans, F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-        slots = spans.select(
-            "user_id", "session_start", F.explode(F.sequence(self._slot("start"), self._slot("end"))).alias("slot")
-        )
+        margin = self._gap_minutes // (24 * 60) + 1
+        near = DayRanges.covering(arrived, order_day()).widened(margin, margin)
+        stored = self._sessions.read(before=batch_id).where(near.overlap("session_start", "session_end"))
+        touched = materialize(self._touched_sessions(arrived, stored))
+        slots = touched.withColumn("slot", F.explode(F.sequence(*map(self._slot, _BOUNDS))))
+
+        days = DayRanges.covering(touched, F.explode(F.sequence(*map(F.to_date, _BOUNDS))))
         orders = self._placed.read().where(days.contain("order_date")).withColumn("slot", self._slot("order_date"))
         sessions = (
-            lookup(orders, slots.distinct(), ["user_id", "slot"], "inner")
-            .groupBy("user_id", "session_start")
-            .agg(
-                F.max("order_date").alias("session_end"),
-                F.count_distinct("order_date").alias("checkouts"),
-                F.count_distinct("order_id").alias("order_count"),
-            )
+            salted_lookup(orders, slots, ["user_id", "slot"], "inner")
+            .groupBy("user_id", *_BOUNDS)
+            .agg(F.count_distinct("order_date").alias("checkouts"), F.count_distinct("order_id").alias("order_count"))
         )
-        absorbed = spans.where(~F.col("is_new") & (F.col("start") != F.col("session_start"))).select(
-            "user_id", F.col("start").alias("session_start"), F.lit(True).alias(DELETED)
+        old_starts = stored.select("user_id", F.col("session_start").alias("old_start"))
+        absorbed = (
+            lookup(old_starts.withColumn("slot", self._slot("old_start")), slots, ["user_id", "slot"], "inner")
+            .where("old_start != session_start")
+            .select("user_id", F.col("old_start").alias("session_start"), F.lit(True).alias(DELETED))
         )
         changes = sessions.withColumn(DELETED, F.lit(False)).unionByName(absorbed, allowMissingColumns=True)
         self._sessions.merge(changes, batch_id)
@@ -113,7 +115,7 @@ class CohortRetention(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         bought = purchases(self._orders).select("user_id", "order_date")
-        return {"retention": bought.writeStream.foreachBatch(self._apply)}
+        return {"retention": self._each_batch(bought, self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self._buyers.read(before=batch_id).select("user_id", F.col("months").alias("months_before"))

@@ -1,7 +1,6 @@
 """Validating, enriching and storing order files as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import ORDERS
@@ -9,7 +8,7 @@ from tallyhouse.functions.file_names import belongs_to
 from tallyhouse.functions.orders import order_day
 from tallyhouse.operators.enrich import enrich_orders
 from tallyhouse.plans.imports import load_listings
-from tallyhouse.plans.intake import intake
+from tallyhouse.plans.intake import open_orders, quarantining
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming.job import StreamJob
@@ -24,9 +23,9 @@ _KNOWN_COLUMNS = (
 class OrderIngest(StreamJob):
     """The table ``orders``: every completed line, enriched as in the batch load and partitioned by order day.
 
-    Within a day, each micro-batch has a partition of its own. A late line thus leaves the day's earlier
-    lines in place, and a replayed batch replaces only what it wrote before. Bad lines go to the table
-    ``quarantine``. The product and inventory files are read when the job starts.
+    Each micro-batch has a partition of its own, with a folder per day. A late line thus leaves the day's
+    earlier lines in place, and a replayed batch replaces only what it wrote before. Bad lines go to the
+    table ``quarantine``. The product and inventory files are read when the job starts.
     """
 
     def __init__(self, landing: Landing, folder: str):
@@ -38,19 +37,13 @@ class OrderIngest(StreamJob):
         products, inventory = load_listings(self._landing, self.warehouse, "replace")
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            files = self._landing.narrowed_to(batch).open(belongs_to(ORDERS))
-            with intake({ORDERS: files}, self.warehouse, f"batch_{batch_id}") as (lines,):
-                (
-                    enrich_orders(lines.good(), products, inventory)
-                    .withColumns({"order_day": order_day(), "batch_id": F.lit(batch_id)})
-                    .hint("rebalance", "order_day")
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("order_day", "batch_id")
-                    .parquet(self.warehouse.folder / "orders")
-                )
-
-        return {"orders": self._landing.arrivals().writeStream.foreachBatch(store)}
+            lines = open_orders(self._landing.narrowed_to(batch), belongs_to(ORDERS))
+            with quarantining([lines], self.warehouse, f"batch_{batch_id}"):
+                orders = lines.good().withColumn("order_day", order_day())
+                enriched = enrich_orders(orders, products, inventory, lines.sample("product_id"))
+                self.warehouse.write_partition("orders", f"batch_id={batch_id}", enriched, "order_day")
+
+        return {"orders": self._each_batch(self._landing.arrivals(), store)}
 
     def read(self) -> DataFrame:
         """The stored orders. For the files' extra columns as well, read the table from ``warehouse``."""

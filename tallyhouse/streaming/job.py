@@ -1,12 +1,13 @@
 """What all streaming jobs share: a folder for their tables and checkpoints, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.scratch import scratch_space
 from tallyhouse.sinks.versioned import AppendTable, KeyedTable
 
 # State that no watermark trims outgrows the heap, so it is kept on disk and checkpointed by its changes.
@@ -71,6 +72,15 @@ class StreamJob(ABC):
                 stream.stop()
         return self.read()
 
+    def _each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+        """Hand the new or changed rows of each micro-batch to ``apply``, and clear its scratch files afterwards."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space(self.spark):
+                apply(batch, batch_id)
+
+        return stream.writeStream.outputMode("update").foreachBatch(run)
+
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 

@@ -8,7 +8,6 @@ from tallyhouse.functions.common import present
 from tallyhouse.functions.orders import has_status
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.versioned import DELETED
-from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.job import StreamJob
 
 VERSION_COLUMNS = ("order_id", "order_date", "user_id", "order_status", "product_id", "qty", "unit_price")
@@ -24,7 +23,7 @@ class OrderVersions(StreamJob):
         super().__init__(orders.sparkSession, folder)
         self._orders = orders
         self._versions = self._append_table("versions", orders.select(*VERSION_COLUMNS).schema.toDDL())
-        self.without_id = self._append_table("without_id", SCHEMAS["order_history"])
+        self.without_id = self._append_table("without_id", orders.schema.toDDL())
 
     def writers(self) -> dict[str, DataStreamWriter]:
         # An aggregate merges copies before the shuffle; dropDuplicates would send them all to one task.
@@ -38,8 +37,8 @@ class OrderVersions(StreamJob):
             .drop("is_new")
         )
         return {
-            "versions": first_sightings.writeStream.outputMode("update").foreachBatch(self._versions.append),
-            "without_id": self._orders.where(~present("order_id")).writeStream.foreachBatch(self.without_id.append),
+            "versions": self._each_batch(first_sightings, self._versions.append),
+            "without_id": self._each_batch(self._orders.where(~present("order_id")), self.without_id.append),
         }
 
     def read(self) -> DataFrame:
@@ -70,7 +69,7 @@ class OverdueOrders(StreamJob):
             F.min(F.when(has_status("completed", "cancelled"), day)).alias("settled_on"),
             F.max(day).alias("today"),
         )
-        return {"alerts": progress.writeStream.outputMode("update").foreachBatch(self._apply)}
+        return {"alerts": self._each_batch(progress, self._apply)}
 
     def _days_open(self) -> Column:
         return F.datediff(F.coalesce("settled_on", self._clock.read().scalar()), "pending_since")

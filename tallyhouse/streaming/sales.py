@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.common import present
 from tallyhouse.functions.orders import is_completed, order_day
 from tallyhouse.reports.summary import SUMMARY_SCHEMA, TOTALS_SCHEMA, add_up, category_totals, summarise
-from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.days import DayRanges
 from tallyhouse.streaming.job import StreamJob
 
@@ -15,8 +14,8 @@ from tallyhouse.streaming.job import StreamJob
 class DailySummaries(StreamJob):
     """The daily summary of every order day, late lines included.
 
-    Categories are joined inside the micro-batch, after summing per product. Joined to the stream
-    itself, all of a best seller's lines would go to one task.
+    Categories are joined inside the micro-batch, where a best seller's lines can be summed first. Joined
+    to the stream itself, they would all go to one task once the catalog is too large to broadcast.
     """
 
     def __init__(self, orders: DataFrame, products: DataFrame, folder: str):
@@ -28,7 +27,7 @@ class DailySummaries(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         orders = self._orders.select("order_date", "order_status", "product_id", "qty", "unit_price")
-        return {"summaries": orders.writeStream.foreachBatch(self._apply)}
+        return {"summaries": self._each_batch(orders, self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = category_totals(batch, self._products).withColumn("touched", F.lit(True))
@@ -59,16 +58,18 @@ class TrendingProducts(StreamJob):
         self._is_late = F.datediff("file_day", order_day()) > max_delay_days
         self._units = self._append_table("daily_units", "day date, product_id bigint, units bigint")
         self._leaders = self._keyed_table(
-            "leaders", "window_start date, units_rank int, product_id bigint, units bigint", ["window_start", "units_rank"]
+            "leaders",
+            "window_start date, units_rank int, product_id bigint, units bigint",
+            ["window_start", "units_rank"],
         )
-        self.too_late = self._append_table("too_late", SCHEMAS["order_history"])
+        self.too_late = self._append_table("too_late", orders.schema.toDDL())
 
     def writers(self) -> dict[str, DataStreamWriter]:
         sales = self._orders.where(is_completed() & (F.col("qty") > 0) & present("product_id", "order_date"))
         in_time = sales.where(~self._is_late).select(order_day().alias("day"), "product_id", "qty")
         return {
-            "leaders": in_time.writeStream.foreachBatch(self._apply),
-            "too_late": sales.where(self._is_late).writeStream.foreachBatch(self.too_late.append),
+            "leaders": self._each_batch(in_time, self._apply),
+            "too_late": self._each_batch(sales.where(self._is_late), self.too_late.append),
         }
 
     def _apply(self, sales: DataFrame, batch_id: int) -> None:
@@ -79,6 +80,8 @@ class TrendingProducts(StreamJob):
         leaders = (
             self._units.read()
             .where(starts.widened(after=self._reach).contain("day"))
+            # A product has one row per day and batch. Gathering those spares shuffling each once per window.
+            .repartition("product_id")
             .withColumn("window_start", F.explode(F.sequence(F.date_sub("day", self._reach), "day")))
             .where(starts.contain("window_start"))
             .groupBy("window_start", "product_id")

@@ -8,7 +8,7 @@ from tallyhouse.functions.common import present
 from tallyhouse.functions.orders import order_day
 from tallyhouse.functions.stock import CRITICAL_STOCK, RESTOCK_THRESHOLD, stock_status
 from tallyhouse.operators.dedup import catalog_entries
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.sinks.versioned import DELETED
 from tallyhouse.streaming.days import DayRanges
 from tallyhouse.streaming.job import StreamJob
@@ -38,7 +38,7 @@ class StockBoard(StreamJob):
             .groupBy("product_id", "warehouse_id")
             .agg(F.max(F.struct("file_day", "line_no", "stock_on_hand")).alias("latest"))
         )
-        return {"board": latest.writeStream.outputMode("update").foreachBatch(self._apply)}
+        return {"board": self._each_batch(latest, self._apply)}
 
     def _apply(self, latest: DataFrame, batch_id: int) -> None:
         stock = F.col("latest.stock_on_hand")
@@ -84,7 +84,7 @@ class OrdersAtRisk(StreamJob):
         critical = self._counts.where(present("product_id", "warehouse_id") & (stock <= CRITICAL_STOCK)).select(
             "product_id", "warehouse_id", F.col("file_day").alias("counted_on"), stock.alias("lowest_stock")
         )
-        return {"matches": placed.unionByName(critical, allowMissingColumns=True).writeStream.foreachBatch(self._apply)}
+        return {"matches": self._each_batch(placed.unionByName(critical, allowMissingColumns=True), self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         placed = batch.where(present("order_id")).select("order_id", "product_id", "day")
@@ -109,7 +109,7 @@ class OrdersAtRisk(StreamJob):
             .agg(F.min("lowest_stock").alias("lowest_stock"))
             .withColumn("day", F.explode(F.sequence("counted_on", F.date_add("counted_on", self._days_after))))
         )
-        return lookup(orders, risky_days, ["product_id", "day"], "inner").drop("day")
+        return salted_lookup(orders, risky_days, ["product_id", "day"], "inner").drop("day")
 
     def read(self) -> DataFrame:
         return self._matches.read()
