@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import files, history, listings
+from tallyhouse.audits import deliveries, files, history, listings
 from tallyhouse.functions.file_names import ORDERS_PATTERN
 from tallyhouse.plans.queries import FIRST_DELIVERY, FIRST_RANGE_END
 from tallyhouse.sources.landing import LandingArchive
@@ -33,6 +33,16 @@ def order_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.column_drift(LandingArchive(spark, data_dir))
 
 
+def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's order file came at all, on time and with a plausible number of lines."""
+    return deliveries.delivery_calendar(LandingArchive(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str, start: date = FIRST_DELIVERY) -> DataFrame:
+    """Where the lines of each order file go in a batch load from ``start`` on."""
+    return deliveries.load_reconciliation(LandingArchive(spark, data_dir), ORDERS_PATTERN, start, None)
+
+
 def dedup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with one line per product, showing where the dropped lines disagreed."""
     return listings.catalog_conflicts(read_table(spark, data_dir, "products"))

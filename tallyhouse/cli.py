@@ -1,21 +1,25 @@
 """The command line, for ``python -m tallyhouse``, ``spark-submit`` and schedulers."""
 
-import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.audits.files import file_verdicts
 from tallyhouse.errors import LoadError, ValidationError
 from tallyhouse.functions.file_names import ORDERS_PATTERN
 from tallyhouse.plans.backfill import backfill, days_to_load
 from tallyhouse.plans.batch import OUTPUT_FORMATS, run_batch
 from tallyhouse.plans.daily import DailyRun, run_day
 from tallyhouse.plans.imports import import_orders, load_listings
+from tallyhouse.plans.merges import Catalog, OrderBook, StockLedger
 from tallyhouse.plans.publish import publish_reports
+from tallyhouse.plans.redelivery import apply_deliveries, list_deliveries
 from tallyhouse.registry import QUERIES
+from tallyhouse.scratch import scratch_space
 from tallyhouse.session import build_session
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.csv_folder import CsvFolder
@@ -24,52 +28,77 @@ from tallyhouse.streaming.ingest import OrderIngest
 EXIT_LOAD_ERROR = 1
 EXIT_BAD_DATA = 3
 
+_MERGED_TABLES = {"orders": OrderBook, "catalog": Catalog, "stock": StockLedger}
 
-def _ends(spark: SparkSession, args: argparse.Namespace) -> tuple[CsvFolder, Warehouse]:
-    return CsvFolder(spark, args.csv_dir), Warehouse(spark, args.output_dir, args.database)
 
+def _ends(spark: SparkSession, args: Namespace) -> tuple[CsvFolder, Warehouse]:
+    return CsvFolder(spark, args.csv_dir), Warehouse(spark, args.output_dir, getattr(args, "database", None))
 
-def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Validate every input file without loading it, and list those with a fault."""
+    faulty = file_verdicts(CsvFolder(spark, args.csv_dir)).where("verdict != 'ok'").collect()
+    for file in sorted(faulty):
+        print(f"{file.file_name}: {file.message or file.verdict} ({file.bad_lines} bad lines)")
+    if faulty:
+        raise ValidationError(f"{len(faulty)} files would stop a strict load")
+
+
+def _batch(spark: SparkSession, args: Namespace) -> None:
     """Load order files into validated, completed, enriched orders."""
     options = {name: getattr(args, name) for name in ("start", "end", "pattern", "database", "strict")}
     print(run_batch(spark, args.csv_dir, args.output_dir, args.format, **options).path)
 
 
-def _day(spark: SparkSession, args: argparse.Namespace) -> None:
+def _day(spark: SparkSession, args: Namespace) -> None:
     """Store one day, write its summary and stock alerts, and show its completion record."""
     run_day(spark, args.csv_dir, args.output_dir, args.day, args.database, args.strict).show(truncate=False)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Run every day of a range that is not finished yet."""
     run = DailyRun(*_ends(spark, args), args.strict)
     print(f"{backfill(run, days_to_load(run.landing, args.start, args.end)).count()} days are finished")
 
 
-def _listings(spark: SparkSession, args: argparse.Namespace) -> None:
+def _redeliver(spark: SparkSession, args: Namespace) -> None:
+    """Bring each day of the table delivered_orders to the file that was delivered last for it."""
+    landing, warehouse = _ends(spark, args)
+    print(f"{len(apply_deliveries(landing, warehouse, list_deliveries(landing)))} days were replaced")
+
+
+def _listings(spark: SparkSession, args: Namespace) -> None:
     """Load only the product and inventory files."""
     load_listings(*_ends(spark, args), args.mode, args.strict)
 
 
-def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+def _import(spark: SparkSession, args: Namespace) -> None:
     """Store the daily order files in all statuses, as the table order_lines."""
     import_orders(*_ends(spark, args), args.start, args.end, args.strict)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the delivered files into a table with one current row per order, product or stock position."""
+    landing, warehouse = _ends(spark, args)
+    _MERGED_TABLES[args.table](warehouse).merge(landing)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate, enrich and store order files as they land."""
     for stream in OrderIngest(CsvFolder(spark, args.csv_dir), args.output_dir).start(args.every):
         stream.awaitTermination()
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the four standing reports from the tables of an earlier load."""
-    warehouse = Warehouse(spark, args.output_dir)
-    publish_reports(*map(warehouse.read, [args.orders, "products", "inventory"]), warehouse.folder / "reports")
+    warehouse, tables = Warehouse(spark, args.output_dir), [args.orders, "products", "inventory"]
+    if missing := [table for table in tables if not warehouse.exists(table)]:
+        raise LoadError(f"tables are missing: {', '.join(missing)}")
+    publish_reports(*map(warehouse.read, tables), warehouse.folder / "reports")
     print(warehouse.folder / "reports")
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.data_dir)
     if args.output:
@@ -78,36 +107,40 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse")
+    parser.add_argument("-v", "--verbose", action="store_true", help="also log each table and report as it is written")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(action: Callable[[SparkSession, Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
         name = action.__name__.lstrip("_")
         added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
 
-    folders, storing, bounds = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    folders.add_argument("csv_dir", help="the folder in which files land")
-    folders.add_argument("output_dir", help="the folder for tables and reports")
+    source, target, storing, bounds = (ArgumentParser(add_help=False) for _ in range(4))
+    source.add_argument("csv_dir", help="the folder in which files land")
+    target.add_argument("output_dir", help="the folder for tables and reports")
     storing.add_argument("--database", help="also publish the tables in this catalog database")
     storing.add_argument("--strict", action="store_true", help="stop at bad data instead of quarantining it")
     bounds.add_argument("--start", type=date.fromisoformat, help="first day, as yyyy-MM-dd")
     bounds.add_argument("--end", type=date.fromisoformat, help="last day, inclusive")
 
-    batch = command(_batch, folders, storing, bounds)
+    command(_check, source)
+    batch = command(_batch, source, target, storing, bounds)
     batch.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")
     batch.add_argument("--pattern", default=ORDERS_PATTERN, help="which files hold orders")
-    command(_day, folders, storing).add_argument("day", type=date.fromisoformat)
-    catch_up = command(_backfill, folders, storing)
+    command(_day, source, target, storing).add_argument("day", type=date.fromisoformat)
+    catch_up = command(_backfill, source, target, storing)
     catch_up.add_argument("start", type=date.fromisoformat)
     catch_up.add_argument("--end", type=date.fromisoformat, help="by default the latest day that has a file")
-    command(_listings, folders, storing).add_argument("--mode", choices=["append", "replace"], default="append")
-    command(_import, folders, storing, bounds)
-    command(_ingest, folders).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    publish = command(_publish)
-    publish.add_argument("output_dir")
+    command(_redeliver, source, target)
+    listings = command(_listings, source, target, storing)
+    listings.add_argument("--mode", choices=["append", "replace"], default="append")
+    command(_import, source, target, storing, bounds)
+    command(_merge, source, target).add_argument("table", choices=_MERGED_TABLES)
+    command(_ingest, source, target).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    publish = command(_publish, target)
     publish.add_argument("--orders", default="orders", help="orders (completed only) or order_lines (all statuses)")
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
@@ -120,9 +153,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code tells missing input, which is worth a retry, from bad data, which is not."""
     args = _parser().parse_args(argv)
     logging.basicConfig()
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    logging.getLogger("tallyhouse").setLevel("DEBUG" if args.verbose else "INFO")
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        with scratch_space(spark):
+            args.action(spark, args)
     except (LoadError, ValidationError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return EXIT_LOAD_ERROR if isinstance(error, LoadError) else EXIT_BAD_DATA

@@ -1,14 +1,18 @@
-"""Where stock should go: to the orders that wait for it, and to the warehouses that run low."""
+"""Where stock should go: to the orders that wait for it, to the warehouses that run low, and on the shopping list."""
+
+from datetime import date, timedelta
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero, present
-from tallyhouse.functions.orders import has_status
+from tallyhouse.functions.orders import has_status, is_completed, order_day, ordered_between
 from tallyhouse.functions.stock import RESTOCK_THRESHOLD
 from tallyhouse.operators.dedup import current_orders, lines_of_orders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.queues import match_queues
+from tallyhouse.reports.stock import stock_per_product
 
 
 def open_orders(history: DataFrame) -> DataFrame:
@@ -110,3 +114,50 @@ def stock_after_transfers(inventory: DataFrame, transfers: DataFrame) -> DataFra
         (F.col("stock") + or_zero("change")).alias("stock_after"),
         or_zero("moved").alias("product_units_moved"),
     )
+
+
+def reorder_plan(
+    inventory: DataFrame,
+    history: DataFrame,
+    as_of: date,
+    cover_days: int = 21,
+    service_level: float = 0.95,
+    window_days: int = 56,
+) -> DataFrame:
+    """The products to buy in, and how many units of each, by how they sold in the last ``window_days``.
+
+    One fixed threshold is too high for slow sellers and far too low for best sellers. A product's target is
+    instead its demand over ``cover_days``, the time until the next but one delivery, plus the safety stock
+    with which that suffices at the ``service_level``. Units promised to open orders come on top. Products
+    with unknown stock are left out.
+    """
+    sold = is_completed() & (F.col("qty") > 0) & ordered_between(as_of - timedelta(days=window_days - 1), as_of)
+    demand = (
+        history.where(sold)
+        .groupBy("product_id", order_day())
+        .agg(F.sum("qty").cast("double").alias("units"))
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units"), F.sum(F.pow("units", 2)).alias("squares"))
+    )
+    promised = open_orders(history).groupBy("product_id").agg(F.sum("qty").alias("promised_units"))
+    stocked = stock_per_product(inventory).where(present("total_stock"))
+
+    mean = F.col("units") / window_days
+    variance = F.greatest(F.col("squares") / window_days - mean * mean, F.lit(0))
+    safety = F.ceil(NormalDist().inv_cdf(service_level) * F.sqrt(variance * cover_days))
+    target = F.ceil(F.col("units") * cover_days / window_days) + safety
+    return (
+        stocked.join(demand, "product_id", "left")
+        .join(promised, "product_id", "left")
+        .fillna(0)
+        .select(
+            "product_id",
+            "total_stock",
+            "promised_units",
+            mean.alias("daily_demand"),
+            safety.alias("safety_stock"),
+            target.alias("target_stock"),
+            (target + F.col("promised_units") - F.greatest("total_stock", F.lit(0))).alias("order_units"),
+        )
+        .where(F.col("order_units") > 0)
+    )

@@ -1,22 +1,26 @@
-"""What customers paid: discounts, price history and the spread of order values."""
+"""What customers paid: discounts, price history, the spread of order values and the effect on revenue."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import present
+from tallyhouse.functions.common import present, sum_or_zero
 from tallyhouse.functions.money import line_value
 from tallyhouse.functions.orders import is_completed, month_label, order_day, order_month
 from tallyhouse.operators.dedup import catalog_entries
-from tallyhouse.operators.joins import lookup_for_sums
+from tallyhouse.operators.joins import lookup, lookup_for_sums
 from tallyhouse.operators.running import value_ranks
+from tallyhouse.scratch import materialize
+
+
+def _priced_sales(orders: DataFrame) -> DataFrame:
+    return orders.where(is_completed() & (F.col("qty") > 0) & present("unit_price", "order_date", "product_id"))
 
 
 def discount_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Prices paid against list prices, by month and category, for products that have a list price."""
-    priced = is_completed() & (F.col("qty") > 0) & present("unit_price", "order_date", "product_id")
-    sales = orders.where(priced).select(
+    sales = _priced_sales(orders).select(
         order_month().alias("month"), "product_id", "unit_price", "qty", F.lit(1).alias("orders")
     )
     price = F.col("price")
@@ -85,3 +89,38 @@ def order_value_percentiles(orders: DataFrame, percents: Sequence[int] = (50, 90
             F.max("value").alias("max_value"),
         )
     )
+
+
+def revenue_bridge(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's revenue differs from the month before, as four effects that add up to the difference.
+
+    For products that sold in both months, the change in units at the old mean price is the volume effect and
+    the rest is the price effect. Products that sold in only one of them are gained or lost.
+    """
+    monthly = materialize(
+        _priced_sales(orders)
+        .groupBy("product_id", order_month().alias("month"))
+        .agg(F.sum("qty").alias("units"), F.sum(line_value()).alias("revenue"))
+    )
+    first_month, last_month = monthly.agg(F.min("month"), F.max("month")).first()
+    before = monthly.withColumn("month", F.add_months("month", 1)).withColumnsRenamed(
+        {"units": "old_units", "revenue": "old_revenue"}
+    )
+    month, units, revenue = F.col("month"), F.col("units"), F.col("revenue")
+    old_units, old_revenue = F.col("old_units"), F.col("old_revenue")
+    paired = monthly.join(before, ["product_id", "month"], "full").where((month > first_month) & (month <= last_month))
+    old_price = old_revenue / old_units
+    amounts = {
+        "revenue_before": old_revenue,
+        "volume_effect": (units - old_units) * old_price,
+        "price_effect": revenue - units * old_price,
+        "gained_products_effect": F.when(old_units.isNull(), revenue),
+        "lost_products_effect": F.when(units.isNull(), -old_revenue),
+        "revenue": revenue,
+    }
+    return (
+        lookup(paired, catalog_entries(products, "category"), ["product_id"])
+        .groupBy(month.alias("order_month"), "category")
+        .agg(*[sum_or_zero(amount).alias(name) for name, amount in amounts.items()])
+        .withColumn("order_month", month_label("order_month"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import or_zero, present, rate
 from tallyhouse.functions.money import exact_revenue, line_value
 from tallyhouse.functions.orders import has_status, is_completed, month_label, order_month
-from tallyhouse.operators.dedup import catalog_entries
+from tallyhouse.operators.dedup import catalog_entries, current_orders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import running_sums, value_ranks
 from tallyhouse.scratch import materialize
@@ -93,3 +93,36 @@ def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
         (through.cast("double") / total.cast("double")).alias("cumulative_share"),
         F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C").alias("abc_class"),
     )
+
+
+def cancellation_hotspots(history: DataFrame, products: DataFrame, min_orders: int = 30, min_z: float = 3) -> DataFrame:
+    """Each product's share of cancelled orders against that of the other products in its category.
+
+    A high share means little for a product with few orders, so those below ``min_orders`` are left out and
+    the gap is given as a two-proportion ``z_score``. From ``min_z`` on it is hardly chance, and the product
+    ``is_hotspot``. Orders count once, if their latest version is completed or cancelled.
+    """
+    per_product = (
+        current_orders(history)
+        .where(has_status("completed", "cancelled") & present("product_id"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("settled"), F.count_if(has_status("cancelled")).alias("cancelled"))
+    )
+    outcomes = materialize(lookup(per_product, catalog_entries(products, "category"), ["product_id"]))
+    categories = outcomes.groupBy("category").agg(
+        F.sum("settled").alias("all_settled"), F.sum("cancelled").alias("all_cancelled")
+    )
+    settled, cancelled = F.col("settled"), F.col("cancelled")
+    peers = F.nullifzero(F.col("all_settled") - settled)
+    own_rate, peer_rate = cancelled / settled, (F.col("all_cancelled") - cancelled) / peers
+    pooled = F.col("all_cancelled") / F.col("all_settled")
+    z_score = F.try_divide(own_rate - peer_rate, F.sqrt(pooled * (1 - pooled) * (1 / settled + 1 / peers)))
+    return lookup(outcomes.where(settled >= min_orders), categories, ["category"]).select(
+        "product_id",
+        "category",
+        settled.alias("settled_orders"),
+        own_rate.alias("cancel_rate"),
+        peer_rate.alias("peer_rate"),
+        z_score.alias("z_score"),
+        F.coalesce(z_score >= min_z, F.lit(False)).alias("is_hotspot"),
+    )

@@ -67,6 +67,16 @@ def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_anomalies(*read_tables(spark, data_dir, "order_history", "products"))
 
 
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's reported revenue, and how much repeated and later cancelled orders overstate it."""
+    return revenue.net_revenue(read_table(spark, data_dir, "order_history"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in monthly revenue, split into volume, price and products gained or lost."""
+    return pricing.revenue_bridge(*read_tables(spark, data_dir, "order_history", "products"))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and the share of cancelled orders for each product."""
     return products.product_performance(*read_tables(spark, data_dir, "order_history", "products"))
@@ -82,6 +92,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(read_table(spark, data_dir, "order_history"))
 
 
+def cancellation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's cancellation rate against its category's, with the gaps flagged that are beyond chance."""
+    return products.cancellation_hotspots(*read_tables(spark, data_dir, "order_history", "products"))
+
+
 def discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices paid against list prices, by month and category."""
     return pricing.discount_report(*read_tables(spark, data_dir, "order_history", "products"))
@@ -143,6 +158,11 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.stock_after_transfers(inventory, _stored("transfers", fulfilment.plan_transfers(inventory)))
 
 
+def reorder_plan(spark: SparkSession, data_dir: str, as_of: date = STOCK_DAY) -> DataFrame:
+    """How many units of each product to buy in, from its recent demand, its stock and its open orders."""
+    return fulfilment.reorder_plan(*read_tables(spark, data_dir, "inventory", "order_history"), as_of)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each first-order month order again in each month."""
     return cohorts.cohort_retention(read_table(spark, data_dir, "order_history"))

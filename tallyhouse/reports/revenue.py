@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import present, sum_or_zero
+from tallyhouse.functions.common import or_zero, present, sum_or_zero
 from tallyhouse.functions.money import exact_parts, exact_sum, line_value, total_cents
 from tallyhouse.functions.orders import is_completed, month_label, order_day, order_month
 from tallyhouse.operators.calendar import fill_gaps
-from tallyhouse.operators.dedup import catalog_entries
+from tallyhouse.operators.dedup import catalog_entries, current_orders
 from tallyhouse.operators.enrich import with_category
-from tallyhouse.operators.joins import lookup_for_sums
+from tallyhouse.operators.joins import lookup, lookup_for_sums
 
 BASELINE_WEEKS = 8
 
@@ -157,3 +157,27 @@ def revenue_anomalies(orders: DataFrame, products: DataFrame, factor: int = 2) -
             direction.alias("direction"),
         )
     )
+
+
+def net_revenue(history: DataFrame) -> DataFrame:
+    """Each day's billed revenue as reported, and what remains if every order counts once, in its latest version.
+
+    The other reports count all completed lines, so retried imports, resent lines and orders that were
+    cancelled afterwards overstate them. A line without an order id counts once, however often it was imported.
+    """
+
+    def totals(lines: DataFrame, kind: str) -> DataFrame:
+        days = lines.where(is_completed()).groupBy(order_day().alias("order_day"))
+        return days.agg(F.count("*").alias(f"{kind}_orders"), F.sum(total_cents()).alias(f"{kind}_cents"))
+
+    unidentified = history.where(~present("order_id")).distinct()
+    final = current_orders(history).unionByName(unidentified, allowMissingColumns=True)
+    reported, net = or_zero("reported_cents"), or_zero("net_cents")
+    return lookup(totals(history, "reported"), totals(final, "net"), ["order_day"]).select(
+        "order_day",
+        "reported_orders",
+        (reported / 100).alias("reported_revenue"),
+        or_zero("net_orders").alias("net_orders"),
+        (net / 100).alias("net_revenue"),
+        ((reported - net) / 100).alias("overstated_revenue"),
+    )

@@ -1,9 +1,13 @@
 """Reports for people and other systems: CSV tables and JSON documents."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.storage import Folder, escape_glob
 
+log = logging.getLogger(__name__)
+
 # Standard CSV, in which quotes are doubled and spaces are data. Spark's own defaults differ in both.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -13,6 +17,7 @@ def write_csv_report(rows: DataFrame, path: str) -> DataFrame:
 
     Every part file has a header, and the files in name order keep the order of the rows.
     """
+    log.debug("replace report %s", path)
     rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=True).csv(escape_glob(path))
 
@@ -32,6 +37,7 @@ def write_json_documents(rows: DataFrame, path: str, name: Column) -> DataFrame:
         named.write.mode("append").partitionBy("name").option("ignoreNullFields", False).json(folder / staging)
         for part in folder.glob(f"{staging}/name=*/part-*"):
             document = f"{part.split('/')[1].removeprefix('name=')}.json"
+            log.debug("replace document %s", folder / document)
             folder.rename(part, document)
             paths.append(escape_glob(folder / document))
     return spark.read.schema(rows.schema).json(paths)

@@ -1,5 +1,6 @@
 """Named Parquet tables in one folder, optionally published as a catalog database for SQL users."""
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
@@ -12,6 +13,8 @@ from tallyhouse.errors import LoadError
 from tallyhouse.parallel import side_by_side
 from tallyhouse.storage import Folder, escape_glob
 
+log = logging.getLogger(__name__)
+
 Mode = Literal["replace", "append"]
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append"}
@@ -50,6 +53,7 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame, mode: Mode = "replace") -> DataFrame:
         """Replace a table or append to it, creating it if need be, and return it as stored."""
+        log.debug("%s table %s", mode, self.folder / table)
         writer = rows.write.mode(save_mode(mode)).format("parquet").option("path", self.folder / table)
         if self.database and mode == "replace":
             writer.saveAsTable(self._catalog_name(table))
@@ -68,6 +72,7 @@ class Warehouse:
         Other days are neither touched nor listed. Spark's dynamic overwrite alone would keep the old rows
         of a day that now has none, so such a day is overwritten with an empty file.
         """
+        log.debug("replace %d days of table %s", len(days), self.folder / table)
         partitions = {f"{table}/{day_column}={day}" for day in days}
 
         def stored_partitions() -> set[str]:
@@ -87,6 +92,7 @@ class Warehouse:
 
     def write_partition(self, table: str, partition: str, rows: DataFrame, day_column: str | None = None) -> None:
         """Replace one partition, named as ``column=value``. With a ``day_column``, it has a folder for each day."""
+        log.debug("replace partition %s of table %s", partition, self.folder / table)
         writer = rows.write.mode("overwrite") if day_column is None else _by_day(rows, day_column)
         writer.option("partitionOverwriteMode", "static").parquet(self.folder / f"{table}/{partition}")
         self._publish(table, partitioned=True)
