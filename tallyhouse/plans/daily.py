@@ -29,6 +29,7 @@ class DailyRun:
     """The steps of the daily run. Tables go to ``warehouse``, and reports to its ``reports`` folder.
 
     Raises a ``LoadError`` unless the product and inventory files are there, with a small or capital initial.
+    Bad lines go to the quarantine, or raise a ``ValidationError`` before a step writes if the run is ``strict``.
     """
 
     def __init__(self, landing: Landing, warehouse: Warehouse, strict: bool = False):
@@ -36,11 +37,14 @@ class DailyRun:
         self.warehouse = warehouse
         self._strict = strict
         self._listing_lines = open_listings(landing, PRODUCTS, INVENTORY, or_capitalised=True)
+        if strict:
+            for lines in self._listing_lines:
+                lines.raise_if_bad()
 
     @cached_property
     def _listings(self) -> list[DataFrame]:
         """The tables ``products`` and ``inventory``, replaced from their files once per run."""
-        return store_listings(self._listing_lines, self.warehouse, "replace", self._strict)
+        return store_listings(self._listing_lines, self.warehouse, "replace")
 
     @cached_property
     def _positions(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LoadError
+from tallyhouse.functions.common import quoted
 from tallyhouse.parallel import side_by_side
 from tallyhouse.storage import Folder, escape_glob
 
@@ -59,7 +60,7 @@ class Warehouse:
             writer.saveAsTable(self._catalog_name(table))
         else:
             writer.save()
-            self._publish(table)
+            self._publish(table, rows)
         return self.read(table, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], mode: Mode = "replace") -> list[DataFrame]:
@@ -84,7 +85,7 @@ class Warehouse:
         # A table without any rows gets one empty day, so that readers can still learn its columns.
         for name in stale if self.exists(table) else sorted(partitions)[:1]:
             rows.drop(day_column).limit(0).write.mode("overwrite").parquet(self.folder / name)
-        self._publish(table, partitioned=True)
+        self._publish(table, rows, partitioned=True)
 
         paths = [escape_glob(self.folder / name) for name in stored_partitions()]
         reader = self.spark.read.schema(rows.schema).option("basePath", self.folder / table)
@@ -95,18 +96,22 @@ class Warehouse:
         log.debug("replace partition %s of table %s", partition, self.folder / table)
         writer = rows.write.mode("overwrite") if day_column is None else _by_day(rows, day_column)
         writer.option("partitionOverwriteMode", "static").parquet(self.folder / f"{table}/{partition}")
-        self._publish(table, partitioned=True)
+        self._publish(table, rows, partitioned=True)
 
     def _catalog_name(self, table: str) -> str:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
         return f"{self.database}.{table}"
 
-    def _publish(self, table: str, partitioned: bool = False) -> None:
+    def _publish(self, table: str, written: DataFrame, partitioned: bool = False) -> None:
+        """Bring the table's catalog entry up to date with its files and with any columns that a write has added."""
         if not self.database or not self.exists(table):
             return
         catalog, name = self.spark.catalog, self._catalog_name(table)
         if not catalog.tableExists(name):
-            catalog.createTable(name, path=self.folder / table, source="parquet")
+            catalog.createTable(name, path=self.folder / table, source="parquet", mergeSchema="true")
+        known = {column.lower() for column in self.spark.table(name).columns}
+        if added := [f"{quoted(column)} {kind}" for column, kind in written.dtypes if column.lower() not in known]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
         if partitioned:
             catalog.recoverPartitions(name)
         catalog.refreshTable(name)

@@ -1,9 +1,11 @@
-"""Comparing Spark results with DuckDB over the same Parquet tables."""
+"""Comparing Spark results and written files with what is expected, or with DuckDB over the same tables."""
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.tables import SCHEMAS
@@ -20,6 +22,20 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def order_lines(data_dir: str, *filled: str, completed_only: bool = True) -> pd.DataFrame:
+    """The order lines that have no null in ``filled``, with their ``month``, ``value`` and first ``category``."""
+    conditions = [f"{column} IS NOT NULL" for column in filled]
+    conditions.append("lower(order_status) = 'completed'" if completed_only else "true")
+    with connect(data_dir) as connection:
+        return connection.sql(
+            f"""SELECT *, strftime(order_date, '%Y-%m') AS month, qty * unit_price AS value
+                FROM order_history
+                LEFT JOIN (SELECT product_id, first(category ORDER BY line_no) AS category FROM products GROUP BY 1)
+                USING (product_id)
+                WHERE {" AND ".join(conditions)}"""
+        ).df()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)], [value is None for value in row]
@@ -45,3 +61,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
         result = connection.execute(sql)
         assert actual.columns == [column[0] for column in result.description]
         assert_rows(actual, result.fetchall())
+
+
+def csv_rows(report: Path) -> list[list[str]]:
+    """The header of a CSV report, followed by the rows of its part files in order."""
+    parts = []
+    for part in sorted(report.glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as text:
+            parts.append(list(csv.reader(text)))
+    assert all(part[0] == parts[0][0] for part in parts)
+    return [parts[0][0], *[row for part in parts for row in part[1:]]]
+
+
+def files_under(folder: Path) -> set[Path]:
+    """The data files of a folder. Spark names them anew with every write, so an equal set means no rewrite."""
+    files = set(folder.rglob("part-*"))
+    assert files
+    return files

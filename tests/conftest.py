@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.running import WINDOW_ROWS
-from tests.shops import odd_shop, write_tables
+from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sources.landing import LandingArchive
+from tests.shops import archive, corner_shop, odd_shop, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +63,23 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """An empty warehouse in the folder ``out`` of the test's temporary path."""
+    return Warehouse(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path_factory) -> Callable[..., LandingArchive]:
+    """Make a landing zone of the corner shop's files, with some added, replaced or, if given as None, left out."""
+
+    def landing(changes: dict[str, list[str] | None] | None = None) -> LandingArchive:
+        files = {name: lines for name, lines in (corner_shop() | (changes or {})).items() if lines is not None}
+        return LandingArchive(spark, write_tables(tmp_path_factory.mktemp("landing"), archive(files)))
+
+    return landing
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """A realistic shop with about 40,000 order lines."""

@@ -171,3 +171,24 @@ def odd_shop(seed: int = 1) -> dict[str, list[tuple]]:
         "inventory_history": counts + counts[::7],
         **archive(odd_files(seed)),
     }
+
+
+def corner_shop() -> dict[str, list[str]]:
+    """Files that are few enough to work every result out by hand. The kettle lies in two warehouses."""
+    return {
+        "products.csv": [PRODUCT_HEADER, "1,Kettle,Kitchen,20", '2," Crème, 13"" pan ",Kitchen,8', "3,Kite,Toys,5"],
+        "inventory.csv": [INVENTORY_HEADER, "1,N,100,2025-10-01", "1,S,300,", "2,N,7,2025-10-02", "3,N,lots,"],
+        "orders_20251023.csv": [
+            f"{ORDER_HEADER},order_total",
+            "11,2025-10-23 09:00:00,7,1,2,19.99,completed,999",
+            "12,2025-10-23,8,3,3,5,COMPLETED,999",
+            "13,2025-10-23,8,3,1,5,cancelled,999",
+            "14,2025-10-23,9,2,two,8,completed,999",
+        ],
+        "orders_20251025.csv": [
+            "channel,order_status,qty,unit_price,order_id,order_date,user_id,product_id",
+            "web,completed,1,8,21,2025-10-25,7,2",
+            "app,completed,1,4.5,22,2025-09-30,9,99",
+        ],
+        "orders_20251026.csv": [ORDER_HEADER, "31,2025-10-26,7,1,1,20,pending"],
+    }

@@ -1,13 +1,11 @@
 """Every exact query gives the same rows as its plain SQL, on realistic, odd and empty data."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.registry import QUERIES
 from tests.compare import assert_matches_sql
+from tests.together import start_together
 
 SQL = plain_sql()
 
@@ -19,25 +17,16 @@ CASES = {
 }
 
 
-def _compare(name: str, spark, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
-
-
 @pytest.fixture(scope="module")
-def comparisons(request) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the selected comparisons several at a time. On data this small, one alone keeps a single core busy."""
-    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (test["name"], test["case"]): pool.submit(
-            _compare, test["name"], *map(request.getfixturevalue, CASES[test["case"]])
-        )
-        for test in selected
-    }
-    pool.shutdown(cancel_futures=True)
+def sql_comparisons(request):
+    def prepare(name, case):
+        spark, data_dir = map(request.getfixturevalue, CASES[case])
+        return lambda: assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+    yield from start_together(request, prepare)
 
 
 @pytest.mark.parametrize("name", SQL)
 @pytest.mark.parametrize("case", CASES)
-def test_query_matches_plain_sql(comparisons, name, case):
-    comparisons[name, case].result()
+def test_query_matches_plain_sql(request, sql_comparisons, name, case):
+    sql_comparisons[request.node.name].result()
