@@ -2,8 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +29,7 @@ def fit_weights(examples: DataFrame, features: Mapping[str, Column], outcome: st
     prior = examples.sparkSession.range(2, numPartitions=1).select(*[F.lit(0.0)] * len(features), "id")
     pooled = examples.select(*steps, F.col(outcome).cast("double")).union(prior).groupBy(*features, outcome).count()
     vector = array_to_vector(F.array(*[F.col(name) * FEATURE_STEP for name in features]))
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol=outcome, weightCol="count", regParam=1e-3, tol=1e-2
-    )
+    regression = LogisticRegression(labelCol=outcome, weightCol="count", regParam=1e-3, tol=1e-3)
     model = regression.fit(materialize(pooled).withColumn("features", vector))
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist(), strict=True))}
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero
 from tallyhouse.functions.orders import ordered_between
-from tallyhouse.operators.cooccurrence import Baskets, both_ways
+from tallyhouse.operators.cooccurrence import Baskets
+from tallyhouse.operators.graphs import both_ways
 from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.operators.running import running_sums
 from tallyhouse.reports.baskets import checkout_baskets

@@ -9,11 +9,11 @@ tiles, so that no join key has more than about ``TILE`` rows on either side.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import present, sum_or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.graphs import both_ways
+from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.scratch import materialize
 
 TILE = 64
@@ -22,10 +22,8 @@ TILE = 64
 _MOST_HELD_BACK = 1000
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row twice: as it is, and with ``a`` and ``b`` swapped."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select(F.inline(ends), *[name for name in pairs.columns if name not in ("a", "b")])
+def _counted(pairs: DataFrame, at_least: int) -> DataFrame:
+    return pairs.groupBy("a", "b").count().where(F.col("count") >= at_least)
 
 
 class Baskets:
@@ -38,32 +36,22 @@ class Baskets:
     def __init__(self, items: DataFrame, tile: int = TILE, all_narrow: bool = False):
         self.items = materialize(items)
         self.keys = [name for name in items.columns if name != "item"]
-        self.tile = tile
+        self._tile = tile
         self._all_narrow = all_narrow
 
     def derive(self, items: DataFrame) -> "Baskets":
         """Other baskets, each of which is a part of one of these."""
-        return Baskets(items, self.tile, all_narrow=self.wide is None)
-
-    @cached_property
-    def _sizes(self) -> DataFrame:
-        return self.items.groupBy(self.keys).agg(F.count("*").alias("size"))
-
-    @cached_property
-    def _count_and_wide(self) -> tuple[int, int]:
-        return tuple(self._sizes.agg(F.count("*"), F.count_if(F.col("size") > self.tile)).first())
+        return Baskets(items, self._tile, all_narrow=not self.has_wide)
 
     @property
     def count(self) -> int:
         """The number of baskets."""
-        return self._count_and_wide[0]
+        return self._census.baskets
 
-    @cached_property
-    def wide(self) -> DataFrame | None:
-        """The ``size`` of each basket that exceeds a tile, or None in the usual case that none does."""
-        if self._all_narrow or self._count_and_wide[1] == 0:
-            return None
-        return materialize(self._sizes.where(F.col("size") > self.tile))
+    @property
+    def has_wide(self) -> bool:
+        """Whether any basket exceeds a tile. Usually none does."""
+        return not self._all_narrow and self._census.wide > 0
 
     @cached_property
     def item_counts(self) -> DataFrame:
@@ -75,69 +63,97 @@ class Baskets:
         """The ``count`` of narrow baskets that items ``a`` and ``b`` share, with ``a < b``."""
         return materialize(self._narrow_pairs().groupBy("a", "b").count())
 
-    def _narrow_pairs(self) -> DataFrame:
-        items = self.items if self.wide is None else lookup(self.items, self.wide, self.keys, "left_anti")
-        return items.withColumnRenamed("item", "a").join(items.withColumnRenamed("item", "b"), self.keys).where("a < b")
+    @cached_property
+    def wide_items(self) -> DataFrame:
+        """The items of the wide baskets, with their basket's ``size`` and a ``number`` that stands for its keys."""
+        return materialize(lookup(self.items, self._wide, self.keys, "inner"))
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """The ``count`` of baskets that ``a`` and ``b`` share, with ``a < b``, where it is at least ``min_shared``."""
-        return self.occurrences(min_shared).groupBy("a", "b").count().where(F.col("count") >= min_shared)
+        if not self.has_wide:
+            return _counted(self._narrow_pairs(), min_shared)
+        _, candidates, probed = self._search(min_shared)
+        counts = candidates.union(probed.select("a", "b", F.lit(1)))
+        return counts.groupBy("a", "b").agg(F.sum("count").alias("count")).where(F.col("count") >= min_shared)
 
     def occurrences(self, min_shared: int) -> DataFrame:
         """The keys, ``a`` and ``b``, with ``a < b``, for every basket of every pair that shares ``min_shared``.
 
-        Rarer pairs may appear too, so callers count and filter. No frequent pair is missed: its
-        smallest shared basket has ``min_shared - 1`` larger ones and so is held back by neither item.
+        Rarer pairs may appear too, so callers count and filter.
         """
-        if self.wide is None:
+        if not self.has_wide:
             return self._narrow_pairs()
-        held_count = min(min_shared - 1, _MOST_HELD_BACK)
-        held, rest = self._hold_back(held_count)
-        found = self._tiled_join(rest, rest).where("a < b")
-        candidates = materialize(found.groupBy("a", "b").count().where(F.col("count") >= min_shared - held_count))
-
-        def probe(holder: str, other: str, members: DataFrame) -> DataFrame:
-            """The baskets that one item of a candidate held back and in which ``members`` has the other."""
-            asked = lookup(candidates, held.withColumnRenamed("item", holder), [holder], "inner")
-            confirmed = lookup(asked, members.withColumnRenamed("item", other), [*self.keys, other], "left_semi")
-            return confirmed.select(found.columns)
-
-        return found.unionByName(probe("a", "b", self.items)).unionByName(probe("b", "a", rest))
+        paired, _, probed = self._search(min_shared)
+        return paired.unionByName(probed)
 
     def neighbour_counts(self) -> DataFrame:
         """The number of distinct ``neighbours`` of each ``item`` that shares a basket with any.
 
         An item's widest basket counts by its size. Only the neighbours outside it are listed.
         """
-        if self.wide is None:
-            return both_ways(self.narrow_links).groupBy("a").count().toDF("item", "neighbours")
+        listed = both_ways(self.narrow_links.drop("count"))
+        if not self.has_wide:
+            return listed.groupBy("a").count().toDF("item", "neighbours")
         held, rest = self._hold_back(1)
-        listed = self._tiled_join(rest, self._sized_items).select("a", "b").where("a != b").distinct()
+        listed = listed.union(self._tiled_join(rest, self.wide_items).select("a", "b").where("a != b")).distinct()
         with_widest = lookup(listed, held.withColumnRenamed("item", "a"), ["a"])
-        outside = lookup(with_widest, self.items.withColumnRenamed("item", "b"), [*self.keys, "b"], "left_anti")
+        outside = lookup(with_widest, self.wide_items.withColumnRenamed("item", "b"), ["number", "b"], "left_anti")
         return (
             held.select("item", (F.col("size") - 1).alias("neighbours"))
             .union(outside.select("a", F.lit(1)))
             .groupBy("item")
-            .agg(sum_or_zero("neighbours").alias("neighbours"))
+            .agg(F.sum("neighbours").alias("neighbours"))
         )
 
+    def _sizes(self) -> DataFrame:
+        return self.items.groupBy(self.keys).agg(F.count("*").alias("size"))
+
+    @cached_property
+    def _census(self) -> Row:
+        is_wide = F.col("size") > self._tile
+        return self._sizes().agg(F.count("*").alias("baskets"), F.count_if(is_wide).alias("wide")).first()
+
     @cached_property
-    def _sized_items(self) -> DataFrame:
-        """The items with their basket's ``size``, which is null for a narrow one."""
-        return materialize(lookup(self.items, self.wide, self.keys))
+    def _wide(self) -> DataFrame:
+        wide = self._sizes().where(F.col("size") > self._tile).withColumn("number", F.monotonically_increasing_id())
+        return broadcast_if_few(materialize(wide), self._census.wide)
+
+    def _narrow_pairs(self) -> DataFrame:
+        items = lookup(self.items, self._wide, self.keys, "left_anti") if self.has_wide else self.items
+        # Both sides share one shuffle, whereas a broadcast of one would be built by a single thread.
+        firsts, seconds = items.withColumnRenamed("item", "a"), items.withColumnRenamed("item", "b").hint("merge")
+        return firsts.join(seconds, self.keys).where("a < b")
+
+    def _search(self, min_shared: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The occurrences found by pairing, the counted candidates among them, and their further occurrences.
+
+        No frequent pair is missed: its smallest shared basket has ``min_shared - 1`` larger ones, and so is
+        held back by neither item.
+        """
+        held_count = min(min_shared - 1, self._census.wide, _MOST_HELD_BACK)
+        held, rest = self._hold_back(held_count)
+        paired = self._narrow_pairs().unionByName(self._tiled_join(rest, rest).where("a < b"))
+        candidates = materialize(_counted(paired, min_shared - held_count))
+
+        def probe(holder: str, other: str, members: DataFrame) -> DataFrame:
+            """The baskets that one item of a candidate held back and in which ``members`` has the other."""
+            asked = lookup(candidates, held.withColumnRenamed("item", holder), [holder], "inner")
+            confirmed = lookup(asked, members.withColumnRenamed("item", other), ["number", other], "left_semi")
+            return confirmed.select(paired.columns)
+
+        return paired, candidates, probe("a", "b", self.wide_items).unionByName(probe("b", "a", rest))
 
     def _hold_back(self, count: int) -> tuple[DataFrame, DataFrame]:
-        """The sized rows of each item's ``count`` widest baskets, and all the others."""
-        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *self.keys))
-        in_wide = self._sized_items.where(present("size"))
-        held = materialize(in_wide.withColumn("place", place).where(F.col("place") <= count).drop("place"))
-        return held, materialize(lookup(self._sized_items, held, [*self.keys, "item"], "left_anti"))
+        """Part the wide items into the rows of each item's ``count`` widest baskets, and the rest."""
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "number"))
+        held = materialize(self.wide_items.withColumn("place", place).where(F.col("place") <= count).drop("place"))
+        return held, materialize(lookup(self.wide_items, held, ["number", "item"], "left_anti"))
 
     def _tiled_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pair sized rows within their basket, on a grid in which each two items meet in exactly one cell."""
-        tiles = F.coalesce(F.ceil(F.col("size") / self.tile), F.lit(1))
+        """Pair wide items within their basket, on a grid in which each two items meet in exactly one cell."""
+        tiles = F.ceil(F.col("size") / self._tile)
         own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-        rows = left.select(*self.keys, F.col("item").alias("a"), own.alias("row"), each.alias("column"))
-        columns = right.select(*self.keys, F.col("item").alias("b"), each.alias("row"), own.alias("column"))
-        return rows.join(columns, [*self.keys, "row", "column"]).select(*self.keys, "a", "b")
+        rows = left.select(*self.keys, "number", F.col("item").alias("a"), own.alias("row"), each.alias("column"))
+        columns = right.select("number", F.col("item").alias("b"), each.alias("row"), own.alias("column"))
+        # Spark would broadcast a side by its size before the copying for each tile, which may be far too large.
+        return rows.join(columns.hint("merge"), ["number", "row", "column"]).select(*self.keys, "a", "b")

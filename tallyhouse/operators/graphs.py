@@ -1,22 +1,28 @@
 """Connected components and PageRank of undirected graphs, as loops of joins and aggregates.
 
 Edges are rows of ``a`` and ``b``. A hub's edges are only ever aggregated or joined through ``lookup``,
-so they never have to fit one task. The loops cut their lineage with checkpoints.
+so they never have to fit one task. The loops cut their lineage with tables in the scratch folder.
 """
 
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
 _MAX_CHECKPOINTS = 100
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each row twice: as it is, and with ``a`` and ``b`` swapped."""
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return edges.select(F.inline(ends), *[name for name in edges.columns if name not in ("a", "b")])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that has an edge, named after an arbitrary one of its nodes.
 
@@ -24,8 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain by a constant factor, so the number of passes is logarithmic and the graph gets
     smaller with each (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    reversed_edges = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    edges = materialize(edges.select("a", "b").unionByName(reversed_edges))
+    edges = materialize(both_ways(edges.select("a", "b")))
     merges = []
     while not edges.isEmpty():
         ends = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("node")) for end in "ab"]
@@ -43,38 +48,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def _hop(source: Column, target: Column, share: Column, home: bool) -> list[Column]:
-    return [source.alias("node"), target.alias("target"), share.cast("double").alias("share"), F.lit(home).alias("home")]
+def _strengths(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Each ``node`` with its ``strength``, the weight of all its links, and its number of ``cliques``."""
+    links = edges.selectExpr("node", "weight", "0 AS cliques")
+    if cliques is not None:
+        links = links.union(cliques.selectExpr("node", "size - 1", "1"))
+    return links.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum("cliques").alias("cliques"))
 
 
-def _walk_hops(edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFrame, list[DataFrame]]:
-    """Each ``node`` with its ``strength``, and the hops that make up one step of the walk.
+def _walk_hops(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame) -> list[DataFrame]:
+    """The hops that make up one step of the walk. Each row sends a ``share`` of the mass at one stop to another.
 
-    A hop sends a ``share`` of a node's mass to a ``target``. Each node also has one ``home`` row, on which
-    its own scores travel along, so that a step reads the scores only once. With cliques there are two
-    hops: members pay into the clique, and it pays the sum to each, less their own part on the home row.
+    Every node has one ``home`` row, on which its own scores travel along, so that a step reads the scores
+    only once. With cliques there are two hops: members pay into their clique, and it pays the sum to each.
+    A member's own part of that sum is taken off on its home row.
     """
-    node, strength = F.col("node"), F.col("strength")
-    edges = materialize(edges.select(F.col("a").alias("node"), "b", "weight"))
-    weights = edges.select("node", "weight", F.lit(0).alias("cliques"))
-    if cliques is not None:
-        weights = weights.union(cliques.select("node", F.col("size") - 1, F.lit(1)))
-    nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum("cliques").alias("cliques")))
-
-    along_edges = lookup(edges, nodes, ["node"]).select(_hop(node, F.col("b"), F.col("weight") / strength, home=False))
-    direct = along_edges.union(nodes.select(_hop(node, node, -F.col("cliques") / strength, home=True)))
-    if cliques is None:
-        return nodes, [materialize(direct)]
 
-    def stop(at_node: Column, at_clique: Column) -> Column:
-        return F.struct(at_node.alias("node"), at_clique.alias("clique"))
+    def hop(rows: DataFrame, source: str, target: str, share: str, home: bool = False) -> DataFrame:
+        return rows.selectExpr(
+            f"{source} AS node",
+            f"{source == 'clique'} AS is_clique",
+            f"{target} AS target",
+            f"{target == 'clique'} AS target_is_clique",
+            f"double({share}) AS share",
+            f"{home} AS home",
+        )
 
-    at_clique = stop(F.lit(None), F.col("clique"))
-    paying_in = lookup(cliques, nodes, ["node"]).select(_hop(node, at_clique, 1 / strength, home=False))
-    first = direct.withColumn("target", stop(F.col("target"), F.lit(None))).union(paying_in)
-    staying = nodes.select(_hop(stop(node, F.lit(None)), node, F.lit(1), home=True))
-    second = staying.union(cliques.select(_hop(at_clique, node, F.lit(1), home=False)))
-    return nodes, [materialize(first), materialize(second)]
+    along_edges = hop(lookup(edges, nodes, ["node"]), "node", "b", "weight / strength")
+    direct = along_edges.union(hop(nodes, "node", "node", "-cliques / strength", home=True))
+    if cliques is None:
+        return [direct]
+    paying_in = hop(lookup(cliques, nodes, ["node"]), "node", "clique", "1 / strength")
+    paying_out = hop(cliques, "clique", "node", "1")
+    return [direct.union(paying_in), hop(nodes, "node", "node", "1", home=True).union(paying_out)]
+
+
+def _walk(scores: DataFrame, hops: list[DataFrame]) -> DataFrame:
+    """Add the ``mass`` that reaches each node if every ``score`` moves one step along the links."""
+    stops = scores.withColumns({"mass": F.col("score"), "is_clique": F.lit(False)})
+    for hop in hops:
+        stops = (
+            lookup(hop, stops, ["node", "is_clique"], "inner")
+            .groupBy("target", "target_is_clique")
+            .agg(*map(F.expr, ["sum(mass * share)", "max(if(home, score, NULL))", "max(if(home, previous, NULL))"]))
+            .toDF("node", "is_clique", "mass", "score", "previous")
+        )
+    return stops
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -86,41 +105,40 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
 
 def pagerank(
-    edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 9e-4
+    edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """Each ``node``'s PageRank ``score``, within a relative ``tolerance`` of its limit. Scores sum to 1.
 
-    ``edges`` lists every link both ways, with a ``weight``. Optional ``cliques`` has rows of ``clique``,
-    ``node`` and the clique's ``size``; each adds a weight of 1 between all its members, in linear work.
-
-    An undirected walk has real eigenvalues, so Chebyshev acceleration applies and needs under a third of
-    the steps of power iteration. The loop ends when no node's residual exceeds ``tolerance`` times the
-    mass that reaches it by jumps, which bounds every node's relative error, not just the total.
+    ``edges`` lists every link both ways, with a ``weight``. Optional ``cliques`` has rows of a numbered
+    ``clique``, a ``node`` and the clique's ``size``; each adds a weight of 1 between all its members, in
+    linear work. An undirected walk has real eigenvalues, so Chebyshev acceleration applies and needs under
+    a third of the steps of power iteration.
     """
-    nodes, hops = _walk_hops(edges, cliques)
+    edges = edges.withColumnRenamed("a", "node")
+    nodes = materialize(_strengths(edges, cliques))
     count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    jump = (1 - damping) / count
-    guess = jump + damping * F.col("strength") / total_strength
-    state = nodes.select("node", guess.alias("score"), guess.alias("previous"))
-
-    score, previous, home = F.col("score"), F.col("previous"), F.col("home")
-    arriving = [
-        F.sum(F.col("mass") * F.col("share")).alias("mass"),
-        F.max(F.when(home, score)).alias("score"),
-        F.max(F.when(home, previous)).alias("previous"),
-    ]
+    hops = [materialize(hop) for hop in _walk_hops(edges, cliques, nodes)]
+
+    jump, previous = (1 - damping) / count, F.col("previous")
+    stationary = F.col("strength") / total_strength
     walked = jump + damping * F.col("mass")
+    # A residual of at most e * (jump + (1 - damping) * stationary) at every node puts each within
+    # e * (score + stationary) of its limit. This bounds every node's relative error, not just the total.
+    residual = F.abs(F.col("walked") - previous) / (jump + (1 - damping) * stationary)
+    error_bound = F.max(residual) * (1 + F.max(stationary / F.greatest("walked", F.lit(jump))))
+
+    guess = jump + damping * stationary
+    scores = nodes.select("node", guess.alias("score"), guess.alias("previous"))
     weights = _chebyshev_weights(damping)
     for _ in range(_MAX_CHECKPOINTS):
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            state = state.withColumn("mass", score)
-            for hop in hops:
-                state = lookup(hop, state, ["node"], "inner").groupBy(F.col("target").alias("node")).agg(*arriving)
             accelerated = previous + weight * (walked - previous)
-            state = state.select("node", accelerated.alias("score"), score.alias("previous"), walked.alias("walked"))
-        state = materialize(state)
-        if state.agg(F.max(F.abs(F.col("walked") - previous))).first()[0] <= tolerance * jump:
-            return state.select("node", F.col("walked").alias("score"))
+            scores = _walk(scores, hops).select(
+                "node", accelerated.alias("score"), F.col("score").alias("previous"), walked.alias("walked")
+            )
+        scores = materialize(scores)
+        if scores.join(nodes, "node").agg(error_bound).first()[0] < tolerance:
+            return scores.select("node", F.col("walked").alias("score"))
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import present
-from tallyhouse.operators.cooccurrence import TILE, Baskets, both_ways
-from tallyhouse.operators.graphs import connected_components, pagerank
+from tallyhouse.operators.cooccurrence import TILE, Baskets
+from tallyhouse.operators.graphs import both_ways, connected_components, pagerank
 from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.reports.cohorts import purchases
 from tallyhouse.scratch import materialize
@@ -51,10 +51,7 @@ def product_families(baskets: Baskets, min_shared: int = 2, min_percent: int = 5
 def product_centrality(baskets: Baskets) -> DataFrame:
     """Each product's number of neighbours and its PageRank, with links weighted by shared baskets."""
     links = both_ways(baskets.narrow_links).withColumnRenamed("count", "weight")
-    cliques = None
-    if baskets.wide is not None:
-        in_wide = lookup(baskets.items, baskets.wide, baskets.keys, "inner")
-        cliques = in_wide.select(F.struct(*baskets.keys).alias("clique"), F.col("item").alias("node"), "size")
+    cliques = baskets.wide_items.selectExpr("number AS clique", "item AS node", "size") if baskets.has_wide else None
     scores = pagerank(links, cliques).withColumnRenamed("node", "item")
     return baskets.neighbour_counts().join(scores, "item").withColumnRenamed("item", "product_id")
 

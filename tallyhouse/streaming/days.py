@@ -1,9 +1,6 @@
 """The days that a micro-batch touches, as a filter that lets Parquet skip the rest of a stored table."""
 
-import operator
 from dataclasses import dataclass
-from datetime import date, timedelta
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -14,26 +11,30 @@ MAX_RANGES = 16
 
 @dataclass(frozen=True)
 class DayRanges:
-    """Inclusive ranges of days."""
+    """Inclusive ranges of days. Days are counted from 1970, so that even placeholders like 9999-12-31 have a next."""
 
-    ranges: tuple[tuple[date, date], ...]
+    ranges: tuple[tuple[int, int], ...]
 
     @classmethod
     def covering(cls, rows: DataFrame, day: Column) -> "DayRanges":
         """A few ranges that hold every ``day`` of the rows. They are parted at the widest gaps only."""
-        days = sorted(found for (found,) in rows.select(day).distinct().collect())
-        gaps = [(earlier, later) for earlier, later in pairwise(days) if (later - earlier).days > 1]
+        distinct_days = rows.select(day.alias("day")).select(F.unix_date("day")).distinct()
+        days = sorted(found for (found,) in distinct_days.collect())
+        gaps = [(earlier, later) for earlier, later in pairwise(days) if later - earlier > 1]
         widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
         bounds = [*days[:1], *(edge for gap in widest for edge in gap), *days[-1:]]
         return cls(tuple(zip(bounds[::2], bounds[1::2], strict=True)))
 
     def widened(self, before: int = 0, after: int = 0) -> "DayRanges":
-        return DayRanges(tuple((first - timedelta(before), last + timedelta(after)) for first, last in self.ranges))
+        return DayRanges(tuple((first - before, last + after) for first, last in self.ranges))
 
     def overlap(self, start: str, end: str) -> Column:
         """True if the span between two date or timestamp columns reaches into a range."""
-        tests = [(F.col(end) >= first) & (F.col(start) < last + timedelta(1)) for first, last in self.ranges]
-        return reduce(operator.or_, tests, F.lit(False))
+        tests = [
+            f"{end} >= date_from_unix_date({first}) AND {start} < date_from_unix_date({last + 1})"
+            for first, last in self.ranges
+        ]
+        return F.expr(" OR ".join(tests) or "false")
 
     def contain(self, column: str) -> Column:
         return self.overlap(column, column)

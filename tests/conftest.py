@@ -10,6 +10,9 @@ from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.landing import LandingArchive
 from tests.shops import archive, corner_shop, odd_shop, write_tables
 
+# The tests run thousands of tiny jobs, for which an optimising compiler and a large heap cost more than they save.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -24,9 +27,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.memory", "3g")
-        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

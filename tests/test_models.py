@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models.customers import segments
+from tallyhouse.models.logistic import fit_weights
 from tallyhouse.models.outliers import OrderNorms
 from tallyhouse.registry import QUERIES
 from tests.compare import assert_rows, order_lines
@@ -24,6 +26,12 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
+def test_known_weights_are_recovered_from_many_examples_that_are_alike(spark):
+    examples = spark.range(600_000).selectExpr("id % 3 AS x", "rand(1) < 1 / (1 + exp(2 - 0.5 * (id % 3))) AS outcome")
+    weights = fit_weights(examples, {"x": F.col("x")}, "outcome")
+    assert weights == pytest.approx({"intercept": -2, "x": 0.5}, abs=0.03)
+
+
 def test_cancellation_risk_ranks_orders_at_least_as_well_as_their_value(spark, shop_dir):
     lines = order_lines(shop_dir, "order_id", completed_only=False).sort_values(["file_day", "line_no"])
     latest = lines.drop_duplicates("order_id", keep="last").set_index("order_id")

@@ -59,7 +59,8 @@ def test_the_catalog_learns_of_columns_that_later_loads_add(spark, tmp_path):
 
 
 def test_csv_reports_keep_awkward_text_and_their_order_over_many_files(large_scale_spark, tmp_path):
-    texts = ["a, b", '13" pan', " padded ", "größe 小型 🪁", "back\\slash\\", "two\nlines", "#1", None] * 3
+    texts = ["a, b", '13" pan', " padded ", "größe 小型 🪁", "back\\slash\\", "two\nlines", "#1", None]
+    texts += ['"', '""', '"quoted"', '\\"', 'a\\,"', " ", "\t", "carriage\rreturn", "both\r\nends", "\ufeff", "nul\0"]
     rows = list(enumerate(texts))
     report = frame(large_scale_spark, "id bigint, text string", rows[::-1]).orderBy("id")
     assert_rows(write_csv_report(report, str(tmp_path / "report")), rows)
