@@ -10,7 +10,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 8
@@ -83,12 +83,12 @@ def _walk_hops(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame) ->
     return [direct.union(paying_in), hop(nodes, "node", "node", "1", home=True).union(paying_out)]
 
 
-def _walk(scores: DataFrame, hops: list[DataFrame]) -> DataFrame:
+def _walk(scores: DataFrame, hops: list[DataFrame], stop_count: int) -> DataFrame:
     """Add the ``mass`` that reaches each node if every ``score`` moves one step along the links."""
     stops = scores.withColumns({"mass": F.col("score"), "is_clique": F.lit(False)})
     for hop in hops:
         stops = (
-            lookup(hop, stops, ["node", "is_clique"], "inner")
+            lookup(hop, broadcast_if_few(stops, stop_count), ["node", "is_clique"], "inner")
             .groupBy("target", "target_is_clique")
             .agg(*map(F.expr, ["sum(mass * share)", "max(if(home, score, NULL))", "max(if(home, previous, NULL))"]))
             .toDF("node", "is_clique", "mass", "score", "previous")
@@ -120,6 +120,7 @@ def pagerank(
     if count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     hops = [materialize(hop) for hop in _walk_hops(edges, cliques, nodes)]
+    stop_count = count if cliques is None else count + cliques.select("clique").distinct().count()
 
     jump, previous = (1 - damping) / count, F.col("previous")
     stationary = F.col("strength") / total_strength
@@ -135,7 +136,7 @@ def pagerank(
     for _ in range(_MAX_CHECKPOINTS):
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
             accelerated = previous + weight * (walked - previous)
-            scores = _walk(scores, hops).select(
+            scores = _walk(scores, hops, stop_count).select(
                 "node", accelerated.alias("score"), F.col("score").alias("previous"), walked.alias("walked")
             )
         scores = materialize(scores)

@@ -14,7 +14,8 @@ from tallyhouse.functions.common import quoted
 
 # A key is hot if it is on one in this many rows, so no more than this many keys can be.
 MAX_HOT_KEYS = 100
-MAX_BROADCAST_ROWS = 2_000_000
+# This many short rows make a hash table of about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -77,6 +77,8 @@ def run_batch(
     if output_format not in OUTPUT_FORMATS:
         raise LoadError(f"unknown output format {output_format!r}; use one of: {', '.join(OUTPUT_FORMATS)}")
     start, end = (bound.date() if isinstance(bound, datetime) else bound for bound in (start, end))
+    if start and end and start > end:
+        raise LoadError(f"the start {start} is after the end {end}")
     as_tables = output_format == "tables"
     warehouse = Warehouse(spark, output_dir, database if as_tables else None)
     load = "orders" if as_tables else output_name(start, end)

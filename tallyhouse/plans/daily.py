@@ -60,9 +60,13 @@ class DailyRun:
         load = f"daily_{min(days, default='')}_{max(days, default='')}"
         with scratch_space(self.warehouse.spark):
             lines = open_days(self.landing, days)
-            with quarantining([lines], self.warehouse, load, self._strict):
+            if self._strict:
+                lines.raise_if_bad()
+            # The listings come first, because the quarantine takes one writer at a time.
+            positions = self._positions
+            with quarantining([lines], self.warehouse, load):
                 orders = lines.good().withColumn("run_date", delivered_day())
-                rows = order_positions(orders, self._positions, lines.sample("product_id"))
+                rows = order_positions(orders, positions, lines.sample("product_id"))
                 return self.warehouse.replace_days("daily_orders", rows, "run_date", days)
 
     def report(self, stored: DataFrame) -> DataFrame:

@@ -40,4 +40,4 @@ def write_json_documents(rows: DataFrame, path: str, name: Column) -> DataFrame:
             log.debug("replace document %s", folder / document)
             folder.rename(part, document)
             paths.append(escape_glob(folder / document))
-    return spark.read.schema(rows.schema).json(paths)
+    return spark.read.schema(rows.schema).json(paths) if paths else rows.limit(0)

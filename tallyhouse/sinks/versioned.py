@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.tables import no_rows
 from tallyhouse.storage import Folder, escape_glob
 
 DELETED = "_deleted"
@@ -34,9 +35,8 @@ class _Versioned:
 
     def _read(self, folders: Sequence[str], more_columns: str = "") -> DataFrame:
         paths = [escape_glob(self._folder / folder) for folder in folders]
-        rows = self._spark.read.schema(self._schema + more_columns).parquet(*paths)
-        # Saying outright that nothing is there lets the optimizer drop the joins and unions around it.
-        return rows if paths else rows.limit(0)
+        schema = self._schema + more_columns
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> str:
         folder = f"{kind}-{version:08d}"

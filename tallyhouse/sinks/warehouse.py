@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import LoadError
 from tallyhouse.functions.common import quoted
 from tallyhouse.parallel import side_by_side
+from tallyhouse.sources.tables import no_rows
 from tallyhouse.storage import Folder, escape_glob
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.database = database
+        if database:
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
     def exists(self, table: str) -> bool:
         """Whether any write to the table has completed. An interrupted first write leaves only hidden files."""
@@ -50,14 +53,14 @@ class Warehouse:
         return reader.parquet(escape_glob(self.folder / table))
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
-        return self.read(table, schema) if self.exists(table) else self.spark.read.schema(schema).parquet().limit(0)
+        return self.read(table, schema) if self.exists(table) else no_rows(self.spark, schema)
 
     def write(self, table: str, rows: DataFrame, mode: Mode = "replace") -> DataFrame:
         """Replace a table or append to it, creating it if need be, and return it as stored."""
         log.debug("%s table %s", mode, self.folder / table)
         writer = rows.write.mode(save_mode(mode)).format("parquet").option("path", self.folder / table)
         if self.database and mode == "replace":
-            writer.saveAsTable(self._catalog_name(table))
+            writer.saveAsTable(f"{self.database}.{table}")
         else:
             writer.save()
             self._publish(table, rows)
@@ -98,15 +101,11 @@ class Warehouse:
         writer.option("partitionOverwriteMode", "static").parquet(self.folder / f"{table}/{partition}")
         self._publish(table, rows, partitioned=True)
 
-    def _catalog_name(self, table: str) -> str:
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
-        return f"{self.database}.{table}"
-
     def _publish(self, table: str, written: DataFrame, partitioned: bool = False) -> None:
         """Bring the table's catalog entry up to date with its files and with any columns that a write has added."""
         if not self.database or not self.exists(table):
             return
-        catalog, name = self.spark.catalog, self._catalog_name(table)
+        catalog, name = self.spark.catalog, f"{self.database}.{table}"
         if not catalog.tableExists(name):
             catalog.createTable(name, path=self.folder / table, source="parquet", mergeSchema="true")
         known = {column.lower() for column in self.spark.table(name).columns}

@@ -25,6 +25,11 @@ SCHEMAS = {
 MAX_BATCH_BYTES = 256 * 1024**3
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit says so outright, which lets the optimizer drop the joins and unions around it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table. Stating its schema spares Spark a job to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.operators.running import WINDOW_ROWS
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.landing import LandingArchive
-from tests.shops import archive, corner_shop, odd_shop, write_tables
+from tests.shops import archive, corner_shop, extreme_shop, odd_shop, write_tables
 
 # The tests run thousands of tiny jobs, for which an optimising compiler and a large heap cost more than they save.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
@@ -95,6 +95,11 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd_shop"), odd_shop())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme_shop"), extreme_shop())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A shop with empty tables, whose files hold only their headers."""

@@ -173,6 +173,37 @@ def odd_shop(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
+def extreme_shop(seed: int = 2) -> dict[str, list[tuple]]:
+    """Another odd shop, with values at the edges of their types in place of some ordinary ones."""
+    ids = {1: 0, 2: -(2**63), 3: 2**63 - 1, 7: 2**63 - 2, 8: -5}
+    prices = {0.3: -0.3, 1.005: 0.000001, 1.015: 1234.567891}
+    swaps = {
+        "order_id": ids,
+        "user_id": ids,
+        "product_id": ids,
+        "qty": {150: 2**20},
+        "stock_on_hand": {400: 2**40, -5: -(2**33)},
+        "unit_price": prices,
+        "price": prices,
+        "order_status": {" completed": "", "Cancelled": "ÜBERFÄLLIG"},
+        "category": {"toys": "", "Toys ": "\uffee", "Émaux": "\U0001fa81"},
+        "warehouse_id": {"s": ""},
+    }
+
+    def stretch(column: str, value):
+        if column == "line_no":
+            return (value - 30) * 10**14
+        if isinstance(value, datetime) and value.minute:
+            return value + timedelta(microseconds=value.day % 2)
+        return swaps.get(column, {}).get(value, value)
+
+    shop = odd_shop(seed)
+    for table in ("order_history", "products", "inventory", "inventory_history"):
+        columns = arrow_table(table, []).column_names
+        shop[table] = [tuple(map(stretch, columns, row)) for row in shop[table]]
+    return shop
+
+
 def corner_shop() -> dict[str, list[str]]:
     """Files that are few enough to work every result out by hand. The kettle lies in two warehouses."""
     return {

@@ -1,4 +1,4 @@
-"""Every exact query gives the same rows as its plain SQL, on realistic, odd and empty data."""
+"""Every exact query gives the same rows as its plain SQL, on realistic, odd, extreme and empty data."""
 
 import pytest
 
@@ -13,6 +13,7 @@ SQL = plain_sql()
 CASES = {
     "realistic": ("spark", "shop_dir"),
     "odd": ("large_scale_spark", "odd_dir"),
+    "extreme": ("spark", "extreme_dir"),
     "empty": ("spark", "empty_dir"),
 }
 

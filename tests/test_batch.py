@@ -67,6 +67,7 @@ def test_an_empty_result_keeps_all_columns(spark, deliver, warehouse):
         ({"products.csv": None, "inventory.csv": None}, {}, LoadError, "missing: products.csv, inventory.csv"),
         ({}, {"output_format": "xml"}, LoadError, "unknown output format 'xml'"),
         ({}, {"start": date(2026, 1, 1)}, LoadError, "no order file matches"),
+        ({"orders.csv": [ORDER_HEADER]}, {"start": OCT_26, "end": OCT_23}, LoadError, "is after the end"),
         (
             {"sales.csv": ["order_id,order_date,user_id,product_id,order_status"]},
             {"pattern": "sales*"},
