@@ -54,18 +54,17 @@ class CancellationModel:
     @classmethod
     def train(cls, settled: DataFrame) -> "CancellationModel":
         """Learn from ``settled_orders``. An example sees the records of earlier months, never its own outcome."""
-        examples = settled = settled.withColumn("month", order_month())
-        shop_rate = settled.agg(F.avg(F.col("cancelled").cast("int"))).first()[0] or 0.0
-        observed, expected = F.sum("observed"), F.sum("expected")
+        examples = settled.withColumn("month", order_month())
+        tallies = [F.count_if("cancelled").alias("cancelled"), F.count("*").alias("orders")]
+        monthly = {key: materialize(examples.groupBy(key, "month").agg(*tallies)) for key in RECORDED}
+        observed, orders = F.sum("cancelled"), F.sum("orders")
+        shop_rate = monthly["category"].agg(observed / orders).first()[0] or 0.0
         records = {}
         for key in RECORDED:
-            monthly = settled.groupBy(key, "month").agg(
-                F.count_if("cancelled").alias("observed"), (F.count("*") * shop_rate).alias("expected")
-            )
             earlier = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-            known_then = monthly.select(key, "month", _record(key, observed.over(earlier), expected.over(earlier)))
-            examples = lookup(examples, known_then, [key, "month"])
-            records[key] = monthly.groupBy(key).agg(_record(key, observed, expected))
+            known_then = _record(key, observed.over(earlier), orders.over(earlier) * shop_rate)
+            examples = lookup(examples, monthly[key].select(key, "month", known_then), [key, "month"])
+            records[key] = monthly[key].groupBy(key).agg(_record(key, observed, orders * shop_rate))
         return cls(fit_weights(examples, _features(), "cancelled"), records)
 
     def save(self, path: str) -> None:

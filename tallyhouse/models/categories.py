@@ -22,7 +22,8 @@ def term_votes(examples: DataFrame) -> DataFrame:
     telling word, such as "kettle", outweigh several brands and adjectives that occur everywhere. One is
     added to the term's products, so that a word seen once is not taken for certain.
     """
-    counts = materialize(examples.select("category", F.explode(_terms()).alias("term")).groupBy("term", "category").count())
+    terms = examples.select("category", F.explode(_terms()).alias("term"))
+    counts = materialize(terms.groupBy("term", "category").count())
     totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
     share = F.col("count") / (F.col("total") + 1)
     return counts.join(totals, "term").select("term", "category", (share * share).alias("vote"))

@@ -41,7 +41,7 @@ def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataF
     """The ``risk`` that each buyer known at ``cutoff`` buys nothing in the next ``horizon_days``.
 
     The model learns from the shop as it stood one horizon earlier, whose outcomes are all known at the
-    cutoff. Later orders fill in ``churned``, to judge the risks by, and affect nothing else.
+    cutoff. Later orders fill in ``churned``, to compare the risks with, and affect nothing else.
     """
     horizon = timedelta(days=horizon_days)
     bought = purchases(orders).where(ordered_between(None, cutoff + horizon))

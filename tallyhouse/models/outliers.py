@@ -1,6 +1,5 @@
 """Finding order lines that would distort reports: price slips, bulk quantities and impossible values."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,29 +16,40 @@ MIN_ORDERS = 5
 # However uniform a shop's orders are, a value within this factor of the usual one is never flagged.
 MIN_FACTOR = 3
 MEDIAN_ACCURACY = 100
+TAIL_ACCURACY = 2000
 
 
-def _price_distance() -> Column:
-    return F.abs(F.log(F.col("unit_price") / F.col("usual_price")))
+def _if_positive(name: str) -> Column:
+    return F.when(F.col(name) > 0, F.col(name))
 
 
-def _qty_distance() -> Column:
-    return F.log(F.col("qty") / F.coalesce("usual_qty", F.lit(1)))
+def _usual_qty() -> Column:
+    return F.coalesce("usual_qty", F.lit(1))
+
+
+def _price_factor() -> Column:
+    """How many times higher or lower than usual the price is; null if either is unknown or not positive."""
+    ratio = _if_positive("unit_price") / F.col("usual_price")
+    return F.greatest(ratio, F.try_divide(F.lit(1), ratio))
+
+
+def _qty_factor() -> Column:
+    return _if_positive("qty") / _usual_qty()
 
 
 def _fence(quantiles: list[float] | None) -> float:
-    """Extend the tail of ordinary distances by twice its width from the 90th to the 99th percentile."""
-    p90, p99 = quantiles or (0, 0)
-    return max(p99 + 2 * (p99 - p90), math.log(MIN_FACTOR))
+    """Extend the tail of ordinary factors by twice its step from the 90th to the 99th percentile."""
+    p90, p99 = quantiles or (1, 1)
+    return max(p99 * (p99 / p90) ** 2, MIN_FACTOR)
 
 
 @dataclass(frozen=True)
 class OrderNorms:
     """What ordinary orders look like.
 
-    ``usual`` has each product's median price and quantity. The fences say how far from those, on a
-    log scale, offers and larger baskets still go in this shop. Medians and percentiles are used
-    throughout, so the outliers among the examples do not move the norms.
+    ``usual`` has each product's median price and quantity. The fences are the factors by which offers
+    and larger baskets still differ from those in this shop. Medians and percentiles are used throughout,
+    so the outliers among the examples do not move the norms.
     """
 
     usual: DataFrame
@@ -48,9 +58,11 @@ class OrderNorms:
 
     @classmethod
     def learn(cls, orders: DataFrame, products: DataFrame) -> "OrderNorms":
+        """Learn from orders of any status. A product with too few of them is judged by its list price."""
+
         def median(name: str) -> Column:
-            positive = F.when(F.col(name) > 0, F.col(name))
-            return F.when(F.count(positive) >= MIN_ORDERS, F.percentile_approx(positive, 0.5, MEDIAN_ACCURACY))
+            values = _if_positive(name)
+            return F.when(F.count(values) >= MIN_ORDERS, F.percentile_approx(values, 0.5, MEDIAN_ACCURACY))
 
         usual = materialize(
             orders.where(present("product_id"))
@@ -59,18 +71,18 @@ class OrderNorms:
             .join(catalog_entries(products, "price").where(F.col("price") > 0), "product_id", "full")
             .select("product_id", "usual_qty", F.coalesce("paid", "price").alias("usual_price"))
         )
-        tails = [F.percentile_approx(distance, [0.9, 0.99]) for distance in (_price_distance(), _qty_distance())]
+        tails = [F.percentile_approx(factor, [0.9, 0.99], TAIL_ACCURACY) for factor in (_price_factor(), _qty_factor())]
         return cls(usual, *map(_fence, salted_lookup(orders, usual, ["product_id"]).agg(*tails).first()))
 
     def flag(self, orders: DataFrame) -> DataFrame:
         """The unusual lines, with the product's usual values and what is wrong.
 
-        ``reasons`` lists the findings. ``score`` is the greater of the two distances in fences, so over 1
+        ``reasons`` lists the findings. ``score`` is the greater of the two factors over its fence, so above 1
         is unusual, and null for values that cannot be scored. ``excess_value`` is what the line adds to
         revenue beyond a usual order of its product.
         """
         price, qty = F.col("unit_price"), F.col("qty")
-        price_score, qty_score = _price_distance() / self.price_fence, _qty_distance() / self.qty_fence
+        price_score, qty_score = _price_factor() / self.price_fence, _qty_factor() / self.qty_fence
         findings = {
             "price_too_high": (price_score > 1) & (price > F.col("usual_price")),
             "price_too_low": (price_score > 1) & (price < F.col("usual_price")),
@@ -84,7 +96,7 @@ class OrderNorms:
                 {
                     "reasons": F.concat_ws(",", *[F.when(found, name) for name, found in findings.items()]),
                     "score": F.greatest(price_score, qty_score),
-                    "excess_value": line_value() - F.coalesce("usual_qty", F.lit(1)) * F.col("usual_price"),
+                    "excess_value": line_value() - _usual_qty() * F.col("usual_price"),
                 }
             )
             .where(F.col("reasons") != "")

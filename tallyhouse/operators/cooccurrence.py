@@ -122,7 +122,7 @@ class Baskets:
         items = lookup(self.items, self._wide, self.keys, "left_anti") if self.has_wide else self.items
         # Both sides share one shuffle, whereas a broadcast of one would be built by a single thread.
         firsts, seconds = items.withColumnRenamed("item", "a"), items.withColumnRenamed("item", "b").hint("merge")
-        return firsts.join(seconds, self.keys).where("a < b")
+        return lookup(firsts, seconds, self.keys, "inner").where("a < b")
 
     def _search(self, min_shared: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The occurrences found by pairing, the counted candidates among them, and their further occurrences.

@@ -1,7 +1,7 @@
 """Connected components and PageRank of undirected graphs, as loops of joins and aggregates.
 
-Edges are rows of ``a`` and ``b``. A hub's edges are only ever aggregated or joined through ``lookup``,
-so they never have to fit one task. The loops cut their lineage with tables in the scratch folder.
+Edges are rows of ``a`` and ``b``. A hub's edges never have to fit one task. Each pass of a loop ends in a
+scratch table, which cuts its lineage and outlives the executors.
 """
 
 from collections.abc import Iterator
@@ -10,11 +10,13 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_few, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 8
-_MAX_CHECKPOINTS = 100
+EDGES_PER_PART = 20_000
+
+_STEPS_PER_CHECK = 8
+_MAX_CHECKS = 100
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -48,98 +50,80 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def _strengths(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
-    """Each ``node`` with its ``strength``, the weight of all its links, and its number of ``cliques``."""
-    links = edges.selectExpr("node", "weight", "0 AS cliques")
-    if cliques is not None:
-        links = links.union(cliques.selectExpr("node", "size - 1", "1"))
-    return links.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum("cliques").alias("cliques"))
-
+def pagerank(
+    edges: DataFrame,
+    cliques: DataFrame | None = None,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    edges_per_part: int = EDGES_PER_PART,
+) -> DataFrame:
+    """Each ``node``'s PageRank ``score``, within a relative ``tolerance`` of its limit. Scores sum to 1.
 
-def _walk_hops(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame) -> list[DataFrame]:
-    """The hops that make up one step of the walk. Each row sends a ``share`` of the mass at one stop to another.
+    ``edges`` lists every link both ways, with a ``weight``. Optional ``cliques`` has rows of ``clique``,
+    ``node`` and the clique's ``size``; each adds a weight of 1 between all its members, in linear work.
 
-    Every node has one ``home`` row, on which its own scores travel along, so that a step reads the scores
-    only once. With cliques there are two hops: members pay into their clique, and it pays the sum to each.
-    A member's own part of that sum is taken off on its home row.
+    The edges are shuffled and sorted once, with those of a hub cut into parts, and only scores move after that.
     """
+    edges = edges.withColumnRenamed("a", "node")
+    weights = edges.select("node", "weight")
+    if cliques is not None:
+        weights = weights.union(cliques.selectExpr("node", "size - 1"))
+    parts = F.ceil(F.count("*") / edges_per_part)
+    nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("strength"), parts.alias("parts")))
 
-    def hop(rows: DataFrame, source: str, target: str, share: str, home: bool = False) -> DataFrame:
-        return rows.selectExpr(
-            f"{source} AS node",
-            f"{source == 'clique'} AS is_clique",
-            f"{target} AS target",
-            f"{target == 'clique'} AS target_is_clique",
-            f"double({share}) AS share",
-            f"{home} AS home",
-        )
-
-    along_edges = hop(lookup(edges, nodes, ["node"]), "node", "b", "weight / strength")
-    direct = along_edges.union(hop(nodes, "node", "node", "-cliques / strength", home=True))
-    if cliques is None:
-        return [direct]
-    paying_in = hop(lookup(cliques, nodes, ["node"]), "node", "clique", "1 / strength")
-    paying_out = hop(cliques, "clique", "node", "1")
-    return [direct.union(paying_in), hop(nodes, "node", "node", "1", home=True).union(paying_out)]
-
-
-def _walk(scores: DataFrame, hops: list[DataFrame], stop_count: int) -> DataFrame:
-    """Add the ``mass`` that reaches each node if every ``score`` moves one step along the links."""
-    stops = scores.withColumns({"mass": F.col("score"), "is_clique": F.lit(False)})
-    for hop in hops:
-        stops = (
-            lookup(hop, broadcast_if_few(stops, stop_count), ["node", "is_clique"], "inner")
-            .groupBy("target", "target_is_clique")
-            .agg(*map(F.expr, ["sum(mass * share)", "max(if(home, score, NULL))", "max(if(home, previous, NULL))"]))
-            .toDF("node", "is_clique", "mass", "score", "previous")
-        )
-    return stops
-
-
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+    parted = lookup(edges, nodes, ["node"]).selectExpr("node", "pmod(xxhash64(b), parts) AS part", "b", "weight")
+    parted = parted.repartition("node", "part").sortWithinPartitions("node", "part").persist()
+    try:
+        return _converge(nodes, parted, cliques, damping, tolerance)
+    finally:
+        parted.unpersist()
 
 
-def pagerank(
-    edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-3
+def _converge(
+    nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None, damping: float, tolerance: float
 ) -> DataFrame:
-    """Each ``node``'s PageRank ``score``, within a relative ``tolerance`` of its limit. Scores sum to 1.
+    """Walk until the scores are provably within the tolerance.
 
-    ``edges`` lists every link both ways, with a ``weight``. Optional ``cliques`` has rows of a numbered
-    ``clique``, a ``node`` and the clique's ``size``; each adds a weight of 1 between all its members, in
-    linear work. An undirected walk has real eigenvalues, so Chebyshev acceleration applies and needs under
-    a third of the steps of power iteration.
+    An undirected walk has real eigenvalues, so Chebyshev acceleration applies. It mixes each step with the
+    one before, and needs under a third of the steps that plain iteration can take.
     """
-    edges = edges.withColumnRenamed("a", "node")
-    nodes = materialize(_strengths(edges, cliques))
     count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    hops = [materialize(hop) for hop in _walk_hops(edges, cliques, nodes)]
-    stop_count = count if cliques is None else count + cliques.select("clique").distinct().count()
-
-    jump, previous = (1 - damping) / count, F.col("previous")
-    stationary = F.col("strength") / total_strength
-    walked = jump + damping * F.col("mass")
+    jump, stationary = (1 - damping) / count, F.col("strength") / total_strength
+    previous, walked = F.col("previous"), jump + damping * F.col("mass")
     # A residual of at most e * (jump + (1 - damping) * stationary) at every node puts each within
     # e * (score + stationary) of its limit. This bounds every node's relative error, not just the total.
-    residual = F.abs(F.col("walked") - previous) / (jump + (1 - damping) * stationary)
-    error_bound = F.max(residual) * (1 + F.max(stationary / F.greatest("walked", F.lit(jump))))
+    residual = F.abs(walked - previous) / (jump + (1 - damping) * stationary)
+    error_bound = F.max(residual) * (1 + F.max(stationary / F.greatest(walked, F.lit(jump))))
 
     guess = jump + damping * stationary
-    scores = nodes.select("node", guess.alias("score"), guess.alias("previous"))
+    scores = nodes.withColumns({"score": guess, "previous": guess})
     weights = _chebyshev_weights(damping)
-    for _ in range(_MAX_CHECKPOINTS):
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            accelerated = previous + weight * (walked - previous)
-            scores = _walk(scores, hops, stop_count).select(
-                "node", accelerated.alias("score"), F.col("score").alias("previous"), walked.alias("walked")
-            )
-        scores = materialize(scores)
-        if scores.join(nodes, "node").agg(error_bound).first()[0] < tolerance:
-            return scores.select("node", F.col("walked").alias("score"))
+    for _ in range(_MAX_CHECKS):
+        for weight in islice(weights, _STEPS_PER_CHECK):
+            advanced = {"score": previous + weight * (walked - previous), "previous": F.col("score")}
+            scores = materialize(_walk(scores.drop("mass"), edges, cliques).withColumns(advanced))
+        if scores.agg(error_bound).first()[0] < tolerance:
+            return scores.select("node", walked.alias("score"))
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
+
+
+def _walk(scores: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Add the ``mass`` that reaches each node if every ``score`` moves one step along the links."""
+    flows = scores.selectExpr("node", "parts", "score / strength AS flow")
+    per_part = flows.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "flow")
+    arrivals = edges.join(per_part, ["node", "part"]).selectExpr("b AS node", "flow * weight AS mass")
+    if cliques is not None:
+        members = lookup(cliques, flows, ["node"])
+        pools = members.groupBy("clique").agg(F.sum("flow").alias("pool"))
+        arrivals = arrivals.union(lookup(members, pools, ["clique"]).selectExpr("node", "pool - flow"))
+    return scores.join(arrivals.groupBy("node").agg(F.sum("mass").alias("mass")), "node")
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight

@@ -30,7 +30,7 @@ _SAMPLE_FRACTION = 0.01
 
 
 class CheckedLines:
-    """The lines of some files, judged against their feed.
+    """The lines of some files, checked against their feed.
 
     A line is ``malformed`` if it has more cells than its header, has a ``bad_value`` if a required cell
     is neither null nor of its type, and has ``no_key`` if one of the feed's keys is null. A column that a
@@ -46,7 +46,7 @@ class CheckedLines:
 
     def all(self) -> DataFrame:
         """Every line with its typed cells. A bad one has a ``_reason`` and, for bad values, ``_bad_columns``."""
-        return self._judged(self.files.lines)
+        return self._parsed(self.files.lines)
 
     def good(self) -> DataFrame:
         """The valid lines: the required columns, any extra ones as text, then ``_source`` and ``line_no``."""
@@ -61,7 +61,7 @@ class CheckedLines:
         """
         doubtful = self.files.lines.where(f"NOT {self._by_header(self._is_plain)}")
         return (
-            self._judged(doubtful)
+            self._parsed(doubtful)
             .where("_reason IS NOT NULL")
             .select("line_no", "_source", "_reason", "_bad_columns", "_csv_line")
             .toDF("line_no", "file_name", "reason", "bad_columns", "csv_line")
@@ -113,7 +113,7 @@ class CheckedLines:
         """The place of each of the ``cell_columns`` in a line, followed by the number of cells in the header."""
         return f"array{(*[_place(header, name) for name in self.cell_columns], len(header))}"
 
-    def _judged(self, lines: DataFrame) -> DataFrame:
+    def _parsed(self, lines: DataFrame) -> DataFrame:
         kinds = self.feed.columns
         cell = {column: f"cell_{number}" for number, column in enumerate(self.cell_columns.values())}
         value = {column: READERS[kinds.get(column, "str")](cell[column]) for column in cell}

@@ -60,10 +60,9 @@ class _Running:
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         part = [*self.keys, "_slice"]
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        carried = (
-            sliced.groupBy(part)
-            .agg(*[self.aggregate(name).alias(name) for name in self.columns])
-            .select(*part, *self._up_to(-1, slices, "_earlier"), *self._up_to(Window.unboundedFollowing, slices, "_all"))
+        summaries = sliced.groupBy(part).agg(*[self.aggregate(name).alias(name) for name in self.columns])
+        carried = summaries.select(
+            *part, *self._up_to(-1, slices, "_earlier"), *self._up_to(Window.unboundedFollowing, slices, "_all")
         )
 
         def running(name: str) -> Column:

@@ -114,9 +114,10 @@ def monthly_customer_flow(orders: DataFrame) -> DataFrame:
         .when(F.array_contains(months, F.add_months(month, -1)), "retained")
         .otherwise("returned")
     )
+    leaving = F.when(~F.array_contains(months, next_month), "lapsed")
     moves = F.array(
         F.struct(month.alias("order_month"), arriving.alias("move")),
-        F.struct(next_month.alias("order_month"), F.when(~F.array_contains(months, next_month), "lapsed").alias("move")),
+        F.struct(next_month.alias("order_month"), leaving.alias("move")),
     )
     move = F.col("move")
     flow = (

@@ -4,7 +4,8 @@ WITH aged AS (
     FROM purchases
 ),
 grid AS (
-    SELECT cohort, count(DISTINCT user_id) AS cohort_size, unnest(range(datediff('month', cohort, max(latest)) + 1)) AS age
+    SELECT cohort, count(DISTINCT user_id) AS cohort_size,
+           unnest(range(datediff('month', cohort, max(latest)) + 1)) AS age
     FROM aged
     GROUP BY cohort
 )

@@ -9,7 +9,8 @@ outlook AS (
               OVER (PARTITION BY product_id, warehouse_id ORDER BY file_day DESC) AS recovered
     FROM counts
 )
-SELECT product_id, warehouse_id, min(file_day) AS started, recovered, count(*) AS low_counts, min(stock) AS lowest_stock,
+SELECT product_id, warehouse_id, min(file_day) AS started, recovered, count(*) AS low_counts,
+       min(stock) AS lowest_stock,
        CASE WHEN min(stock) > 50 THEN 'Warning' WHEN min(stock) > 10 THEN 'Low' ELSE 'Critical' END AS worst_status
 FROM outlook
 WHERE stock <= 100

@@ -12,7 +12,8 @@ held AS (
 ),
 drawn AS (
     SELECT order_id, line_no AS stock_line_no, product_id, warehouse_id,
-           (least(wanted_through, held_through) - greatest(wanted_through - qty, held_through - stock_on_hand))::BIGINT AS units
+           (least(wanted_through, held_through)
+            - greatest(wanted_through - qty, held_through - stock_on_hand))::BIGINT AS units
     FROM wanted JOIN held USING (product_id)
     WHERE units > 0
 )

@@ -5,7 +5,8 @@ WITH RECURSIVE strong AS (
 links AS (SELECT product_a AS here, product_b AS there FROM strong UNION ALL SELECT product_b, product_a FROM strong),
 reached AS (
     -- Only a product without a smaller neighbour can name a family.
-    SELECT DISTINCT product_id, product_id AS origin FROM basket_items WHERE product_id NOT IN (SELECT product_b FROM strong)
+    SELECT DISTINCT product_id, product_id AS origin FROM basket_items
+    WHERE product_id NOT IN (SELECT product_b FROM strong)
     UNION
     SELECT there, origin FROM reached JOIN links ON here = product_id WHERE there > origin
 )

@@ -12,7 +12,8 @@ numbers AS (
 ),
 scaled AS (
     SELECT *, part.whole || part.decimals AS digits, trim(digits, '0') AS significant,
-           coalesce(try_cast(part.exponent AS DOUBLE), 0) - len(part.decimals) + len(digits) - len(rtrim(digits, '0')) AS zeros
+           coalesce(try_cast(part.exponent AS DOUBLE), 0) - len(part.decimals)
+               + len(digits) - len(rtrim(digits, '0')) AS zeros
     FROM numbers
 ),
 typed AS (

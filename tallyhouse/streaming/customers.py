@@ -14,6 +14,8 @@ from tallyhouse.streaming.days import DayRanges
 from tallyhouse.streaming.job import StreamJob
 
 _BOUNDS = ("session_start", "session_end")
+# Any further users with endless sessions are chosen by day like the others, which is slower but as exact.
+_MAX_NAMED_USERS = 100
 
 
 class ShoppingSessions(StreamJob):
@@ -65,6 +67,17 @@ class ShoppingSessions(StreamJob):
             .drop("touched")
         )
 
+    def _orders_around(self, sessions: DataFrame) -> DataFrame:
+        """The stored orders that may lie in the sessions, chosen by a filter that reaches the scan.
+
+        A guest account never pauses, so its session spans the whole history. Such users are chosen by id,
+        lest everybody else's orders of all those days be shuffled too.
+        """
+        endless = sessions.where(F.datediff("session_end", "session_start") > 1).select("user_id").distinct()
+        is_endless = F.col("user_id").isin([user for (user,) in endless.take(_MAX_NAMED_USERS)])
+        days = DayRanges.covering(sessions.where(~is_endless), F.explode(F.sequence(*map(F.to_date, _BOUNDS))))
+        return self._placed.read().where(is_endless | days.contain("order_date"))
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._placed.append(batch, batch_id)
         margin = self._gap_minutes // (24 * 60) + 1
@@ -73,8 +86,7 @@ class ShoppingSessions(StreamJob):
         touched = materialize(self._touched_sessions(arrived, stored))
         slots = touched.withColumn("slot", F.explode(F.sequence(*map(self._slot, _BOUNDS))))
 
-        days = DayRanges.covering(touched, F.explode(F.sequence(*map(F.to_date, _BOUNDS))))
-        orders = self._placed.read().where(days.contain("order_date")).withColumn("slot", self._slot("order_date"))
+        orders = self._orders_around(touched).withColumn("slot", self._slot("order_date"))
         sessions = (
             salted_lookup(orders, slots, ["user_id", "slot"], "inner")
             .groupBy("user_id", *_BOUNDS)

@@ -1,5 +1,6 @@
 SELECT product_id, warehouse_id, product_name, category, stock_on_hand,
-       CASE WHEN stock_on_hand > 50 THEN 'Warning' WHEN stock_on_hand > 10 THEN 'Low' ELSE 'Critical' END AS stock_status,
+       CASE WHEN stock_on_hand > 50 THEN 'Warning' WHEN stock_on_hand > 10 THEN 'Low' ELSE 'Critical' END
+           AS stock_status,
        file_day AS counted_on
 FROM (
     SELECT * FROM inventory_history

@@ -1,4 +1,5 @@
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY sum(qty) DESC, product_id)::INT AS units_rank,
+SELECT window_start,
+       row_number() OVER (PARTITION BY window_start ORDER BY sum(qty) DESC, product_id)::INT AS units_rank,
        product_id, sum(qty)::BIGINT AS units
 FROM (
     SELECT order_day - unnest(range(7))::INT AS window_start, product_id, qty

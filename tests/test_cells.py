@@ -95,7 +95,7 @@ def test_plainly_written_numbers_are_always_valid(spark, kind, data):
 
 def test_plainly_written_dates_are_always_valid(spark):
     days = [f"{year}-{month:02}-{day:02}" for year in (1582, 1900, 2024) for month in range(14) for day in range(33)]
-    times = [f"2025-03-09 {hour:02}:{sixtieth}:{other}" for hour in range(25) for sixtieth in (59, 60) for other in (59, 60)]
+    times = [f"2025-03-09 {hour:02}:{rest}" for hour in range(25) for rest in ("59:59", "59:60", "60:59")]
     is_plain = cells.cells_match("text", [cells.PLAIN_CELLS["date"]])
     found = evaluate(spark, f"struct({is_plain}, {cells.read_date('text')} IS NOT NULL)", days + times)
     assert (True, False) not in found

@@ -63,14 +63,14 @@ def test_date_bounds_are_inclusive_and_optional(spark, start, end, expected):
     assert values(spark, "order_date timestamp_ntz", times, ordered_between(start, end)) == expected
 
 
-@pytest.mark.parametrize("pattern", ["orders*.csv", "orders_2025102?.csv", "[Oo]rders_*", "[!o]*", "*[0-4].csv", "a+[b"])
+@pytest.mark.parametrize("pattern", ["orders*.csv", "*_2025102?.csv", "[Oo]rders_*", "[!o]*", "*[0-4].csv", "a+[b"])
 def test_patterns_match_as_in_a_shell(spark, pattern):
     names = ["orders.csv", "ordersXcsv", "orders_20251023.csv", "Orders_20251029.csv", "orders.csv.tmp", "a+[b", "aa[b"]
     found = values(spark, "file_name string", names, file_names.matches(pattern))
     assert found == [fnmatchcase(name, pattern) for name in names]
 
 
-def test_files_are_judged_by_the_first_date_in_their_name(spark):
+def test_files_are_chosen_by_the_first_date_in_their_name(spark):
     verdicts = {
         "products.csv": "no_match",
         "orders_manual.csv": "undated",
@@ -80,12 +80,12 @@ def test_files_are_judged_by_the_first_date_in_their_name(spark):
         "orders_20251026235900.csv": "in_range",
     }
 
-    def judge(rule, *bounds):
+    def apply(rule, *bounds):
         return values(spark, "file_name string", list(verdicts), rule("orders*.csv", *bounds))
 
-    assert judge(file_names.selection_verdict, FIRST, LAST) == list(verdicts.values())
-    assert judge(file_names.is_selected, FIRST, None) == [False, True, False, False, True, True]
-    assert judge(file_names.is_selected, None, None) == [False, True, True, True, True, True]
+    assert apply(file_names.selection_verdict, FIRST, LAST) == list(verdicts.values())
+    assert apply(file_names.is_selected, FIRST, None) == [False, True, False, False, True, True]
+    assert apply(file_names.is_selected, None, None) == [False, True, True, True, True, True]
 
 
 def test_any_text_can_stand_in_a_list_of_names(spark):
@@ -95,4 +95,5 @@ def test_any_text_can_stand_in_a_list_of_names(spark):
 
 
 def test_clashing_column_names_are_numbered():
-    assert free_names(["QTY", "Qty", "", "note"], ["qty"]) == {"QTY": "QTY_2", "Qty": "Qty_3", "": "unnamed", "note": "note"}
+    names = free_names(["QTY", "Qty", "", "note"], taken=["qty"])
+    assert names == {"QTY": "QTY_2", "Qty": "Qty_3", "": "unnamed", "note": "note"}

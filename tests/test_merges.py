@@ -10,7 +10,8 @@ from tests.shops import ORDER_HEADER, frame, history
 
 def test_orders_are_replaced_whole_by_the_line_that_landed_last(spark, deliver, warehouse):
     book = OrderBook(warehouse)
-    book.start_from(frame(spark, "order_history", history({"order_id": 5}, {"order_id": 5, "qty": 6}, {"order_id": 31})))
+    past = history({"order_id": 5}, {"order_id": 5, "qty": 6}, {"order_id": 31})
+    book.start_from(frame(spark, "order_history", past))
     landing = deliver({"orders_20251026_fix.csv": [ORDER_HEADER, "31,,,,,,cancelled", "32,,,,4,,", ",,,,1,,pending"]})
     for _ in range(2):
         book.merge(landing, "orders_20251026*")

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.dedup import first_per_key, last_per_key
-from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.graphs import both_ways, connected_components, pagerank
 from tallyhouse.operators.joins import lookup, lookup_for_sums, salted_lookup
 from tallyhouse.operators.queues import match_queues
 from tallyhouse.operators.running import running_maxima, running_sums, value_ranks
@@ -45,7 +45,8 @@ def as_baskets(spark, contents: list[list[int]], tile: int) -> Baskets:
 def test_lookups_match_null_with_null_and_keep_every_row(session, join):
     rows = [(1, 1)] * 30 + [(None, 1), (1, None), (None, None), (0, 0), (2, 2)]
     details = [(1, 1, "x"), (1, 1, "y"), (None, 1, "z"), (None, None, "n")]
-    found = join(frame(session, "a bigint, b bigint", rows), frame(session, "a bigint, b bigint, c string", details), "ab")
+    keys = "a bigint, b bigint"
+    found = join(frame(session, keys, rows), frame(session, f"{keys}, c string", details), ["a", "b"])
     assert_rows(found, [match for row in rows for match in [d for d in details if d[:2] == row] or [(*row, None)]])
 
 
@@ -126,6 +127,13 @@ def test_components_follow_long_chains_and_hubs(spark, chance):
     assert sorted(members.values(), key=min) == [{-1, -2}, set(chain), set(range(1000, 1100))]
 
 
+def test_a_hub_that_is_cut_into_parts_keeps_its_pagerank(large_scale_spark):
+    star = both_ways(large_scale_spark.range(1, 100).selectExpr("0L AS a", "id AS b", "1 AS weight"))
+    hub = (0.85 + 0.15 / 100) / 1.85
+    expected = {0: hub} | dict.fromkeys(range(1, 100), (1 - hub) / 99)
+    assert dict(pagerank(star, edges_per_part=10).collect()) == pytest.approx(expected, rel=1e-3)
+
+
 @pytest.mark.parametrize("min_shared", [1, 2, 4])
 def test_pairs_are_exact_when_wide_baskets_are_held_back(spark, basket_contents, min_shared):
     shared = Counter(pair for basket in basket_contents for pair in combinations(basket, 2))
@@ -149,7 +157,8 @@ def test_frequent_sets_are_exact_with_wide_baskets_and_a_share_that_counts(spark
 @pytest.mark.parametrize("tile", [4, 64])
 def test_centrality_solves_the_pagerank_equations(spark, basket_contents, tile):
     items = sorted({item for basket in basket_contents if len(basket) > 1 for item in basket})
-    weights = np.array([[sum(a != b and {a, b} <= set(basket) for basket in basket_contents) for a in items] for b in items])
+    shared = Counter(pair for basket in basket_contents for pair in permutations(basket, 2))
+    weights = np.array([[shared[a, b] for a in items] for b in items])
     jumps = np.full(len(items), 0.15 / len(items))
     limit = np.linalg.solve(np.eye(len(items)) - 0.85 * weights / weights.sum(axis=0), jumps)
 

@@ -1,7 +1,7 @@
 """Streams reach the batch result whatever the order of arrival, and a stop neither loses nor doubles a row."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -125,10 +125,19 @@ def test_an_order_turns_overdue_without_a_line_of_its_own_and_a_late_settlement_
     assert_rows(alerts_after(1, "completed", 8), [])
 
 
-def test_a_late_order_merges_two_sessions(shop):
-    def at(minutes: int) -> datetime:
-        return datetime(2025, 1, 6 + minutes // 1440, minutes % 1440 // 60, minutes % 60)
+def at(minutes: int) -> datetime:
+    return datetime(2025, 1, 6) + timedelta(minutes=minutes)
+
+
+def test_a_session_of_many_days_counts_an_order_once_that_comes_at_both_ends(shop):
+    shop.deliver(order_history=history(*[{"order_date": at(30 * step)} for step in range(300)]))
+    JOBS["stream_customer_sessions"](shop).catch_up()
+    shop.deliver(order_history=history({"order_date": at(9000)}, {"order_date": at(9000), "user_id": 2}))
+    sessions = JOBS["stream_customer_sessions"](shop).catch_up()
+    assert_rows(sessions, [(1, at(0), at(9000), 301, 300), (2, at(9000), at(9000), 1, 1)])
+
 
+def test_a_late_order_merges_two_sessions(shop):
     shop.deliver(order_history=history({"order_date": at(1400)}, {"order_date": at(1460)}, {"order_date": at(1491)}))
     assert JOBS["stream_customer_sessions"](shop).catch_up().count() == 3
     shop.deliver(order_history=history({"order_date": at(1430), "order_id": 2}))
@@ -144,7 +153,8 @@ def test_an_old_low_count_does_not_bring_a_cleared_alert_back(shop):
 
 
 @pytest.mark.parametrize(
-    ("name", "side_output", "line_no"), [("stream_order_dedup", "without_id", 1), ("stream_trending_products", "too_late", 3)]
+    ("name", "side_output", "line_no"),
+    [("stream_order_dedup", "without_id", 1), ("stream_trending_products", "too_late", 3)],
 )
 def test_lines_that_a_stream_cannot_use_go_to_a_side_output(shop, name, side_output, line_no):
     lines = history({"order_id": None}, {"file_day": date(2025, 1, 9)}, {"file_day": date(2025, 1, 10)})

@@ -17,7 +17,8 @@ PRODUCT_TEXT = "price string, product_id string, product_name string, category s
 
 
 def test_columns_get_their_types_and_extra_ones_stay(spark):
-    checked = validate(frame(spark, PRODUCT_TEXT, [("4.50", "2.0", "Mug", None, "007"), ("NA", "", "", "x", "")]), PRODUCTS)
+    rows = frame(spark, PRODUCT_TEXT, [("4.50", "2.0", "Mug", None, "007"), ("NA", "", "", "x", "")])
+    checked = validate(rows, PRODUCTS)
     assert checked.dtypes[:2] == [("price", "double"), ("product_id", "bigint")]
     assert_rows(checked, [(4.5, 2, "Mug", None, "007"), (None, None, "", "x", "")])
 
