@@ -150,10 +150,25 @@ class Baskets:
         return held, materialize(lookup(self.wide_items, held, ["number", "item"], "left_anti"))
 
     def _tiled_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pair wide items within their basket, on a grid in which each two items meet in exactly one cell."""
-        tiles = F.ceil(F.col("size") / self._tile)
-        own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-        rows = left.select(*self.keys, "number", F.col("item").alias("a"), own.alias("row"), each.alias("column"))
-        columns = right.select("number", F.col("item").alias("b"), each.alias("row"), own.alias("column"))
+        """Pair wide items within their basket, on a grid in which each two items meet in exactly one cell.
+
+        The grid is sized by the items given, so a huge basket costs nothing if either side has none of it.
+        """
+
+        def tiles(items: DataFrame, name: str) -> DataFrame:
+            return items.groupBy("number").agg(F.ceil(F.count("*") / self._tile).alias(name))
+
+        def placed(items: DataFrame, end: str, own: str, across: str) -> DataFrame:
+            return items.join(grids, "number").withColumns(
+                {
+                    end: F.col("item"),
+                    own: F.pmod(F.xxhash64("item"), F.col(f"{own}s")),
+                    across: F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)),
+                }
+            )
+
+        grids = materialize(tiles(left, "rows").join(tiles(right, "columns"), "number"))
+        grids, cell = broadcast_if_few(grids, self._census.wide), ["number", "row", "column"]
         # Spark would broadcast a side by its size before the copying for each tile, which may be far too large.
-        return rows.join(columns.hint("merge"), ["number", "row", "column"]).select(*self.keys, "a", "b")
+        columns = placed(right, "b", "column", "row").select(*cell, "b").hint("merge")
+        return placed(left, "a", "row", "column").join(columns, cell).select(*self.keys, "a", "b")

@@ -40,6 +40,10 @@ def with_category(orders: DataFrame, products: DataFrame, sample: DataFrame | No
     return salted_lookup(orders, catalog_entries(products, "category"), ["product_id"], sample=sample)
 
 
+def _numbered(listing: DataFrame) -> DataFrame:
+    return listing if "line_no" in listing.columns else listing.withColumn("line_no", F.monotonically_increasing_id())
+
+
 def _first_details(products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each product's first catalog line beside its first inventory line, so that orders need only one join."""
     listed = products.selectExpr("product_id", "line_no AS catalog_line", "struct(product_name, category) AS entry")
@@ -64,12 +68,13 @@ def enrich_orders(
 ) -> DataFrame:
     """One row per completed order, described by the first catalog and inventory line of its product.
 
-    The first line is the one with the lowest ``line_no``. No row is added or lost: an unknown product gets
-    null details, and stock is the first warehouse's, never a sum. Columns beyond ``ENRICHED_COLUMNS`` follow
-    in their original order; one that has the name of a product detail is kept with the suffix ``_2``.
+    The first line is the one with the lowest ``line_no`` or, without that column, the first in the DataFrame.
+    No row is added or lost: an unknown product gets null details, and stock is the first warehouse's, never
+    a sum. Columns beyond ``ENRICHED_COLUMNS`` follow in their original order; one that has the name of a
+    product detail is kept with the suffix ``_2``.
     """
     orders = completed_with_totals(orders).withColumn("qty", F.col("qty").cast("double"))
-    enriched = _with_details(orders, _first_details(products, inventory), sample)
+    enriched = _with_details(orders, _first_details(_numbered(products), _numbered(inventory)), sample)
     others = [quoted(name) for name in enriched.columns if name not in ENRICHED_COLUMNS]
     return enriched.select(*ENRICHED_COLUMNS, *others)
 

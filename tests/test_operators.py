@@ -141,11 +141,12 @@ def test_pairs_are_exact_when_wide_baskets_are_held_back(spark, basket_contents,
     assert_rows(found, [(*pair, count) for pair, count in shared.items() if count >= min_shared])
 
 
-def test_one_huge_basket_is_never_paired_with_itself(spark):
-    baskets = as_baskets(spark, [list(range(50_000)), [1, 2], [2, 60_000]], tile=64)
-    assert_rows(baskets.frequent_pairs(2), [(1, 2, 2)])
-    assert baskets.occurrences(2).count() < 10
-    assert_rows(baskets.neighbour_counts().where("neighbours != 49999"), [(2, 50_000), (60_000, 1)])
+def test_a_huge_basket_is_neither_paired_with_itself_nor_copied_for_each_tile(spark):
+    size, wide = 400_000, list(range(-10, 70))
+    baskets = as_baskets(spark, [list(range(size)), wide, [100, 101], [101, size]], tile=64)
+    assert_rows(baskets.frequent_pairs(2), [(*pair, 2) for pair in [*combinations(range(70), 2), (100, 101)]])
+    neighbours = baskets.neighbour_counts().groupBy("neighbours").count()
+    assert_rows(neighbours, [(size - 1, size - 71), (size + 9, 70), (size, 1), (79, 10), (1, 1)])
 
 
 def test_frequent_sets_are_exact_with_wide_baskets_and_a_share_that_counts(spark, basket_contents):
