@@ -73,7 +73,8 @@ class DailyRun:
         """Write the summary and stock alerts of each stored day that has orders, and return its completion record."""
         path = self.warehouse.folder / "reports"
         totals = tally(stored, F.col("run_date"))
-        writes = [partial(write_summaries, totals, path), partial(write_alerts, *self._listings, stored, path)]
+        days = [day for (day,) in stored.select("run_date").distinct().collect()]
+        writes = [partial(write_summaries, totals, path), partial(write_alerts, *self._listings, days, path)]
         summaries, alerts = side_by_side(self.warehouse.spark, writes)
         return summaries.select(
             F.col("date").alias("run_date"),

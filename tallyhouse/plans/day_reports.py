@@ -4,7 +4,7 @@ The daily run writes them from its stored tables. They can also be issued straig
 files, which touches no table and is much cheaper when only the documents are wanted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -27,13 +27,13 @@ def write_summaries(totals: DataFrame, path: str) -> DataFrame:
     return write_json_documents(summarise(totals), path, F.concat(F.lit("summary_"), F.col("date").cast("string")))
 
 
-def write_alerts(products: DataFrame, inventory: DataFrame, orders: DataFrame, path: str) -> DataFrame:
-    """Write ``inventory_alerts_yyyy-MM-dd.csv`` for each ``run_date`` of the orders, and return the report.
+def write_alerts(products: DataFrame, inventory: DataFrame, days: Iterable[date], path: str) -> DataFrame:
+    """Write ``inventory_alerts_yyyy-MM-dd.csv`` for each of the days, and return the report as stored.
 
-    The listings are the same for all days of a run, and so is the report. Without any orders it is empty.
+    The listings are the same for all days of a run, and so is the report. Without any day it is empty.
     """
     alerts = stock_alerts(inventory, products)
-    paths = [f"{path}/inventory_alerts_{day}.csv" for (day,) in orders.select("run_date").distinct().collect()]
+    paths = [f"{path}/inventory_alerts_{day}.csv" for day in days]
     if not paths:
         return alerts.limit(0)
     if len(paths) > 1:
@@ -58,6 +58,10 @@ def issue_summaries(landing: Landing, days: Sequence[date], path: str) -> DataFr
     return write_summaries(position_totals(per_product, products, inventory), path)
 
 
-def issue_alerts(landing: Landing, days: Sequence[date], path: str) -> DataFrame:
-    """Write the stock alerts that the daily run would write for these days, and return the report."""
-    return write_alerts(*_delivered(landing, days), path)
+def issue_alerts(landing: Landing, day: date, path: str) -> DataFrame:
+    """Write the stock alerts that the daily run would write for a day, and return the report.
+
+    The day's file is read only as far as its first completed order.
+    """
+    products, inventory, orders = _delivered(landing, [day])
+    return write_alerts(products, inventory, [] if orders.isEmpty() else [day], path)

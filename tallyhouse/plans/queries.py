@@ -111,7 +111,7 @@ def daily_run(spark: SparkSession, data_dir: str, day: date = FIRST_DELIVERY) ->
 
 def daily_stock_alerts(spark: SparkSession, data_dir: str, day: date = FIRST_DELIVERY) -> DataFrame:
     """Write one day's stock alerts if it has orders, and return the report."""
-    return issue_alerts(LandingArchive(spark, data_dir), [day], scratch_folder(spark, "reports"))
+    return issue_alerts(LandingArchive(spark, data_dir), day, scratch_folder(spark, "reports"))
 
 
 def backfill_day_tables(spark: SparkSession, data_dir: str, start: date = FIRST_DELIVERY) -> DataFrame:

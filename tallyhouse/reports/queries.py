@@ -147,6 +147,12 @@ def low_stock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_history.low_stock_episodes(read_table(spark, data_dir, "inventory_history"))
 
 
+def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each category sells its mean stock in a month, and how many days of sales it holds."""
+    tables = read_tables(spark, data_dir, "order_history", "inventory_history", "products")
+    return stock_history.inventory_turnover(*tables)
+
+
 def open_order_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock assigned to pending orders, oldest first, and what remains short."""
     return fulfilment.allocate_open_orders(*read_tables(spark, data_dir, "order_history", "inventory"))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero, present, sum_or_zero
-from tallyhouse.functions.orders import is_completed, order_day
+from tallyhouse.functions.orders import is_completed, month_label, order_day
 from tallyhouse.functions.stock import RESTOCK_THRESHOLD, stock_status
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.calendar import fill_gaps
+from tallyhouse.operators.dedup import catalog_entries
+from tallyhouse.operators.joins import lookup, lookup_for_sums
 from tallyhouse.operators.running import running_sums
 
 POSITION = ["product_id", "warehouse_id"]
@@ -115,3 +117,32 @@ def low_stock_episodes(inventory_history: DataFrame) -> DataFrame:
         )
         .drop("episode")
     )
+
+
+def inventory_turnover(orders: DataFrame, inventory_history: DataFrame, products: DataFrame) -> DataFrame:
+    """How often each category sold its mean stock in each month, and how many days of sales that stock stood for.
+
+    A count holds until its position is counted again, so a category's stock on a day is the running sum of
+    what its counts changed. Stock is understated until every position has been counted once.
+    """
+    sold = orders.where(is_completed() & (F.col("qty") > 0) & present("product_id", "order_date"))
+    movements = sold.select("product_id", order_day().alias("day"), "qty").unionByName(
+        stock_changes(inventory_history).drop("warehouses"), allowMissingColumns=True
+    )
+    daily = (
+        lookup_for_sums(movements, catalog_entries(products, "category"), ["product_id"], by=["day"])
+        .groupBy("category", "day")
+        .agg(F.sum("qty").alias("qty"), F.sum("stock").alias("stock"))
+    )
+    units, stock = F.sum("qty"), F.avg("stock")
+    return (
+        fill_gaps(daily, ["category"], "day", "day")
+        .withColumn("stock", F.sum("stock").over(Window.partitionBy("category").orderBy("day")))
+        .groupBy(month_label("day").alias("order_month"), "category")
+        .agg(
+            units.alias("units_sold"),
+            stock.alias("mean_stock"),
+            F.when(stock > 0, units / stock).alias("turnover"),
+            F.when((stock > 0) & (units > 0), stock * F.count("*") / units).alias("days_of_stock"),
+        )
+    )

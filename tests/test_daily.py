@@ -70,7 +70,8 @@ def test_a_retry_after_a_stop_at_any_step_leaves_the_same_outputs(spark, deliver
 def test_days_without_a_file_or_a_completed_order_have_no_record_and_no_reports(deliver, tmp_path, warehouse):
     run = DailyRun(deliver(), warehouse)
     assert_rows(run.report(run.store([OCT_24, OCT_26])), [])
-    assert_rows(issue_alerts(run.landing, [OCT_24, OCT_26], warehouse.folder / "reports"), [])
+    for day in (OCT_24, OCT_26):
+        assert_rows(issue_alerts(run.landing, day, warehouse.folder / "reports"), [])
     assert visible(tmp_path / "out/reports") == []
     assert {"order_total", "price", "stock_on_hand", "run_date"} <= set(warehouse.read("daily_orders").columns)
 
@@ -120,7 +121,8 @@ def test_documents_issued_from_the_files_equal_those_of_a_backfill(spark, odd_di
     days, stored, issued = days_to_load(landing, OCT_23), tmp_path / "out/reports", tmp_path / "issued"
     backfill(DailyRun(landing, warehouse), days)
     issue_summaries(landing, days, str(issued))
-    issue_alerts(landing, days, str(issued))
+    for day in days:
+        issue_alerts(landing, day, str(issued))
 
     assert visible(issued) == visible(stored) and len(visible(stored)) > 6
     for summary in stored.glob("summary_*"):
