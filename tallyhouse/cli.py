@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.audits.files import file_verdicts
 from tallyhouse.errors import LoadError, ValidationError
+from tallyhouse.feeds import FEEDS
 from tallyhouse.functions.file_names import ORDERS_PATTERN
 from tallyhouse.plans.backfill import backfill, days_to_load
 from tallyhouse.plans.batch import OUTPUT_FORMATS, run_batch
@@ -37,11 +38,15 @@ def _ends(spark: SparkSession, args: Namespace) -> tuple[CsvFolder, Warehouse]:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Validate every input file without loading it, and list those with a fault."""
-    faulty = file_verdicts(CsvFolder(spark, args.csv_dir)).where("verdict != 'ok'").collect()
-    for file in sorted(faulty):
+    files = sorted(file_verdicts(CsvFolder(spark, args.csv_dir)).collect())
+    faulty = [file for file in files if file.verdict != "ok"]
+    for file in faulty:
         print(f"{file.file_name}: {file.message or file.verdict} ({file.bad_lines} bad lines)")
+    if missing := sorted({feed.name for feed in FEEDS} - {file.kind for file in files}):
+        raise LoadError(f"there is no file of {' or '.join(missing)}")
     if faulty:
-        raise ValidationError(f"{len(faulty)} files would stop a strict load")
+        raise ValidationError(f"{len(faulty)} of {len(files)} files have a fault")
+    print(f"all {len(files)} files are valid")
 
 
 def _batch(spark: SparkSession, args: Namespace) -> None:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.common import present
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.common import present, sum_or_zero
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.scratch import materialize
 
 
@@ -16,17 +16,18 @@ def _terms() -> Column:
 
 
 def term_votes(examples: DataFrame) -> DataFrame:
-    """The model: the ``vote`` that each ``term`` casts for each ``category``.
+    """The model: the ``votes`` that each ``term`` casts for each ``category``.
 
-    A vote is the squared share of the term's products that lie in the category. Squaring lets one
-    telling word, such as "kettle", outweigh several brands and adjectives that occur everywhere. One is
-    added to the term's products, so that a word seen once is not taken for certain.
+    They are the squared share of the term's products that lie in the category, in whole thousandths.
+    Squaring lets one telling word, such as "kettle", outweigh several brands and adjectives that occur
+    everywhere. One is added to the term's products, so that a word seen once is not taken for certain.
     """
     terms = examples.select("category", F.explode(_terms()).alias("term"))
     counts = materialize(terms.groupBy("term", "category").count())
     totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
     share = F.col("count") / (F.col("total") + 1)
-    return counts.join(totals, "term").select("term", "category", (share * share).alias("vote"))
+    votes = F.floor(share * share * 1000)
+    return counts.join(totals, "term").where(votes > 0).select("term", "category", votes.alias("votes"))
 
 
 def suggest_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
@@ -40,9 +41,9 @@ def suggest_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
     commonest = examples.groupBy("category").agg(F.count("*").alias("votes")).agg(winner)
     terms = products.select("product_id", F.explode(_terms()).alias("term"))
     elected = (
-        lookup(terms, term_votes(examples), ["term"], "inner")
+        salted_lookup(terms, materialize(term_votes(examples)), ["term"])
         .groupBy("product_id", "category")
-        .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("votes"))
+        .agg(sum_or_zero("votes").alias("votes"))
         .groupBy("product_id")
         .agg(winner.alias("elected"))
     )

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import LoadError
 from tallyhouse.functions.cells import ends_inside_quotes, has_unpaired_quote, header_names
 from tallyhouse.functions.common import or_zero
 from tallyhouse.operators.joins import broadcast_if_few
@@ -100,6 +101,8 @@ class CsvFolder(Landing):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._only = only
+        if not self._folder.exists():
+            raise LoadError(f"there is no input folder {self._folder.path}")
 
     @cached_property
     def listing(self) -> DataFrame:

@@ -52,11 +52,10 @@ class Folder:
             yield match.getPath().toString().removeprefix(f"{self.path}/")
 
     def list_files(self) -> list[FileInfo]:
-        """The files directly in the folder; none if there is no such folder."""
-        entries = self._files.listStatus(self._at("")) if self.exists() else []
+        """The files directly in the folder."""
         return [
             FileInfo(entry.getPath().getName(), _EPOCH + timedelta(milliseconds=entry.getModificationTime()))
-            for entry in entries
+            for entry in self._files.listStatus(self._at(""))
             if entry.isFile()
         ]
 

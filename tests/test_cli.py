@@ -19,14 +19,32 @@ def test_a_load_and_its_reports(folders, tmp_path, capsys):
     assert csv_rows(tmp_path / "out/reports/daily_revenue.csv")[1:] == [["2025-10-25", "Kitchen", "8.0", "8.0"]]
 
 
-def test_exit_codes_tell_missing_input_from_bad_data(folders, capsys):
-    assert main(["day", folders[1], folders[1], "2025-10-23"]) == EXIT_LOAD_ERROR
+def test_exit_codes_tell_missing_input_from_bad_data(folders, tmp_path, capsys):
+    empty = write_files(tmp_path / "empty", {})
+    assert main(["day", empty, folders[1], "2025-10-23"]) == EXIT_LOAD_ERROR
     assert "input files are missing" in capsys.readouterr().err
+    assert main(["check", empty]) == EXIT_LOAD_ERROR
     assert main(["publish", folders[1]]) == EXIT_LOAD_ERROR
     assert main(["check", folders[0]]) == EXIT_BAD_DATA
     assert "orders_20251023.csv: Failed to coerce orders.qty to int" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        (["listings"], "inventory", 3),
+        (["import", "--end", "2025-10-25"], "order_lines", 5),
+        (["redeliver"], "delivered_orders", 4),
+        (["merge", "stock"], "stock_changes", 3),
+        (["ingest"], "orders", 4),
+        (["backfill", "2025-10-24", "--database", "cli_shop"], "finished_days", 3),
+    ],
+)
+def test_each_load_writes_its_table(folders, warehouse, command, table, rows):
+    assert main([command[0], *folders, *command[1:]]) == 0
+    assert warehouse.read(table).count() == rows
+
+
 def test_a_query_is_written_where_asked(spark, odd_dir, tmp_path):
     assert main(["query", "late_arrivals", odd_dir, "--output", str(tmp_path / "late")]) == 0
     assert "days_restated" in spark.read.parquet(str(tmp_path / "late")).columns

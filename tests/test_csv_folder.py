@@ -5,7 +5,9 @@ import gzip
 import io
 import random
 
-from tallyhouse import run_batch
+import pytest
+
+from tallyhouse import LoadError, run_batch
 from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.csv_folder import CsvFolder
@@ -61,7 +63,9 @@ def test_a_stray_quote_does_not_swallow_the_lines_after_it(spark, tmp_path):
     assert_rows(lines, [("f.csv", number, line) for number, line in enumerate(content, 2)])
 
 
-def test_a_missing_folder_has_no_files(spark, tmp_path):
-    headers, lines = read_all(spark, tmp_path / "absent")
+def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
+    headers, lines = read_all(spark, tmp_path)
     assert headers == {}
     assert_rows(lines, [])
+    with pytest.raises(LoadError, match="no input folder"):
+        read_all(spark, tmp_path / "mistyped")
