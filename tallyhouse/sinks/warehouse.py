@@ -7,6 +7,7 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LoadError
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 Mode = Literal["replace", "append"]
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append"}
+_WRITERS_PER_DAY = 4
 
 
 def save_mode(mode: Mode) -> str:
@@ -29,12 +31,16 @@ def save_mode(mode: Mode) -> str:
 
 
 def _by_day(rows: DataFrame, day_column: str) -> DataFrameWriter:
-    """Gather each day into well-sized files, however a join has scattered it. Rebalancing still splits a peak day."""
-    return rows.hint("rebalance", day_column).write.mode("overwrite").partitionBy(day_column)
+    """Gather each day into a few files, however a join has scattered it. Rebalancing splits a huge day further."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_DAY)
+    return salted.hint("rebalance", day_column, "_salt").drop("_salt").write.mode("overwrite").partitionBy(day_column)
 
 
 class Warehouse:
-    """Each table is the folder ``<root>/<name>``. With a ``database``, it is also ``<database>.<name>`` in SQL."""
+    """Each table is the folder ``<root>/<name>``. With a ``database``, it is also ``<database>.<name>`` in SQL.
+
+    A database belongs to one root, and a table takes one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
