@@ -7,6 +7,7 @@ joined to those of its neighbours before anything is read as text.
 
 import base64
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ _WORDS_PER_CALL = 256
 _MAX_CACHED_WORDS = 400_000
 
 
+@dataclass(frozen=True)
 class Encoder:
     """A byte-level BPE tokenizer with the standard split pattern. Special tokens in a text are ordinary text.
 
@@ -40,7 +42,13 @@ class Encoder:
     words at such spaces, and the library encodes each distinct word once rather than at every occurrence.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    tokenizer: Tokenizer
+    token_bytes: pa.Array
+    token_sizes: np.ndarray
+    known_words: dict[bytes, bytes] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def from_tokenizer(cls, tokenizer: Tokenizer) -> "Encoder":
         splitter = tokenizer.pre_tokenizer
         standard = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
         if not standard or splitter.add_prefix_space or tokenizer.normalizer is not None:
@@ -49,16 +57,14 @@ class Encoder:
             raise ValueError("added tokens must be special tokens")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer = tokenizer
-        self.token_bytes = _token_bytes(tokenizer)
-        self._token_sizes = byte_sizes(self.token_bytes)
-        self._known: dict[bytes, bytes] = {}
+        token_bytes = _token_bytes(tokenizer)
+        return cls(tokenizer, token_bytes, byte_sizes(token_bytes))
 
     @classmethod
     def from_file(cls, path: str) -> "Encoder":
         """Load a ``tokenizers`` JSON file, or a ``.tiktoken`` file of Base64 tokens and their ranks."""
         if Path(path).suffix != ".tiktoken":
-            return cls(Tokenizer.from_file(str(path)))
+            return cls.from_tokenizer(Tokenizer.from_file(str(path)))
         entries = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         ranks = {base64.b64decode(token).decode("latin-1").translate(BYTE_TO_CHARACTER): int(n) for token, n in entries}
         # Ranks imply the merges: any two tokens that spell a third merge with the priority of its rank.
@@ -66,7 +72,7 @@ class Encoder:
         merges = [(left, right) for left, right in splits if left in ranks and right in ranks]
         tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        return cls(tokenizer)
+        return cls.from_tokenizer(tokenizer)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -84,26 +90,26 @@ class Encoder:
         """The code points of its text at which each token starts and stops. Tokens that split a character share it."""
         data, bounds = flat_bytes(texts)
         characters_before = bounds_of(data & 0xC0 != 0x80)
-        edges = bounds_of(self._token_sizes[ids])
+        edges = bounds_of(self.token_sizes[ids])
         origin = np.repeat(characters_before[bounds[:-1]], np.diff(id_bounds))
         return characters_before[edges[:-1] + 1] - 1 - origin, characters_before[edges[1:]] - origin
 
     def _packed_ids(self, distinct_words: pa.Array) -> pa.Array:
         """Each word's ids as 32-bit integers in one binary value."""
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
+        if len(self.known_words) > _MAX_CACHED_WORDS:
+            self.known_words.clear()
         self.tokenizer.encode_special_tokens = True
         words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
+        new = [word for word in words if word not in self.known_words]
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL]
             texts = [word.decode() for word in some]
             (encoding,) = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, np.int32)
-            edges = (4 * np.searchsorted(bounds_of(self._token_sizes[ids]), bounds_of(list(map(len, some))))).tolist()
+            edges = (4 * np.searchsorted(bounds_of(self.token_sizes[ids]), bounds_of(list(map(len, some))))).tolist()
             packed = ids.tobytes()
-            self._known.update((word, packed[edges[n] : edges[n + 1]]) for n, word in enumerate(some))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+            self.known_words.update((word, packed[edges[n] : edges[n + 1]]) for n, word in enumerate(some))
+        return pa.array([self.known_words[word] for word in words], pa.large_binary())
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
@@ -129,13 +135,14 @@ def map_encoded(
     """
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(columns)])
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(encoder))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Encoder(**shared.value)
         for batch in batches:
             for rows in portions(byte_sizes(batch["text"]), _PORTION_BYTES):
-                ids, bounds = shared.value.ids(batch["text"][rows])
-                yield pa.record_batch(build(shared.value, batch[rows], ids, bounds), names=schema.names)
+                ids, bounds = own.ids(batch["text"][rows])
+                yield pa.record_batch(build(own, batch[rows], ids, bounds), names=schema.names)
 
     return texts.mapInArrow(encode_batches, schema)
 
