@@ -8,6 +8,7 @@ joined to those of its neighbours before anything is read as text.
 import base64
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,15 +32,16 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 _PORTION_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
-_MAX_CACHED_WORDS = 400_000
+# A worker remembers the ids of this many words, of up to this many bytes each.
+_MAX_KNOWN_WORDS, _MAX_KNOWN_BYTES = 500_000, 64
 
 
 @dataclass(frozen=True)
 class Encoder:
     """A byte-level BPE tokenizer with the standard split pattern. Special tokens in a text are ordinary text.
 
-    No match of that pattern runs past a space that is followed by other than white space. Texts are cut into
-    words at such spaces, and the library encodes each distinct word once rather than at every occurrence.
+    Texts are cut into words at places where that pattern is sure to split as well, and the library encodes each
+    distinct word once rather than at every occurrence.
     """
 
     tokenizer: Tokenizer
@@ -77,10 +79,7 @@ class Encoder:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(0, len(data) - 1)] = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_bounds(data, bounds)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
         packed, word_bounds = flat_bytes(self._packed_ids(words.dictionary).take(words.indices))
@@ -96,20 +95,43 @@ class Encoder:
 
     def _packed_ids(self, distinct_words: pa.Array) -> pa.Array:
         """Each word's ids as 32-bit integers in one binary value."""
-        if len(self.known_words) > _MAX_CACHED_WORDS:
-            self.known_words.clear()
+        # The common words were among the first to be seen, so the latest ones make room.
+        if len(self.known_words) > _MAX_KNOWN_WORDS:
+            while len(self.known_words) > _MAX_KNOWN_WORDS * 3 // 4:
+                self.known_words.popitem()
         self.tokenizer.encode_special_tokens = True
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self.known_words]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            texts = [word.decode() for word in some]
-            (encoding,) = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32)
-            edges = (4 * np.searchsorted(bounds_of(self.token_sizes[ids]), bounds_of(list(map(len, some))))).tolist()
-            packed = ids.tobytes()
-            self.known_words.update((word, packed[edges[n] : edges[n + 1]]) for n, word in enumerate(some))
-        return pa.array([self.known_words[word] for word in words], pa.large_binary())
+        words = distinct_words.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self.known_words.get, words), object, len(words))
+        unknown = np.flatnonzero(~packed.astype(bool))
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            some = unknown[first : first + _WORDS_PER_CALL]
+            packed[some] = np.array(self._encode_words(words[some].tolist()), object)
+        self.known_words.update(
+            (word, ids) for word, ids in zip(words[unknown], packed[unknown], strict=True) if len(word) <= _MAX_KNOWN_BYTES
+        )
+        return pa.array(packed, pa.large_binary())
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        texts = list(map(bytes.decode, words))
+        (encoding,) = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        edges = 4 * np.searchsorted(bounds_of(self.token_sizes[ids]), bounds_of(list(map(len, words))))
+        packed = ids.tobytes()
+        return [packed[start:stop] for start, stop in pairwise(edges.tolist())]
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places that no match of the split pattern spans or looks across, whatever stands further away."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_not_space = ~_MAY_START_SPACE.take(data)
+    # Before the space that leads a word, after a word's last letter, and after a single line break.
+    is_cut[:-2] = (data[:-1] == ord(" ")) & is_not_space[1:]
+    is_cut[text_bounds - 1] = False
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[2:-1] |= (data[:-2] - 0x21 < 0x5E) & (data[1:-1] == ord("\n")) & is_not_space[2:]
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
