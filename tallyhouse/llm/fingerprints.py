@@ -54,7 +54,7 @@ def compare_texts(
     width = 1 + len(others)
 
     def compare_batch(embedding: EditEmbedding, rows: pa.ListArray) -> pa.StructArray:
-        texts = rows.flatten()
+        texts = rows.flatten().fill_null("")
         prints = embedding.fingerprints(texts)
         digits = flat_bytes(prints)[0].reshape(len(rows), width, DIGITS // band_digits, band_digits)
         agree = digits[:, 1:] == digits[:, :1]
