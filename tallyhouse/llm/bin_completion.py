@@ -10,6 +10,10 @@ from typing import NamedTuple
 
 Bin = tuple[int, ...]
 
+# Small items are scarce gap fillers, so a bin is tried later for each item that it uses, as if it wasted this much
+# more. No one value suits all inputs; the search starts afresh with each.
+_ITEM_COSTS = (1, 2, 4)
+
 
 class Packing(NamedTuple):
     bins: list[Bin]
@@ -23,13 +27,17 @@ def pack_sizes(sizes: Sequence[int], capacity: int, max_steps: int) -> Packing:
     meets the lower bound or none exists; in both cases it is ``optimal``.
     """
     incumbent, fewest = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity)
-    while len(incumbent) > fewest:
-        search = _Search(sizes, capacity, max_steps)
-        better = search.packing(allowed_waste=(len(incumbent) - 1) * capacity - sum(sizes))
-        if better is None:
-            return Packing(incumbent, optimal=search.steps_left > 0)
-        incumbent, max_steps = better, search.steps_left
-    return Packing(incumbent, optimal=True)
+    for item_cost in _ITEM_COSTS:
+        steps = max_steps // len(_ITEM_COSTS)
+        while len(incumbent) > fewest and steps > 0:
+            search = _Search(sizes, capacity, item_cost, steps)
+            better = search.packing(allowed_waste=(len(incumbent) - 1) * capacity - sum(sizes))
+            steps = search.steps_left
+            if better is not None:
+                incumbent = better
+            elif steps > 0:
+                fewest = len(incumbent)
+    return Packing(incumbent, optimal=len(incumbent) == fewest)
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
@@ -65,8 +73,9 @@ def lower_bound(sizes: Sequence[int], capacity: int) -> int:
 class _Search:
     """A depth-first search whose levels are bins, each built around the largest item that is left."""
 
-    def __init__(self, sizes: Sequence[int], capacity: int, steps: int):
+    def __init__(self, sizes: Sequence[int], capacity: int, item_cost: int, steps: int):
         self.capacity = capacity
+        self.item_cost = item_cost
         self.steps_left = steps
         self.counts = Counter(sizes)
         self.sizes_left = sorted(self.counts)
@@ -99,26 +108,34 @@ class _Search:
                 del self.sizes_left[bisect_left(self.sizes_left, size)]
 
     def _completions(self, allowed_waste: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item that stay within the waste, fullest first."""
+        """The undominated bins around the largest item that stay within the waste, full ones of few items first."""
         largest = self.sizes_left[-1]
         room = self.capacity - largest
-        for waste in range(min(room, allowed_waste) + 1):
-            for items in self._fillings((largest,), room - waste, largest):
-                if not self._is_dominated(items, waste):
-                    yield items
-
-    def _fillings(self, items: Bin, missing: int, at_most: int) -> Iterator[Bin]:
-        """All ways to add items up to size ``at_most`` that sum to exactly ``missing``, large items first."""
-        if not missing:
-            yield items
+        most_waste, most_items = min(room, allowed_waste), room // self.sizes_left[0]
+        for cost in range(most_waste + self.item_cost * most_items + 1):
+            fewest_items = max(0, -(-(cost - most_waste) // self.item_cost))
+            for count in range(fewest_items, min(most_items, cost // self.item_cost) + 1):
+                if self.steps_left <= 0:
+                    return
+                waste = cost - self.item_cost * count
+                fillings = self._fillings((largest,), count, room - waste, largest)
+                yield from (items for items in fillings if not self._is_dominated(items, waste))
+
+    def _fillings(self, items: Bin, count: int, missing: int, at_most: int) -> Iterator[Bin]:
+        """All ways to add ``count`` items up to size ``at_most`` that sum to exactly ``missing``, large items first."""
+        self.steps_left -= 1
+        if not count:
+            if not missing:
+                yield items
             return
-        for place in reversed(range(bisect_right(self.sizes_left, min(missing, at_most)))):
-            self.steps_left -= 1
-            if self.steps_left <= 0:
-                return
+        # The largest of them is at least their mean, and leaves room for the others.
+        low, high = -(-missing // count), min(at_most, missing - (count - 1) * self.sizes_left[0])
+        for place in reversed(range(bisect_left(self.sizes_left, low), bisect_right(self.sizes_left, high))):
             size = self.sizes_left[place]
-            for copies in range(min(self.counts[size] - items.count(size), missing // size), 0, -1):
-                yield from self._fillings(items + (size,) * copies, missing - size * copies, size - 1)
+            for copies in range(min(self.counts[size] - items.count(size), count, missing // size), 0, -1):
+                if self.steps_left <= 0:
+                    return
+                yield from self._fillings(items + (size,) * copies, count - copies, missing - size * copies, size - 1)
 
     def _is_dominated(self, items: Bin, waste: int) -> bool:
         """Whether an unused item could be added, or replace some added items that sum to no more than it.

@@ -18,7 +18,7 @@ from tallyhouse.llm.bpe import Encoder, map_encoded
 from tallyhouse.llm.expressions import or_empty
 
 POOL_PIECES = 16_384
-STEPS_PER_PIECE = 50
+STEPS_PER_PIECE = 30
 
 _PLACEMENT = "sequence_id bigint, offset bigint, optimal boolean"
 
