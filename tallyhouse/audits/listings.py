@@ -56,7 +56,7 @@ def join_fanout(orders: DataFrame, products: DataFrame, inventory: DataFrame) ->
     factor = F.greatest("catalog_lines", F.lit(1)) * F.greatest("stock_lines", F.lit(1))
     count, revenue = F.col("orders"), F.col("revenue")
     return (
-        lookup_for_sums(sales, _line_counts(products, inventory), ["product_id"], by=["file_day"])
+        lookup_for_sums(sales, _line_counts(products, inventory), ["product_id"], by=["file_day"], nulls_match=True)
         .groupBy("file_day")
         .agg(
             F.sum(count).alias("order_count"),

@@ -9,24 +9,18 @@ def line_value() -> Column:
     return F.col("qty") * F.col("unit_price")
 
 
-def exact_parts() -> dict[str, Column]:
-    """Quantity times the price to six decimals, as two integers: ``whole`` currency units and ``millionths``.
+def exact_value(price: str = "unit_price") -> Column:
+    """Quantity times the price to six decimals, as a decimal with 32 digits before the point.
 
-    Sums of doubles depend on the order of addition, so the partitioning would decide a tie. Integers add
-    up exactly and much faster than decimals, and two of them leave room for sums that one would not.
+    Sums of doubles depend on the order of addition, so the partitioning would decide a tie. Beyond those digits
+    a job fails under Spark's default settings, rather than give a wrong figure.
     """
-    qty, price = F.col("qty").cast("bigint"), F.col("unit_price")
-    return {"whole": qty * F.floor(price), "millionths": qty * F.rint((price - F.floor(price)) * 1e6).cast("bigint")}
-
-
-def exact_sum(whole: Column | str = "whole", millionths: Column | str = "millionths") -> Column:
-    """The aggregate that adds up ``exact_parts`` to a decimal."""
-    return F.sum(whole).cast("decimal(19,0)") + F.sum(millionths).cast("decimal(19,0)") * F.expr("0.000001BD")
+    return F.col("qty").cast("decimal(29,0)") * F.col(price).cast("decimal(38,6)")
 
 
 def exact_revenue() -> Column:
     """The aggregate of exact line values, for revenue that is ranked or tested for ties."""
-    return exact_sum(**exact_parts())
+    return F.sum(exact_value())
 
 
 def total_cents() -> Column:

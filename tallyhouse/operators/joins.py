@@ -45,16 +45,19 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(details.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup_for_sums(rows: DataFrame, details: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """A left ``lookup`` for rows that are about to be summed ``by`` some of their columns and some details.
+def lookup_for_sums(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], by: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """A left join for rows that are about to be summed ``by`` some of their columns and some details.
 
     Every column of ``rows`` outside ``keys`` and ``by`` must be such an amount. Rows that have to be
-    shuffled are summed first, so that a best seller reaches the join as one row per day, say.
+    shuffled are summed first, so that a best seller reaches the join as one row per day, say. No key is hot
+    after that, so a plain join will do, which reuses the partitioning of details that are grouped by the keys.
     """
     if not fits_broadcast(details):
         groups = [*keys, *by]
         rows = rows.groupBy(groups).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in groups])
-    return lookup(rows, details, keys)
+    return lookup(rows, details, keys) if nulls_match else rows.join(details, list(keys), "left")
 
 
 def salted_lookup(
@@ -68,13 +71,20 @@ def salted_lookup(
     """
     if fits_broadcast(details):
         return lookup(rows, details, keys, how)
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    salted, copies = salt_hot_keys(rows, details, keys, F.spark_partition_id(), sample)
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def salt_hot_keys(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread: Column, sample: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a ``_salt``: 0 for most keys, and for a hot one a task's number, chosen by ``spread``."""
     rows, details = _with_same_key_types(rows, details, keys)
     is_hot = _is_hot(rows if sample is None else sample, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Unlike a random number, a row's partition is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts)).cast("int")).otherwise(0))
+    return salted, details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:

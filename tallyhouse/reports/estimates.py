@@ -10,6 +10,7 @@ from tallyhouse.functions.money import line_value
 from tallyhouse.functions.orders import is_completed, month_label, order_day, order_month
 from tallyhouse.operators.enrich import with_category
 from tallyhouse.reports.cohorts import active_months, cohort_cells, purchases, retention_table
+from tallyhouse.operators.running import running_sums
 from tallyhouse.scratch import materialize
 
 # Distinct-count sketches keep 2^14 entries, for a standard error of about 0.8%.
@@ -117,16 +118,15 @@ def category_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
     )
-    names = F.col("names")
-    report_rows = (
-        sketches.agg(F.sort_array(F.collect_list("category")).alias("names"))
-        .select(names, F.posexplode(names).alias("place", "category_a"))
-        .select("category_a", F.explode(F.slice(names, F.col("place") + 2, F.size(names))).alias("category_b"))
+    numbered = materialize(running_sums(sketches.withColumn("place", F.lit(1)), [], ["category"], "place"))
+    earlier = numbered.selectExpr("running_place AS place_a", "category AS category_a", "sketch AS sketch_a")
+    report_rows = numbered.where("running_place > 1").selectExpr(
+        "category AS category_b", "explode(sequence(1, running_place - 1)) AS place_a"
     )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        report_rows.join(sketches.toDF("category_a", "sketch_a"), "category_a")
+        report_rows.join(earlier, "place_a")
         .join(sketches.toDF("category_b", "sketch_b"), "category_b")
         .select(
             "category_a", "category_b", either.alias("either_buyers"), F.least(shared, either).alias("shared_buyers")

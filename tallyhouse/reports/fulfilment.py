@@ -12,7 +12,7 @@ from tallyhouse.functions.stock import RESTOCK_THRESHOLD
 from tallyhouse.operators.dedup import current_orders, lines_of_orders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.queues import match_queues
-from tallyhouse.reports.stock import stock_per_product
+from tallyhouse.reports.margins import terms_on
 
 
 def open_orders(history: DataFrame) -> DataFrame:
@@ -117,19 +117,25 @@ def stock_after_transfers(inventory: DataFrame, transfers: DataFrame) -> DataFra
 
 
 def reorder_plan(
+    products: DataFrame,
     inventory: DataFrame,
     history: DataFrame,
+    terms: DataFrame,
     as_of: date,
-    cover_days: int = 21,
+    review_days: int = 7,
+    usual_lead_days: int = 14,
     service_level: float = 0.95,
     window_days: int = 56,
 ) -> DataFrame:
-    """The products to buy in, and how many units of each, by how they sold in the last ``window_days``.
+    """The products to buy in, how many units of each and from whom, by how they sold in the last ``window_days``.
 
     One fixed threshold is too high for slow sellers and far too low for best sellers. A product's target is
-    instead its demand over ``cover_days``, the time until the next but one delivery, plus the safety stock
-    with which that suffices at the ``service_level``. Units promised to open orders come on top. Products
-    with unknown stock are left out.
+    instead its demand until the delivery after this one, which takes the supplier's lead time and ``review_days``,
+    plus the safety stock with which that suffices at the ``service_level``. Units promised to open orders come
+    on top. Where the purchase ``terms`` give no positive lead time, the usual one applies.
+
+    Every product in the catalog or the inventory is planned. One that lies in no warehouse has no stock. One whose
+    warehouses all fail to state its stock is planned as if it had none, and flagged ``stock_unknown`` for a count.
     """
     sold = is_completed() & (F.col("qty") > 0) & ordered_between(as_of - timedelta(days=window_days - 1), as_of)
     demand = (
@@ -140,8 +146,18 @@ def reorder_plan(
         .agg(F.sum("units").alias("units"), F.sum(F.pow("units", 2)).alias("squares"))
     )
     promised = open_orders(history).groupBy("product_id").agg(F.sum("qty").alias("promised_units"))
-    stocked = stock_per_product(inventory).where(present("total_stock"))
+    stock_lines = inventory.select("product_id", "stock_on_hand", F.lit(True).alias("is_stocked"))
+    stocked = (
+        stock_lines.unionByName(products.select("product_id"), allowMissingColumns=True)
+        .where(present("product_id"))
+        .groupBy("product_id")
+        .agg(
+            or_zero(F.sum("stock_on_hand")).alias("total_stock"),
+            ((F.count("is_stocked") > 0) & (F.count("stock_on_hand") == 0)).alias("stock_unknown"),
+        )
+    )
 
+    cover_days = F.when(F.col("lead_days") > 0, F.col("lead_days")).otherwise(usual_lead_days) + review_days
     mean = F.col("units") / window_days
     variance = F.greatest(F.col("squares") / window_days - mean * mean, F.lit(0))
     safety = F.ceil(NormalDist().inv_cdf(service_level) * F.sqrt(variance * cover_days))
@@ -150,6 +166,7 @@ def reorder_plan(
         stocked.join(demand, "product_id", "left")
         .join(promised, "product_id", "left")
         .fillna(0)
+        .join(terms_on(terms, as_of), "product_id", "left")
         .select(
             "product_id",
             "total_stock",
@@ -158,6 +175,9 @@ def reorder_plan(
             safety.alias("safety_stock"),
             target.alias("target_stock"),
             (target + F.col("promised_units") - F.greatest("total_stock", F.lit(0))).alias("order_units"),
+            "stock_unknown",
+            cover_days.alias("cover_days"),
+            "supplier_id",
         )
         .where(F.col("order_units") > 0)
     )

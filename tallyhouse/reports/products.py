@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import or_zero, present, rate
 from tallyhouse.functions.money import exact_revenue, line_value
 from tallyhouse.functions.orders import has_status, is_completed, month_label, order_month
+from tallyhouse.functions.significance import fisher_p_value
 from tallyhouse.operators.dedup import catalog_entries, current_orders
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.operators.running import running_sums, value_ranks
 from tallyhouse.scratch import materialize
 
@@ -25,7 +26,7 @@ def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
     listings = products.groupBy("product_id", "product_name", "category").agg(F.count("*").alias("lines"))
     return (
-        lookup(listings.where(present("product_id")), sales, ["product_id"], "inner")
+        listings.join(sales, "product_id")
         .select(
             "product_id",
             "product_name",
@@ -95,12 +96,14 @@ def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
     )
 
 
-def cancellation_hotspots(history: DataFrame, products: DataFrame, min_orders: int = 30, min_z: float = 3) -> DataFrame:
+def cancellation_hotspots(history: DataFrame, products: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """Each product's share of cancelled orders against that of the other products in its category.
 
-    A high share means little for a product with few orders, so those below ``min_orders`` are left out and
-    the gap is given as a two-proportion ``z_score``. From ``min_z`` on it is hardly chance, and the product
-    ``is_hotspot``. Orders count once, if their latest version is completed or cancelled.
+    Orders count once, if their latest version is completed or cancelled, and every product with such an order is
+    listed. ``z_score`` sizes the gap and ``p_value`` is the chance of one as large; both are null where there are
+    no peers or all outcomes are alike. Among many products some small chances turn up by luck, so the bar for
+    ``is_hotspot`` is set such that only the ``false_discovery_rate`` of the flagged are expected to be ordinary
+    (Benjamini and Hochberg, 1995).
     """
     per_product = (
         current_orders(history)
@@ -117,12 +120,26 @@ def cancellation_hotspots(history: DataFrame, products: DataFrame, min_orders: i
     own_rate, peer_rate = cancelled / settled, (F.col("all_cancelled") - cancelled) / peers
     pooled = F.col("all_cancelled") / F.col("all_settled")
     z_score = F.try_divide(own_rate - peer_rate, F.sqrt(pooled * (1 - pooled) * (1 / settled + 1 / peers)))
-    return lookup(outcomes.where(settled >= min_orders), categories, ["category"]).select(
-        "product_id",
-        "category",
-        settled.alias("settled_orders"),
-        own_rate.alias("cancel_rate"),
-        peer_rate.alias("peer_rate"),
-        z_score.alias("z_score"),
-        F.coalesce(z_score >= min_z, F.lit(False)).alias("is_hotspot"),
+    counts = {
+        "completed": F.expr("settled - cancelled"),
+        "peers_cancelled": F.expr("all_cancelled - cancelled"),
+        "peers_completed": F.expr("all_settled - all_cancelled - settled + cancelled"),
+    }
+    tested = materialize(
+        salted_lookup(outcomes, materialize(categories), ["category"])
+        .withColumns(counts)
+        .select(
+            "product_id",
+            "category",
+            settled.alias("settled_orders"),
+            own_rate.alias("cancel_rate"),
+            peer_rate.alias("peer_rate"),
+            z_score.alias("z_score"),
+            F.when(z_score.isNotNull(), fisher_p_value("cancelled", *counts)).alias("p_value"),
+        )
     )
+    p_value, tests = F.col("p_value"), tested.where(present("p_value")).count()
+    ranked = value_ranks(tested.where(p_value <= false_discovery_rate), [], "p_value")
+    within_rate = p_value * tests <= (F.col("ahead") + F.col("tied")) * false_discovery_rate
+    bar = ranked.where(within_rate).agg(F.max(p_value)).first()[0]
+    return tested.withColumn("is_hotspot", F.coalesce(p_value <= F.lit(bar), F.lit(False)))

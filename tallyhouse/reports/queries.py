@@ -12,6 +12,7 @@ from tallyhouse.reports import (
     customers,
     estimates,
     fulfilment,
+    margins,
     pricing,
     products,
     revenue,
@@ -77,6 +78,11 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.revenue_bridge(*read_tables(spark, data_dir, "order_history", "products"))
 
 
+def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly margin, with every sale costed at the purchase cost that held on its day."""
+    return margins.gross_margin(*read_tables(spark, data_dir, "order_history", "products", "purchase_terms"))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and the share of cancelled orders for each product."""
     return products.product_performance(*read_tables(spark, data_dir, "order_history", "products"))
@@ -166,7 +172,8 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_plan(spark: SparkSession, data_dir: str, as_of: date = STOCK_DAY) -> DataFrame:
     """How many units of each product to buy in, from its recent demand, its stock and its open orders."""
-    return fulfilment.reorder_plan(*read_tables(spark, data_dir, "inventory", "order_history"), as_of)
+    tables = read_tables(spark, data_dir, "products", "inventory", "order_history", "purchase_terms")
+    return fulfilment.reorder_plan(*tables, as_of)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero, present, sum_or_zero
-from tallyhouse.functions.money import exact_parts, exact_sum, line_value, total_cents
+from tallyhouse.functions.money import exact_value, line_value, total_cents
 from tallyhouse.functions.orders import is_completed, month_label, order_day, order_month
 from tallyhouse.operators.calendar import fill_gaps
-from tallyhouse.operators.dedup import catalog_entries, current_orders
+from tallyhouse.operators.dedup import catalog_entries, last_per_key
 from tallyhouse.operators.enrich import with_category
 from tallyhouse.operators.joins import lookup, lookup_for_sums
 
@@ -15,8 +15,8 @@ BASELINE_WEEKS = 8
 
 
 def _sales_with(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """Amounts of ``revenue``, and their exact parts, with their ``order_day`` and the product's ``details``."""
-    amounts = {"order_day": order_day(), "revenue": line_value(), **exact_parts()}
+    """Amounts of ``revenue``, also as ``exact`` decimals, with their ``order_day`` and the product's ``details``."""
+    amounts = {"order_day": order_day(), "revenue": line_value(), "exact": exact_value()}
     sales = orders.where(is_completed()).withColumns(amounts).select("product_id", *amounts)
     return lookup_for_sums(sales, details, ["product_id"], by=["order_day"])
 
@@ -40,7 +40,7 @@ def _ranked_categories(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("order_day", "category", listed.alias("listed"))
         .agg(
             F.sum(F.col("revenue") * lines).alias("revenue"),
-            exact_sum(F.col("whole") * lines, F.col("millionths") * lines).alias("exact_revenue"),
+            F.sum(F.col("exact") * lines).alias("exact_revenue"),
             F.sum(F.when(~listed | (F.col("listing") == 1), F.col("revenue"))).alias("counted_once"),
         )
         .withColumn("day_revenue", F.sum("counted_once").over(day))
@@ -89,7 +89,8 @@ def daily_order_value(orders: DataFrame) -> DataFrame:
 def revenue_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue and buyers by month and category, with subtotals for both and a grand total.
 
-    ``level`` tells a subtotal from a group whose month or category is really unknown.
+    ``level`` tells a subtotal from a group whose month or category is really unknown. Orders are summed per
+    buyer before they are expanded to the four levels.
     """
     sales = orders.where(is_completed()).select(
         order_month().alias("month"), "product_id", "user_id", "qty", line_value().alias("value")
@@ -97,10 +98,12 @@ def revenue_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     level = F.element_at(F.lit(["month_category", "month", "category", "total"]), F.grouping_id().cast("int") + 1)
     return (
         with_category(sales, products)
+        .groupBy("month", "category", "user_id")
+        .agg(F.count("*").alias("orders"), F.sum("qty").alias("qty"), F.sum("value").alias("value"))
         .cube("month", "category")
         .agg(
             level.alias("level"),
-            F.count("*").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             sum_or_zero("qty").alias("units"),
             sum_or_zero("value").alias("revenue"),
             F.count_distinct("user_id").alias("buyers"),
@@ -146,7 +149,7 @@ def revenue_anomalies(orders: DataFrame, products: DataFrame, factor: int = 2) -
     twice_median = history[BASELINE_WEEKS // 2 - 1] + history[BASELINE_WEEKS // 2]
     direction = F.when(revenue * 2 > twice_median * factor, "high").when(revenue * 2 * factor < twice_median, "low")
     return (
-        _category_series(orders, products, exact_sum())
+        _category_series(orders, products, F.sum("exact"))
         .withColumn("history", F.sort_array(F.collect_list("revenue").over(earlier_weeks)))
         .where(F.when(F.size(history) == BASELINE_WEEKS, (twice_median > 0) & direction.isNotNull()))
         .select(
@@ -170,8 +173,8 @@ def net_revenue(history: DataFrame) -> DataFrame:
         days = lines.where(is_completed()).groupBy(order_day().alias("order_day"))
         return days.agg(F.count("*").alias(f"{kind}_orders"), F.sum(total_cents()).alias(f"{kind}_cents"))
 
-    unidentified = history.where(~present("order_id")).distinct()
-    final = current_orders(history).unionByName(unidentified, allowMissingColumns=True)
+    own_line = F.when(~present("order_id"), F.struct("file_day", "line_no"))
+    final = last_per_key(history.withColumn("own_line", own_line), ["order_id", "own_line"], "file_day", "line_no")
     reported, net = or_zero("reported_cents"), or_zero("net_cents")
     return lookup(totals(history, "reported"), totals(final, "net"), ["order_day"]).select(
         "order_day",

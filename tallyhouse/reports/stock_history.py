@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.common import or_zero, present, sum_or_zero
 from tallyhouse.functions.orders import is_completed, month_label, order_day
 from tallyhouse.functions.stock import RESTOCK_THRESHOLD, stock_status
+from tallyhouse.operators.as_of import entry_on, timelines
 from tallyhouse.operators.calendar import fill_gaps
 from tallyhouse.operators.dedup import catalog_entries
-from tallyhouse.operators.joins import lookup, lookup_for_sums
+from tallyhouse.operators.joins import lookup, lookup_for_sums, salt_hot_keys
 from tallyhouse.operators.running import running_sums
 
 POSITION = ["product_id", "warehouse_id"]
@@ -39,27 +40,28 @@ def stock_changes(inventory_history: DataFrame) -> DataFrame:
 
 
 def stock_as_of_order(orders: DataFrame, inventory_history: DataFrame) -> DataFrame:
-    """Each completed line with the stock known on its order day: the sum of every warehouse's latest count."""
+    """Each completed line with the stock known on its order day: the sum of every warehouse's latest count.
+
+    Lines are shuffled once, by product and, for a best seller, a salt from their number. Copies of a line thus
+    meet in the same task as their product's stock levels.
+    """
     lines = orders.where(is_completed()).select(
-        "file_day", "line_no", "order_id", "product_id", order_day().alias("day")
+        "file_day", "line_no", "order_id", "product_id", order_day().alias("order_day")
     )
-    asked = lines.where(present("product_id", "day")).select("product_id", "day", F.lit(True).alias("asked"))
     so_far = Window.partitionBy("product_id").orderBy("day")
     levels = (
-        asked.unionByName(stock_changes(inventory_history), allowMissingColumns=True)
+        stock_changes(inventory_history)
         .groupBy("product_id", "day")
-        .agg(F.sum("warehouses").alias("warehouses"), F.sum("stock").alias("stock"), F.max("asked").alias("asked"))
-        .withColumns({"warehouses": F.sum("warehouses").over(so_far), "stock": F.sum("stock").over(so_far)})
-        .where("asked")
+        .agg(*[F.sum(F.sum(name)).over(so_far).alias(name) for name in ("warehouses", "stock")])
     )
-    return lookup(lines.distinct(), levels, ["product_id", "day"]).select(
-        "file_day",
-        "line_no",
-        "order_id",
-        "product_id",
-        F.col("day").alias("order_day"),
-        or_zero("warehouses").alias("warehouse_count"),
-        F.col("stock").alias("stock_then"),
+    keys = ["product_id", "_salt"]
+    salted, copies = salt_hot_keys(lines, timelines(levels, "product_id"), keys[:1], F.xxhash64("line_no"), orders)
+    return (
+        salted.repartition(*keys)
+        .distinct()
+        .join(copies.hint("merge"), keys, "left")
+        .withColumn("level", entry_on("order_day"))
+        .select(*lines.columns, or_zero("level.warehouses").alias("warehouse_count"), F.col("level.stock").alias("stock_then"))
     )
 
 
@@ -123,26 +125,32 @@ def inventory_turnover(orders: DataFrame, inventory_history: DataFrame, products
     """How often each category sold its mean stock in each month, and how many days of sales that stock stood for.
 
     A count holds until its position is counted again, so a category's stock on a day is the running sum of
-    what its counts changed. Stock is understated until every position has been counted once.
+    what its counts changed. Before its first count, a position is taken to have held what that count found.
+    ``counted_share`` tells how much of the figure rests on real counts: the share of positions counted by each day.
     """
     sold = orders.where(is_completed() & (F.col("qty") > 0) & present("product_id", "order_date"))
-    movements = sold.select("product_id", order_day().alias("day"), "qty").unionByName(
-        stock_changes(inventory_history).drop("warehouses"), allowMissingColumns=True
+    counted = stock_changes(inventory_history).selectExpr(
+        "product_id", "day", "warehouses AS positions", "stock * warehouses AS opening", "stock * (1 - warehouses) AS moved"
     )
+    movements = sold.select("product_id", order_day().alias("day"), "qty").unionByName(counted, allowMissingColumns=True)
     daily = (
         lookup_for_sums(movements, catalog_entries(products, "category"), ["product_id"], by=["day"])
         .groupBy("category", "day")
-        .agg(F.sum("qty").alias("qty"), F.sum("stock").alias("stock"))
+        .agg(*[F.sum(name).alias(name) for name in ("qty", "positions", "opening", "moved")])
     )
+    ever = Window.partitionBy("category")
+    so_far = ever.orderBy("day")
     units, stock = F.sum("qty"), F.avg("stock")
     return (
         fill_gaps(daily, ["category"], "day", "day")
-        .withColumn("stock", F.sum("stock").over(Window.partitionBy("category").orderBy("day")))
+        .withColumn("stock", F.sum("opening").over(ever) + F.sum("moved").over(so_far))
+        .withColumn("counted", F.try_divide(F.sum("positions").over(so_far), F.sum("positions").over(ever)))
         .groupBy(month_label("day").alias("order_month"), "category")
         .agg(
             units.alias("units_sold"),
             stock.alias("mean_stock"),
             F.when(stock > 0, units / stock).alias("turnover"),
             F.when((stock > 0) & (units > 0), stock * F.count("*") / units).alias("days_of_stock"),
+            F.avg("counted").alias("counted_share"),
         )
     )

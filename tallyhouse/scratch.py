@@ -1,6 +1,5 @@
 """Working space that outlives executors: the shared folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,14 +14,13 @@ _open_space: ContextVar[str | None] = ContextVar("open_scratch_space", default=N
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a single-machine session may fall back on one in its SQL warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise LoadError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        root = context.getCheckpointDir()
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyhouse-scratch"
     return root.rstrip("/")
 
 

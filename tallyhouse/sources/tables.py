@@ -1,8 +1,12 @@
-"""The shop's typed tables: ``<name>.parquet``, a file or a folder of files, in one data folder."""
+"""The shop's typed tables: ``<name>.parquet``, a file or a folder of files, in one data folder.
+
+The output folder of a load is a data folder too, for the tables that loads write.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage import escape_glob
+from tallyhouse.errors import LoadError
+from tallyhouse.storage import Folder, escape_glob
 
 SCHEMAS = {
     "order_history": (
@@ -17,10 +21,16 @@ SCHEMAS = {
         "product_id bigint, warehouse_id string, stock_on_hand bigint, last_restock_date timestamp_ntz, "
         "file_day date, line_no bigint"
     ),
+    "purchase_terms": (
+        "line_no bigint, product_id bigint, valid_from date, supplier_id bigint, unit_cost double, lead_days bigint"
+    ),
     "landing_files": "file_name string, header string, landed_at timestamp_ntz",
     "landing_lines": "line_no bigint, file_name string, csv_line string",
 }
 
+# What the tables are called in the output folder of a load.
+LOADED_TABLES = {"order_history": "order_lines", "products": "products", "inventory": "inventory"}
+
 # A stream that starts on a large backlog works through it in micro-batches of about this size.
 MAX_BATCH_BYTES = 256 * 1024**3
 
@@ -30,9 +40,24 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _entry_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    folder = Folder(spark, data_dir)
+    for entry in filter(None, [f"{name}.parquet", LOADED_TABLES.get(name)]):
+        if folder.exists(entry):
+            return entry
+    raise LoadError(f"{folder.path} has no table {name}")
+
+
+def _in_schema_order(rows: DataFrame, name: str) -> DataFrame:
+    """Undo the move of a partition column to the end."""
+    columns = [column.split()[0] for column in SCHEMAS[name].split(",")]
+    return rows if rows.columns == columns else rows.select(columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table. Stating its schema spares Spark a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    path = escape_glob(f"{data_dir}/{_entry_of(spark, data_dir, name)}")
+    return _in_schema_order(spark.read.schema(SCHEMAS[name]).parquet(path), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,5 +67,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """One table as a stream: the rows that it holds now, then those of files that are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    entry = _entry_of(spark, data_dir, name)
     # A file stream refuses the path of a single file but takes a pattern that matches it.
-    return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    pattern = f"{{{entry}}}" if entry.endswith(".parquet") else entry
+    return _in_schema_order(reader.parquet(f"{escape_glob(str(data_dir))}/{pattern}"), name)

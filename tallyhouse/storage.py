@@ -36,6 +36,7 @@ class Folder:
         given = self._make_path(str(path))
         self._files = given.getFileSystem(self._settings)
         self.path: str = self._files.makeQualified(given).toString()
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -51,6 +52,14 @@ class Folder:
         for match in self._files.globStatus(self._make_path(f"{escape_glob(self.path)}/{pattern}")) or []:
             yield match.getPath().toString().removeprefix(f"{self.path}/")
 
+    def names_in(self, subfolder: str, pattern: str) -> list[str]:
+        """The bare names of a subfolder's entries that match."""
+        return [name.rpartition("/")[2] for name in self.glob(f"{escape_glob(subfolder)}/{pattern}")]
+
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def list_files(self) -> list[FileInfo]:
         """The files directly in the folder."""
         return [
@@ -68,12 +77,24 @@ class Folder:
                 self._files, self._at(source), self._files, self._at(target), delete_source, overwrite, self._settings
             )
 
+    def make(self, name: str) -> None:
+        """Make a subfolder, unless it is there already."""
+        if not self.exists(name):
+            self._files.mkdirs(self._at(name))
+            self._made.add(name)
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a subfolder that this very object has made. Any other is left alone."""
+        if name in self._made:
+            self._files.delete(self._at(name), True)
+            self._made.remove(name)
+
     @contextmanager
     def temporary_subfolder(self, prefix: str) -> Iterator[str]:
         """Make a subfolder with a new, random name, give that name and remove the subfolder again afterwards."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
+        self.make(name)
         try:
             yield name
         finally:
-            self._files.delete(self._at(name), True)
+            self.remove_if_own(name)

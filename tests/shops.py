@@ -129,7 +129,7 @@ def odd_files(seed: int = 1) -> dict[str, list[str]]:
 
 
 def odd_shop(seed: int = 1) -> dict[str, list[tuple]]:
-    """All six tables, drawn from so few values that ties, repeated keys and boundary cases are everywhere."""
+    """All tables, drawn from so few values that ties, repeated keys and boundary cases are everywhere."""
     chance = random.Random(seed)
 
     def pick(*values):
@@ -170,6 +170,10 @@ def odd_shop(seed: int = 1) -> dict[str, list[tuple]]:
         "inventory": [(number, *stock_line()) for number in chance.sample(range(60), 60)],
         "inventory_history": counts + counts[::7],
         **archive(odd_files(seed)),
+        "purchase_terms": [
+            (number, pick(*range(1, 12)), pick(*[day.date() for day in days[1:12]]), pick(1, 2), pick(0.0, 0.1, 0.205), pick(-1, 0, 3, 30))
+            for number in chance.sample(range(90), 90)
+        ],
     }
 
 
@@ -185,6 +189,7 @@ def extreme_shop(seed: int = 2) -> dict[str, list[tuple]]:
         "stock_on_hand": {400: 2**40, -5: -(2**33)},
         "unit_price": prices,
         "price": prices,
+        "unit_cost": {0.205: 1e12},
         "order_status": {" completed": "", "Cancelled": "ÜBERFÄLLIG"},
         "category": {"toys": "", "Toys ": "\uffee", "Émaux": "\U0001fa81"},
         "warehouse_id": {"s": ""},
@@ -198,7 +203,7 @@ def extreme_shop(seed: int = 2) -> dict[str, list[tuple]]:
         return swaps.get(column, {}).get(value, value)
 
     shop = odd_shop(seed)
-    for table in ("order_history", "products", "inventory", "inventory_history"):
+    for table in ("order_history", "products", "inventory", "inventory_history", "purchase_terms"):
         columns = arrow_table(table, []).column_names
         shop[table] = [tuple(map(stretch, columns, row)) for row in shop[table]]
     return shop

@@ -58,6 +58,32 @@ def test_standing_reports_arrive_in_order_from_many_tasks(large_scale_spark, odd
     assert len(set(keys)) > 3 and keys == sorted(keys)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "exchanges"),
+    [
+        ("daily_revenue", 1, 7),
+        ("product_performance", 1, 4),
+        ("revenue_rollup", 1, 6),
+        ("stock_as_of_order", 1, 6),
+        ("net_revenue", 2, 5),
+        ("gross_margin", 1, 6),
+    ],
+)
+def test_scans_of_the_orders_and_shuffles_are_pinned(large_scale_spark, odd_dir, plan, name, scans, exchanges):
+    rows = QUERIES[name](large_scale_spark, odd_dir)
+    assert (plan(rows).count("order_history.parquet]"), plan(rows, "simple").count("Exchange ")) == (scans, exchanges)
+
+
+def test_the_rollup_expands_sums_and_not_orders(large_scale_spark, odd_dir, plan):
+    text = plan(QUERIES["revenue_rollup"](large_scale_spark, odd_dir), "simple")
+    assert re.search(r"Expand.*\n.*HashAggregate", text)
+
+
+def test_order_lines_are_shuffled_once_to_meet_their_stock(large_scale_spark, odd_dir, plan):
+    lines_side = plan(QUERIES["stock_as_of_order"](large_scale_spark, odd_dir), "simple").partition("FileScan")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", lines_side) == [("product_id", "_salt")]
+
+
 def test_date_bounds_and_file_names_reach_the_scan(spark, odd_dir, plan):
     assert "GreaterThanOrEqual(order_date,2025-09-25" in plan(QUERIES["stock_days_of_cover"](spark, odd_dir))
     one_day = open_days(LandingArchive(spark, odd_dir), [date(2025, 10, 23)])

@@ -113,16 +113,39 @@ def test_the_effects_of_a_revenue_bridge_lead_from_one_month_to_the_next(orders,
     )
 
 
-def test_erratic_demand_needs_safety_stock_and_steady_demand_does_not(spark, orders):
+def test_erratic_demand_needs_safety_stock_and_steady_demand_does_not(spark, orders, catalog):
     steady = [{"order_date": datetime(2025, 1, day), "qty": 5} for day in (3, 4, 5, 6)]
     sold = orders(*steady, {"product_id": 2, "qty": 20}, {"order_status": "pending", "qty": 7})
     inventory = frame(spark, "inventory", [(1, 1, "N", 20, None), (2, 2, "N", -3, None), (3, 3, "N", 0, None)])
+    terms = frame(spark, "purchase_terms", [])
     assert_rows(
-        fulfilment.reorder_plan(inventory, sold, MONDAY, cover_days=4, window_days=4),
-        [(1, 20, 7, 5.0, 0, 20, 7), (2, -3, 0, 5.0, 29, 49, 49)],
+        fulfilment.reorder_plan(catalog, inventory, sold, terms, MONDAY, review_days=1, usual_lead_days=3, window_days=4),
+        [(1, 20, 7, 5.0, 0, 20, 7, False, 4, None), (2, -3, 0, 5.0, 29, 49, 49, False, 4, None)],
     )
 
 
+def test_products_without_known_stock_are_reordered_for_their_suppliers_lead_time(spark, orders, catalog):
+    sold, inventory = orders({"qty": 2}, {"product_id": 2, "qty": 3}), frame(spark, "inventory", [(1, 2, "N", None, None)])
+    terms = [(1, 1, MONDAY, 70, 1.0, 3), (2, 1, MONDAY + timedelta(1), 71, 1.0, 90), (3, 2, MONDAY, 72, 1.0, -2)]
+    assert_rows(
+        fulfilment.reorder_plan(catalog, inventory, sold, frame(spark, "purchase_terms", terms), MONDAY, window_days=1),
+        [(1, 0, 0, 2.0, 0, 20, 20, False, 10, 70), (2, 0, 0, 3.0, 0, 63, 63, True, 21, 72)],
+    )
+
+
+def test_one_planted_hotspot_stands_out_among_a_hundred_thousand_equal_products(spark, catalog):
+    history = spark.range(2_000_000).selectExpr(
+        "id AS order_id",
+        "id % 100000 AS product_id",
+        "if(pmod(xxhash64(id), 10) < if(id % 100000 = 7, 9, 1), 'cancelled', 'completed') AS order_status",
+        "DATE '2025-01-06' AS file_day",
+        "id AS line_no",
+    )
+    report = products.cancellation_hotspots(history, catalog.limit(0))
+    assert report.count() == 100_000 and report.where("z_score >= 3").count() > 100
+    assert_rows(report.where("is_hotspot").select("product_id"), [(7,)])
+
+
 def test_transfers_move_as_much_as_they_can_without_crossing_the_threshold(spark, odd_dir):
     inventory = read_table(spark, odd_dir, "inventory")
     positions = fulfilment.stock_after_transfers(inventory, fulfilment.plan_transfers(inventory)).collect()
