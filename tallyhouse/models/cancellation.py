@@ -12,7 +12,7 @@ from tallyhouse.functions.orders import has_status, order_month
 from tallyhouse.models.logistic import fit_weights, probability
 from tallyhouse.operators.dedup import current_orders
 from tallyhouse.operators.enrich import with_category
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ class CancellationModel:
     @classmethod
     def train(cls, settled: DataFrame) -> "CancellationModel":
         """Learn from ``settled_orders``. An example sees the records of earlier months, never its own outcome."""
-        examples = settled.withColumn("month", order_month())
+        examples = dated = settled.withColumn("month", order_month())
         tallies = [F.count_if("cancelled").alias("cancelled"), F.count("*").alias("orders")]
         monthly = {key: materialize(examples.groupBy(key, "month").agg(*tallies)) for key in RECORDED}
         observed, orders = F.sum("cancelled"), F.sum("orders")
@@ -63,7 +63,7 @@ class CancellationModel:
         for key in RECORDED:
             earlier = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
             known_then = _record(key, observed.over(earlier), orders.over(earlier) * shop_rate)
-            examples = lookup(examples, monthly[key].select(key, "month", known_then), [key, "month"])
+            examples = salted_lookup(examples, monthly[key].select(key, "month", known_then), [key, "month"], sample=dated)
             records[key] = monthly[key].groupBy(key).agg(_record(key, observed, orders * shop_rate))
         return cls(fit_weights(examples, _features(), "cancelled"), records)
 
@@ -83,5 +83,5 @@ class CancellationModel:
         """Add the ``risk`` to orders with a category. Their status is not read, and any value may be null."""
         described = orders
         for key, records in self.records.items():
-            described = lookup(described, records, [key])
+            described = salted_lookup(described, records, [key], sample=orders)
         return described.select(*orders.columns, probability(self.weights, _features()).alias("risk"))

@@ -15,22 +15,23 @@ def _terms() -> Column:
     return F.array_union(words, pairs)
 
 
-def term_votes(examples: DataFrame) -> DataFrame:
+def term_votes(examples: DataFrame, min_votes: int = 1) -> DataFrame:
     """The model: the ``votes`` that each ``term`` casts for each ``category``.
 
     They are the squared share of the term's products that lie in the category, in whole thousandths.
     Squaring lets one telling word, such as "kettle", outweigh several brands and adjectives that occur
     everywhere. One is added to the term's products, so that a word seen once is not taken for certain.
+    Fewer than ``min_votes`` are taken for noise.
     """
     terms = examples.select("category", F.explode(_terms()).alias("term"))
     counts = materialize(terms.groupBy("term", "category").count())
     totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
     share = F.col("count") / (F.col("total") + 1)
     votes = F.floor(share * share * 1000)
-    return counts.join(totals, "term").where(votes > 0).select("term", "category", votes.alias("votes"))
+    return counts.join(totals, "term").where(votes >= min_votes).select("term", "category", votes.alias("votes"))
 
 
-def suggest_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
+def suggest_categories(examples: DataFrame, products: DataFrame, min_votes: int = 1) -> DataFrame:
     """Add a ``suggested_category`` to ``products``, one row per id, from the names and categories of ``examples``.
 
     A name without any known term gets the commonest category. The model stays a table, so the
@@ -41,7 +42,7 @@ def suggest_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
     commonest = examples.groupBy("category").agg(F.count("*").alias("votes")).agg(winner)
     terms = products.select("product_id", F.explode(_terms()).alias("term"))
     elected = (
-        salted_lookup(terms, materialize(term_votes(examples)), ["term"])
+        salted_lookup(terms, materialize(term_votes(examples, min_votes)), ["term"])
         .groupBy("product_id", "category")
         .agg(sum_or_zero("votes").alias("votes"))
         .groupBy("product_id")

@@ -1,6 +1,5 @@
 """Models of buyers: who is about to stay away, and which kinds of buyer there are."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
@@ -15,10 +14,6 @@ from tallyhouse.reports.cohorts import purchases
 from tallyhouse.reports.customers import buyer_profiles
 from tallyhouse.scratch import materialize
 
-# Buyers are pooled for clustering in cells of this many standard deviations, if they fill enough of them.
-CELL_WIDTH = 0.05
-MIN_CELLS = 1000
-
 
 def _as_seen_on(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
     """Each buyer's history up to ``day``, and whether they ``churned`` in the horizon after it."""
@@ -53,17 +48,6 @@ def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataF
     return buyers.select("user_id", "recency_days", "churned", probability(weights, features).alias("risk"))
 
 
-def _pooled(points: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """The mean and ``count`` of the points in each cell of a grid, so that k-means need not pass over all buyers.
-
-    A shop that fills few cells keeps its distinct points, lest pooling leave fewer of them than there are segments.
-    """
-    cells = points.groupBy([F.rint(F.col(axis) / CELL_WIDTH) for axis in axes])
-    means = cells.agg(*[F.avg(axis).alias(axis) for axis in axes], F.count("*").alias("count"))
-    pooled = materialize(means.select(*axes, "count"))
-    return pooled if pooled.count() >= MIN_CELLS else materialize(points.groupBy(*axes).count())
-
-
 def segments(orders: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
     """Cluster buyers with k-means on recency, log frequency and log spend, each scaled to variance 1.
 
@@ -77,7 +61,8 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
     points = buyers.withColumns({name: axis / (spreads[name] or 1.0) for name, axis in axes.items()})
     features = array_to_vector(F.array(*axes))
     k_means = KMeans(k=count, seed=seed, weightCol="count", initSteps=3, maxIter=100, tol=5e-3)
-    model = k_means.fit(_pooled(points, list(axes)).withColumn("features", features))
+    # Equal points are fitted once, with their number as the weight, so that a common one cannot be drawn for all centres.
+    model = k_means.fit(materialize(points.groupBy(*axes).count()).withColumn("features", features))
     clustered = model.transform(points.withColumn("features", features))
 
     by_spend = sorted(clustered.groupBy("prediction").avg("spend").collect(), key=lambda cluster: cluster[::-1])

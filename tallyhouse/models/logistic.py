@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.scratch import materialize
 
 INTERCEPT = "intercept"
-# Features are on a scale of about 1, such as logarithms and flags, and are learned from to this precision.
-FEATURE_STEP = 0.1
 
 
 def _number(feature: Column) -> Column:
@@ -21,16 +19,14 @@ def _number(feature: Column) -> Column:
 def fit_weights(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> dict[str, float]:
     """Learn the boolean column ``outcome``, and give the intercept and each feature's weight. Null counts as 0.
 
-    Examples that agree to ``FEATURE_STEP`` are pooled and weighted, so the fit reads them all only once and
-    iterates over a table that hardly grows with the shop. One blank example of each outcome is added as a
+    Every example takes part, with its features as they are. One blank example of each outcome is added as a
     prior, so that little or one-sided history gives a model and not an error.
     """
-    steps = [F.rint(_number(feature) / FEATURE_STEP).alias(name) for name, feature in features.items()]
+    values = [_number(feature).alias(name) for name, feature in features.items()]
     prior = examples.sparkSession.range(2, numPartitions=1).select(*[F.lit(0.0)] * len(features), "id")
-    pooled = examples.select(*steps, F.col(outcome).cast("double")).union(prior).groupBy(*features, outcome).count()
-    vector = array_to_vector(F.array(*[F.col(name) * FEATURE_STEP for name in features]))
+    distinct = examples.select(*values, F.col(outcome).cast("double")).union(prior).groupBy(*features, outcome).count()
     regression = LogisticRegression(labelCol=outcome, weightCol="count", regParam=1e-3, tol=1e-3)
-    model = regression.fit(materialize(pooled).withColumn("features", vector))
+    model = regression.fit(materialize(distinct).withColumn("features", array_to_vector(F.array(*features))))
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist(), strict=True))}
 
 

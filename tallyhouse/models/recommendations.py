@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero
 from tallyhouse.functions.orders import ordered_between
-from tallyhouse.operators.cooccurrence import Baskets
-from tallyhouse.operators.graphs import both_ways
-from tallyhouse.operators.joins import lookup, salted_lookup
+from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.operators.running import running_sums
 from tallyhouse.reports.baskets import checkout_baskets
 from tallyhouse.scratch import materialize
@@ -22,21 +20,6 @@ MIN_COMPANION_SHARE = 0.02
 COMPANION_WEIGHT = 0.5
 
 
-def companions(baskets: Baskets) -> DataFrame:
-    """The ``share`` that each ``companion`` has in the repeated pairings of a ``product_id``.
-
-    A product's shares sum to under 1, so the threshold leaves it fewer than fifty companions.
-    """
-    pairings = materialize(both_ways(baskets.frequent_pairs(2)).toDF("product_id", "companion", "count"))
-    totals = pairings.groupBy("product_id").agg(F.sum("count").alias("total"))
-    share = F.col("count") / (F.col("total") + PRIOR_PAIRINGS)
-    return (
-        lookup(pairings, totals, ["product_id"])
-        .where(share >= MIN_COMPANION_SHARE)
-        .select("product_id", "companion", share.alias("share"))
-    )
-
-
 def _popularity(bought: DataFrame) -> DataFrame:
     """Each product's share of recent buyers (``popularity``) and its ``place`` by that."""
     weights = bought.groupBy("product_id").agg(
@@ -61,12 +44,13 @@ def _best_places(buyers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     return behind_owned.union(buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(count)))))
 
 
-def recommend(orders: DataFrame, start: date, count: int = 10) -> DataFrame:
+def recommend(orders: DataFrame, start: date, count: int = 10, min_share: float = MIN_COMPANION_SHARE) -> DataFrame:
     """For each buyer, the ``count`` best products that they had not bought before ``start``.
 
     A product's score is its popularity plus its pull as a companion of the buyer's own products. Buyers
     are never paired with the whole catalog. A product without pull can be among the best only if it
     is among the ``count`` most popular that the buyer lacks, so scoring those gives the exact result.
+    A companion was bought with the product more than once, and in at least ``min_share`` of all its pairings.
     """
     baskets = checkout_baskets(orders.where(ordered_between(None, start - timedelta(days=1))))
     bought = materialize(
@@ -79,7 +63,9 @@ def recommend(orders: DataFrame, start: date, count: int = 10) -> DataFrame:
 
     # From here to the last join, a product goes by its place in popularity.
     places = popular.select("product_id", "place")
-    pulls = materialize(lookup(companions(baskets), places.toDF("companion", "place"), ["companion"]))
+    companions = baskets.companions(min_share, PRIOR_PAIRINGS).where(F.col("count") > 1)
+    companions = materialize(companions.selectExpr("a AS product_id", "b AS companion", "share"))
+    pulls = materialize(salted_lookup(companions, places.toDF("companion", "place"), ["companion"]))
     with_counts = salted_lookup(bought.drop("age"), buyers, ["user_id"])
     owned = materialize(salted_lookup(with_counts, places, ["product_id"], sample=bought))
 

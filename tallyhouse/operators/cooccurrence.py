@@ -7,13 +7,14 @@ set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). What remains of a wid
 tiles, so that no join key has more than about ``TILE`` rows on either side.
 """
 
+import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import both_ways
-from tallyhouse.operators.joins import broadcast_if_few, lookup
+from tallyhouse.operators.joins import broadcast_if_few, lookup, salted_lookup
 from tallyhouse.scratch import materialize
 
 TILE = 64
@@ -76,6 +77,61 @@ class Baskets:
         counts = candidates.union(probed.select("a", "b", F.lit(1)))
         return counts.groupBy("a", "b").agg(F.sum("count").alias("count")).where(F.col("count") >= min_shared)
 
+    def similar_pairs(self, min_shared: int, min_percent: int) -> DataFrame:
+        """The ``frequent_pairs`` whose shared baskets are also ``min_percent`` of those that hold either item.
+
+        That share is a support of each item's own, so a common item holds back more of its wide baskets. And items
+        of very different frequency cannot reach it, so they are never candidates.
+        """
+        if self.has_wide:
+            candidates, probed = self.similar_candidates(min_shared, min_percent)
+            pairs = candidates.union(probed.select("a", "b", F.lit(1))).groupBy("a", "b").agg(F.sum("count").alias("count"))
+        else:
+            pairs = self._narrow_pairs().groupBy("a", "b").count()
+        pairs = self._with_item_counts(materialize(pairs.where(F.col("count") >= min_shared)), self.item_counts)
+        return pairs.where(f"count * 100 >= (count_a + count_b - count) * {min_percent}").select("a", "b", "count")
+
+    def similar_candidates(self, min_shared: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
+        """The counted pairs that could still be similar with their held-back baskets, and their occurrences in those."""
+        members = salted_lookup(self.wide_items, self.item_counts, ["item"])
+        support = F.greatest(F.ceil(F.col("count") * min_percent / 100), F.lit(min_shared))
+        held, rest = self._hold_back(members, _MOST_HELD_BACK, support - 1)
+        comparable = f"a < b AND least(count_a, count_b) * 100 >= greatest(count_a, count_b) * {min_percent}"
+        paired = self._tiled_join(rest, rest, "count").where(comparable).drop("count_a", "count_b")
+        seen = materialize(self._narrow_pairs().unionByName(paired).groupBy("a", "b").count())
+
+        spare = held.groupBy("item").agg(F.count("*").alias("held"))
+        pairs = self._with_item_counts(seen, materialize(self.item_counts.join(spare, "item", "left").fillna(0, "held")))
+        # Both items hold back from the same end, so the one that holds back further has all the unseen baskets.
+        at_most = "least(count + greatest(held_a, held_b), count_a, count_b)"
+        possible = f"{at_most} >= {min_shared} AND {at_most} * (100 + {min_percent}) >= (count_a + count_b) * {min_percent}"
+        candidates = materialize(pairs.where(possible).select("a", "b", "count"))
+        return candidates, self._probe(candidates, held, rest)
+
+    def companions(self, min_share: float, prior: int = 0) -> DataFrame:
+        """Each item ``b`` with at least ``min_share`` of the pairings of an item ``a``: their ``count`` and ``share``.
+
+        An item has a pairing with every other item of each of its baskets, and ``prior`` more. A wide basket adds
+        more to these than it could add to any share. So the candidates, at most ``1 / min_share`` for an item, all
+        come from the narrow baskets, and wide ones are never paired, only probed.
+        """
+        if self._tile * min_share < 1:
+            return Baskets(self.items, math.ceil(1 / min_share) + 1).companions(min_share, prior)
+        links = both_ways(self.narrow_links)
+        pairings = links.selectExpr("a", "count AS pairings", "0 AS wide")
+        if self.has_wide:
+            pairings = pairings.union(self.wide_items.selectExpr("item", "size - 1", "1"))
+        totals = pairings.groupBy("a").agg((F.sum("pairings") + prior).alias("total"), F.sum("wide").alias("wide"))
+        found = salted_lookup(links, materialize(totals), ["a"]).where(F.expr("(count + wide) / total") >= min_share)
+        found = found.select("a", "b", "total", "count")
+        if self.has_wide:
+            found, members = materialize(found), self.wide_items.select("number", "item")
+            asked = salted_lookup(members.withColumnRenamed("item", "a"), found, ["a"], "inner")
+            confirmed = lookup(asked, members.withColumnRenamed("item", "b"), ["number", "b"], "left_semi")
+            found = found.union(confirmed.select("a", "b", "total", F.lit(1)))
+            found = found.groupBy("a", "b", "total").agg(F.sum("count").alias("count"))
+        return found.selectExpr("a", "b", "count", "count / total AS share").where(F.col("share") >= min_share)
+
     def occurrences(self, min_shared: int) -> DataFrame:
         """The keys, ``a`` and ``b``, with ``a < b``, for every basket of every pair that shares ``min_shared``.
 
@@ -89,21 +145,48 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """The number of distinct ``neighbours`` of each ``item`` that shares a basket with any.
 
-        An item's widest basket counts by its size. Only the neighbours outside it are listed.
+        Items that lie in the same wide baskets reach the same others through them, so each such group is worked
+        out once, for its ``leader``. A group's widest basket counts by its size, and only groups outside it are listed.
         """
-        listed = both_ways(self.narrow_links.drop("count"))
+        narrow = both_ways(self.narrow_links.drop("count"))
         if not self.has_wide:
-            return listed.groupBy("a").count().toDF("item", "neighbours")
-        held, rest = self._hold_back(1)
-        listed = listed.union(self._tiled_join(rest, self.wide_items).select("a", "b").where("a != b")).distinct()
-        with_widest = lookup(listed, held.withColumnRenamed("item", "a"), ["a"])
-        outside = lookup(with_widest, self.wide_items.withColumnRenamed("item", "b"), ["number", "b"], "left_anti")
-        return (
-            held.select("item", (F.col("size") - 1).alias("neighbours"))
-            .union(outside.select("a", F.lit(1)))
-            .groupBy("item")
-            .agg(F.sum("neighbours").alias("neighbours"))
-        )
+            return narrow.groupBy("a").count().toDF("item", "neighbours")
+        groups = self._groups_by_wide_baskets()
+        leaders = materialize(self.wide_items.join(groups.where("item = leader").drop("leader"), "item"))
+        widest, rest = self._hold_back(leaders, 1)
+
+        def outside_widest(pairs: DataFrame) -> DataFrame:
+            with_widest = lookup(pairs, widest.selectExpr("item AS a", "number"), ["a"])
+            return lookup(with_widest, leaders.selectExpr("number", "item AS b"), ["number", "b"], "left_anti")
+
+        met = self._tiled_join(rest, leaders, "members").select("a", "b", "members_b").distinct()
+        beyond = materialize(outside_widest(met))
+        reach = widest.selectExpr("item AS leader", "size - 1 AS neighbours").union(beyond.select("a", "members_b"))
+        through_wide = salted_lookup(groups, reach.groupBy("leader").agg(F.sum("neighbours").alias("neighbours")), ["leader"])
+
+        led = narrow = narrow.toDF("item", "other")
+        for own, leader in (("item", "a"), ("other", "b")):
+            led = salted_lookup(led, groups.select("item", "leader").toDF(own, leader), [own], sample=narrow)
+            led = led.withColumn(leader, F.coalesce(leader, own))
+        only_narrow = lookup(outside_widest(led), beyond.select("a", "b"), ["a", "b"], "left_anti")
+        counts = through_wide.select("item", "neighbours").union(only_narrow.select("item", F.lit(1)))
+        return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+
+    def _groups_by_wide_baskets(self) -> DataFrame:
+        """Each wide ``item`` with the ``leader`` and ``members`` of its group, which a 128-bit digest of baskets marks."""
+        digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "number")) for seed in (0, 1)])
+        signed = materialize(self.wide_items.groupBy("item").agg(digest.alias("digest")))
+        groups = signed.groupBy("digest").agg(F.min("item").alias("leader"), F.count("*").alias("members"))
+        return materialize(salted_lookup(signed, groups, ["digest"]).drop("digest"))
+
+    @staticmethod
+    def _with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+        """Add each of the items' ``counts`` to stored pairs twice, with the suffixes ``_a`` and ``_b``."""
+        described = pairs
+        for end in "ab":
+            own = counts.toDF(end, *[f"{name}_{end}" for name in counts.columns[1:]])
+            described = salted_lookup(described, own, [end], sample=pairs)
+        return described
 
     def _sizes(self) -> DataFrame:
         return self.items.groupBy(self.keys).agg(F.count("*").alias("size"))
@@ -131,27 +214,34 @@ class Baskets:
         held back by neither item.
         """
         held_count = min(min_shared - 1, self._census.wide, _MOST_HELD_BACK)
-        held, rest = self._hold_back(held_count)
+        held, rest = self._hold_back(self.wide_items, held_count)
         paired = self._narrow_pairs().unionByName(self._tiled_join(rest, rest).where("a < b"))
         candidates = materialize(_counted(paired, min_shared - held_count))
+        return paired, candidates, self._probe(candidates, held, rest)
+
+    def _probe(self, candidates: DataFrame, held: DataFrame, rest: DataFrame) -> DataFrame:
+        """The occurrences of candidate pairs in the baskets that either item held back."""
 
         def probe(holder: str, other: str, members: DataFrame) -> DataFrame:
             """The baskets that one item of a candidate held back and in which ``members`` has the other."""
-            asked = lookup(candidates, held.withColumnRenamed("item", holder), [holder], "inner")
+            asked = lookup(candidates.select("a", "b"), held.withColumnRenamed("item", holder), [holder], "inner")
             confirmed = lookup(asked, members.withColumnRenamed("item", other), ["number", other], "left_semi")
-            return confirmed.select(paired.columns)
+            return confirmed.select(*self.keys, "a", "b")
 
-        return paired, candidates, probe("a", "b", self.wide_items).unionByName(probe("b", "a", rest))
+        return probe("a", "b", self.wide_items).unionByName(probe("b", "a", rest))
 
-    def _hold_back(self, count: int) -> tuple[DataFrame, DataFrame]:
-        """Part the wide items into the rows of each item's ``count`` widest baskets, and the rest."""
+    @staticmethod
+    def _hold_back(members: DataFrame, count: int, own_count: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """Part wide items into the rows of each item's ``count``, or fewer ``own_count``, widest baskets, and the rest."""
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "number"))
-        held = materialize(self.wide_items.withColumn("place", place).where(F.col("place") <= count).drop("place"))
-        return held, materialize(lookup(self.wide_items, held, ["number", "item"], "left_anti"))
+        held = members.withColumn("place", place).where(F.col("place") <= count)
+        held = materialize((held if own_count is None else held.where(F.col("place") <= own_count)).drop("place"))
+        return held, materialize(lookup(members, held, ["number", "item"], "left_anti"))
 
-    def _tiled_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+    def _tiled_join(self, left: DataFrame, right: DataFrame, *carried: str) -> DataFrame:
         """Pair wide items within their basket, on a grid in which each two items meet in exactly one cell.
 
+        The ``carried`` columns of both come along, with the suffixes ``_a`` and ``_b``.
         The grid is sized by the items given, so a huge basket costs nothing if either side has none of it.
         """
 
@@ -162,6 +252,7 @@ class Baskets:
             return items.join(grids, "number").withColumns(
                 {
                     end: F.col("item"),
+                    **{f"{name}_{end}": F.col(name) for name in carried},
                     own: F.pmod(F.xxhash64("item"), F.col(f"{own}s")),
                     across: F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)),
                 }
@@ -169,6 +260,7 @@ class Baskets:
 
         grids = materialize(tiles(left, "rows").join(tiles(right, "columns"), "number"))
         grids, cell = broadcast_if_few(grids, self._census.wide), ["number", "row", "column"]
+        extras = {end: [f"{name}_{end}" for name in carried] for end in "ab"}
         # Spark would broadcast a side by its size before the copying for each tile, which may be far too large.
-        columns = placed(right, "b", "column", "row").select(*cell, "b").hint("merge")
-        return placed(left, "a", "row", "column").join(columns, cell).select(*self.keys, "a", "b")
+        columns = placed(right, "b", "column", "row").select(*cell, "b", *extras["b"]).hint("merge")
+        return placed(left, "a", "row", "column").join(columns, cell).select(*self.keys, "a", "b", *extras["a"], *extras["b"])

@@ -1,16 +1,17 @@
 """Connected components and PageRank of undirected graphs, as loops of joins and aggregates.
 
-Edges are rows of ``a`` and ``b``. A hub's edges never have to fit one task. Each pass of a loop ends in a
+Edges are rows of ``a`` and ``b``. A hub's edges never have to fit one task. Each pass of a loop, or every few, ends in a
 scratch table, which cuts its lineage and outlives the executors.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.scratch import materialize
 
 EDGES_PER_PART = 20_000
@@ -37,8 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ends = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("node")) for end in "ab"]
         merged = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ends))["node"].alias("into")))
+        stored = edges
         for end in "ab":
-            edges = lookup(edges, merged.toDF(end, "into"), [end], "inner").drop(end).withColumnRenamed("into", end)
+            edges = salted_lookup(edges, merged.toDF(end, "into"), [end], "inner", sample=stored)
+            edges = edges.drop(end).withColumnRenamed("into", end)
         edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
         merges.append(merged)
 
@@ -71,16 +74,30 @@ def pagerank(
     parts = F.ceil(F.count("*") / edges_per_part)
     nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("strength"), parts.alias("parts")))
 
-    parted = lookup(edges, nodes, ["node"]).selectExpr("node", "pmod(xxhash64(b), parts) AS part", "b", "weight")
+    # A loop without weight takes each node's own row through the same join and aggregate as its links.
+    links = [edges.select("node", "b", "weight"), nodes.selectExpr("node", "node AS b", "0 AS weight", "true AS is_own")]
+    receivers, targets = None, ["b"]
+    if cliques is not None:
+        # A member sends its flow to the clique, which passes its sum on to all members, less what each has sent.
+        links.append(cliques.selectExpr("node", "clique", "1 AS weight"))
+        links.append(cliques.groupBy("node").count().selectExpr("node", "node AS b", "-count AS weight"))
+        receivers = _stacked([nodes.selectExpr("node AS b", "node"), cliques.select("clique", "node")])
+        targets.append("clique")
+    parted = salted_lookup(_stacked(links), nodes.drop("strength"), ["node"])
+    parted = parted.withColumn("part", F.pmod(F.xxhash64(*targets), "parts")).drop("parts")
     parted = parted.repartition("node", "part").sortWithinPartitions("node", "part").persist()
     try:
-        return _converge(nodes, parted, cliques, damping, tolerance)
+        return _converge(nodes, parted, receivers, damping, tolerance)
     finally:
         parted.unpersist()
 
 
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def _converge(
-    nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None, damping: float, tolerance: float
+    nodes: DataFrame, edges: DataFrame, receivers: DataFrame | None, damping: float, tolerance: float
 ) -> DataFrame:
     """Walk until the scores are provably within the tolerance.
 
@@ -103,22 +120,29 @@ def _converge(
     for _ in range(_MAX_CHECKS):
         for weight in islice(weights, _STEPS_PER_CHECK):
             advanced = {"score": previous + weight * (walked - previous), "previous": F.col("score")}
-            scores = materialize(_walk(scores.drop("mass"), edges, cliques).withColumns(advanced))
+            scores = _walk(scores.drop("mass"), edges, receivers).withColumns(advanced)
+        scores = materialize(scores)
         if scores.agg(error_bound).first()[0] < tolerance:
             return scores.select("node", walked.alias("score"))
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _walk(scores: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
-    """Add the ``mass`` that reaches each node if every ``score`` moves one step along the links."""
-    flows = scores.selectExpr("node", "parts", "score / strength AS flow")
-    per_part = flows.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "flow")
-    arrivals = edges.join(per_part, ["node", "part"]).selectExpr("b AS node", "flow * weight AS mass")
-    if cliques is not None:
-        members = lookup(cliques, flows, ["node"])
-        pools = members.groupBy("clique").agg(F.sum("flow").alias("pool"))
-        arrivals = arrivals.union(lookup(members, pools, ["clique"]).selectExpr("node", "pool - flow"))
-    return scores.join(arrivals.groupBy("node").agg(F.sum("mass").alias("mass")), "node")
+def _walk(scores: DataFrame, edges: DataFrame, receivers: DataFrame | None) -> DataFrame:
+    """Add the ``mass`` that reaches each node if every ``score`` moves one step along the links.
+
+    The scores are read only once, so several steps chain into one plan that grows no faster than their number.
+    """
+    own = [name for name in scores.columns if name != "node"]
+    sums = [F.sum("mass").alias("mass"), *[F.max(name).alias(name) for name in own]]
+    per_part = scores.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").hint("merge")
+    targets = ["b"] if receivers is None else ["b", "clique"]
+    sent = edges.join(per_part, ["node", "part"], "left").selectExpr(
+        *targets, "score / strength * weight AS mass", *[f"if(is_own, {name}, NULL) AS {name}" for name in own]
+    )
+    arrived = sent.groupBy(targets).agg(*sums)
+    if receivers is None:
+        return arrived.withColumnRenamed("b", "node")
+    return lookup(receivers, arrived.hint("merge"), targets).groupBy("node").agg(*sums)
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

@@ -23,9 +23,10 @@ def checkout_baskets(orders: DataFrame, tile: int = TILE) -> Baskets:
 
 def bought_together(baskets: Baskets, min_shared: int = 2) -> DataFrame:
     """Pairs of products that share at least ``min_shared`` baskets, with confidence and lift."""
-    pairs = baskets.frequent_pairs(min_shared).toDF("product_a", "product_b", "shared_baskets")
+    pairs = stored = materialize(baskets.frequent_pairs(min_shared).toDF("product_a", "product_b", "shared_baskets"))
     for side in "ab":
-        pairs = lookup(pairs, baskets.item_counts.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
+        counts = baskets.item_counts.toDF(f"product_{side}", f"baskets_{side}")
+        pairs = salted_lookup(pairs, counts, [f"product_{side}"], sample=stored)
     confidence = F.col("shared_baskets") / F.col("baskets_a")
     return pairs.withColumns({"confidence": confidence, "lift": confidence * baskets.count / F.col("baskets_b")})
 
@@ -35,10 +36,7 @@ def product_families(baskets: Baskets, min_shared: int = 2, min_percent: int = 5
 
     Two products are linked if they share ``min_shared`` baskets and ``min_percent`` of those holding either.
     """
-    shared = F.col("shared_baskets")
-    either = F.col("baskets_a") + F.col("baskets_b") - shared
-    links = bought_together(baskets, min_shared).where(shared * 100 >= either * min_percent)
-    members = connected_components(links.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")))
+    members = connected_components(baskets.similar_pairs(min_shared, min_percent))
     families = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     linked = lookup(members, families, ["component"]).withColumnRenamed("node", "item")
     return baskets.item_counts.join(linked, "item", "left").select(

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from tallyhouse.models.customers import segments
@@ -32,6 +33,11 @@ def test_known_weights_are_recovered_from_many_examples_that_are_alike(spark):
     assert weights == pytest.approx({"intercept": -2, "x": 0.5}, abs=0.03)
 
 
+def test_differences_in_a_feature_count_however_small_they_are(spark):
+    examples = spark.range(20_000).selectExpr("id % 2 / 100 AS x", "rand(1) < if(id % 2 = 1, 0.73, 0.5) AS outcome")
+    assert fit_weights(examples, {"x": F.col("x")}, "outcome")["x"] == pytest.approx(100, rel=0.1)
+
+
 def test_cancellation_risk_ranks_orders_at_least_as_well_as_their_value(spark, shop_dir):
     lines = order_lines(shop_dir, "order_id", completed_only=False).sort_values(["file_day", "line_no"])
     latest = lines.drop_duplicates("order_id", keep="last").set_index("order_id")
@@ -79,6 +85,14 @@ def test_five_kinds_of_buyer_give_five_segments_however_close_or_rare(spark):
     assert_rows(found, list(enumerate(sorted(set(spends)), start=1)))
 
 
+def test_segments_are_fitted_on_the_real_points_also_when_there_are_many(spark, shop_dir, monkeypatch):
+    fitted, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda k_means, points: fitted.append(points.count()) or fit(k_means, points))
+    found = run(spark, "customer_segments", shop_dir)
+    points = found.assign(spend=found.spend.clip(lower=0).round(6)).drop_duplicates(["recency_days", "order_days", "spend"])
+    assert fitted[0] >= len(points) > 1000
+
+
 def test_the_demand_forecast_beats_repeating_the_last_week(spark, shop_dir):
     lines = order_lines(shop_dir, "product_id", "order_date").query("qty > 0")
     week = (lines.order_date - pd.Timestamp("2025-09-01")).dt.days // 7

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import graphs
+from tallyhouse.operators.as_of import entry_on, timelines
 from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.dedup import first_per_key, last_per_key
 from tallyhouse.operators.graphs import both_ways, connected_components, pagerank
@@ -127,11 +129,23 @@ def test_components_follow_long_chains_and_hubs(spark, chance):
     assert sorted(members.values(), key=min) == [{-1, -2}, set(chain), set(range(1000, 1100))]
 
 
-def test_a_hub_that_is_cut_into_parts_keeps_its_pagerank(large_scale_spark):
+def test_the_entry_of_a_day_is_the_last_one_not_after_it(spark):
+    values = frame(spark, "key bigint, day bigint", [(key, 2 * day) for key in range(10) for day in range(key)])
+    asked = [(key, day) for key in range(10) for day in (None, *range(-1, 18))]
+    found = frame(spark, "key bigint, asked bigint", asked).join(timelines(values, "key"), "key", "left")
+    expected = [(key, day, None if day in (None, -1) or not key else 2 * min(day // 2, key - 1)) for key, day in asked]
+    assert_rows(found.select("key", "asked", entry_on("asked")["day"]), expected)
+
+
+def test_a_hub_that_is_cut_into_parts_keeps_its_pagerank_and_steps_are_stored_by_eights(large_scale_spark, monkeypatch):
+    calls, walk, store = [], graphs._walk, graphs.materialize
+    monkeypatch.setattr(graphs, "_walk", lambda *step: calls.append("walk") or walk(*step))
+    monkeypatch.setattr(graphs, "materialize", lambda rows: calls.append("store") or store(rows))
     star = both_ways(large_scale_spark.range(1, 100).selectExpr("0L AS a", "id AS b", "1 AS weight"))
     hub = (0.85 + 0.15 / 100) / 1.85
     expected = {0: hub} | dict.fromkeys(range(1, 100), (1 - hub) / 99)
     assert dict(pagerank(star, edges_per_part=10).collect()) == pytest.approx(expected, rel=1e-3)
+    assert calls.count("walk") == 8 * (calls.count("store") - 1)
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 4])
@@ -141,6 +155,38 @@ def test_pairs_are_exact_when_wide_baskets_are_held_back(spark, basket_contents,
     assert_rows(found, [(*pair, count) for pair, count in shared.items() if count >= min_shared])
 
 
+@pytest.fixture
+def overlapping_contents(chance) -> list[list[int]]:
+    """Forty wide baskets in which a few items are far more common than the rest, and many small ones."""
+    sizes = [60] * 40 + [2, 3] * 200
+    return [sorted({int(150 * chance.random() ** 3) for _ in range(size)}) for size in sizes] + [[140, 141]] * 60
+
+
+def test_similar_pairs_are_exact_with_far_fewer_candidates_than_pairs(large_scale_spark, overlapping_contents):
+    counts = Counter(item for basket in overlapping_contents for item in basket)
+    shared = Counter(pair for basket in overlapping_contents for pair in combinations(basket, 2))
+    expected = [(a, b, n) for (a, b), n in shared.items() if n >= 2 and 100 * n >= 30 * (counts[a] + counts[b] - n)]
+    baskets = as_baskets(large_scale_spark, overlapping_contents, tile=16)
+    assert_rows(baskets.similar_pairs(2, 30), expected)
+    assert 0 < len(expected) <= baskets.similar_candidates(2, 30)[0].count() < sum(n >= 2 for n in shared.values()) * 0.7
+
+
+def test_companions_are_exact_although_wide_baskets_are_never_paired(spark, overlapping_contents, monkeypatch):
+    shared = Counter(pair for basket in overlapping_contents for pair in permutations(basket, 2))
+    totals = Counter(a for a, _ in shared.elements())
+    expected = [(a, b, n, n / (totals[a] + 5)) for (a, b), n in shared.items() if n / (totals[a] + 5) >= 0.04]
+    monkeypatch.delattr(Baskets, "_tiled_join")
+    assert_rows(as_baskets(spark, overlapping_contents, tile=16).companions(0.04, prior=5), expected)
+    assert expected
+
+
+def test_items_in_the_same_wide_baskets_have_their_neighbours_counted_once(spark):
+    size = 30_000
+    contents = [list(range(start, start + size)) for start in (0, 0, size // 2, size)] + [[0, 2 * size - 1], [0, 1]]
+    neighbours = as_baskets(spark, contents, tile=64).neighbour_counts().groupBy("neighbours").count()
+    assert_rows(neighbours, [(size - 1, size - 2), (size, 2), (size * 3 // 2 - 1, size)])
+
+
 def test_a_huge_basket_is_neither_paired_with_itself_nor_copied_for_each_tile(spark):
     size, wide = 400_000, list(range(-10, 70))
     baskets = as_baskets(spark, [list(range(size)), wide, [100, 101], [101, size]], tile=64)
