@@ -60,8 +60,9 @@ class AppendTable(_Versioned):
 class KeyedTable(_Versioned):
     """A table with one row per key, which takes inserts, updates and deletes.
 
-    A merge writes only the rows that change. After ``max_changes`` merges the next one writes a full
-    snapshot, which keeps reads cheap. Steps before the last but one snapshot are no longer read.
+    A merge writes only the rows that change. After ``max_changes`` merges the next one folds them into one step,
+    which keeps reads cheap. Only once they have grown to half the last snapshot's size is a new one written, so
+    the cost of rewriting follows the amount of change and not the number of merges.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
@@ -74,10 +75,7 @@ class KeyedTable(_Versioned):
         snapshot, changes = self._live_steps(before)
         if not changes:
             return self._read(snapshot)
-        changed = self._read(changes, _CHANGE_COLUMNS)
-        if len(changes) > 1:
-            changed = last_per_key(changed, self.keys, "_version")
-        return self._apply(self._read(snapshot), changed)
+        return self._apply(self._read(snapshot), self._latest(changes))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -94,9 +92,13 @@ class KeyedTable(_Versioned):
             changes = changes.withColumn(DELETED, F.lit(False))
         step = self._write("changes", version, changes.withColumn("_version", F.lit(version).cast("bigint")))
         stored = self._read([step], _CHANGE_COLUMNS)
-        _, earlier_changes = self._live_steps(before=version)
+        snapshot, earlier_changes = self._live_steps(before=version)
         if len(earlier_changes) >= self._max_changes:
-            self.replace(self._apply(self.read(before=version), stored), version)
+            pending = [*earlier_changes, step]
+            if 2 * self._read(pending).count() >= self._read(snapshot).count():
+                self.replace(self._apply(self._read(snapshot), self._latest(pending)), version)
+            else:
+                self._write("folded", version, self._latest(pending))
         return stored
 
     def next_version(self) -> int:
@@ -106,8 +108,14 @@ class KeyedTable(_Versioned):
         """The latest snapshot, if there is one, and the changes after it."""
         snapshots = self._steps("snapshot", before)
         latest = max(snapshots, default=-1)
-        changes = [folder for version, folder in self._steps("changes", before).items() if version > latest]
-        return [snapshots[latest]] if snapshots else [], changes
+        folds = {version: folder for version, folder in self._steps("folded", before).items() if version > latest}
+        since = max(folds, default=latest)
+        changes = [folder for version, folder in self._steps("changes", before).items() if version > since]
+        return [snapshots[latest]] if snapshots else [], [folds[since], *changes] if folds else changes
+
+    def _latest(self, changes: Sequence[str]) -> DataFrame:
+        changed = self._read(changes, _CHANGE_COLUMNS)
+        return last_per_key(changed, self.keys, "_version") if len(changes) > 1 else changed
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")

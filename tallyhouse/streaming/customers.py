@@ -1,124 +1,25 @@
-"""Streams that follow customers, where one late order can change what was concluded before."""
+"""Cohort retention as a stream, where one late order can move a buyer to another cohort."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.common import present
-from tallyhouse.functions.orders import order_day
-from tallyhouse.operators.joins import lookup, salted_lookup
-from tallyhouse.reports.cohorts import active_months, cohort_cells, purchases, retention_table
-from tallyhouse.scratch import materialize
-from tallyhouse.sinks.versioned import DELETED
-from tallyhouse.streaming.days import DayRanges
+from tallyhouse.functions.orders import order_month
+from tallyhouse.reports.cohorts import cohort_cells, purchases, retention_table
 from tallyhouse.streaming.job import StreamJob
 
-_BOUNDS = ("session_start", "session_end")
-# Any further users with endless sessions are chosen by day like the others, which is slower but as exact.
-_MAX_NAMED_USERS = 100
-
-
-class ShoppingSessions(StreamJob):
-    """Each user's orders, grouped into sessions that end after a pause of more than ``gap_minutes``.
-
-    Time is cut into slots as long as the gap, so the orders of one slot always share a session. Only
-    each slot's first and last time take part in finding sessions, which bounds even the guest account
-    by the calendar. A late order extends or merges the stored sessions next to it, and only those are
-    counted again.
-    """
-
-    def __init__(self, orders: DataFrame, folder: str, gap_minutes: int = 30):
-        super().__init__(orders.sparkSession, folder)
-        self._orders = orders
-        self._gap_minutes = gap_minutes
-        self._placed = self._append_table("orders", "user_id bigint, order_date timestamp_ntz, order_id bigint")
-        self._sessions = self._keyed_table(
-            "sessions",
-            "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, checkouts bigint, "
-            "order_count bigint",
-            ["user_id", "session_start"],
-        )
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        placed = self._orders.where(present("user_id", "order_date")).select("user_id", "order_date", "order_id")
-        return {"sessions": self._each_batch(placed, self._apply)}
-
-    def _slot(self, time: str) -> Column:
-        seconds = (F.col(time) - F.expr("timestamp_ntz '0001-01-01'")).cast("bigint")
-        return F.floor(seconds / (60 * self._gap_minutes))
-
-    def _touched_sessions(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The start and end of the sessions that new orders fall into, once merged with the stored ones."""
-        slots = arrived.groupBy("user_id", self._slot("order_date")).agg(
-            F.min("order_date").alias("start"), F.max("order_date").alias("end")
-        )
-        spans = slots.select("user_id", "start", "end", F.lit(True).alias("is_new")).union(
-            stored.select("user_id", "session_start", "session_end", F.lit(False))
-        )
-        in_order = Window.partitionBy("user_id").orderBy("start")
-        reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("start") <= reach + F.expr(f"interval {self._gap_minutes} minutes")
-        return (
-            spans.withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
-            .withColumn("session_start", F.max("opening").over(in_order))
-            .groupBy("user_id", "session_start")
-            .agg(F.max("end").alias("session_end"), F.bool_or("is_new").alias("touched"))
-            .where("touched")
-            .drop("touched")
-        )
-
-    def _orders_around(self, sessions: DataFrame) -> DataFrame:
-        """The stored orders that may lie in the sessions, chosen by a filter that reaches the scan.
-
-        A guest account never pauses, so its session spans the whole history. Such users are chosen by id,
-        lest everybody else's orders of all those days be shuffled too.
-        """
-        endless = sessions.where(F.datediff("session_end", "session_start") > 1).select("user_id").distinct()
-        is_endless = F.col("user_id").isin([user for (user,) in endless.take(_MAX_NAMED_USERS)])
-        days = DayRanges.covering(sessions.where(~is_endless), F.explode(F.sequence(*map(F.to_date, _BOUNDS))))
-        return self._placed.read().where(is_endless | days.contain("order_date"))
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._placed.append(batch, batch_id)
-        margin = self._gap_minutes // (24 * 60) + 1
-        near = DayRanges.covering(arrived, order_day()).widened(margin, margin)
-        stored = self._sessions.read(before=batch_id).where(near.overlap("session_start", "session_end"))
-        touched = materialize(self._touched_sessions(arrived, stored))
-        slots = touched.withColumn("slot", F.explode(F.sequence(*map(self._slot, _BOUNDS))))
-
-        orders = self._orders_around(touched).withColumn("slot", self._slot("order_date"))
-        sessions = (
-            salted_lookup(orders, slots, ["user_id", "slot"], "inner")
-            .groupBy("user_id", *_BOUNDS)
-            .agg(F.count_distinct("order_date").alias("checkouts"), F.count_distinct("order_id").alias("order_count"))
-        )
-        old_starts = stored.select("user_id", F.col("session_start").alias("old_start"))
-        absorbed = (
-            lookup(old_starts.withColumn("slot", self._slot("old_start")), slots, ["user_id", "slot"], "inner")
-            .where("old_start != session_start")
-            .select("user_id", F.col("old_start").alias("session_start"), F.lit(True).alias(DELETED))
-        )
-        changes = sessions.withColumn(DELETED, F.lit(False)).unionByName(absorbed, allowMissingColumns=True)
-        self._sessions.merge(changes, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._sessions.read()
-
 
 class CohortRetention(StreamJob):
     """The retention table of buyers.
 
-    Each buyer's active months are stored. When a micro-batch adds to them, the buyer is taken out of
-    the cells that the old months counted in and put into those of the new, so an earlier purchase moves
-    them to another cohort without anybody else being counted again.
+    Each buyer's active months are kept in the stream's state, which passes on only the buyers who gain one. Such
+    a buyer is taken out of the cells that the old months counted in and put into those of the new, so an earlier
+    purchase moves them to another cohort without anybody else being read.
     """
 
     def __init__(self, orders: DataFrame, folder: str):
         super().__init__(orders.sparkSession, folder)
         self._orders = orders
-        self._buyers = self._keyed_table(
-            "buyers", "user_id bigint, months array<date>, months_before array<date>", ["user_id"]
-        )
         self._retention = self._keyed_table(
             "retention",
             "cohort_month string, order_month string, user_count bigint, cohort_size bigint, retention_rate double",
@@ -126,20 +27,22 @@ class CohortRetention(StreamJob):
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        bought = purchases(self._orders).select("user_id", "order_date")
-        return {"retention": self._each_batch(bought, self._apply)}
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._buyers.read(before=batch_id).select("user_id", F.col("months").alias("months_before"))
-        before = F.coalesce("months_before", F.array())
-        changed = self._buyers.merge(
-            active_months(batch)
-            .join(known, "user_id", "left")
-            .withColumn("months", F.array_union(before, "months"))
-            .where(F.size("months") > F.size(before)),
-            batch_id,
-        )
-        moves = changed.select(F.lit(1).alias("user_count"), "months").union(changed.select(F.lit(-1), "months_before"))
+        # In a stream, the current time is that of the micro-batch, and is the same again when the batch is replayed.
+        this_batch = F.current_timestamp()
+        earlier = F.filter("months", lambda month: month["seen_at"] != this_batch)
+        changed = (
+            purchases(self._orders)
+            .select("user_id", order_month().alias("month"))
+            .dropDuplicates()
+            .withColumn("seen_at", this_batch)
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("month", "seen_at")).alias("months"))
+            .select(earlier["month"].alias("before"), F.col("months.month").alias("after"))
+        )
+        return {"retention": self._each_batch(changed, self._apply)}
+
+    def _apply(self, changed: DataFrame, batch_id: int) -> None:
+        moves = changed.selectExpr("stack(2, 1, after, -1, before) AS (user_count, months)")
         stored = self._retention.read(before=batch_id).select(
             "user_count", F.to_date("cohort_month").alias("cohort"), F.to_date("order_month").alias("month")
         )

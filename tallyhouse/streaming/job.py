@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.scratch import scratch_space
 from tallyhouse.sinks.versioned import AppendTable, KeyedTable
+from tallyhouse.streaming.day_log import DayLog, KeyedDayLog
 
 # State that no watermark trims outgrows the heap, so it is kept on disk and checkpointed by its changes.
 STATE_SETTINGS = {
@@ -86,3 +87,9 @@ class StreamJob(ABC):
 
     def _keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
+    def _day_log(self, name: str, schema: str, day: str = "day") -> DayLog:
+        return DayLog(self.spark, f"{self.folder}/{name}", schema, day)
+
+    def _keyed_day_log(self, name: str, schema: str, keys: Sequence[str], day: str = "day") -> KeyedDayLog:
+        return KeyedDayLog(self.spark, f"{self.folder}/{name}", schema, keys, day)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.landing import LandingArchive
 from tallyhouse.sources.tables import read_table, stream_table
-from tallyhouse.streaming.customers import CohortRetention, ShoppingSessions
+from tallyhouse.streaming.customers import CohortRetention
 from tallyhouse.streaming.ingest import OrderIngest
 from tallyhouse.streaming.orders import OrderVersions, OverdueOrders
 from tallyhouse.streaming.sales import DailySummaries, TrendingProducts
+from tallyhouse.streaming.sessions import ShoppingSessions
 from tallyhouse.streaming.stock import OrdersAtRisk, StockBoard
 
 

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.common import present
 from tallyhouse.functions.orders import is_completed, order_day
+from tallyhouse.parallel import meanwhile
 from tallyhouse.reports.summary import SUMMARY_SCHEMA, TOTALS_SCHEMA, add_up, category_totals, summarise
+from tallyhouse.scratch import materialize
 from tallyhouse.streaming.days import DayRanges
 from tallyhouse.streaming.job import StreamJob
 
@@ -56,11 +58,12 @@ class TrendingProducts(StreamJob):
         self._top = top
         self._reach = window_days - 1
         self._is_late = F.datediff("file_day", order_day()) > max_delay_days
-        self._units = self._append_table("daily_units", "day date, product_id bigint, units bigint")
-        self._leaders = self._keyed_table(
+        self._units = self._day_log("daily_units", "day date, product_id bigint, units bigint")
+        self._leaders = self._keyed_day_log(
             "leaders",
             "window_start date, units_rank int, product_id bigint, units bigint",
             ["window_start", "units_rank"],
+            day="window_start",
         )
         self.too_late = self._append_table("too_late", orders.schema.toDDL())
 
@@ -73,13 +76,13 @@ class TrendingProducts(StreamJob):
         }
 
     def _apply(self, sales: DataFrame, batch_id: int) -> None:
-        daily = sales.groupBy("day", "product_id").agg(F.sum("qty").alias("units")).sortWithinPartitions("day")
-        starts = DayRanges.covering(self._units.append(daily, batch_id), F.col("day")).widened(before=self._reach)
+        daily = materialize(sales.groupBy("day", "product_id").agg(F.sum("qty").alias("units")))
+        starts = DayRanges.covering(daily, F.col("day")).widened(before=self._reach)
         # Spark keeps only each task's best rows per window before it shuffles for this ranking.
         rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("units"), "product_id"))
         leaders = (
-            self._units.read()
-            .where(starts.widened(after=self._reach).contain("day"))
+            self._units.read(starts.widened(after=self._reach), before=batch_id)
+            .unionByName(daily)
             # A product has one row per day and batch. Gathering those spares shuffling each once per window.
             .repartition("product_id")
             .withColumn("window_start", F.explode(F.sequence(F.date_sub("day", self._reach), "day")))
@@ -89,7 +92,8 @@ class TrendingProducts(StreamJob):
             .withColumn("units_rank", rank)
             .where(F.col("units_rank") <= self._top)
         )
-        self._leaders.merge(leaders, batch_id)
+        with meanwhile(self.spark, lambda: self._units.append(daily, batch_id)):
+            self._leaders.append(leaders, batch_id)
 
     def read(self) -> DataFrame:
         return self._leaders.read()

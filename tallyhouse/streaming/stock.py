@@ -1,5 +1,7 @@
 """Streams over stock counts: the live alert board, and orders placed just after a critical count."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +11,8 @@ from tallyhouse.functions.orders import order_day
 from tallyhouse.functions.stock import CRITICAL_STOCK, RESTOCK_THRESHOLD, stock_status
 from tallyhouse.operators.dedup import catalog_entries
 from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.parallel import side_by_side
+from tallyhouse.scratch import materialize
 from tallyhouse.sinks.versioned import DELETED
 from tallyhouse.streaming.days import DayRanges
 from tallyhouse.streaming.job import StreamJob
@@ -60,7 +64,7 @@ class OrdersAtRisk(StreamJob):
     """Orders placed on the day of a critical count of their product, or up to ``days_after`` later.
 
     Either side may arrive first, by any margin. A stream-stream join without a watermark would hold
-    every order in state for good, so both sides are stored in Parquet instead. A micro-batch joins
+    every order in state for good, so both sides are stored by day instead. A micro-batch joins
     its new rows with the few days of the other side that they can match.
     """
 
@@ -69,12 +73,11 @@ class OrdersAtRisk(StreamJob):
         self._orders = orders
         self._counts = counts
         self._days_after = days_after
-        self._placed = self._append_table("orders", "order_id bigint, product_id bigint, day date")
+        self._placed = self._day_log("orders", "order_id bigint, product_id bigint, day date")
         count_columns = "product_id bigint, warehouse_id string, counted_on date, lowest_stock bigint"
-        self._critical = self._append_table("critical_counts", count_columns)
-        self._matches = self._keyed_table(
-            "matches", f"order_id bigint, {count_columns}", ["order_id", "product_id", "warehouse_id", "counted_on"]
-        )
+        self._critical = self._day_log("critical_counts", count_columns, day="counted_on")
+        match_keys = ["order_id", "product_id", "warehouse_id", "counted_on"]
+        self._matches = self._keyed_day_log("matches", f"order_id bigint, {count_columns}", match_keys, day="counted_on")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         placed = self._orders.where(present("order_id", "product_id", "order_date")).select(
@@ -87,20 +90,21 @@ class OrdersAtRisk(StreamJob):
         return {"matches": self._each_batch(placed.unionByName(critical, allowMissingColumns=True), self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        placed = batch.where(present("order_id")).select("order_id", "product_id", "day")
-        critical = batch.where(~present("order_id")).drop("order_id", "day")
-        new_orders, new_counts = self._placed.append(placed, batch_id), self._critical.append(critical, batch_id)
+        batch = materialize(batch)
+        new_orders = batch.where(present("order_id")).select("order_id", "product_id", "day")
+        new_counts = batch.where(~present("order_id")).drop("order_id", "day")
         order_days = DayRanges.covering(new_orders, F.col("day"))
         count_days = DayRanges.covering(new_counts, F.col("counted_on"))
 
-        counts = self._critical.read()
-        near_new_orders = counts.where(order_days.widened(before=self._days_after).contain("counted_on"))
-        recounted = counts.where(count_days.contain("counted_on")).join(
-            new_counts, ["product_id", "warehouse_id", "counted_on"], "left_semi"
-        )
-        old_orders = self._placed.read(before=batch_id).where(count_days.widened(after=self._days_after).contain("day"))
+        def counts_on(days: DayRanges) -> DataFrame:
+            return self._critical.read(days, before=batch_id).unionByName(new_counts)
+
+        near_new_orders = counts_on(order_days.widened(before=self._days_after))
+        recounted = counts_on(count_days).join(new_counts, ["product_id", "warehouse_id", "counted_on"], "left_semi")
+        old_orders = self._placed.read(count_days.widened(after=self._days_after), before=batch_id)
         matches = self._match(new_orders, near_new_orders).unionByName(self._match(old_orders, recounted))
-        self._matches.merge(matches.distinct(), batch_id)
+        outputs = [(self._matches, matches.distinct()), (self._placed, new_orders), (self._critical, new_counts)]
+        side_by_side(self.spark, [partial(table.append, rows, batch_id) for table, rows in outputs])
 
     def _match(self, orders: DataFrame, counts: DataFrame) -> DataFrame:
         """An equi-join on product and day, in which an order meets each warehouse at most once per count day."""

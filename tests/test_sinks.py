@@ -33,6 +33,15 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
         assert_rows(table.read(before=version), list(state.items()))
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_changes=2)
+    table.replace(frame(spark, PAIRS, [(key, 0) for key in range(50)]))
+    for step in range(5):
+        table.merge(frame(spark, f"{PAIRS}, _deleted boolean", [(step, None, True), (49, step, False)]))
+    assert len(list(tmp_path.glob("snapshot-*"))) == 1 and len(list(tmp_path.glob("folded-*"))) == 2
+    assert_rows(table.read(), [*[(key, 0) for key in range(5, 49)], (49, 4)])
+
+
 def test_a_merge_that_fails_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.replace(frame(spark, PAIRS, [(1, 10)]))
@@ -96,6 +105,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_falls_back_on_its_sql_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/shop/"})
+    assert scratch_root(session) == "file:/shop/tallyhouse-scratch"
+
+
 def test_the_failure_of_a_concurrent_action_is_not_lost(spark):
     with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
         pass

@@ -7,16 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.csv_folder import CsvFolder
 from tallyhouse.sources.landing import LandingArchive
 from tallyhouse.sources.tables import SCHEMAS, read_table, stream_table
-from tallyhouse.streaming.customers import CohortRetention, ShoppingSessions
+from tallyhouse.streaming.customers import CohortRetention
 from tallyhouse.streaming.ingest import OrderIngest
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.orders import OrderVersions, OverdueOrders
 from tallyhouse.streaming.sales import DailySummaries, TrendingProducts
+from tallyhouse.streaming.sessions import ShoppingSessions
 from tallyhouse.streaming.stock import OrdersAtRisk, StockBoard
 from tests.compare import assert_matches_sql, assert_rows, connect, files_under
 from tests.shops import ORDER_HEADER, arrow_table, corner_shop, history, odd_shop, write_files
@@ -145,6 +147,44 @@ def test_a_late_order_merges_two_sessions(shop):
     assert_rows(sessions, [(1, at(1400), at(1460), 3, 2), (1, at(1491), at(1491), 1, 1)])
 
 
+def test_two_long_sessions_that_merge_count_the_ids_that_they_share_once(shop):
+    shop.deliver(order_history=history(*[{"order_date": at(30 * n), "order_id": n % 250} for n in range(400) if n != 150]))
+    assert JOBS["stream_customer_sessions"](shop).catch_up().count() == 2
+    shop.deliver(order_history=history({"order_date": at(4500), "order_id": None}, {"order_date": at(6000)}))
+    assert_rows(JOBS["stream_customer_sessions"](shop).catch_up(), [(1, at(0), at(11_970), 400, 249)])
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_customer_sessions", "stream_cohort_retention", "stream_orders_at_risk", "stream_trending_products"]
+)
+def test_a_small_batch_after_a_long_history_opens_no_more_stored_rows_than_an_early_one(shop, monkeypatch, name):
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+
+    def rows_opened_for(steps: range) -> int:
+        """Deliver an order of a guest who never pauses and one of a new buyer for each half hour, and a low count."""
+        lines = [
+            {"order_id": 2 * n + bool(user), "user_id": user, "order_date": at(30 * n), "file_day": at(30 * n).date()}
+            for n in steps
+            for user in (0, n + 1)
+        ]
+        counts = [(1, "N", 5, None, day, 1) for day in {at(30 * n).date() for n in steps}]
+        shop.deliver(order_history=history(*lines), inventory_history=counts)
+        opened.clear()
+        for stream in JOBS[name](shop).start():
+            stream.awaitTermination()
+        folders = [Path(path.replace("\\", "").removeprefix("file:")) for path in opened]
+        own = [file for folder in folders if folder.is_relative_to(shop.job_dir) for file in folder.rglob("part-*")]
+        return sum(pq.read_metadata(file).num_rows for file in own)
+
+    week = 7 * 48
+    rows_opened_for(range(3 * week))
+    early = rows_opened_for(range(3 * week, 3 * week + 1))
+    rows_opened_for(range(3 * week + 1, 12 * week))
+    # The margin is for the rows of a retention table and the versions of the guest's session.
+    assert rows_opened_for(range(12 * week, 12 * week + 1)) <= early + 10
+
+
 def test_an_old_low_count_does_not_bring_a_cleared_alert_back(shop):
     shop.deliver(products=[(1, 1, "Kettle", "Kitchen", 20.0)])
     for day, stock, alerts in [(1, 5, [("Critical",)]), (3, 101, []), (2, 40, [])]:
