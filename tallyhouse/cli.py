@@ -6,19 +6,21 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits.files import file_verdicts
 from tallyhouse.errors import LoadError, ValidationError
 from tallyhouse.feeds import FEEDS
 from tallyhouse.functions.file_names import ORDERS_PATTERN
-from tallyhouse.plans.backfill import backfill, days_to_load
+from tallyhouse.plans.backfill import backfill, catch_up, days_to_load, today
 from tallyhouse.plans.batch import OUTPUT_FORMATS, run_batch
 from tallyhouse.plans.daily import DailyRun, run_day
+from tallyhouse.plans.erasure import CustomerErasure
 from tallyhouse.plans.imports import import_orders, load_listings
 from tallyhouse.plans.merges import Catalog, OrderBook, StockLedger
 from tallyhouse.plans.publish import publish_reports
 from tallyhouse.plans.redelivery import apply_deliveries, list_deliveries
+from tallyhouse.plans.shop import answer, load_shop
 from tallyhouse.registry import QUERIES
 from tallyhouse.scratch import scratch_space
 from tallyhouse.session import build_session
@@ -32,13 +34,17 @@ EXIT_BAD_DATA = 3
 _MERGED_TABLES = {"orders": OrderBook, "catalog": Catalog, "stock": StockLedger}
 
 
+def _source(spark: SparkSession, args: Namespace) -> CsvFolder:
+    return CsvFolder(spark, args.csv_dir, iso_dates=args.iso_dates)
+
+
 def _ends(spark: SparkSession, args: Namespace) -> tuple[CsvFolder, Warehouse]:
-    return CsvFolder(spark, args.csv_dir), Warehouse(spark, args.output_dir, getattr(args, "database", None))
+    return _source(spark, args), Warehouse(spark, args.output_dir, getattr(args, "database", None))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Validate every input file without loading it, and list those with a fault."""
-    files = sorted(file_verdicts(CsvFolder(spark, args.csv_dir)).collect())
+    files = sorted(file_verdicts(_source(spark, args)).collect())
     faulty = [file for file in files if file.verdict != "ok"]
     for file in faulty:
         print(f"{file.file_name}: {file.message or file.verdict} ({file.bad_lines} bad lines)")
@@ -52,12 +58,12 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 def _batch(spark: SparkSession, args: Namespace) -> None:
     """Load order files into validated, completed, enriched orders."""
     options = {name: getattr(args, name) for name in ("start", "end", "pattern", "database", "strict")}
-    print(run_batch(spark, args.csv_dir, args.output_dir, args.format, **options).path)
+    print(run_batch(spark, _source(spark, args), args.output_dir, args.format, **options).path)
 
 
 def _day(spark: SparkSession, args: Namespace) -> None:
     """Store one day, write its summary and stock alerts, and show its completion record."""
-    run_day(spark, args.csv_dir, args.output_dir, args.day, args.database, args.strict).show(truncate=False)
+    run_day(spark, _source(spark, args), args.output_dir, args.day, args.database, args.strict).show(truncate=False)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -66,6 +72,27 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"{backfill(run, days_to_load(run.landing, args.start, args.end)).count()} days are finished")
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Load every day up to today that is still open, also those whose file came after a run had missed it."""
+    options = {"database": args.database, "strict": args.strict}
+    record = catch_up(spark, _source(spark, args), args.output_dir, args.start, args.run_date, **options)
+    waiting = record.where("loaded_on IS NULL AND missed_runs > 0").count()
+    print(f"{record.count()} days are covered, of which {waiting} still wait for their file")
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Store orders of all statuses, products and inventory, for the commands sql and query."""
+    load_shop(spark, _source(spark, args), args.output_dir, args.database, args.strict)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the ids of long inactive customers from the table order_lines."""
+    warehouse = Warehouse(spark, args.output_dir)
+    if not warehouse.exists("order_lines"):
+        raise LoadError("tables are missing: order_lines")
+    print(f"{len(CustomerErasure(warehouse).erase(args.as_of, args.retention_days))} days were rewritten")
+
+
 def _redeliver(spark: SparkSession, args: Namespace) -> None:
     """Bring each day of the table delivered_orders to the file that was delivered last for it."""
     landing, warehouse = _ends(spark, args)
@@ -90,7 +117,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate, enrich and store order files as they land."""
-    for stream in OrderIngest(CsvFolder(spark, args.csv_dir), args.output_dir).start(args.every):
+    for stream in OrderIngest(_source(spark, args), args.output_dir).start(args.every):
         stream.awaitTermination()
 
 
@@ -103,28 +130,38 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     print(warehouse.folder / "reports")
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of Parquet tables, or over the output folder of load."""
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer a SQL query over the orders, products and inventory that load has stored."""
+    _deliver(answer(spark, args.output_dir, args.text), args)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse")
     parser.add_argument("-v", "--verbose", action="store_true", help="also log each table and report as it is written")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[[SparkSession, Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        name = action.__name__.lstrip("_")
+        name = action.__name__.lstrip("_").replace("_", "-")
         added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
 
-    source, target, storing, bounds = (ArgumentParser(add_help=False) for _ in range(4))
+    source, target, storing, bounds, result = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("csv_dir", help="the folder in which files land")
+    source.add_argument("--iso-dates", action="store_true", help="also accept dates with a T or fractions of a second")
+    result.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     target.add_argument("output_dir", help="the folder for tables and reports")
     storing.add_argument("--database", help="also publish the tables in this catalog database")
     storing.add_argument("--strict", action="store_true", help="stop at bad data instead of quarantining it")
@@ -135,10 +172,18 @@ def _parser() -> ArgumentParser:
     batch = command(_batch, source, target, storing, bounds)
     batch.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")
     batch.add_argument("--pattern", default=ORDERS_PATTERN, help="which files hold orders")
-    command(_day, source, target, storing).add_argument("day", type=date.fromisoformat)
-    catch_up = command(_backfill, source, target, storing)
-    catch_up.add_argument("start", type=date.fromisoformat)
-    catch_up.add_argument("--end", type=date.fromisoformat, help="by default the latest day that has a file")
+    day = command(_day, source, target, storing)
+    day.add_argument("day", type=date.fromisoformat, nargs="?", default=today(), help="by default today, in UTC")
+    past_days = command(_backfill, source, target, storing)
+    past_days.add_argument("start", type=date.fromisoformat)
+    past_days.add_argument("--end", type=date.fromisoformat, help="by default the latest day that has a file")
+    scheduled = command(_catch_up, source, target, storing)
+    scheduled.add_argument("start", type=date.fromisoformat)
+    scheduled.add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
+    command(_load, source, target, storing)
+    erase = command(_erase, target)
+    erase.add_argument("--as-of", type=date.fromisoformat, default=today(), help="by default today, in UTC")
+    erase.add_argument("--retention-days", type=int, default=365)
     command(_redeliver, source, target)
     listings = command(_listings, source, target, storing)
     listings.add_argument("--mode", choices=["append", "replace"], default="append")
@@ -147,10 +192,10 @@ def _parser() -> ArgumentParser:
     command(_ingest, source, target).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     publish = command(_publish, target)
     publish.add_argument("--orders", default="orders", help="orders (completed only) or order_lines (all statuses)")
-    query = command(_query)
+    query = command(_query, result)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    command(_sql, target, result).add_argument("text", help="one SELECT statement")
     return parser
 
 

@@ -37,21 +37,22 @@ NULL_MARKERS = (
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # The group leaves out a cell's enclosing quotes. A cell with stray quotes runs to the next comma as it is.
 _CELL_AND_COMMA = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
-_LAST_CELL_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
+_LAST_CELL_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _PLAIN_INT = r"-?[0-9]{1,18}+"
 _NOT_ZERO = r"\A[^1-9eE]*+[1-9]"
 _OVER_19_DIGITS = r"\A[^1-9]*+(?:[0-9]\.?+){19}[0.]*+[1-9]"
 _DAY_OR_SECOND = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_PLAIN_DAY = r"[12][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_PLAIN_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?\z"
 
 # The usual way to write a value of each type. Every cell that fits is valid, but not every valid cell fits.
 PLAIN_CELLS = {
     "int": _PLAIN_INT,
     "float": rf"{_PLAIN_INT}(?:\.[0-9]++)?",
-    "date": (
-        r"[12][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
-        r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
-    ),
+    "date": rf"{_PLAIN_DAY}(?: {_PLAIN_TIME})?",
+    "iso_date": rf"{_PLAIN_DAY}(?:[ T]{_PLAIN_TIME}(?:\.[0-9]{{1,6}})?)?",
     "str": rf'[^,"]++|"{_QUOTED_TEXT}"',
 }
 
@@ -69,11 +70,17 @@ def cells_match(record: str, patterns: Iterable[str]) -> str:
 
 def ends_inside_quotes(line: str) -> str:
     """True if the line's last cell opens a quote that it does not close, so that the record goes on."""
-    return f"""contains({line}, '"') AND {line} RLIKE r'{_LAST_CELL_OPEN}'"""
+    return f"""contains({line}, '"') AND {line} RLIKE r'\\A{_LAST_CELL_OPEN}'"""
 
 
-def has_unpaired_quote(line: str) -> str:
-    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
+def closes_open_cell(line: str) -> str:
+    """For a line that begins inside a quoted cell: true if it closes that cell properly, before a comma or its end."""
+    return rf"""{line} RLIKE r'\A{_QUOTED_TEXT}"(?:,|\r?\z)'"""
+
+
+def keeps_quotes_open(line: str) -> str:
+    """For a line that begins inside a quoted cell: true if it also ends in one, the same or a later."""
+    return rf"""{line} RLIKE r'\A{_QUOTED_TEXT}(?:\z|",{_LAST_CELL_OPEN})'"""
 
 
 def _single_quotes(cell: str) -> str:
@@ -117,4 +124,15 @@ def read_date(cell: str) -> str:
     return f"CASE WHEN {cell} RLIKE r'{_DAY_OR_SECOND}' THEN try_cast({cell} AS timestamp_ntz) END"
 
 
-READERS: dict[str, Callable[[str], str]] = {"int": read_int, "float": read_float, "date": read_date, "str": read_text}
+def read_iso_date(cell: str) -> str:
+    """Like ``read_date``, but also with ``T`` for the space and with one to six digits for fractions of a second."""
+    return f"CASE WHEN {cell} RLIKE r'{_ISO_TIME}' THEN try_cast({cell} AS timestamp_ntz) END"
+
+
+READERS: dict[str, Callable[[str], str]] = {
+    "int": read_int,
+    "float": read_float,
+    "date": read_date,
+    "iso_date": read_iso_date,
+    "str": read_text,
+}

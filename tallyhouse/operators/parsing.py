@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationError
 from tallyhouse.feeds import Feed
-from tallyhouse.functions.cells import PLAIN_CELLS, READERS, cells_match, has_value, split_record
+from tallyhouse.functions.cells import PLAIN_CELLS, READERS, cells_match, ends_inside_quotes, has_value, split_record
 from tallyhouse.functions.common import free_names, is_one_of, quoted
 from tallyhouse.operators.validation import bad_value_message, require_columns
 from tallyhouse.sources.landing import FileSet
@@ -32,14 +32,16 @@ _SAMPLE_FRACTION = 0.01
 class CheckedLines:
     """The lines of some files, checked against their feed.
 
-    A line is ``malformed`` if it has more cells than its header, has a ``bad_value`` if a required cell
-    is neither null nor of its type, and has ``no_key`` if one of the feed's keys is null. A column that a
-    header or a short line lacks is null. ``cell_columns`` maps each header name to the column of its cells.
+    A line is ``malformed`` if it has more cells than its header or leaves a quoted cell open, has a ``bad_value``
+    if a required cell is neither null nor of its type, and has ``no_key`` if one of the feed's keys is null. A
+    column that a header or a short line lacks is null. ``cell_columns`` maps each header name to its cells' column.
     """
 
     def __init__(self, files: FileSet, feed: Feed):
         self.files = files
         self.feed = feed
+        date_kind = "iso_date" if files.iso_dates else "date"
+        self._kinds = {name: date_kind if kind == "date" else kind for name, kind in feed.columns.items()}
         extras = [name for name in files.column_names if name not in feed.columns]
         taken = [*feed.columns, *_ADDED_BY_LOADS]
         self.cell_columns = {name: name for name in feed.columns} | free_names(extras, taken)
@@ -91,7 +93,7 @@ class CheckedLines:
         return (
             self.files.lines.sample(_SAMPLE_FRACTION, seed=0)
             .selectExpr(f"get({split_record('csv_line')}, {place}) AS cell")
-            .selectExpr(f"{READERS[self.feed.columns[column]]('cell')} AS {column}")
+            .selectExpr(f"{READERS[self._kinds[column]]('cell')} AS {column}")
         )
 
     def _by_header(self, sql_for: Callable[[list[str]], str]) -> str:
@@ -106,7 +108,7 @@ class CheckedLines:
     def _is_plain(self, header: list[str]) -> str:
         if not set(self.feed.keys) <= set(header):
             return "false"
-        cells = [(PLAIN_CELLS[self.feed.columns.get(name, "str")], name in self.feed.keys) for name in header]
+        cells = [(PLAIN_CELLS[self._kinds.get(name, "str")], name in self.feed.keys) for name in header]
         return cells_match("csv_line", [f"(?:{plain})" if is_key else f"(?:{plain})?" for plain, is_key in cells])
 
     def _layout(self, header: list[str]) -> str:
@@ -114,7 +116,7 @@ class CheckedLines:
         return f"array{(*[_place(header, name) for name in self.cell_columns], len(header))}"
 
     def _parsed(self, lines: DataFrame) -> DataFrame:
-        kinds = self.feed.columns
+        kinds = self._kinds
         cell = {column: f"cell_{number}" for number, column in enumerate(self.cell_columns.values())}
         value = {column: READERS[kinds.get(column, "str")](cell[column]) for column in cell}
         line = ("line_no", "file_name", "csv_line")
@@ -122,7 +124,7 @@ class CheckedLines:
         layout = self._by_header(self._layout)
         split = lines.selectExpr(*line, f"{split_record('csv_line')} AS cells", f"{layout} AS layout").selectExpr(
             *line,
-            f"size(cells) > layout[{len(cell)}] AS malformed",
+            f"size(cells) > layout[{len(cell)}] OR {ends_inside_quotes('csv_line')} AS malformed",
             *[f"get(cells, layout[{number}]) AS {name}" for number, name in enumerate(cell.values())],
         )
 

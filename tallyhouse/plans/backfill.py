@@ -1,22 +1,30 @@
-"""Catching up on many days, in a way that can be stopped and resumed."""
+"""Catching up on many days, in a way that can be stopped and resumed, and that picks up files that come late."""
 
 import logging
 from collections.abc import Collection, Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import or_zero
 from tallyhouse.functions.file_names import is_day_file, name_date
 from tallyhouse.plans.daily import DailyRun
+from tallyhouse.scratch import scratch_space
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sources.csv_folder import as_landing
 from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
-_RECORD_SCHEMA = "run_date date, table_name string, row_count bigint, has_orders boolean"
+_RECORD_SCHEMA = "run_date date, table_name string, row_count bigint, has_orders boolean, had_file boolean, ran_on date"
+
+
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(timezone.utc).date()
 
 
 def _days_with_a_file(landing: Landing) -> set[date]:
@@ -30,19 +38,36 @@ def days_to_load(landing: Landing, start: date, end: date | None = None) -> list
     return [] if end is None else [start + timedelta(days=age) for age in range((end - start).days + 1)]
 
 
+def day_record(warehouse: Warehouse) -> DataFrame:
+    """For each day that a backfill has covered: when it was ``loaded_on``, its ``missed_runs`` and its ``row_count``.
+
+    It sums up the table ``finished_days``, which gains a row whenever a run loads a day or finds it without a file.
+    Runs on the same date count as one. Rows from before files were noted have ``had_file`` if they have orders.
+    """
+    had_file = F.coalesce("had_file", "has_orders")
+    return warehouse.read_or_empty("finished_days", _RECORD_SCHEMA).groupBy("run_date", "table_name").agg(
+        F.bool_or(had_file).alias("is_loaded"),
+        F.min(F.when(had_file, F.col("ran_on"))).alias("loaded_on"),
+        F.size(F.collect_set(F.when(~had_file, F.col("ran_on")))).alias("missed_runs"),
+        F.max("row_count").alias("row_count"),
+    )
+
+
 def finished_days(warehouse: Warehouse) -> DataFrame:
-    """The record of the days that backfills have finished, with the number of rows stored for each."""
-    return warehouse.read_or_empty("finished_days", _RECORD_SCHEMA)
+    """The days that backfills have covered, with the number of rows stored for each."""
+    return day_record(warehouse).selectExpr("run_date", "table_name", "row_count", "row_count > 0 AS has_orders")
 
 
-def _record_finished(warehouse: Warehouse, days: Sequence[date], stored: DataFrame) -> None:
-    calendar = warehouse.spark.createDataFrame(pa.table({"run_date": days}))
-    rows = or_zero("count")
+def _record(warehouse: Warehouse, days: Sequence[date], with_a_file: set[date], ran_on: date, stored: DataFrame) -> None:
+    columns = {"run_date": days, "had_file": [day in with_a_file for day in days], "ran_on": [ran_on] * len(days)}
+    calendar, rows = warehouse.spark.createDataFrame(pa.table(columns)), or_zero("count")
     records = calendar.join(stored.groupBy("run_date").count(), "run_date", "left").select(
         "run_date",
         F.date_format("run_date", "'orders_'yyyyMMdd").alias("table_name"),
         rows.alias("row_count"),
         (rows > 0).alias("has_orders"),
+        "had_file",
+        "ran_on",
     )
     warehouse.write("finished_days", records.hint("rebalance"), "append")
 
@@ -60,17 +85,47 @@ def _steps(days: Sequence[date], with_a_file: Collection[date], files_per_step:
         yield step
 
 
-def backfill(run: DailyRun, days: Sequence[date], with_reports: bool = True, files_per_step: int = 60) -> DataFrame:
-    """Run those of ``days`` that are not yet recorded as finished, and return the whole record.
+def backfill(
+    run: DailyRun, days: Sequence[date], with_reports: bool = True, files_per_step: int = 60, ran_on: date | None = None
+) -> DataFrame:
+    """Run those of ``days`` that are not yet recorded as loaded, and return ``finished_days``.
 
-    Days are loaded ``files_per_step`` at a time and recorded last, so a stop costs at most one step.
-    A day that was stored but not recorded is replaced by the next run, never doubled.
+    Days are loaded ``files_per_step`` at a time and recorded last, under the date ``ran_on`` or today's, so a stop
+    costs at most one step. A day that was stored but not recorded is replaced by the next run, never doubled. A day
+    without a file is recorded as such, and the first run that finds its file loads it.
     """
-    finished = {day for (day,) in finished_days(run.warehouse).select("run_date").collect()}
-    for step in _steps(sorted(set(days) - finished), _days_with_a_file(run.landing), files_per_step):
+    ran_on, with_a_file = ran_on or today(), _days_with_a_file(run.landing)
+    is_loaded = dict(day_record(run.warehouse).select("run_date", "is_loaded").collect())
+    wanted = {day for day in days if not is_loaded.get(day)}
+    still_missing = wanted.intersection(is_loaded) - with_a_file
+    for step in _steps(sorted(wanted - still_missing), with_a_file, files_per_step):
         stored = run.store(step)
         if with_reports:
-            run.report(stored)
-        _record_finished(run.warehouse, step, stored)
+            run.report(stored, step)
+        _record(run.warehouse, step, with_a_file, ran_on, stored)
         log.info("finished %d days from %s to %s", len(step), step[0], step[-1])
+    if still_missing:
+        _record(run.warehouse, sorted(still_missing), with_a_file, ran_on, no_rows(run.warehouse.spark, "run_date date"))
     return finished_days(run.warehouse)
+
+
+def catch_up(
+    spark: SparkSession,
+    source: str | Landing,
+    output_dir: str,
+    start: date,
+    run_date: date | None = None,
+    with_reports: bool = True,
+    database: str | None = None,
+    strict: bool = False,
+    iso_dates: bool = False,
+) -> DataFrame:
+    """The scheduled run: load every day from ``start`` through ``run_date``, by default today, that is still open.
+
+    Returns each covered day with the date of the run that loaded it, the runs that missed its file, and its rows.
+    """
+    run_date, warehouse = run_date or today(), Warehouse(spark, output_dir, database)
+    with scratch_space(spark):
+        run = DailyRun(as_landing(spark, source, iso_dates), warehouse, strict)
+        backfill(run, days_to_load(run.landing, start, run_date), with_reports, ran_on=run_date)
+    return day_record(warehouse).select("run_date", "loaded_on", "missed_runs", "row_count")

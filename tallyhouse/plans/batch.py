@@ -63,6 +63,7 @@ def run_batch(
     pattern: str = ORDERS_PATTERN,
     database: str | None = None,
     strict: bool = False,
+    iso_dates: bool = False,
 ) -> BatchOutput:
     """Load the order files that match ``pattern`` from ``source``, a CSV folder or other landing zone.
 
@@ -72,6 +73,7 @@ def run_batch(
     and ``orders``, and publishes them in the catalog if a ``database`` is named.
 
     Bad lines go to the table ``quarantine``, or stop the load before it writes if it is ``strict``.
+    With ``iso_dates``, dates that have a ``T`` or fractions of a second are not bad.
     Missing files raise a ``LoadError``, and a column that no file of its kind has a ``ValidationError``.
     """
     if output_format not in OUTPUT_FORMATS:
@@ -85,7 +87,7 @@ def run_batch(
     table = load if as_tables else f"{load}.parquet"
 
     with scratch_space(spark):
-        products, inventory, orders = inputs = _open_inputs(as_landing(spark, source), pattern, start, end)
+        products, inventory, orders = inputs = _open_inputs(as_landing(spark, source, iso_dates), pattern, start, end)
         with quarantining(inputs, warehouse, load, strict):
             # Once stored, the listings have a known size, from which Spark decides whether to broadcast them.
             home = warehouse if as_tables else Warehouse(spark, scratch_folder(spark, "listings"))

@@ -15,12 +15,12 @@ from tallyhouse.feeds import INVENTORY, PRODUCTS
 from tallyhouse.functions.file_names import delivered_day
 from tallyhouse.operators.enrich import order_positions, stock_positions
 from tallyhouse.parallel import side_by_side
-from tallyhouse.plans.day_reports import write_alerts, write_summaries
+from tallyhouse.plans.day_reports import withdraw_reports, write_alerts, write_summaries
 from tallyhouse.plans.imports import store_listings
-from tallyhouse.plans.intake import open_days, open_listings, quarantining
+from tallyhouse.plans.intake import open_days, open_listings, quarantining_days
 from tallyhouse.reports.summary import tally
 from tallyhouse.scratch import scratch_space
-from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sinks.warehouse import Warehouse, days_of
 from tallyhouse.sources.csv_folder import as_landing
 from tallyhouse.sources.landing import Landing
 
@@ -57,24 +57,26 @@ class DailyRun:
         A line belongs to the ``run_date`` in its file's name, whatever its order date. A day without a
         file or without a completed order ends up empty.
         """
-        load = f"daily_{min(days, default='')}_{max(days, default='')}"
         with scratch_space(self.warehouse.spark):
             lines = open_days(self.landing, days)
             if self._strict:
                 lines.raise_if_bad()
             # The listings come first, because the quarantine takes one writer at a time.
             positions = self._positions
-            with quarantining([lines], self.warehouse, load):
+            with quarantining_days(lines, self.warehouse, "daily", days):
                 orders = lines.good().withColumn("run_date", delivered_day())
                 rows = order_positions(orders, positions, lines.sample("product_id"))
                 return self.warehouse.replace_days("daily_orders", rows, "run_date", days)
 
-    def report(self, stored: DataFrame) -> DataFrame:
-        """Write the summary and stock alerts of each stored day that has orders, and return its completion record."""
+    def report(self, stored: DataFrame, days: Sequence[date] = ()) -> DataFrame:
+        """Write the summary and stock alerts of each stored day that has orders, and return its completion record.
+
+        Any of ``days`` that has none, but had at an earlier run, has that run's documents withdrawn.
+        """
         path = self.warehouse.folder / "reports"
-        totals = tally(stored, F.col("run_date"))
-        days = [day for (day,) in stored.select("run_date").distinct().collect()]
-        writes = [partial(write_summaries, totals, path), partial(write_alerts, *self._listings, days, path)]
+        totals, with_orders = tally(stored, F.col("run_date")), days_of(stored, "run_date")
+        withdraw_reports(self.warehouse.spark, path, set(days) - set(with_orders))
+        writes = [partial(write_summaries, totals, path), partial(write_alerts, *self._listings, with_orders, path)]
         summaries, alerts = side_by_side(self.warehouse.spark, writes)
         return summaries.select(
             F.col("date").alias("run_date"),
@@ -92,11 +94,13 @@ def run_day(
     day: date,
     database: str | None = None,
     strict: bool = False,
+    iso_dates: bool = False,
 ) -> DataFrame:
     """Run one day from ``source``, a CSV folder or other landing zone, and return its completion record.
 
-    There is no record, and there are no reports, if the day has no completed order.
+    There is no record, and there are no reports, if the day has no completed order. With ``iso_dates``, dates
+    may have a ``T`` and fractions of a second.
     """
     with scratch_space(spark):
-        run = DailyRun(as_landing(spark, source), Warehouse(spark, output_dir, database), strict)
-        return run.report(run.store([day]))
+        run = DailyRun(as_landing(spark, source, iso_dates), Warehouse(spark, output_dir, database), strict)
+        return run.report(run.store([day]), [day])

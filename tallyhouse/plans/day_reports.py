@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import INVENTORY, PRODUCTS
@@ -18,9 +18,18 @@ from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.intake import open_days, open_listings
 from tallyhouse.reports.stock import stock_alerts
 from tallyhouse.reports.summary import position_totals, summarise, tally
-from tallyhouse.sinks.documents import write_csv_report, write_json_documents
+from tallyhouse.sinks.documents import withdraw_documents, write_csv_report, write_json_documents
 from tallyhouse.sources.landing import Landing
 
+_SUMMARY, _ALERTS = "summary_{}.json", "inventory_alerts_{}.csv"
+
+
+def withdraw_reports(
+    spark: SparkSession, path: str, days: Iterable[date], kinds: Sequence[str] = (_SUMMARY, _ALERTS)
+) -> None:
+    """Withdraw what earlier runs wrote about days that now turn out to have no orders."""
+    withdraw_documents(spark, path, [kind.format(day) for day in days for kind in kinds])
+
 
 def write_summaries(totals: DataFrame, path: str) -> DataFrame:
     """Write ``summary_yyyy-MM-dd.json`` for each date of some category totals, and return the summaries as stored."""
@@ -33,7 +42,7 @@ def write_alerts(products: DataFrame, inventory: DataFrame, days: Iterable[date]
     The listings are the same for all days of a run, and so is the report. Without any day it is empty.
     """
     alerts = stock_alerts(inventory, products)
-    paths = [f"{path}/inventory_alerts_{day}.csv" for day in days]
+    paths = [f"{path}/{_ALERTS.format(day)}" for day in days]
     if not paths:
         return alerts.limit(0)
     if len(paths) > 1:
@@ -55,7 +64,10 @@ def issue_summaries(landing: Landing, days: Sequence[date], path: str) -> DataFr
     """Write the summaries that the daily run would write for these days, and return them as stored."""
     products, inventory, orders = _delivered(landing, days)
     per_product = tally(orders, F.col("run_date"), by="product_id")
-    return write_summaries(position_totals(per_product, products, inventory), path)
+    summaries = write_summaries(position_totals(per_product, products, inventory), path)
+    written = {file.rpartition("/")[2] for file in summaries.inputFiles()}
+    withdraw_reports(landing.spark, path, [day for day in days if _SUMMARY.format(day) not in written], [_SUMMARY])
+    return summaries
 
 
 def issue_alerts(landing: Landing, day: date, path: str) -> DataFrame:
@@ -64,4 +76,6 @@ def issue_alerts(landing: Landing, day: date, path: str) -> DataFrame:
     The day's file is read only as far as its first completed order.
     """
     products, inventory, orders = _delivered(landing, [day])
-    return write_alerts(products, inventory, [] if orders.isEmpty() else [day], path)
+    with_orders = [] if orders.isEmpty() else [day]
+    withdraw_reports(landing.spark, path, {day} - set(with_orders), [_ALERTS])
+    return write_alerts(products, inventory, with_orders, path)

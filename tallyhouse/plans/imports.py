@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.feeds import INVENTORY, ORDERS, PRODUCTS
 from tallyhouse.functions.file_names import belongs_to, delivered_day, is_day_file, is_selected, name_date
 from tallyhouse.operators.parsing import CheckedLines
-from tallyhouse.plans.intake import open_listings, open_orders, quarantined, quarantining
+from tallyhouse.plans.intake import open_listings, open_orders, quarantined, quarantining, quarantining_days
 from tallyhouse.sinks.warehouse import Mode, Warehouse, save_mode
 from tallyhouse.sources.landing import Landing
 
@@ -42,7 +42,7 @@ def import_orders(
     """
     lines = open_orders(landing, is_day_file() & is_selected("*", start, end))
     days = [day for (day,) in lines.files.files.select(name_date()).collect()]
-    with quarantining([lines], warehouse, f"import_{start or 'first'}_{end or 'last'}", strict):
+    with quarantining_days(lines, warehouse, "import", days, strict):
         orders = lines.good().withColumn("file_day", delivered_day())
         return warehouse.replace_days("order_lines", orders, "file_day", days)
 

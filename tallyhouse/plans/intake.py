@@ -1,16 +1,18 @@
 """The steps with which every load begins: find the files, check their lines and set the bad ones aside."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
 from tallyhouse.feeds import ORDERS, Feed
 from tallyhouse.functions.common import is_one_of
+from tallyhouse.functions.file_names import name_date
 from tallyhouse.operators.parsing import CheckedLines
 from tallyhouse.parallel import meanwhile
 from tallyhouse.sinks.warehouse import Warehouse
@@ -60,6 +62,25 @@ def quarantining(
         yield
 
 
+@contextmanager
+def quarantining_days(
+    lines: CheckedLines, warehouse: Warehouse, job: str, days: Collection[date], strict: bool = False
+) -> Iterator[None]:
+    """Like ``quarantining``, for day files. Each day has its own partition, ``<job>_<day>``, which goes with the day.
+
+    So a bad line is in the quarantine once, however the days are grouped into runs, and leaves it once corrected.
+    """
+
+    def write_bad_lines() -> None:
+        bad = lines.bad().withColumn("load", F.concat(F.lit(f"{job}_"), name_date().cast("string")))
+        warehouse.replace_days("quarantine", bad, "load", [f"{job}_{day}" for day in days])
+
+    if strict:
+        lines.raise_if_bad()
+    with meanwhile(warehouse.spark, write_bad_lines):
+        yield
+
+
 def quarantined(warehouse: Warehouse, load: str) -> DataFrame:
     """The lines that one load set aside."""
     return warehouse.read(f"quarantine/load={load}")

@@ -3,7 +3,8 @@
 Output goes to a new folder under ``spark.checkpoint.dir``, and results are read back from there.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +12,30 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
 from tallyhouse.operators.enrich import ENRICHED_COLUMNS
-from tallyhouse.plans.backfill import backfill, days_to_load
+from tallyhouse.plans.backfill import backfill, catch_up, days_to_load
 from tallyhouse.plans.batch import run_batch
+from tallyhouse.plans.compaction import OrderArchive
 from tallyhouse.plans.daily import DailyRun, run_day
 from tallyhouse.plans.day_reports import issue_alerts, issue_summaries
+from tallyhouse.plans.erasure import CustomerErasure
 from tallyhouse.plans.imports import import_orders, load_listings, split_good_from_bad
 from tallyhouse.plans.merges import Catalog, OrderBook, StockLedger
 from tallyhouse.plans.publish import publish_reports
 from tallyhouse.plans.redelivery import apply_deliveries, delivered_days, list_deliveries
 from tallyhouse.plans.refresh import DailyRevenueTable
+from tallyhouse.plans.shop import CATEGORY_OVERVIEW, answer, load_shop
+from tallyhouse.plans.star import SalesMart
 from tallyhouse.scratch import scratch_folder
-from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.landing import LandingArchive
+from tallyhouse.sinks.warehouse import Warehouse, days_of
+from tallyhouse.sources.landing import LandedBy, LandingArchive
 from tallyhouse.sources.tables import read_table
 
 # The day on which daily deliveries began, and the end of the first range that was loaded.
 FIRST_DELIVERY = date(2025, 10, 23)
 FIRST_RANGE_END = date(2025, 10, 26)
+# The days on which the scheduled catch-up ran, and its time of day.
+CATCH_UP_DAYS = (date(2025, 11, 1), date(2025, 11, 15), date(2025, 12, 8), date(2026, 1, 16))
+CATCH_UP_TIME = time(6)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -205,3 +213,50 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, built_on: da
         .join(before, "order_day", "left")
         .select("order_day", "order_count", "revenue", "revenue_before", refreshed)
     )
+
+
+def load_then_query(spark: SparkSession, data_dir: str, sql: str = CATEGORY_OVERVIEW) -> DataFrame:
+    """Load the files into tables once, and answer SQL text from those: by default, an overview of each category."""
+    folder = scratch_folder(spark, "shop")
+    load_shop(spark, LandingArchive(spark, data_dir), folder)
+    return answer(spark, folder, sql)
+
+
+def late_file_catch_up(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DELIVERY, run_dates: Sequence[date] = CATCH_UP_DAYS
+) -> DataFrame:
+    """Replay scheduled runs, each on the files that had landed by then, and return when each day was loaded."""
+    landing, folder = LandingArchive(spark, data_dir), scratch_folder(spark, "warehouse")
+    records = [
+        catch_up(spark, LandedBy(landing, datetime.combine(day, CATCH_UP_TIME)), folder, start, day, with_reports=False)
+        for day in run_dates
+    ]
+    return records[-1]
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str, built_on: date = date(2025, 9, 30)) -> DataFrame:
+    """Build the sales mart from the files up to ``built_on``, extend it with the rest, and return its facts."""
+    history, catalog = (read_table(spark, data_dir, table) for table in ("order_history", "products"))
+    mart, is_early = SalesMart(_new_warehouse(spark)), F.col("file_day") <= built_on
+    mart.load(history.where(is_early), catalog, number=0)
+    mart.load(history.where(~is_early), catalog, number=1)
+    return mart.read()
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 10, 22), retention_days: int = 365
+) -> DataFrame:
+    """Store the past orders by day, erase the users whose retention period is over, and return each day's audit."""
+    warehouse, history = _new_warehouse(spark), read_table(spark, data_dir, "order_history")
+    warehouse.replace_days("order_lines", history, "file_day", days_of(history, "file_day") or [as_of])
+    erasure = CustomerErasure(warehouse)
+    erasure.erase(as_of, retention_days)
+    return erasure.audit()
+
+
+def order_table_compaction(spark: SparkSession, data_dir: str, open_from: date = date(2025, 10, 1)) -> DataFrame:
+    """Store the past orders by day, fold the months before ``open_from``, and return what became of each day."""
+    archive = OrderArchive(_new_warehouse(spark))
+    archive.store(read_table(spark, data_dir, "order_history"))
+    archive.compact(open_from)
+    return archive.audit()

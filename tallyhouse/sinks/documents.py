@@ -1,8 +1,11 @@
 """Reports for people and other systems: CSV tables and JSON documents."""
 
 import logging
+import uuid
+from collections.abc import Collection
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.storage import Folder, escape_glob
 
@@ -41,3 +44,14 @@ def write_json_documents(rows: DataFrame, path: str, name: Column) -> DataFrame:
             folder.rename(part, document)
             paths.append(escape_glob(folder / document))
     return spark.read.schema(rows.schema).json(paths) if paths else rows.limit(0)
+
+
+def withdraw_documents(spark: SparkSession, path: str, names: Collection[str]) -> None:
+    """Take those of the named documents out of circulation that exist. They are kept under ``<path>/withdrawn``."""
+    if not names:
+        return
+    folder, archive = Folder(spark, path), f"withdrawn/{datetime.now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    for name in sorted(set(names).intersection(folder.glob("*"))):
+        log.info("withdraw document %s", folder / name)
+        folder.make(archive)
+        folder.rename(name, f"{archive}/{name}")

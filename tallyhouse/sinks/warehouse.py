@@ -30,6 +30,11 @@ def save_mode(mode: Mode) -> str:
     return _SAVE_MODES[mode]
 
 
+def days_of(rows: DataFrame, day_column: str) -> list[date]:
+    """The distinct days of some rows, in order. The calendar bounds their number."""
+    return sorted(day for (day,) in rows.select(day_column).distinct().collect())
+
+
 def _by_day(rows: DataFrame, day_column: str) -> DataFrameWriter:
     """Gather each day into a few files, however a join has scattered it. Rebalancing splits a huge day further."""
     salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_DAY)
@@ -72,11 +77,15 @@ class Warehouse:
             self._publish(table, rows)
         return self.read(table, rows.schema)
 
+    def write_unpublished(self, table: str, rows: DataFrame) -> None:
+        """Replace a job's own working table, which never enters the catalog."""
+        rows.write.mode("overwrite").parquet(self.folder / table)
+
     def write_all(self, tables: Mapping[str, DataFrame], mode: Mode = "replace") -> list[DataFrame]:
         """``write`` several tables at the same time, and return them as stored."""
         return side_by_side(self.spark, [partial(self.write, table, rows, mode) for table, rows in tables.items()])
 
-    def replace_days(self, table: str, rows: DataFrame, day_column: str, days: Collection[date]) -> DataFrame:
+    def replace_days(self, table: str, rows: DataFrame, day_column: str, days: Collection[date | str]) -> DataFrame:
         """Make ``days`` of a day-partitioned table hold exactly ``rows``, and return those days as stored.
 
         Other days are neither touched nor listed. Spark's dynamic overwrite alone would keep the old rows

@@ -1,7 +1,8 @@
 """A folder of delivered CSV files as a landing zone.
 
 Files are read as plain text, so that a huge file is shared among many tasks and every file keeps its
-own header.
+own header. The text is never copied: a first scan leaves one row per split, with its number of lines and
+its first line, and later scans number their lines from those rows.
 """
 
 from collections.abc import Collection
@@ -12,93 +13,73 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
-from tallyhouse.functions.cells import ends_inside_quotes, has_unpaired_quote, header_names
-from tallyhouse.functions.common import or_zero
+from tallyhouse.functions.cells import ends_inside_quotes, header_names
 from tallyhouse.operators.joins import broadcast_if_few
-from tallyhouse.operators.running import running_maxima, running_sums
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.landing import FileSet, Landing, read_headers
+from tallyhouse.sources.records import join_quoted_lines
 from tallyhouse.sources.tables import MAX_BATCH_BYTES
 from tallyhouse.storage import Folder, escape_glob
 
-# A quote that stays open for longer is taken for a stray one, and the lines after it stay separate records.
-MAX_RECORD_LINES = 10_000
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLIT = ["encoded_name", "split", "split_bytes"]
 
 
-def _scanned_file_name() -> Column:
-    """The name of the file being scanned. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _decoded(name: str) -> Column:
+    """The name of a scanned file, which Spark reports percent-encoded."""
+    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, bool]:
-    """Each ``csv_line`` with its ``file_name``, ``split`` and ``line_no``, and whether any line leaves a quote open.
+def _without_return(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
-    A line's number is its place in its split plus the lines of the splits before, which takes two passes. Both
-    read a compressed copy, so they see the same text even if a file is delivered again in between.
-    """
-    row = F.col("row")
-    text = materialize(
-        spark.read.text(paths).select(
-            _scanned_file_name(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("csv_line"),
-            F.expr(ends_inside_quotes("value")).alias("broken"),
+
+class _Text:
+    """The lines of some files. They end at ``line_end`` or, if that is None, at any kind of line break."""
+
+    def __init__(self, spark: SparkSession, paths: list[str], line_end: str | None):
+        # Unless this is set, Spark cuts files by the number of executors, which may change between two scans.
+        if spark.conf.get(_LEAST_SPLITS, None) is None:
+            usual = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+            spark.conf.set(_LEAST_SPLITS, usual)
+        self._scan = spark.read.text(paths, lineSep=line_end).selectExpr(
+            "_metadata.file_name AS encoded_name",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_block_length AS split_bytes",
+            "monotonically_increasing_id() AS row",
+            "value AS csv_line",
+        )
+        counted = self._scan.groupBy(_SPLIT).agg(
+            F.count("*").alias("lines"),
+            F.min("row").alias("first_row"),
+            F.expr("min_by(if(split = 0, csv_line, NULL), row) AS header"),
+            # Beside a set, Spark keeps the header in a hash table instead of sorting all lines for it.
+            F.expr(f"array_contains(collect_set({ends_inside_quotes('csv_line')}), true) AS open_quote"),
+        )
+        lines_before = F.sum("lines").over(Window.partitionBy("encoded_name").orderBy("split")) - F.col("lines")
+        self._splits = materialize(counted.select("*", _decoded("encoded_name"), lines_before.alias("lines_before")))
+        facts = self._splits.selectExpr("count(*)", "bool_or(open_quote)", r"bool_or(header RLIKE '\r[^\r]')").first()
+        self._split_count, self.leaves_quotes_open, self.has_bare_returns = facts
+
+    def headers(self) -> DataFrame:
+        return self._splits.where("split = 0").selectExpr("file_name", f"{_without_return('header')} AS header")
+
+    def lines(self) -> DataFrame:
+        """Each ``csv_line`` with its ``file_name`` and ``line_no``. A line that was not counted stops the job."""
+        splits = broadcast_if_few(self._splits.drop("header", "open_quote"), self._split_count)
+        number = """if(row - first_row BETWEEN 0 AND lines - 1, lines_before + row - first_row + 1,
+                       raise_error('the file changed while it was being loaded: ' || encoded_name))"""
+        return self._scan.join(splits, _SPLIT, "left").selectExpr(
+            f"inline(array(struct(file_name, {number} AS line_no, csv_line)))"
         )
-    )
-    lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    splits = materialize(
-        text.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max(row).alias("last_row"), F.bool_or("broken").alias("broken"))
-        .select("file_name", "split", "broken", (lines_through - F.col("last_row")).alias("shift"))
-    )
-    split_count, any_broken = splits.agg(F.count("*"), F.bool_or("broken")).first()
-    shifted = text.join(broadcast_if_few(splits.drop("broken"), split_count), ["file_name", "split"])
-    return shifted.select("file_name", "split", (row + F.col("shift")).alias("line_no"), "csv_line"), bool(any_broken)
-
-
-def _multiline_records(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``line_no`` and the ``record``'s first line, for lines of records with a quoted line break.
-
-    Such a record runs from a line that leaves a quoted cell open to the next line with an unpaired quote.
-    """
-    marks = lines.where(has_unpaired_quote("csv_line")).select(
-        "file_name", "line_no", F.expr(ends_inside_quotes("csv_line")).alias("opens"), F.lit(1).alias("marks")
-    )
-    place, opens = F.col("running_marks"), F.col("opens")
-    marks = running_sums(marks, ["file_name"], ["line_no"], "marks").withColumn("closed", F.when(~opens, place))
-    # A closing line can look like an opening one, so in a row of such lines only every other one opens.
-    starts = (
-        running_maxima(marks, ["file_name"], ["line_no"], "closed")
-        .where(opens & ((place - or_zero("running_closed")) % 2 == 1))
-        .select("file_name", F.col("line_no").alias("record"), (place + 1).alias("running_marks"))
-    )
-    return (
-        starts.join(marks, ["file_name", "running_marks"])
-        .where(F.col("line_no") - F.col("record") < MAX_RECORD_LINES)
-        .select("file_name", "record", F.explode(F.sequence("record", "line_no")).alias("line_no"))
-    )
-
-
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record with a quoted line break together again, under the number of the first."""
-    parts = materialize(_multiline_records(lines))
-    parts = broadcast_if_few(parts, parts.count())
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "csv_line")))["csv_line"]
-    records = (
-        lines.join(parts, ["file_name", "line_no"])
-        .groupBy("file_name", "record")
-        .agg(F.array_join(in_order, "\n").alias("csv_line"))
-        .withColumnRenamed("record", "line_no")
-    )
-    return lines.join(parts, ["file_name", "line_no"], "left_anti").unionByName(records)
 
 
 class CsvFolder(Landing):
     """The UTF-8 files directly in ``path``. A file has landed when it was last modified."""
 
-    def __init__(self, spark: SparkSession, path: str, only: Collection[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, only: Collection[str] | None = None, iso_dates: bool = False):
         self.spark = spark
+        self.iso_dates = iso_dates
         self._folder = Folder(spark, path)
         self._only = only
         if not self._folder.exists():
@@ -116,13 +97,17 @@ class CsvFolder(Landing):
     def open(self, chosen: Column | str) -> FileSet:
         listing = self.listing.where(chosen)
         paths = [escape_glob(self._folder / file.file_name) for file in listing.collect()]
-        numbered, any_broken = _read_lines(self.spark, paths)
-        headed = listing.join(numbered.where("split = 0 AND line_no = 1"), "file_name", "left")
-        files = materialize(headed.selectExpr("file_name", f"{header_names('csv_line')} AS columns", "landed_at"))
-        lines = numbered.where("line_no > 1").drop("split")
-        if any_broken:
-            lines = _join_broken_records(lines)
-        return FileSet(read_headers(files), files, lines.where("csv_line != ''"))
+        # Cutting at line feeds alone keeps the carriage returns within quoted cells.
+        text = _Text(self.spark, paths, "\n")
+        if text.has_bare_returns:
+            text = _Text(self.spark, paths, None)
+        files = listing.join(text.headers(), "file_name", "left")
+        files = files.selectExpr("file_name", f"{header_names('header')} AS columns", "landed_at")
+        lines = text.lines().where("line_no > 1")
+        if text.leaves_quotes_open:
+            lines = join_quoted_lines(lines)
+        records = lines.selectExpr("file_name", "line_no", f"{_without_return('csv_line')} AS csv_line")
+        return FileSet(read_headers(files), files, records.where("csv_line != ''"), self.iso_dates)
 
     def arrivals(self) -> DataFrame:
         return (
@@ -130,13 +115,14 @@ class CsvFolder(Landing):
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
             .load(escape_glob(self._folder.path))
-            .select(_scanned_file_name())
+            .select(_decoded("_metadata.file_name"))
         )
 
     def narrowed_to(self, batch: DataFrame) -> Landing:
-        return CsvFolder(self.spark, self._folder.path, only={file.file_name for file in batch.collect()})
+        return CsvFolder(self.spark, self._folder.path, {file.file_name for file in batch.collect()}, self.iso_dates)
 
 
-def as_landing(spark: SparkSession, source: "str | Landing") -> Landing:
-    """Let a job take either the path of a CSV folder or any landing zone."""
-    return source if isinstance(source, Landing) else CsvFolder(spark, source)
+def as_landing(spark: SparkSession, source: "str | Landing", iso_dates: bool = False) -> Landing:
+    """Let a job take either the path of a CSV folder or any landing zone, and optionally accept ``iso_dates`` in it."""
+    landing = source if isinstance(source, Landing) else CsvFolder(spark, source)
+    return landing.accepting_iso_dates() if iso_dates else landing

@@ -4,13 +4,18 @@ Loads see it through ``Landing``, whether it is a folder of files or an archive
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.cells import header_names
 from tallyhouse.functions.common import is_one_of
+from tallyhouse.functions.file_names import belongs_to
 from tallyhouse.sources.tables import read_table, stream_table
 
 
@@ -20,12 +25,13 @@ class FileSet:
 
     ``headers`` gives each file's column names. ``files`` has the same as rows of ``file_name``,
     ``columns`` and ``landed_at``. ``lines`` has ``file_name``, ``line_no`` and ``csv_line`` for every
-    non-empty record after a header.
+    non-empty record after a header. With ``iso_dates``, dates may have a ``T`` and fractions of a second.
     """
 
     headers: dict[str, list[str]]
     files: DataFrame
     lines: DataFrame
+    iso_dates: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -34,7 +40,7 @@ class FileSet:
 
     def only(self, name: str) -> "FileSet":
         is_named = is_one_of("file_name", [name])
-        return FileSet({name: self.headers[name]}, self.files.where(is_named), self.lines.where(is_named))
+        return FileSet({name: self.headers[name]}, self.files.where(is_named), self.lines.where(is_named), self.iso_dates)
 
 
 def read_headers(files: DataFrame) -> dict[str, list[str]]:
@@ -44,6 +50,13 @@ def read_headers(files: DataFrame) -> dict[str, list[str]]:
 
 class Landing(ABC):
     spark: SparkSession
+    iso_dates: bool = False
+
+    def accepting_iso_dates(self) -> "Landing":
+        """The same files, with dates also valid in the forms ``2025-10-23T09:30:00`` and ``2025-10-23 09:30:00.25``."""
+        landing = copy(self)
+        landing.iso_dates = True
+        return landing
 
     @property
     @abstractmethod
@@ -66,11 +79,11 @@ class Landing(ABC):
 class LandingArchive(Landing):
     """Delivered files that are kept as the tables ``landing_files`` and ``landing_lines`` of a data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, lines: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = data_dir
         self._files = read_table(spark, data_dir, "landing_files")
-        self._lines = read_table(spark, data_dir, "landing_lines") if lines is None else lines
+        self._lines = read_table(spark, data_dir, "landing_lines")
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -81,10 +94,38 @@ class LandingArchive(Landing):
         headers = read_headers(files)
         # A list of names, unlike a join or a pattern, lets Parquet skip the other files' row groups.
         lines = self._lines.where(is_one_of("file_name", headers)).where("csv_line != ''")
-        return FileSet(headers, files, lines)
+        return FileSet(headers, files, lines, self.iso_dates)
 
     def arrivals(self) -> DataFrame:
         return stream_table(self.spark, self._data_dir, "landing_lines")
 
     def narrowed_to(self, batch: DataFrame) -> Landing:
-        return LandingArchive(self.spark, self._data_dir, lines=batch)
+        landing = copy(self)
+        landing._lines = batch
+        return landing
+
+
+class LandedBy(Landing):
+    """A landing zone as a past run saw it: without the order files that came after a ``moment``."""
+
+    def __init__(self, landing: Landing, moment: datetime):
+        self.spark = landing.spark
+        self.iso_dates = landing.iso_dates
+        self._landing = landing
+        self._had_landed = ~belongs_to(ORDERS) | (F.col("landed_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
+
+    @property
+    def listing(self) -> DataFrame:
+        return self._landing.listing.where(self._had_landed)
+
+    def open(self, chosen: Column | str) -> FileSet:
+        chosen = F.expr(chosen) if isinstance(chosen, str) else chosen
+        return replace(self._landing.open(chosen & self._had_landed), iso_dates=self.iso_dates)
+
+    def arrivals(self) -> DataFrame:
+        return self._landing.arrivals()
+
+    def narrowed_to(self, batch: DataFrame) -> Landing:
+        landing = copy(self)
+        landing._landing = self._landing.narrowed_to(batch)
+        return landing

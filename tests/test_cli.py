@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.cli import EXIT_BAD_DATA, EXIT_LOAD_ERROR, main
-from tests.compare import csv_rows
+from tests.compare import assert_rows, csv_rows
 from tests.shops import corner_shop, write_files
 
 
@@ -37,6 +37,7 @@ def test_exit_codes_tell_missing_input_from_bad_data(folders, tmp_path, capsys):
         (["redeliver"], "delivered_orders", 4),
         (["merge", "stock"], "stock_changes", 3),
         (["ingest"], "orders", 4),
+        (["catch-up", "2025-10-25", "--run-date", "2025-10-27", "--iso-dates"], "finished_days", 3),
         (["backfill", "2025-10-24", "--database", "cli_shop"], "finished_days", 3),
     ],
 )
@@ -48,3 +49,25 @@ def test_each_load_writes_its_table(folders, warehouse, command, table, rows):
 def test_a_query_is_written_where_asked(spark, odd_dir, tmp_path):
     assert main(["query", "late_arrivals", odd_dir, "--output", str(tmp_path / "late")]) == 0
     assert "days_restated" in spark.read.parquet(str(tmp_path / "late")).columns
+
+
+def test_what_was_imported_can_be_queried_by_name_and_in_sql(spark, folders, tmp_path, capsys):
+    def result_of(*command: str):
+        output = str(tmp_path / command[0] / str(len(command[1])))
+        assert main([*command, "--output", output]) == 0
+        return spark.read.parquet(output)
+
+    assert main(["sql", folders[1], "SELECT 1"]) == EXIT_LOAD_ERROR
+    assert main(["import", *folders]) == main(["listings", *folders]) == 0
+    spend = [(7, 47.98), (8, 15.0), (9, 4.5)]
+    assert_rows(result_of("query", "customer_rfm", folders[1]).select("user_id", "spend"), spend)
+    assert result_of("query", "stream_cohort_retention", folders[1]).count() == 2
+    sql = "SELECT order_id, product_name FROM orders JOIN products USING (product_id) WHERE channel RLIKE '^w.{2}$';"
+    assert_rows(result_of("sql", folders[1], sql), [(21, ' Crème, 13" pan ')])
+    assert main(["query", "gross_margin", folders[1]]) == EXIT_LOAD_ERROR
+    assert "has no table purchase_terms" in capsys.readouterr().err
+
+
+def test_loaded_customers_can_be_erased(folders, warehouse):
+    assert main(["load", *folders]) == main(["erase", folders[1], "--as-of", "2025-10-26", "--retention-days", "2"]) == 0
+    assert_rows(warehouse.read("order_lines").where("user_id IS NULL").select("order_id"), [(12,), (13,)])

@@ -4,15 +4,20 @@ import csv
 import gzip
 import io
 import random
+from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse import LoadError, run_batch
 from tallyhouse.operators.enrich import ENRICHED_COLUMNS
 from tallyhouse.plain_sql import plain_sql
+from tallyhouse.plans.imports import import_orders
+from tallyhouse.scratch import scratch_folder, scratch_space
 from tallyhouse.sources.csv_folder import CsvFolder
 from tests.compare import assert_matches_sql, assert_rows
-from tests.shops import odd_files, write_files
+from tests.shops import ORDER_HEADER, corner_shop, odd_files, write_files
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -63,6 +68,63 @@ def test_a_stray_quote_does_not_swallow_the_lines_after_it(spark, tmp_path):
     assert_rows(lines, [("f.csv", number, line) for number, line in enumerate(content, 2)])
 
 
+def load_orders(spark, tmp_path, warehouse, lines: list[str], **options):
+    files = {"orders_20251023.csv": [f"{ORDER_HEADER},note", *lines]}
+    return import_orders(CsvFolder(spark, write_files(tmp_path / "in", files), **options), warehouse)
+
+
+def order(number: int, note: str = "", placed: str = "2025-10-23") -> str:
+    return f"{number},{placed},7,1,1,5,completed,{note}"
+
+
+def test_a_note_of_any_length_that_looks_like_orders_stays_a_note(spark, tmp_path, warehouse):
+    note = "\r\n".join(order(number) for number in range(100, 10_110))
+    loaded = load_orders(spark, tmp_path, warehouse, [order(1, f'"{note}"'), order(2)])
+    assert_rows(loaded.select("order_id", "note"), [(1, note), (2, None)])
+
+
+def test_a_quote_that_is_cut_off_costs_only_its_own_line(spark, tmp_path, warehouse, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
+    lines = [order(0, '"cut'), *map(order, range(1, 501)), order(501, '13" pan'), order(502, '"cut')]
+    loaded = load_orders(spark, tmp_path, warehouse, [*lines, order(503, '"two\nlines"'), order(504, '"cut')])
+    assert_rows(loaded.select("order_id"), [(number,) for number in [*range(1, 502), 503]])
+    quarantine = warehouse.read("quarantine").select("line_no", "reason")
+    assert_rows(quarantine, [(number, "malformed") for number in (2, 504, 507)])
+
+
+@pytest.mark.parametrize("iso_dates", [False, True])
+def test_other_spellings_of_dates_are_accepted_only_on_request(spark, tmp_path, warehouse, iso_dates):
+    times = [" 09:30:00", "T09:30:00", " 09:30:00.25", "T09:30:00.000125", "T09:30:00.1234567", "T09:30:00Z", "T09:30"]
+    lines = [order(number, placed=f"2025-10-23{time}") for number, time in enumerate(times)]
+    loaded = load_orders(spark, tmp_path, warehouse, lines, iso_dates=iso_dates)
+    fractions = [0, 0, 250_000, 125] if iso_dates else [0]
+    assert_rows(loaded.select("order_date"), [(datetime(2025, 10, 23, 9, 30, 0, micros),) for micros in fractions])
+    assert warehouse.read("quarantine").count() == len(times) - len(fractions)
+
+
+def test_lines_may_end_in_a_carriage_return_alone(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"a,b\r1,2\r3,4\r")
+    headers, lines = read_all(spark, tmp_path)
+    assert headers == {"old.csv": ["a", "b"]}
+    assert_rows(lines, [("old.csv", 2, "1,2"), ("old.csv", 3, "3,4")])
+
+
+def test_the_text_is_not_copied_to_the_scratch_folder(spark, tmp_path):
+    chance = random.Random(1)
+    folder = write_files(tmp_path, {"large.csv": ["a", *[chance.randbytes(50).hex() for _ in range(20_000)]]})
+    with scratch_space(spark):
+        assert read_all(spark, folder)[1].count() == 20_000
+        scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+        assert 0 < sum(file.stat().st_size for file in scratch.rglob("part-*")) < 50_000
+
+
+def test_a_file_that_changes_between_scans_stops_the_load(spark, tmp_path):
+    _, lines = read_all(spark, write_files(tmp_path, corner_shop()))
+    write_files(tmp_path, {"products.csv": ["a"] * 20})
+    with pytest.raises(PySparkException, match="changed while it was being loaded"):
+        lines.collect()
+
+
 def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
     headers, lines = read_all(spark, tmp_path)
     assert headers == {}

@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from tallyhouse import LoadError, ValidationError, run_day
-from tallyhouse.plans.backfill import backfill, days_to_load, finished_days
+from tallyhouse.plans.backfill import backfill, catch_up, days_to_load, finished_days
 from tallyhouse.plans.daily import DailyRun
 from tallyhouse.plans.day_reports import issue_alerts, issue_summaries
+from tallyhouse.plans.imports import import_orders
 from tallyhouse.plans.redelivery import apply_deliveries, delivered_days, list_deliveries
 from tallyhouse.sources.landing import LandingArchive
 from tests.compare import assert_rows, csv_rows, files_under
@@ -95,7 +96,7 @@ def test_a_backfill_resumes_at_the_day_that_was_stored_but_not_recorded(deliver,
     assert days_to_load(landing, OCT_23) == DAYS
     first_run = DailyRun(landing, warehouse)
     reports = iter([first_run.report, stop])
-    monkeypatch.setattr(first_run, "report", lambda stored: next(reports)(stored))
+    monkeypatch.setattr(first_run, "report", lambda *step: next(reports)(*step))
     with pytest.raises(Stopped):
         backfill(first_run, DAYS, files_per_step=1)
     assert_rows(finished_days(warehouse).select("run_date"), [(OCT_23,)])
@@ -116,6 +117,48 @@ def test_a_backfill_resumes_at_the_day_that_was_stored_but_not_recorded(deliver,
     assert len(visible(tmp_path / "out/reports")) == 4
 
 
+def test_a_bad_line_is_quarantined_once_however_days_are_grouped_and_leaves_once_corrected(deliver, warehouse):
+    def bad_orders() -> int:
+        return warehouse.read("quarantine").where("file_name LIKE 'orders%'").count()
+
+    run = DailyRun(deliver(), warehouse)
+    for days in ([OCT_23], DAYS):
+        run.store(days)
+    assert bad_orders() == 1
+    DailyRun(deliver({"orders_20251023.csv": [ORDER_HEADER]}), warehouse).store([OCT_23])
+    assert bad_orders() == 0
+    for end in (OCT_23, None):
+        import_orders(run.landing, warehouse, end=end)
+    assert bad_orders() == 1
+
+
+def test_the_reports_of_a_day_that_turns_out_empty_are_withdrawn_but_kept(spark, deliver, tmp_path, warehouse):
+    reports = tmp_path / "out/reports"
+    backfill(DailyRun(deliver(), warehouse), DAYS)
+    corrected = deliver({"orders_20251023.csv": [ORDER_HEADER], "orders_20251025.csv": None})
+    run_day(spark, corrected, warehouse.folder.path, OCT_23)
+    assert visible(reports) == ["inventory_alerts_2025-10-25.csv", "summary_2025-10-25.json", "withdrawn"]
+
+    issue_summaries(corrected, DAYS, str(reports))
+    assert visible(reports) == ["inventory_alerts_2025-10-25.csv", "withdrawn"]
+    issue_alerts(corrected, OCT_25, str(reports))
+    assert visible(reports) == ["withdrawn"] and len(list(reports.glob("withdrawn/*/[!.]*"))) == 4
+
+
+def test_a_late_file_is_loaded_by_the_next_run_and_no_other_day_is(spark, deliver, tmp_path, warehouse):
+    def run(landing, day: date):
+        return catch_up(spark, landing, warehouse.folder.path, OCT_23, day, with_reports=False)
+
+    for day in (OCT_24, OCT_24, OCT_25):
+        run(deliver(), day)
+    loaded_files = files_under(tmp_path / "out/daily_orders")
+    late = deliver({"orders_20251024.csv": [ORDER_HEADER, "15,2025-10-24,7,2,1,8,completed"]})
+    assert_rows(
+        run(late, OCT_26), [(OCT_23, OCT_24, 0, 3), (OCT_24, OCT_26, 2, 1), (OCT_25, OCT_25, 0, 2), (OCT_26, OCT_26, 0, 0)]
+    )
+    assert loaded_files < files_under(tmp_path / "out/daily_orders")
+
+
 def test_documents_issued_from_the_files_equal_those_of_a_backfill(spark, odd_dir, tmp_path, warehouse):
     landing = LandingArchive(spark, odd_dir)
     days, stored, issued = days_to_load(landing, OCT_23), tmp_path / "out/reports", tmp_path / "issued"
