@@ -119,7 +119,8 @@ def _splits(histogram: list[list[float]]) -> list[tuple[float, float, tuple[floa
     edges, gradients, curvatures = zip(*histogram, strict=True)
     gradient, curvature = sum(gradients), sum(curvatures)
     splits = []
-    for edge, left_gradient, left_curvature in zip(edges[:-1], accumulate(gradients), accumulate(curvatures), strict=False):
+    lefts = zip(edges[:-1], accumulate(gradients), accumulate(curvatures), strict=False)
+    for edge, left_gradient, left_curvature in lefts:
         left = left_gradient / (left_curvature + _RIDGE)
         right = (gradient - left_gradient) / (curvature - left_curvature + _RIDGE)
         gain = left * left_gradient + right * (gradient - left_gradient) - gradient**2 / (curvature + _RIDGE)

@@ -106,9 +106,8 @@ class Encoder:
         for first in range(0, len(unknown), _WORDS_PER_CALL):
             some = unknown[first : first + _WORDS_PER_CALL]
             packed[some] = np.array(self._encode_words(words[some].tolist()), object)
-        self.known_words.update(
-            (word, ids) for word, ids in zip(words[unknown], packed[unknown], strict=True) if len(word) <= _MAX_KNOWN_BYTES
-        )
+        learned = zip(words[unknown], packed[unknown], strict=True)
+        self.known_words.update((word, ids) for word, ids in learned if len(word) <= _MAX_KNOWN_BYTES)
         return pa.array(packed, pa.large_binary())
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:

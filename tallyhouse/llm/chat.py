@@ -65,7 +65,8 @@ def _render(role: Column, text: Column) -> Column:
         header = F.concat(F.lit(TURN_START), escaped_role, F.lit(ROLE_END))
         recovered = let(F.concat(header, body, F.lit(TURN_END)), parse_chat)
         is_exact = recovered == F.array(F.struct(role.alias("role"), text.alias("text")))
-        return F.when(is_exact, F.struct(header.alias("header"), body.alias("body"), F.lit(level).alias("escape_level")))
+        rendered = F.struct(header.alias("header"), body.alias("body"), F.lit(level).alias("escape_level"))
+        return F.when(is_exact, rendered)
 
     attempts = [attempt(level, pattern) for level, pattern in enumerate(_ESCAPED)]
     return F.coalesce(*attempts, F.raise_error("a turn does not survive the round trip at any level of escaping"))
@@ -85,7 +86,8 @@ def format_chats(turns: DataFrame, loss_role: str = "assistant", turns_per_part:
     ignored, and an empty table stays empty.
     """
     part = F.lit(0).cast("long") if turns_per_part is None else F.floor(F.col("turn") / turns_per_part)
-    source = turns.select("conv_id", part.alias("part"), "turn", *[or_empty(name).alias(name) for name in ("role", "text")])
+    contents = [or_empty(name).alias(name) for name in ("role", "text")]
+    source = turns.select("conv_id", part.alias("part"), "turn", *contents)
     # Rendering after the shuffle moves each text once rather than in both of its forms.
     source = source.repartition("conv_id", "part")
     rendered = source.select("*", F.inline(F.array(_render(F.col("role"), F.col("text")))))

@@ -129,7 +129,8 @@ def edit_distance_within(first: str, second: str, limit: int) -> int | None:
     reached = {0: -1}
     for edits in range(limit + 1):
         before, reached = reached, {}
-        for shift in range(max(-edits, goal - limit + edits, -len(first)), min(edits, goal + limit - edits, len(second)) + 1):
+        spare = limit - edits
+        for shift in range(max(-edits, goal - spare, -len(first)), min(edits, goal + spare, len(second)) + 1):
             place = max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1))
             place = min(place, len(first), len(second) - shift)
             reached[shift] = place + _common_prefix(first, place, second, place + shift)

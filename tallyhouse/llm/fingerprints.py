@@ -61,11 +61,13 @@ def compare_texts(
         is_candidate = agree.all(axis=3).any(axis=2).ravel()
 
         compared = np.flatnonzero(np.arange(len(texts)) % width)
-        distances = [
-            edit_distance_within(texts[other - other % width].as_py(), texts[other].as_py(), max_edits) if wanted else None
-            for other, wanted in zip(compared, is_candidate, strict=True)
+        distances = np.full(len(compared), None)
+        distances[is_candidate] = [
+            edit_distance_within(texts[other - other % width].as_py(), texts[other].as_py(), max_edits)
+            for other in compared[is_candidate]
         ]
-        columns = [prints.take(compared), agree.mean(axis=(2, 3)).ravel(), is_candidate, pa.array(distances, pa.int32())]
+        likeness = agree.mean(axis=(2, 3)).ravel()
+        columns = [prints.take(compared), likeness, is_candidate, pa.array(distances, pa.int32())]
         results = pa.StructArray.from_arrays(columns, ["fingerprint", "likeness", "is_candidate", "distance"])
         by_row = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * (width - 1), results)
         return pa.StructArray.from_arrays([prints[::width], by_row], ["fingerprint", "others"])
@@ -146,7 +148,7 @@ def _with_component(rows: DataFrame, components: DataFrame, *nodes: str) -> Data
 
 
 def _unsettled_pairs(members: DataFrame) -> DataFrame:
-    """Pair each member that is apart from its leader with the other components' members, a part of a bucket at a time."""
+    """Pair each member that is apart from its leader with those of other components, by parts of its bucket."""
     members = members.withColumn("parts", F.ceil(F.col("size") / _MEMBERS_PER_PART))
     apart = members.where("node_component <> leader_component").selectExpr(
         "band", "explode(sequence(0, parts - 1)) AS part", "node AS a", "node_component AS a_component"

@@ -30,7 +30,7 @@ BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 @dataclass(frozen=True)
 class Rule:
-    """Reject a document if ``score``, SQL over its signals, exceeds a cutoff. ``cutoffs`` run from lenient to strict."""
+    """Reject a document if ``score``, SQL over its signals, exceeds a cutoff. Cutoffs run from lenient to strict."""
 
     name: str
     score: str
@@ -93,7 +93,7 @@ DEFAULT_CONTROL = RiskControl()
 def judge_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", control: RiskControl = DEFAULT_CONTROL
 ) -> DataFrame:
-    """Each row's ``doc_id``, its signals, ``base_failed``, ``kept``, its ``failed_rules`` and its stratum's ``cutoffs``.
+    """Each row's ``doc_id``, signals, ``base_failed``, ``kept`` and ``failed_rules``, and its stratum's ``cutoffs``.
 
     ``labels`` has ``doc_id`` and ``quality``: 1 for good, 0 for bad. Labels with a null are skipped, and of
     conflicting ones good wins. Copies of a labelled text count once, as they are no independent evidence.
@@ -131,7 +131,8 @@ def _verdicts(docs: DataFrame, labels: DataFrame, stratum: str, control: RiskCon
     chosen = materialize(calibrate(holdout, control).select("stratum", "strictness", "cutoffs"))
 
     rejects = control.rejects(F.col("strictness"), F.col("passed"))
-    failed = F.array_compact(F.array(*[F.when(hit, rule.name) for hit, rule in zip(rejects, control.rules, strict=True)]))
+    names = [F.when(rejected, rule.name) for rejected, rule in zip(rejects, control.rules, strict=True)]
+    failed = F.array_compact(F.array(*names))
     judged = salted_lookup(measured, chosen, ["stratum"]).withColumn("failed_rules", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
@@ -171,7 +172,10 @@ def calibrate(holdout: DataFrame, control: RiskControl = DEFAULT_CONTROL) -> Dat
     best = tested.withColumn("allowed", F.explode(allowed)).select("group", "good", F.array_min(proven).alias("best"))
 
     strictness = F.col("best.strictness")
-    cutoffs = [F.get(F.lit(list(rule.cutoffs)), strictness[n] - 1).alias(rule.name) for n, rule in enumerate(control.rules)]
+    cutoffs = [
+        F.get(F.lit(list(rule.cutoffs)), strictness[number] - 1).alias(rule.name)
+        for number, rule in enumerate(control.rules)
+    ]
     return groups.join(best.where("best IS NOT NULL"), "group").select(
         "stratum",
         "group.pooled",
@@ -205,6 +209,8 @@ def allowed_failures(trials: Column, rate: float, error: float) -> Column:
         return F.struct(log_term.alias("log_term"), tail.alias("tail"), allowed.alias("allowed"))
 
     start = F.struct(
-        (trials * math.log1p(-rate)).alias("log_term"), F.lit(0.0).alias("tail"), F.lit(-1).cast("long").alias("allowed")
+        (trials * math.log1p(-rate)).alias("log_term"),
+        F.lit(0.0).alias("tail"),
+        F.lit(-1).cast("long").alias("allowed"),
     )
     return F.aggregate(_up_to(F.floor(trials * rate)), start, next_count)["allowed"]

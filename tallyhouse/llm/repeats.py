@@ -77,7 +77,8 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, max_anchor_bytes:
         F.sum("places").alias("places"), (F.sum(F.col("stop") - F.col("start")) > max_anchor_bytes).alias("crowded")
     )
     shared = sparse_join(located, anchors.where("places > 1").drop("places"), ["anchor"], "inner", salted=True)
-    wanted = shared.groupBy("digest").agg(F.collect_list(F.struct("anchor", "crowded", "start", "stop")).alias("wanted"))
+    stretch = F.struct("anchor", "crowded", "start", "stop")
+    wanted = shared.groupBy("digest").agg(F.collect_list(stretch).alias("wanted"))
     sources = materialize(sparse_join(texts, wanted, ["digest"], "inner", once_per_key=True))
 
     dealt = _cut(sources, crowded=False).repartition("anchor").sortWithinPartitions("anchor")

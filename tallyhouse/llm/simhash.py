@@ -55,7 +55,9 @@ def _simhash(data: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, small_bucket: int = SMALL_BUCKET, tile: int = TILE) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, max_distance: int, small_bucket: int = SMALL_BUCKET, tile: int = TILE
+) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``fingerprint`` within ``max_distance`` bits.
 
     A bucket of many near copies does not yield all its pairs. It is cut into tiles, every two tiles are
@@ -149,9 +151,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's fingerprint, with the ``first`` row of its component and that component's size."""
     text = or_empty("text")
-    rows = materialize(
-        docs.select("doc_id", F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle_words).alias("fingerprint"))
-    )
+    hashes = F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle_words).alias("fingerprint")
+    rows = materialize(docs.select("doc_id", *hashes))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows")))
     # Every fingerprint becomes 64 rows, so its small table is spread over all tasks first.

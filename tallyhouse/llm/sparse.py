@@ -15,7 +15,12 @@ _HOT_KEY_SAMPLE = 0.01
 
 
 def sparse_join(
-    rows: DataFrame, findings: DataFrame, keys: Sequence[str], how: str, salted: bool = False, once_per_key: bool = False
+    rows: DataFrame,
+    findings: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    salted: bool = False,
+    once_per_key: bool = False,
 ) -> DataFrame:
     """An ``inner``, ``left`` or ``left_anti`` join in which null keys match and most ``rows`` have no partner.
 

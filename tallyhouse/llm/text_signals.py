@@ -60,7 +60,8 @@ def _with_an_equal(entries: Column, leading: Callable[[Column], Column]) -> Colu
 
     def beside_an_equal(ordered: Column) -> Column:
         def has_equal(entry: Column, i: Column) -> Column:
-            return (leading(entry) == leading(F.get(ordered, i - 1))) | (leading(entry) == leading(F.get(ordered, i + 1)))
+            previous, following = leading(F.get(ordered, i - 1)), leading(F.get(ordered, i + 1))
+            return (leading(entry) == previous) | (leading(entry) == following)
 
         return F.filter(ordered, has_equal)
 

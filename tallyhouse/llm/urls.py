@@ -84,7 +84,8 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     by_host = lookup(domains, rules, ["domain"], "inner").groupBy("host").agg(F.collect_set("entry").alias("entries"))
     best = F.array_max(F.filter("entries", lambda rule: F.col("path").startswith(rule["path"])))
     matched = salted_lookup(parsed, materialize(by_host), ["host"]).withColumn("best", best)
-    return unwrapped(matched, host=F.col("host"), path=F.col("path"), rule=F.col("best.name"), verdict=F.col("best.verdict"))
+    results = {"host": "host", "path": "path", "rule": "best.name", "verdict": "best.verdict"}
+    return unwrapped(matched, **{name: F.col(source) for name, source in results.items()})
 
 
 def entropy(text: Column) -> Column:
@@ -92,7 +93,8 @@ def entropy(text: Column) -> Column:
 
     def of_sorted(characters: Column) -> Column:
         size = F.size(characters)
-        run_ends = F.filter(F.sequence(F.lit(1), size), lambda n: ~F.get(characters, n - 1).eqNullSafe(F.get(characters, n)))
+        ends = F.sequence(F.lit(1), size)
+        run_ends = F.filter(ends, lambda end: ~F.get(characters, end - 1).eqNullSafe(F.get(characters, end)))
 
         def add_run(state: Column, end: Column) -> Column:
             share = (end - state["end"]) / size

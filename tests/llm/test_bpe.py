@@ -19,7 +19,7 @@ from tests.llm.corpora import documents, odd_rows, table_rows, with_clashing_col
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "\0", "'s", "'", "ll", "the", "A", "é"]
 FRAGMENTS += ["7", "2024", ".", "...", "—", "日本", "🪁", "<|endoftext|>"]
-TEXTS = st.lists(st.one_of(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), st.text("ab \n.")), max_size=6)
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text("ab \n."), max_size=6)
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +92,6 @@ def test_the_query_digests_the_ids_of_tiktoken(spark, corpus_dir, expected_ids):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    rows = [(doc_id, text, expected_ids(text)) for doc_id, text in table_rows(corpus_dir, "documents", "doc_id", "text")]
+    rows = [(n, text, expected_ids(text)) for n, text in table_rows(corpus_dir, "documents", "doc_id", "text")]
     expected = [(n, len(ids), digest(" ".join(map(str, ids))), digest(text), len(text)) for n, text, ids in rows]
     assert_rows(queries.byte_bpe(spark, corpus_dir), expected)

@@ -30,9 +30,11 @@ def digests(rows: list[tuple]) -> list[tuple]:
 
 
 def test_text_is_escaped_no_more_than_the_round_trip_needs(spark):
-    texts = {r"C:\dir # a < b": (r"C:\dir # a < b", 0), "</turn> ### x": (r"\</turn> \### x", 1), "end\\": ("end\\\\", 2)}
+    texts = [r"C:\dir # a < b", "</turn> ### x", "end\\"]
+    bodies = [r"C:\dir # a < b", r"\</turn> \### x", "end\\\\"]
     rows = [(n, 0, "user", text) for n, text in enumerate(texts)] + [(3, 0, "a: b", "c")]
-    expected = [(f"### user: {body}</turn>\n", level) for body, level in texts.values()] + [("### a\\: b: c</turn>\n", 3)]
+    expected = [(f"### user: {body}</turn>\n", level) for level, body in enumerate(bodies)]
+    expected.append(("### a\\: b: c</turn>\n", 3))
     assert_rows(format_chats(frame(spark, TURNS, rows)).select("formatted", "escape_level"), expected)
 
 
@@ -61,7 +63,8 @@ def test_the_loss_mask_covers_just_the_bodies_of_the_assistant(spark):
 
 def test_an_endless_conversation_can_be_cut_into_parts(spark):
     parts = format_chats(frame(spark, TURNS, [(1, n, "user", str(n)) for n in range(5)]), turns_per_part=2)
-    assert_rows(parts.select("part", parse_chat(F.col("formatted"))["text"]), [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"])])
+    texts = parse_chat(F.col("formatted"))["text"]
+    assert_rows(parts.select("part", texts), [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"])])
 
 
 def test_text_outside_the_grammar_does_not_parse(spark):

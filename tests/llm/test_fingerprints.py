@@ -76,7 +76,8 @@ def test_a_fingerprint_does_not_depend_on_the_other_texts_of_its_batch():
 
 def test_only_candidates_are_verified(spark):
     text = prose(1, 300)
-    rows = [(text, text), (text, text[:900] + text[902:]), (text, text + prose(2, 5) + "#" * 20), (text, prose(2, 300)), (None, "")]
+    others = [text, text[:900] + text[902:], text + prose(2, 5) + "#" * 20, prose(2, 300)]
+    rows = [*[(text, other) for other in others], (None, "")]
     compared = frame(spark, "a string, b string", rows).select(compare_texts(F.col("a"), [F.col("b")])["others"][0])
     found = [(other.is_candidate, other.distance) for (other,) in compared.collect()]
     assert found == [(True, 0), (True, 2), (True, None), (False, None), (True, 0)]
@@ -100,10 +101,8 @@ def test_edited_copies_are_those_that_banding_and_verifying_every_pair_finds(spa
         return shares_band and edit_distance_within(first, second, 16) is not None
 
     component = classes(texts, is_linked)
-    expected = [
-        (n, prints[text or ""], min((m for m, other in rows if m is not None and (other or "") in component[text or ""]), default=None))
-        for n, text in rows
-    ]
+    least_id = {component[text or ""]: n for n, text in sorted((row for row in rows if row[0]), reverse=True)}
+    expected = [(n, prints[text or ""], least_id.get(component[text or ""])) for n, text in rows]
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
     class_of = {row.doc_id: row.class_id for row in found}
     assert sum(class_of[100 * seed + 1] == 100 * seed for seed in range(20, 40)) >= 18

@@ -67,4 +67,5 @@ def test_a_bounded_sample_keeps_a_rare_language_and_ignores_copies_and_order(spa
 def test_without_labels_nothing_is_identified_and_an_empty_table_stays_empty(spark, model):
     nothing = documents(spark, [], ", lang string")
     assert identify_languages(nothing, model).collect() == []
-    assert_rows(identify_languages(documents(spark, [(1, "text")]), train_language_model(nothing)), [(1, "text", "und", 0.0)])
+    unknown = identify_languages(documents(spark, [(1, "text")]), train_language_model(nothing))
+    assert_rows(unknown, [(1, "text", "und", 0.0)])

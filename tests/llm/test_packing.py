@@ -21,7 +21,8 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     best = [(0, capacity)]
     for subset in range(1, 1 << len(sizes)):
         before = [(best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1]
-        best.append(min((bins, load + size) if load + size <= capacity else (bins + 1, size) for (bins, load), size in before))
+        after = [(bins, load + size) if load + size <= capacity else (bins + 1, size) for (bins, load), size in before]
+        best.append(min(after))
     return best[-1][0]
 
 

@@ -10,7 +10,15 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.quality import SIGNALS, RiskControl, Rule, allowed_failures, calibrate, drop_low_quality, judge_quality
+from tallyhouse.llm.quality import (
+    SIGNALS,
+    RiskControl,
+    Rule,
+    allowed_failures,
+    calibrate,
+    drop_low_quality,
+    judge_quality,
+)
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, table_rows, with_clashing_columns
 from tests.shops import frame
@@ -65,7 +73,8 @@ def test_cutoffs_keep_their_promise_in_many_strata_where_the_best_looking_ones_w
     control, chance = RiskControl(0.05, rules=[Rule("score", "score", (5.0, 4.0, 3.0, 2.0, 1.0))]), random.Random(3)
     good = [(str(stratum), min(5, chance.randrange(50)), True) for stratum in range(60) for _ in range(800)]
     bad = [(str(stratum), passed, False) for stratum in range(60) for passed in range(5)] * 60
-    holdout = frame(spark, "stratum string, passed bigint, good boolean", good + bad).withColumn("passed", F.array("passed"))
+    holdout = frame(spark, "stratum string, passed bigint, good boolean", good + bad)
+    holdout = holdout.withColumn("passed", F.array("passed"))
     chosen = Counter(row.strictness[0] for row in calibrate(holdout, control).collect())
     looks_safe = Counter(stratum for stratum, passed, _ in good if passed < 3)
     assert min(looks_safe.values()) <= 0.05 * 800

@@ -51,7 +51,8 @@ def test_odd_rows_get_gapless_slots_whatever_the_stripes(large_scale_spark):
 
 def test_written_shards_are_in_slot_order(large_scale_spark, tmp_path):
     write_shards(assign_shards(large_scale_spark.range(500), equal_weights(2), key="id"), str(tmp_path / "out"))
-    shards = [[pq.read_table(file)["slot"].to_pylist() for file in sorted(shard.glob("part-*"))] for shard in tmp_path.glob("out/shard=*")]
+    parts = [sorted(shard.glob("part-*")) for shard in tmp_path.glob("out/shard=*")]
+    shards = [[pq.read_table(file)["slot"].to_pylist() for file in files] for files in parts]
     assert [sum(files, []) for files in shards] == [list(range(sum(map(len, files)))) for files in shards]
     assert sum(map(len, shards)) > len(shards) == 2
 

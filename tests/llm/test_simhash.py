@@ -35,7 +35,8 @@ def grouped(rows: list[tuple]) -> list[tuple]:
 
 def test_odd_rows_are_grouped_like_brute_force(spark):
     long = prose(30, 3000)
-    rows = [*odd_rows(), (30, long), (31, long.upper().replace(" ", "\n")), (32, f"{long} more"), (33, "ONE"), (34, "a b c d e")]
+    planted = [long, long.upper().replace(" ", "\n"), f"{long} more", "ONE", "a b c d e"]
+    rows = [*odd_rows(), *enumerate(planted, start=30)]
     expected = [(doc_id, signed(own), *group) for doc_id, own, *group in grouped(rows)]
     assert [group[2] for group in expected[-5:]] == [30, 30, 30, 4, 34]
     assert_rows(near_duplicates(with_clashing_columns(documents(spark, rows))), expected)
@@ -51,7 +52,7 @@ def test_links_connect_all_near_fingerprints_in_small_buckets_and_across_tiles(l
 
     near = {frozenset((a, b)) for a in prints for b in prints if 0 < (a ^ b).bit_count() <= 4}
     assert links < near
-    assert classes(prints, lambda *pair: frozenset(pair) in links) == classes(prints, lambda *pair: frozenset(pair) in near)
+    assert classes(prints, lambda a, b: {a, b} in links) == classes(prints, lambda a, b: {a, b} in near)
 
 
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(large_scale_spark):

@@ -43,13 +43,14 @@ def test_the_longest_fitting_rule_decides(large_scale_spark):
 
 def test_entropy_is_that_of_the_characters(spark):
     texts = ["", "a", "aaaa", "abab", "é🪁é/x"]
-    expected = [(text, float(sum(-n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()))) for text in texts]
-    assert_rows(frame(spark, "text string", [(text,) for text in texts]).select("text", entropy(F.col("text"))), expected)
+    shares = {text: [count / len(text) for count in Counter(text).values()] for text in texts}
+    found = frame(spark, "text string", [(text,) for text in texts]).select("text", entropy(F.col("text")))
+    assert_rows(found, [(text, math.fsum(-share * math.log2(share) for share in shares[text])) for text in texts])
 
 
 def test_trees_learn_an_interaction_and_its_probabilities(spark):
     rows = spark.range(40_000).selectExpr("id % 20 AS x", "id div 20 % 10 AS y", "rand(1) AS noise")
-    rows = rows.selectExpr("*", "if(x < 5 AND y > 6, 0.9, if(x > 14, 0.5, 0.1)) AS truth").selectExpr("*", "rand(2) < truth AS hit")
+    rows = rows.selectExpr("*", "if(x < 5 AND y > 6, 0.9, if(x > 14, 0.5, 0.1)) AS truth", "rand(2) < truth AS hit")
     model = train_trees(rows, ["x", "y", "noise"], "hit", trees=6, learning_rate=0.7)
     assert rows.agg(F.avg(F.abs(model.probability() - F.col("truth")))).first()[0] < 0.02
 
@@ -62,7 +63,8 @@ def test_held_out_urls_are_told_apart_by_how_they_are_written(spark, assert_nati
         spam = [f"{chance.getrandbits(60):x}.org/{path}", f"{name}.org/{path}?a=1&b=2&c=3&d=4", f"{name}.top/{path}"]
         return (f"http://{chance.choice(spam)}", "block") if n % 3 == 0 else (f"http://{name}.org/{path}", "allow")
 
-    train, held_out = (frame(spark, "url string, verdict string", list(map(labelled, range(n, n + 900)))) for n in (0, 900))
+    rows = list(map(labelled, range(1800)))
+    train, held_out = (frame(spark, "url string, verdict string", half) for half in (rows[:900], rows[900:]))
     model = train_url_model(train, trees=3)
     judged = filter_urls(held_out.withColumnRenamed("verdict", "truth"), frame(spark, RULES, []), model)
     assert judged.where("verdict = truth").count() >= 0.98 * 900
@@ -80,5 +82,6 @@ def test_the_query_judges_every_page_and_its_trees_agree_with_most_rules(spark,
     verdicts = {host + path: verdict for host, path, verdict in queries.URL_RULES}
     ruled = [page for page in judged if page.rule]
     assert len({page.page_id for page in judged}) == len(judged) == 250 > len(ruled)
-    assert all(page.verdict == verdicts.get(page.rule, ("allow", "block")[page.block_probability > 0.5]) for page in judged)
+    assert all(page.verdict == verdicts[page.rule] for page in ruled)
+    assert all((page.verdict == "block") == (page.block_probability > 0.5) for page in judged if not page.rule)
     assert sum((page.block_probability > 0.5) == (page.verdict == "block") for page in ruled) > 0.8 * len(ruled)
