@@ -63,7 +63,8 @@ class CancellationModel:
         for key in RECORDED:
             earlier = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
             known_then = _record(key, observed.over(earlier), orders.over(earlier) * shop_rate)
-            examples = salted_lookup(examples, monthly[key].select(key, "month", known_then), [key, "month"], sample=dated)
+            by_month = monthly[key].select(key, "month", known_then)
+            examples = salted_lookup(examples, by_month, [key, "month"], sample=dated)
             records[key] = monthly[key].groupBy(key).agg(_record(key, observed, orders * shop_rate))
         return cls(fit_weights(examples, _features(), "cancelled"), records)
 

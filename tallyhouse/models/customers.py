@@ -61,7 +61,7 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
     points = buyers.withColumns({name: axis / (spreads[name] or 1.0) for name, axis in axes.items()})
     features = array_to_vector(F.array(*axes))
     k_means = KMeans(k=count, seed=seed, weightCol="count", initSteps=3, maxIter=100, tol=5e-3)
-    # Equal points are fitted once, with their number as the weight, so that a common one cannot be drawn for all centres.
+    # Equal points are fitted once, weighted by their number, so that a common one cannot be drawn for all centres.
     model = k_means.fit(materialize(points.groupBy(*axes).count()).withColumn("features", features))
     clustered = model.transform(points.withColumn("features", features))
 

@@ -27,6 +27,11 @@ def _counted(pairs: DataFrame, at_least: int) -> DataFrame:
     return pairs.groupBy("a", "b").count().where(F.col("count") >= at_least)
 
 
+def _with_probed(candidates: DataFrame, probed: DataFrame) -> DataFrame:
+    """Raise the ``count`` of candidate pairs by their further occurrences."""
+    return candidates.union(probed.select("a", "b", F.lit(1))).groupBy("a", "b").agg(F.sum("count").alias("count"))
+
+
 class Baskets:
     """Baskets given as distinct rows of an ``item`` and any further columns, the ``keys``, that name its basket.
 
@@ -74,8 +79,7 @@ class Baskets:
         if not self.has_wide:
             return _counted(self._narrow_pairs(), min_shared)
         _, candidates, probed = self._search(min_shared)
-        counts = candidates.union(probed.select("a", "b", F.lit(1)))
-        return counts.groupBy("a", "b").agg(F.sum("count").alias("count")).where(F.col("count") >= min_shared)
+        return _with_probed(candidates, probed).where(F.col("count") >= min_shared)
 
     def similar_pairs(self, min_shared: int, min_percent: int) -> DataFrame:
         """The ``frequent_pairs`` whose shared baskets are also ``min_percent`` of those that hold either item.
@@ -84,15 +88,14 @@ class Baskets:
         of very different frequency cannot reach it, so they are never candidates.
         """
         if self.has_wide:
-            candidates, probed = self.similar_candidates(min_shared, min_percent)
-            pairs = candidates.union(probed.select("a", "b", F.lit(1))).groupBy("a", "b").agg(F.sum("count").alias("count"))
+            pairs = _with_probed(*self.similar_candidates(min_shared, min_percent))
         else:
             pairs = self._narrow_pairs().groupBy("a", "b").count()
         pairs = self._with_item_counts(materialize(pairs.where(F.col("count") >= min_shared)), self.item_counts)
         return pairs.where(f"count * 100 >= (count_a + count_b - count) * {min_percent}").select("a", "b", "count")
 
     def similar_candidates(self, min_shared: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
-        """The counted pairs that could still be similar with their held-back baskets, and their occurrences in those."""
+        """The counted pairs that their held-back baskets could still make similar, and their occurrences in those."""
         members = salted_lookup(self.wide_items, self.item_counts, ["item"])
         support = F.greatest(F.ceil(F.col("count") * min_percent / 100), F.lit(min_shared))
         held, rest = self._hold_back(members, _MOST_HELD_BACK, support - 1)
@@ -101,10 +104,12 @@ class Baskets:
         seen = materialize(self._narrow_pairs().unionByName(paired).groupBy("a", "b").count())
 
         spare = held.groupBy("item").agg(F.count("*").alias("held"))
-        pairs = self._with_item_counts(seen, materialize(self.item_counts.join(spare, "item", "left").fillna(0, "held")))
+        counts = materialize(self.item_counts.join(spare, "item", "left").fillna(0, "held"))
+        pairs = self._with_item_counts(seen, counts)
         # Both items hold back from the same end, so the one that holds back further has all the unseen baskets.
         at_most = "least(count + greatest(held_a, held_b), count_a, count_b)"
-        possible = f"{at_most} >= {min_shared} AND {at_most} * (100 + {min_percent}) >= (count_a + count_b) * {min_percent}"
+        either = f"count_a + count_b - {at_most}"
+        possible = f"{at_most} >= {min_shared} AND {at_most} * 100 >= ({either}) * {min_percent}"
         candidates = materialize(pairs.where(possible).select("a", "b", "count"))
         return candidates, self._probe(candidates, held, rest)
 
@@ -162,7 +167,8 @@ class Baskets:
         met = self._tiled_join(rest, leaders, "members").select("a", "b", "members_b").distinct()
         beyond = materialize(outside_widest(met))
         reach = widest.selectExpr("item AS leader", "size - 1 AS neighbours").union(beyond.select("a", "members_b"))
-        through_wide = salted_lookup(groups, reach.groupBy("leader").agg(F.sum("neighbours").alias("neighbours")), ["leader"])
+        reach = reach.groupBy("leader").agg(F.sum("neighbours").alias("neighbours"))
+        through_wide = salted_lookup(groups, reach, ["leader"])
 
         led = narrow = narrow.toDF("item", "other")
         for own, leader in (("item", "a"), ("other", "b")):
@@ -173,7 +179,7 @@ class Baskets:
         return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def _groups_by_wide_baskets(self) -> DataFrame:
-        """Each wide ``item`` with the ``leader`` and ``members`` of its group, which a 128-bit digest of baskets marks."""
+        """Each wide ``item`` with its group's ``leader`` and ``members``. A 128-bit digest of baskets marks a group."""
         digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "number")) for seed in (0, 1)])
         signed = materialize(self.wide_items.groupBy("item").agg(digest.alias("digest")))
         groups = signed.groupBy("digest").agg(F.min("item").alias("leader"), F.count("*").alias("members"))
@@ -232,7 +238,7 @@ class Baskets:
 
     @staticmethod
     def _hold_back(members: DataFrame, count: int, own_count: Column | None = None) -> tuple[DataFrame, DataFrame]:
-        """Part wide items into the rows of each item's ``count``, or fewer ``own_count``, widest baskets, and the rest."""
+        """Part wide items into each item's ``count``, or fewer ``own_count``, widest baskets, and the rest."""
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "number"))
         held = members.withColumn("place", place).where(F.col("place") <= count)
         held = materialize((held if own_count is None else held.where(F.col("place") <= own_count)).drop("place"))
@@ -263,4 +269,5 @@ class Baskets:
         extras = {end: [f"{name}_{end}" for name in carried] for end in "ab"}
         # Spark would broadcast a side by its size before the copying for each tile, which may be far too large.
         columns = placed(right, "b", "column", "row").select(*cell, "b", *extras["b"]).hint("merge")
-        return placed(left, "a", "row", "column").join(columns, cell).select(*self.keys, "a", "b", *extras["a"], *extras["b"])
+        pairs = placed(left, "a", "row", "column").join(columns, cell)
+        return pairs.select(*self.keys, "a", "b", *extras["a"], *extras["b"])

@@ -1,7 +1,7 @@
 """Connected components and PageRank of undirected graphs, as loops of joins and aggregates.
 
-Edges are rows of ``a`` and ``b``. A hub's edges never have to fit one task. Each pass of a loop, or every few, ends in a
-scratch table, which cuts its lineage and outlives the executors.
+Edges are rows of ``a`` and ``b``. A hub's edges never have to fit one task. Each pass of a loop, or every few,
+ends in a scratch table, which cuts its lineage and outlives the executors.
 """
 
 from collections.abc import Iterator
@@ -75,7 +75,8 @@ def pagerank(
     nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("strength"), parts.alias("parts")))
 
     # A loop without weight takes each node's own row through the same join and aggregate as its links.
-    links = [edges.select("node", "b", "weight"), nodes.selectExpr("node", "node AS b", "0 AS weight", "true AS is_own")]
+    loops = nodes.selectExpr("node", "node AS b", "0 AS weight", "true AS is_own")
+    links = [edges.select("node", "b", "weight"), loops]
     receivers, targets = None, ["b"]
     if cliques is not None:
         # A member sends its flow to the clique, which passes its sum on to all members, less what each has sent.

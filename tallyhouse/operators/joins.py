@@ -79,7 +79,7 @@ def salted_lookup(
 def salt_hot_keys(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], spread: Column, sample: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join a ``_salt``: 0 for most keys, and for a hot one a task's number, chosen by ``spread``."""
+    """Give both sides of a join a ``_salt``: 0 for most keys, and for a hot one the task that ``spread`` chooses."""
     rows, details = _with_same_key_types(rows, details, keys)
     is_hot = _is_hot(rows if sample is None else sample, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -58,7 +58,9 @@ def finished_days(warehouse: Warehouse) -> DataFrame:
     return day_record(warehouse).selectExpr("run_date", "table_name", "row_count", "row_count > 0 AS has_orders")
 
 
-def _record(warehouse: Warehouse, days: Sequence[date], with_a_file: set[date], ran_on: date, stored: DataFrame) -> None:
+def _record(
+    warehouse: Warehouse, days: Sequence[date], with_a_file: set[date], ran_on: date, stored: DataFrame
+) -> None:
     columns = {"run_date": days, "had_file": [day in with_a_file for day in days], "ran_on": [ran_on] * len(days)}
     calendar, rows = warehouse.spark.createDataFrame(pa.table(columns)), or_zero("count")
     records = calendar.join(stored.groupBy("run_date").count(), "run_date", "left").select(
@@ -105,7 +107,8 @@ def backfill(
         _record(run.warehouse, step, with_a_file, ran_on, stored)
         log.info("finished %d days from %s to %s", len(step), step[0], step[-1])
     if still_missing:
-        _record(run.warehouse, sorted(still_missing), with_a_file, ran_on, no_rows(run.warehouse.spark, "run_date date"))
+        nothing = no_rows(run.warehouse.spark, "run_date date")
+        _record(run.warehouse, sorted(still_missing), with_a_file, ran_on, nothing)
     return finished_days(run.warehouse)
 
 

@@ -61,7 +61,8 @@ class OrderArchive:
 
     def superseded(self) -> list[str]:
         """The folders of days that are no longer read."""
-        return [self._folder / f"days/month={month}" for month in sorted(self._months_with_days() & self.sealed_months())]
+        months = self._months_with_days() & self.sealed_months()
+        return [self._folder / f"days/month={month}" for month in sorted(months)]
 
     def read(self) -> DataFrame:
         """Months and days as one table. ``stored_in`` names each line's unit."""
@@ -76,9 +77,13 @@ class OrderArchive:
         """For each day: its unit, its rows before and after compaction, and its revenue now."""
         before = self._read([f"counts/{month}" for month in self.sealed_months()], _COUNTS)
         revenue = sum_or_zero(F.when(is_completed(), exact_value())).cast("double")
-        after = self.read().groupBy("file_day", "stored_in").agg(F.count("*").alias("rows_after"), revenue.alias("revenue"))
-        return after.join(before, "file_day", "left").select(
-            "file_day", "stored_in", F.coalesce("rows_before", "rows_after").alias("rows_before"), "rows_after", "revenue"
+        return (
+            self.read()
+            .groupBy("file_day", "stored_in")
+            .agg(F.count("*").alias("rows_after"), revenue.alias("revenue"))
+            .join(before, "file_day", "left")
+            .withColumn("rows_before", F.coalesce("rows_before", "rows_after"))
+            .select("file_day", "stored_in", "rows_before", "rows_after", "revenue")
         )
 
     def _seal(self, month: str, target_file_bytes: int) -> None:
@@ -113,4 +118,5 @@ class OrderArchive:
 
     def _read(self, names: list[str], schema: str, **options: str) -> DataFrame:
         paths = [escape_glob(self._folder / name) for name in sorted(names)]
-        return self._spark.read.schema(schema).options(**options).parquet(*paths) if paths else no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).options(**options)
+        return reader.parquet(*paths) if paths else no_rows(self._spark, schema)

@@ -27,7 +27,7 @@ class CustomerErasure:
         self._work = f"erasures/{table}"
 
     def erase(self, as_of: date, retention_days: int = 365) -> list[date]:
-        """Erase every user whose last row came more than ``retention_days`` before ``as_of``; give the days rewritten."""
+        """Erase each user whose last row came over ``retention_days`` before ``as_of``; give the days rewritten."""
         resumed = self._put_in_place()
         orders, cutoff = self._orders(), as_of - timedelta(days=retention_days)
         last_seen = orders.where(present("user_id")).groupBy("user_id").agg(F.max("file_day").alias("_last_seen"))

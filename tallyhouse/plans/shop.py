@@ -18,7 +18,8 @@ from tallyhouse.sources.tables import LOADED_TABLES, SCHEMAS, no_rows
 CATEGORY_OVERVIEW = """
 WITH categories AS (SELECT product_id, min_by(category, line_no) AS category FROM products GROUP BY product_id),
 lines AS (
-    SELECT product_id, 'order' AS kind, lower(order_status) AS status, user_id, qty, unit_price, NULL AS stock FROM orders
+    SELECT product_id, 'order' AS kind, lower(order_status) AS status, user_id, qty, unit_price, NULL AS stock
+    FROM orders
     UNION ALL SELECT DISTINCT product_id, 'product', NULL, NULL, NULL, NULL, NULL FROM products
     UNION ALL SELECT product_id, 'stock', NULL, NULL, NULL, NULL, stock_on_hand FROM inventory
 )

@@ -30,7 +30,7 @@ def date_key(day: Column) -> Column:
 
 
 class SalesMart:
-    """The tables ``fact_orders``, ``dim_products``, ``dim_customers`` and ``dim_dates``. Key 0 stands for null in each."""
+    """The tables ``fact_orders``, ``dim_products``, ``dim_customers`` and ``dim_dates``. Key 0 stands for null."""
 
     def __init__(self, warehouse: Warehouse):
         self._spark, folder = warehouse.spark, warehouse.folder
@@ -43,7 +43,9 @@ class SalesMart:
         )
         self.customers = AppendTable(self._spark, folder / "dim_customers", "customer_key bigint, user_id bigint")
         self.dates = AppendTable(
-            self._spark, folder / "dim_dates", "date_key int, day date, month string, quarter int, year int, weekday int"
+            self._spark,
+            folder / "dim_dates",
+            "date_key int, day date, month string, quarter int, year int, weekday int",
         )
 
     def load(self, lines: DataFrame, catalog: DataFrame, number: int) -> None:

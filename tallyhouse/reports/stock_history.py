@@ -61,7 +61,7 @@ def stock_as_of_order(orders: DataFrame, inventory_history: DataFrame) -> DataFr
         .distinct()
         .join(copies.hint("merge"), keys, "left")
         .withColumn("level", entry_on("order_day"))
-        .select(*lines.columns, or_zero("level.warehouses").alias("warehouse_count"), F.col("level.stock").alias("stock_then"))
+        .selectExpr(*lines.columns, "coalesce(level.warehouses, 0) AS warehouse_count", "level.stock AS stock_then")
     )
 
 
@@ -130,9 +130,14 @@ def inventory_turnover(orders: DataFrame, inventory_history: DataFrame, products
     """
     sold = orders.where(is_completed() & (F.col("qty") > 0) & present("product_id", "order_date"))
     counted = stock_changes(inventory_history).selectExpr(
-        "product_id", "day", "warehouses AS positions", "stock * warehouses AS opening", "stock * (1 - warehouses) AS moved"
+        "product_id",
+        "day",
+        "warehouses AS positions",
+        "if(warehouses = 1, stock, 0) AS opening",
+        "if(warehouses = 0, stock, 0) AS moved",
     )
-    movements = sold.select("product_id", order_day().alias("day"), "qty").unionByName(counted, allowMissingColumns=True)
+    sales = sold.select("product_id", order_day().alias("day"), "qty")
+    movements = sales.unionByName(counted, allowMissingColumns=True)
     daily = (
         lookup_for_sums(movements, catalog_entries(products, "category"), ["product_id"], by=["day"])
         .groupBy("category", "day")

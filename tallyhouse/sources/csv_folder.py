@@ -40,8 +40,8 @@ class _Text:
     def __init__(self, spark: SparkSession, paths: list[str], line_end: str | None):
         # Unless this is set, Spark cuts files by the number of executors, which may change between two scans.
         if spark.conf.get(_LEAST_SPLITS, None) is None:
-            usual = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
-            spark.conf.set(_LEAST_SPLITS, usual)
+            usual = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+            spark.conf.set(_LEAST_SPLITS, usual or spark.sparkContext.defaultParallelism)
         self._scan = spark.read.text(paths, lineSep=line_end).selectExpr(
             "_metadata.file_name AS encoded_name",
             "_metadata.file_block_start AS split",

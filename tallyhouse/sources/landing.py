@@ -40,7 +40,8 @@ class FileSet:
 
     def only(self, name: str) -> "FileSet":
         is_named = is_one_of("file_name", [name])
-        return FileSet({name: self.headers[name]}, self.files.where(is_named), self.lines.where(is_named), self.iso_dates)
+        files, lines = self.files.where(is_named), self.lines.where(is_named)
+        return FileSet({name: self.headers[name]}, files, lines, self.iso_dates)
 
 
 def read_headers(files: DataFrame) -> dict[str, list[str]]:

@@ -14,7 +14,9 @@ from tallyhouse.streaming.days import DayRanges
 from tallyhouse.streaming.job import StreamJob
 
 _KEY = ["user_id", "session_start"]
-_SESSION = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, checkouts bigint, order_count bigint"
+_SESSION = (
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, checkouts bigint, order_count bigint"
+)
 
 
 class ShoppingSessions(StreamJob):
@@ -33,7 +35,8 @@ class ShoppingSessions(StreamJob):
         self._orders = orders
         self._gap_minutes = gap_minutes
         self._placed = self._day_log("orders", "user_id bigint, order_id bigint, order_date timestamp_ntz, day date")
-        self._redated = self._day_log("redated_orders", "user_id bigint, order_id bigint, slots array<bigint>, day date")
+        # The rare orders that were seen in several slots, under each day on which they were.
+        self._redated = self._day_log("redated", "user_id bigint, order_id bigint, slots array<bigint>, day date")
         # Sessions are found by the day on which they start, except for the few that last beyond the next.
         self._short = self._keyed_day_log("sessions", f"{_SESSION}, day date", _KEY)
         self._long = self._keyed_table("long_sessions", _SESSION, _KEY)
@@ -41,7 +44,8 @@ class ShoppingSessions(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         placed = self._orders.where(present("user_id", "order_date")).select("user_id", "order_id", "order_date")
         sighting = F.struct(self._slot("order_date").alias("slot"), order_day().alias("day"))
-        seen = placed.where(present("order_id")).groupBy("user_id", "order_id").agg(F.collect_set(sighting).alias("seen"))
+        by_order = placed.where(present("order_id")).groupBy("user_id", "order_id")
+        seen = by_order.agg(F.collect_set(sighting).alias("seen"))
         both = placed.unionByName(seen.where(F.size("seen") > 1), allowMissingColumns=True)
         return {"sessions": self._each_batch(both, self._apply)}
 
@@ -52,9 +56,7 @@ class ShoppingSessions(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         arrived = batch.where(present("order_date")).drop("seen").withColumn("day", order_day())
-        redated = batch.select(
-            "user_id", "order_id", F.col("seen.slot").alias("slots"), F.explode(F.array_distinct("seen.day")).alias("day")
-        )
+        redated = batch.selectExpr("user_id", "order_id", "seen.slot AS slots", "explode(array_distinct(seen.day)) day")
         new_days, margin = DayRanges.covering(arrived, F.col("day")), self._gap_minutes // (24 * 60) + 1
         short = self._short.read(new_days.widened(margin + 1, margin), before=batch_id).drop("day")
         long = self._long.read(before=batch_id)
@@ -79,7 +81,7 @@ class ShoppingSessions(StreamJob):
         )
 
     def _parts_of_touched_sessions(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new slots and the stored sessions that they join, each from ``start`` to ``end``, by resulting session."""
+        """The new slots and the stored sessions that they join, each from ``start`` to ``end``, by new session."""
         slots = arrived.groupBy("user_id", self._slot("order_date")).agg(
             F.min("order_date").alias("start"), F.max("order_date").alias("end")
         )
@@ -100,7 +102,7 @@ class ShoppingSessions(StreamJob):
         )
 
     def _sightings(self, arrived: DataFrame, stored: DataFrame, redated: DataFrame) -> DataFrame:
-        """Each ``checkout`` time and each ``order_id`` once per user and ``slot``, and whether it ``was_known`` there."""
+        """Each ``checkout`` time and ``order_id`` once per user and ``slot``, and whether it ``was_known`` there."""
         lines = arrived.withColumn("is_stored", F.lit(False)).union(stored.withColumn("is_stored", F.lit(True)))
         both = "inline(array(struct(order_date AS checkout, NULL AS order_id), struct(NULL AS checkout, order_id)))"
         direct = lines.select("user_id", self._slot("order_date").alias("slot"), "is_stored", F.expr(both))
@@ -147,6 +149,6 @@ class ShoppingSessions(StreamJob):
 def _changes(sessions: DataFrame, replaced: DataFrame) -> DataFrame:
     """The new sessions, and a deletion for each stored one that none of them overwrites in its own table."""
     written = sessions.withColumns({"is_long": F.datediff("session_end", "session_start") > 1, DELETED: F.lit(False)})
-    gone = replaced.select("user_id", F.col("start").alias("session_start"), (F.datediff("end", "start") > 1).alias("is_long"))
+    gone = replaced.selectExpr("user_id", "start AS session_start", "datediff(`end`, start) > 1 AS is_long")
     deleted = gone.join(written, [*_KEY, "is_long"], "left_anti").withColumn(DELETED, F.lit(True))
     return written.unionByName(deleted, allowMissingColumns=True)

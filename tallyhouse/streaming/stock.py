@@ -77,7 +77,7 @@ class OrdersAtRisk(StreamJob):
         count_columns = "product_id bigint, warehouse_id string, counted_on date, lowest_stock bigint"
         self._critical = self._day_log("critical_counts", count_columns, day="counted_on")
         match_keys = ["order_id", "product_id", "warehouse_id", "counted_on"]
-        self._matches = self._keyed_day_log("matches", f"order_id bigint, {count_columns}", match_keys, day="counted_on")
+        self._matches = self._keyed_day_log("matches", f"order_id bigint, {count_columns}", match_keys, "counted_on")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         placed = self._orders.where(present("order_id", "product_id", "order_date")).select(

@@ -159,6 +159,10 @@ def odd_shop(seed: int = 1) -> dict[str, list[tuple]]:
         restocked = pick(chance.choice(days) + chance.choice(times))
         return pick(1, 1, 2, *range(3, 16), 30), pick("N", "S", "s", "W"), stock, restocked
 
+    def terms_line() -> tuple:
+        valid_from = pick(*[day.date() for day in days[1:12]])
+        return pick(*range(1, 12)), valid_from, pick(1, 2), pick(0.0, 0.1, 0.205), pick(-1, 0, 3, 30)
+
     counts = [(*stock_line(), chance.choice(days).date(), number) for number in range(400)]
     categories = ["Toys", "toys", "Toys ", "Arts, Crafts", "Émaux"]
     return {
@@ -170,10 +174,7 @@ def odd_shop(seed: int = 1) -> dict[str, list[tuple]]:
         "inventory": [(number, *stock_line()) for number in chance.sample(range(60), 60)],
         "inventory_history": counts + counts[::7],
         **archive(odd_files(seed)),
-        "purchase_terms": [
-            (number, pick(*range(1, 12)), pick(*[day.date() for day in days[1:12]]), pick(1, 2), pick(0.0, 0.1, 0.205), pick(-1, 0, 3, 30))
-            for number in chance.sample(range(90), 90)
-        ],
+        "purchase_terms": [(number, *terms_line()) for number in chance.sample(range(90), 90)],
     }
 
 

@@ -54,7 +54,13 @@ FILES = archive(
     {
         "products.csv": [PRODUCT_HEADER, "1,Kettle,NA,cheap"],
         "inventory.csv": [INVENTORY_HEADER],
-        "orders_a.csv": [f"{ORDER_HEADER},note", "1,2025-02-30,1,1,1.5,1,new,x", "2.0,,1", "3,,,,x,,,,surplus", "4,,,,,,,y"],
+        "orders_a.csv": [
+            f"{ORDER_HEADER},note",
+            "1,2025-02-30,1,1,1.5,1,new,x",
+            "2.0,,1",
+            "3,,,,x,,,,surplus",
+            "4,,,,,,,y",
+        ],
         "orders_b.csv": ["note,qty", "z,two"],
         "orders_c.csv": ["note"],
     }
@@ -64,11 +70,18 @@ SECOND_LANDING, THIRD_LANDING = datetime(2025, 11, 1, 1), datetime(2025, 11, 1,
 # Each case is named after its query and its rule, and has the tables and the expected rows.
 CASES = {
     "daily_category_rank: ties leave a gap and null revenue is last": (
-        shop(sale(0.1), sale(0.2), sale(0.3, product_id=2), sale(None, product_id=3), products=[*RELISTED, (4, 3, "", None, 1.0)]),
+        shop(
+            *[sale(price, product_id=product) for product, price in ((1, 0.1), (1, 0.2), (2, 0.3), (3, None))],
+            products=[*RELISTED, (4, 3, "", None, 1.0)],
+        ),
         [(MONDAY, "Kitchen", 0.3, 1), (MONDAY, "Home", 0.3, 1), (MONDAY, "Toys", 0.3, 1), (MONDAY, None, None, 4)],
     ),
     "daily_order_value: totals round half to even and null ones are not averaged": (
-        shop(sale(0.125), sale(0.375, user_id=None), sale(None, user_id=2), sale(None, None), sale(order_status=" completed")),
+        shop(
+            *[sale(price, user_id=user) for user, price in ((1, 0.125), (None, 0.375), (2, None))],
+            sale(None, None),
+            sale(order_status=" completed"),
+        ),
         [(MONDAY, 3, 2, 0.5, 0.25), (None, 1, 1, None, None)],
     ),
     "revenue_rollup: a buyer counts once at every level and real nulls are groups": (
@@ -94,15 +107,23 @@ CASES = {
     ),
     "revenue_anomalies: flags begin on the 57th day and exactly double is none": (
         shop(
-            *[sale(99.0 if week == 7 else 10.0, 7 * week, product_id=product) for week in range(8) for product in (1, 2, 9)],
+            *[sale(99.0 if week == 7 else 10.0, 7 * week, product_id=n) for week in range(8) for n in (1, 2, 9)],
             sale(20.01, 56),
             sale(20.0, 56, product_id=2),
         ),
         [("Kitchen", day(56), 20.01, 10.0, "high"), (None, day(56), 0.0, 10.0, "low")],
     ),
     "top_products_monthly: ties for tenth stay and an earlier rank may lie beyond": (
-        shop(*[sale(max(2.0, 21.0 - n), product_id=n) for n in range(10, 21)], sale(1.0, product_id=30), sale(None, 30, product_id=30)),
-        [*[("2025-01", None, n, 21.0 - n, n - 9, None) for n in range(10, 20)], ("2025-01", None, 20, 2.0, 10, None), ("2025-02", None, 30, 0.0, 1, 12)],
+        shop(
+            *[sale(max(2.0, 21.0 - n), product_id=n) for n in range(10, 21)],
+            sale(1.0, product_id=30),
+            sale(None, 30, product_id=30),
+        ),
+        [
+            *[("2025-01", None, n, 21.0 - n, n - 9, None) for n in range(10, 20)],
+            ("2025-01", None, 20, 2.0, 10, None),
+            ("2025-02", None, 30, 0.0, 1, 12),
+        ],
     ),
     "product_abc_classes: a class ends when those before hold exactly its share": (
         shop(*[sale(price, product_id=n) for n, price in enumerate([5.0, 80.0, 10.0, 5.0, 0.0])]),
@@ -121,7 +142,10 @@ CASES = {
         [("2025-01", "Kitchen", 3, 1, 40.0, 45.0, 1.125)],
     ),
     "price_periods: the commonest price holds, ties go low and gaps do not break": (
-        shop(sale(5.0), sale(6.0), sale(5.0, 4), sale(5.0, 5), sale(6.0, 5), sale(6.0, 5, order_status=None), sale(0.0, 6)),
+        shop(
+            *[sale(price, later) for later, price in ((0, 5.0), (0, 6.0), (4, 5.0), (5, 5.0), (5, 6.0), (6, 0.0))],
+            sale(6.0, 5, order_status=None),
+        ),
         [(1, MONDAY, day(5), 5.0, 2), (1, day(5), None, 6.0, 1)],
     ),
     "order_value_percentiles: positions are rounded up and nothing is interpolated": (
@@ -140,12 +164,15 @@ CASES = {
             sale(10.0, 0),
             sale(10.0, 1, qty=2),
             sale(10.0, 3),
-            purchase_terms=[(9, 1, day(1), 1, 4.0, 1), (2, 1, day(1), 1, 99.0, 1), (3, 1, day(2), 1, 11.0, 1), (4, 1, day(3), 1, None, 1)],
+            purchase_terms=[
+                (line_no, 1, day(later), 1, cost, 1)
+                for line_no, later, cost in ((9, 1, 4.0), (2, 1, 99.0), (3, 2, 11.0), (4, 3, None))
+            ],
         ),
         [("2025-01", "Kitchen", 3, 10.0, 30.0, 19.0, 11.0, 11 / 30, 1)],
     ),
     "warehouse_status: each level includes its upper bound": (
-        shop(products=RELISTED, inventory=stock(*[(1, "N", units) for units in (-1, 10, 50, 100, 101, None)], (9, None, 11))),
+        shop(products=RELISTED, inventory=stock(*[(1, "N", n) for n in (-1, 10, 50, 100, 101, None)], (9, None, 11))),
         [("N", 1, 260, 2600.0, 2, 1, 1, 1, 1), (None, 1, 11, None, 0, 1, 0, 0, 0)],
     ),
     "stock_days_of_cover: the window has 28 days and negative stock covers none": (
@@ -169,7 +196,12 @@ CASES = {
             sale(on=5, order_id=3, line_no=3),
             inventory_history=counts(("N", 9, 1), ("N", 7, 1), ("S", -2, 3), ("N", None, 4), ("N", 50, 6)),
         ),
-        [(MONDAY, 1, 1, 1, MONDAY, 0, None), (MONDAY, 2, 2, 1, day(1), 1, 7), (MONDAY, 3, 3, 1, day(5), 2, 5), (MONDAY, 4, 4, 1, None, 0, None)],
+        [
+            (MONDAY, 1, 1, 1, MONDAY, 0, None),
+            (MONDAY, 2, 2, 1, day(1), 1, 7),
+            (MONDAY, 3, 3, 1, day(5), 2, 5),
+            (MONDAY, 4, 4, 1, None, 0, None),
+        ],
     ),
     "units_since_restock: an order at the very time of the restock counts": (
         shop(
@@ -195,18 +227,29 @@ CASES = {
     ),
     "cohort_revenue: empty months are listed up to the latest of any cohort": (
         shop(sale(), sale(None, user_id=2), sale(6.0, 60), sale(4.0, 30, user_id=3)),
-        [("2025-01", 0, 2, 10.0, 5.0), ("2025-01", 1, 2, 0.0, 5.0), ("2025-01", 2, 2, 6.0, 8.0), ("2025-02", 0, 1, 4.0, 4.0), ("2025-02", 1, 1, 0.0, 4.0)],
+        [
+            ("2025-01", 0, 2, 10.0, 5.0),
+            ("2025-01", 1, 2, 0.0, 5.0),
+            ("2025-01", 2, 2, 6.0, 8.0),
+            ("2025-02", 0, 1, 4.0, 4.0),
+            ("2025-02", 1, 1, 0.0, 4.0),
+        ],
     ),
     "monthly_customer_flow: a pause of a month makes a lapse and then a return": (
         shop(sale(), sale(on=30), sale(user_id=2), sale(on=90, user_id=2), sale(on=90, user_id=None)),
-        [("2025-01", 2, 2, 0, 0, 0), ("2025-02", 1, 0, 1, 0, 1), ("2025-03", 0, 0, 0, 0, 1), ("2025-04", 1, 0, 0, 1, 0)],
+        [
+            ("2025-01", 2, 2, 0, 0, 0),
+            ("2025-02", 1, 0, 1, 0, 1),
+            ("2025-03", 0, 0, 0, 0, 1),
+            ("2025-04", 1, 0, 0, 1, 0),
+        ],
     ),
     "customer_rfm: exactly equal spend gets an equal score": (
         shop(sale(0.1), sale(0.2, 2), sale(0.3, 1, user_id=2), sale(None, 2, user_id=3)),
         [(1, "2025-01", 0, 2, 0.3, 2, 4, 2), (2, "2025-01", 1, 1, 0.3, 1, 1, 2), (3, "2025-01", 0, 1, 0.0, 2, 1, 1)],
     ),
     "dedup_products: nulls of the first line are not filled in": (
-        shop(products=[(5, 1, "a", "A", 1.0), (4, 1, None, "A", 1.0), (6, 1, None, "A", 1.0), (7, None, "b", None, None)]),
+        shop(products=[(5, 1, "a", "A", 1.0), *[(n, 1, None, "A", 1.0) for n in (4, 6)], (7, None, "b", None, None)]),
         [(1, 4, None, "A", 1.0, 3, 2), (None, 7, "b", None, None, 1, 1)],
     ),
     "dedup_inventory: the other lines are hidden stock": (
@@ -302,7 +345,11 @@ CASES = {
             {
                 "products.csv": [PRODUCT_HEADER, "1,Kettle,Kitchen,1", "2,Kite,Toys,1"],
                 "inventory.csv": [INVENTORY_HEADER],
-                "orders.csv": [ORDER_HEADER, "1,2025-01-06,1,1,9780306406157,9.99,completed", "2,2025-01-06,1,2,1,1e19,completed"],
+                "orders.csv": [
+                    ORDER_HEADER,
+                    "1,2025-01-06,1,1,9780306406157,9.99,completed",
+                    "2,2025-01-06,1,2,1,1e19,completed",
+                ],
             }
         ),
         [(1, "Kettle", "Kitchen", 9780306406157, BARCODE_VALUE, 0.0), (2, "Kite", "Toys", 1, 1e19, 0.0)],

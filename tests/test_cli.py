@@ -69,5 +69,6 @@ def test_what_was_imported_can_be_queried_by_name_and_in_sql(spark, folders, tmp
 
 
 def test_loaded_customers_can_be_erased(folders, warehouse):
-    assert main(["load", *folders]) == main(["erase", folders[1], "--as-of", "2025-10-26", "--retention-days", "2"]) == 0
+    assert main(["load", *folders]) == 0
+    assert main(["erase", folders[1], "--as-of", "2025-10-26", "--retention-days", "2"]) == 0
     assert_rows(warehouse.read("order_lines").where("user_id IS NULL").select("order_id"), [(12,), (13,)])

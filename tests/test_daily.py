@@ -154,7 +154,8 @@ def test_a_late_file_is_loaded_by_the_next_run_and_no_other_day_is(spark, delive
     loaded_files = files_under(tmp_path / "out/daily_orders")
     late = deliver({"orders_20251024.csv": [ORDER_HEADER, "15,2025-10-24,7,2,1,8,completed"]})
     assert_rows(
-        run(late, OCT_26), [(OCT_23, OCT_24, 0, 3), (OCT_24, OCT_26, 2, 1), (OCT_25, OCT_25, 0, 2), (OCT_26, OCT_26, 0, 0)]
+        run(late, OCT_26),
+        [(OCT_23, OCT_24, 0, 3), (OCT_24, OCT_26, 2, 1), (OCT_25, OCT_25, 0, 2), (OCT_26, OCT_26, 0, 0)],
     )
     assert loaded_files < files_under(tmp_path / "out/daily_orders")
 

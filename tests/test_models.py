@@ -89,8 +89,8 @@ def test_segments_are_fitted_on_the_real_points_also_when_there_are_many(spark,
     fitted, fit = [], KMeans.fit
     monkeypatch.setattr(KMeans, "fit", lambda k_means, points: fitted.append(points.count()) or fit(k_means, points))
     found = run(spark, "customer_segments", shop_dir)
-    points = found.assign(spend=found.spend.clip(lower=0).round(6)).drop_duplicates(["recency_days", "order_days", "spend"])
-    assert fitted[0] >= len(points) > 1000
+    points = found[["recency_days", "order_days"]].assign(spend=found.spend.clip(lower=0).round(6))
+    assert fitted[0] >= len(points.drop_duplicates()) > 1000
 
 
 def test_the_demand_forecast_beats_repeating_the_last_week(spark, shop_dir):

@@ -168,7 +168,8 @@ def test_similar_pairs_are_exact_with_far_fewer_candidates_than_pairs(large_scal
     expected = [(a, b, n) for (a, b), n in shared.items() if n >= 2 and 100 * n >= 30 * (counts[a] + counts[b] - n)]
     baskets = as_baskets(large_scale_spark, overlapping_contents, tile=16)
     assert_rows(baskets.similar_pairs(2, 30), expected)
-    assert 0 < len(expected) <= baskets.similar_candidates(2, 30)[0].count() < sum(n >= 2 for n in shared.values()) * 0.7
+    candidates, _ = baskets.similar_candidates(2, 30)
+    assert 0 < len(expected) <= candidates.count() < 0.7 * sum(n >= 2 for n in shared.values())
 
 
 def test_companions_are_exact_although_wide_baskets_are_never_paired(spark, overlapping_contents, monkeypatch):

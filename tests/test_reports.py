@@ -119,13 +119,14 @@ def test_erratic_demand_needs_safety_stock_and_steady_demand_does_not(spark, ord
     inventory = frame(spark, "inventory", [(1, 1, "N", 20, None), (2, 2, "N", -3, None), (3, 3, "N", 0, None)])
     terms = frame(spark, "purchase_terms", [])
     assert_rows(
-        fulfilment.reorder_plan(catalog, inventory, sold, terms, MONDAY, review_days=1, usual_lead_days=3, window_days=4),
+        fulfilment.reorder_plan(catalog, inventory, sold, terms, MONDAY, 1, usual_lead_days=3, window_days=4),
         [(1, 20, 7, 5.0, 0, 20, 7, False, 4, None), (2, -3, 0, 5.0, 29, 49, 49, False, 4, None)],
     )
 
 
 def test_products_without_known_stock_are_reordered_for_their_suppliers_lead_time(spark, orders, catalog):
-    sold, inventory = orders({"qty": 2}, {"product_id": 2, "qty": 3}), frame(spark, "inventory", [(1, 2, "N", None, None)])
+    sold = orders({"qty": 2}, {"product_id": 2, "qty": 3})
+    inventory = frame(spark, "inventory", [(1, 2, "N", None, None)])
     terms = [(1, 1, MONDAY, 70, 1.0, 3), (2, 1, MONDAY + timedelta(1), 71, 1.0, 90), (3, 2, MONDAY, 72, 1.0, -2)]
     assert_rows(
         fulfilment.reorder_plan(catalog, inventory, sold, frame(spark, "purchase_terms", terms), MONDAY, window_days=1),

@@ -148,7 +148,8 @@ def test_a_late_order_merges_two_sessions(shop):
 
 
 def test_two_long_sessions_that_merge_count_the_ids_that_they_share_once(shop):
-    shop.deliver(order_history=history(*[{"order_date": at(30 * n), "order_id": n % 250} for n in range(400) if n != 150]))
+    lines = [{"order_date": at(30 * step), "order_id": step % 250} for step in range(400) if step != 150]
+    shop.deliver(order_history=history(*lines))
     assert JOBS["stream_customer_sessions"](shop).catch_up().count() == 2
     shop.deliver(order_history=history({"order_date": at(4500), "order_id": None}, {"order_date": at(6000)}))
     assert_rows(JOBS["stream_customer_sessions"](shop).catch_up(), [(1, at(0), at(11_970), 400, 249)])

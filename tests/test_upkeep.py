@@ -27,7 +27,8 @@ def stop(*_args, **_options):
 
 def test_keys_stay_when_a_load_adds_lower_ids_is_stopped_and_is_repeated(spark, warehouse, monkeypatch):
     mart, catalog = SalesMart(warehouse), frame(spark, "products", [(1, 5, "Kettle", "Kitchen", 1.0)])
-    mart.load(frame(spark, "order_history", history({"product_id": 9, "user_id": 8}, {"product_id": 5, "user_id": 8})), catalog, 0)
+    earlier = history({"product_id": 9, "user_id": 8}, {"product_id": 5, "user_id": 8})
+    mart.load(frame(spark, "order_history", earlier), catalog, 0)
     later = history(
         {"order_id": 1, "product_id": 2, "user_id": None, "order_date": None, "file_day": JAN_7},
         {"order_id": 2, "product_id": 9, "user_id": 3, "file_day": date(2024, 1, 1)},
@@ -38,13 +39,15 @@ def test_keys_stay_when_a_load_adds_lower_ids_is_stopped_and_is_repeated(spark,
         mart.load(*second)
     mart.load(*second)
 
-    assert_rows(mart.products.read().drop("product_name"), [(0, None, None), (1, 5, "Home"), (2, 9, None), (3, 2, None)])
+    products = mart.products.read().drop("product_name")
+    assert_rows(products, [(0, None, None), (1, 5, "Home"), (2, 9, None), (3, 2, None)])
     assert_rows(mart.customers.read(), [(0, None), (1, 8), (2, 3)])
     assert_rows(mart.dates.read(), [(0, *[None] * 5), (20250106, JAN_6, "2025-01", 1, 2025, 1)])
-    assert_rows(mart.facts.read().select("order_id", "date_key", "product_key", "customer_key"), [(1, 0, 3, 0), (2, 20250106, 1, 1)])
+    keys = mart.facts.read().select("order_id", "date_key", "product_key", "customer_key")
+    assert_rows(keys, [(1, 0, 3, 0), (2, 20250106, 1, 1)])
 
 
-def test_an_erasure_that_stops_while_it_replaces_days_loses_no_row_and_leaves_no_id(spark, warehouse, tmp_path, monkeypatch):
+def test_a_stopped_erasure_loses_no_row_and_leaves_no_id(spark, warehouse, tmp_path, monkeypatch):
     visits = [(71, JAN_6), (72, JAN_6), (None, JAN_6), (73, JAN_7), (72, JAN_8)]
     lines = frame(spark, "order_history", history(*[{"user_id": user, "file_day": day} for user, day in visits]))
     warehouse.replace_days("order_lines", lines, "file_day", [JAN_6, JAN_7, JAN_8])
@@ -78,7 +81,7 @@ def lines_with_copies(spark):
 COMPACTED = [(JAN_6, "2025-01", 3, 2, 20.0), (JAN_7, "2025-01", 1, 1, 10.0), (FEB_3, "2025-02-03", 2, 2, 20.0)]
 
 
-def test_compaction_neither_loses_nor_doubles_a_day_wherever_it_stops(warehouse, tmp_path, lines_with_copies, monkeypatch):
+def test_a_stopped_compaction_neither_loses_nor_doubles_a_day(warehouse, tmp_path, lines_with_copies, monkeypatch):
     archive, folder = OrderArchive(warehouse), tmp_path / "out/order_archive"
     archive.store(lines_with_copies)
     open_files = files_under(folder / "days/month=2025-02")
