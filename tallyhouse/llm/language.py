@@ -51,6 +51,11 @@ class LanguageModel:
         return totals / totals.sum(axis=1, keepdims=True)
 
 
+def has_letter() -> Column:
+    """Whether a row's ``text`` has a letter of any script."""
+    return or_empty("text").rlike(_LETTER)
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The padded windows that cover the texts, with each one's text and number of real bytes."""
     data, bounds = flat_bytes(texts)
@@ -74,7 +79,7 @@ def train_language_model(
     ``steps`` and ``filters_per_width``.
     """
     labelled = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
     labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53))
     by_language = labelled.groupBy("lang").agg(F.approx_count_distinct("draw"), F.min("draw"))
     census = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()

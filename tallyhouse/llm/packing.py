@@ -20,6 +20,7 @@ from tallyhouse.llm.expressions import or_empty
 POOL_PIECES = 16_384
 STEPS_PER_PIECE = 30
 
+_MAX_HOT_IDS = 1_000
 _PLACEMENT = "sequence_id bigint, offset bigint, optimal boolean"
 
 
@@ -60,20 +61,26 @@ def pack_documents(
     result is only a plan, and no tokens are shuffled.
 
     A null or empty text is one piece, the ``end_id``. Every row is packed, also if its id is null or repeated.
-    Pieces of equal length are placed in order of their ids, so the result does not depend on the partitioning.
-    Other columns are ignored, and an empty table stays empty.
+    Pieces of equal length are placed in order of their ids, so the result does not depend on the partitioning,
+    unless one id has more rows than a pool. Other columns are ignored, and an empty table stays empty.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     pieces = cut_pieces(docs, encoder, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
     pieces = pieces if keep_ids else pieces.drop("ids")
-    # A token has at least one byte, which bounds the number of pieces without encoding anything twice.
-    most_pieces = docs.agg(F.sum(F.floor(F.octet_length(or_empty("text")) / capacity) + 1)).first()[0] or 0
-    pool = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(most_pieces // pool_pieces + 1))
     schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACEMENT)])
-    return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, capacity, steps_per_piece), schema
-    )
+    pools = pieces.withColumn("pool", _pool_of_piece(docs, capacity, pool_pieces)).groupBy("pool")
+    return pools.applyInArrow(lambda pool: _pack_pool(pool, capacity, steps_per_piece), schema)
+
+
+def _pool_of_piece(docs: DataFrame, capacity: int, pool_pieces: int) -> Column:
+    # A token has at least one byte, which bounds the number of pieces without encoding anything twice.
+    bound, key = F.sum(F.floor(F.octet_length(or_empty("text")) / capacity) + 1), F.xxhash64("doc_id")
+    most_pieces, commonest = docs.agg(bound, F.call_function("approx_top_k", key, F.lit(_MAX_HOT_IDS))).first()
+    # Only their position tells apart the rows of an id that would fill a pool by itself.
+    is_hot = key.isin([value for value, count in commonest if count > pool_pieces])
+    spread = F.xxhash64("doc_id", "piece", "ids_crc32", F.when(is_hot, F.monotonically_increasing_id()))
+    return F.pmod(spread, F.lit((most_pieces or 0) // pool_pieces + 1))
 
 
 def _pack_pool(pool: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:

@@ -111,7 +111,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     keys = _row_keys(stratum)
-    rejected = _verdicts(docs, labels, stratum, control).where("NOT kept").select(*keys)
+    rejected = _verdicts(docs, labels, stratum, control).where("NOT kept").select(*keys).distinct()
     return unwrapped(sparse_join(wrapped(docs, **keys), rejected, list(keys), "left_anti"))
 
 

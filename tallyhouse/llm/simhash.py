@@ -77,7 +77,9 @@ def near_links(
         return links.distinct()
 
     members = index.join(crowded, "variant").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-    tiles = members.groupBy("variant", "tiles", "tile").agg(F.collect_list("fingerprint").alias("members"))
+    # Sorted members give the same links again when a lost task is rerun. Halves of two forests might not connect.
+    in_order = F.sort_array(F.collect_list("fingerprint"))
+    tiles = members.groupBy("variant", "tiles", "tile").agg(in_order.alias("members"))
     lower = tiles.selectExpr("variant", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "members AS ours")
     upper = tiles.selectExpr("variant", "explode(sequence(0, tile)) AS low", "tile AS high", "members AS theirs")
     meetings = lower.join(upper, ["variant", "low", "high"]).select("ours", "theirs")

@@ -1,7 +1,7 @@
 """Bin completion against exhaustive search, and packed documents against their tokens."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -86,6 +86,12 @@ def test_odd_rows_are_packed_whole_in_several_pools_whatever_the_partitioning(sp
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in placed)
 
 
+def test_a_row_that_is_repeated_beyond_a_pool_is_spread_over_all_pools(spark, encoder):
+    packed = pack_documents(documents(spark, [(None, "the same")] * 2000), encoder, pool_pieces=200).collect()
+    filled_sequences(packed, 1024)
+    assert len(packed) == 2000 and max(Counter(piece.sequence_id >> 32 for piece in packed).values()) < 300
+
+
 def test_an_empty_table_stays_empty(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
 

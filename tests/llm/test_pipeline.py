@@ -65,5 +65,10 @@ def test_each_stage_copes_with_odd_rows_by_itself(request, odd_runs, number, row
     assert sum(row.asDict().get("piece", 0) == 0 for row in odd_runs[request.node.name].result()) == rows_left
 
 
+def test_without_any_language_label_only_texts_without_a_letter_go(spark):
+    docs = frame(spark, SCHEMAS["documents"], [(doc_id, text, None, None, None) for doc_id, text in odd_rows()])
+    assert [row[:2] for row in STAGES[0][1](spark, docs, "unused").collect()] == odd_rows()[3:]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path, {})).collect() == []
