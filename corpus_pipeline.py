@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import unwrapped, wrapped
-from tallyhouse.llm.language import UNDETERMINED, identify_languages, train_language_model
+from tallyhouse.llm.language import has_letter, identify_languages, train_language_model
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import load_encoder
@@ -25,10 +25,14 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in no language that the labelled documents teach.
 
-    A missing ``lang`` is filled in with the prediction. If no document has a ``lang``, none is kept.
+    A missing ``lang`` is filled in with the prediction. If no document has one, there is nothing to learn from,
+    and every text with a letter stays.
     """
-    judged = identify_languages(wrapped(docs, text=F.col("text")), train_language_model(docs))
-    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    judged = identify_languages(wrapped(docs, text=F.col("text")), model)
+    kept = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return unwrapped(kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))))
 
 
@@ -51,7 +55,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = remove_repeats(wrapped(docs, text=F.col("text")), length=400)
     shortened = F.col("row").withField("text", F.col("kept_text"))
     shortened = shortened.withField("n_chars", F.length("kept_text").cast("long"))
-    is_emptied = is_cut & (F.get("spans", 0)["stop"] - F.get("spans", 0)["start"] == F.octet_length("text"))
+    first_span = F.get("spans", 0)
+    is_emptied = is_cut & (first_span["stop"] - first_span["start"] == F.octet_length("text"))
     return unwrapped(cleaned.where(~is_emptied).withColumn("row", F.when(is_cut, shortened).otherwise(F.col("row"))))
 
 
