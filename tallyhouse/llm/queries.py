@@ -18,6 +18,8 @@ URL_RULES = (
     ("net", "/es/", urls.BLOCK),
     ("net", "/fr/", urls.BLOCK),
 )
+# Words that mark the hosts of gambling, drug, adult and advertising sites.
+SPAM_WORDS = "bet bets betting casino poker pills viagra porn xxx ads adserver tracker".split()
 
 
 def load_encoder(file_name: str, tokenizer_dir: str | None = None) -> bpe.Encoder:
@@ -104,10 +106,11 @@ def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page's URL: that of the standing rules, or else of trees trained on what they decide."""
+    """A verdict on every page's URL: that of the standing rules, or else of trees that know spam hosts."""
     entries = [F.struct(*map(F.lit, rule)) for rule in URL_RULES]
     rules = spark.range(1).select(F.inline(F.array(*entries))).toDF("host", "path", "verdict")
-    judged = urls.filter_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = urls.filter_urls(pages, rules, urls.train_url_model(urls.label_by_host_words(pages, SPAM_WORDS)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

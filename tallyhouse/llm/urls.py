@@ -3,6 +3,7 @@
 All of it is DataFrame code. Rule lists and suffix statistics are tables, joined like any other, so they may be large.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -115,6 +116,16 @@ def _with_features(parsed: DataFrame, suffix_statistics: dict[str, DataFrame], b
     return parsed.withColumns(features)
 
 
+def label_by_host_words(pages: DataFrame, words: Collection[str]) -> DataFrame:
+    """Label each ``url`` for training where nobody has: its ``verdict`` is to block if its host has one of the words.
+
+    No feature names a word, so trees that learn from these labels also find similar hosts that have none of them.
+    """
+    host_words = F.regexp_extract_all("host", F.lit("[a-z]+"), 0)
+    verdict = F.when(F.arrays_overlap(host_words, F.lit(sorted(words))), BLOCK).otherwise(ALLOW)
+    return _parsed(pages.select("url")).where("host <> ''").select("url", verdict.alias("verdict"))
+
+
 def train_url_model(labelled: DataFrame, **tree_options: float) -> UrlModel:
     """Learn from all rows of ``url`` whose ``verdict`` is ``allow`` or ``block``. Options go to ``train_trees``."""
     parsed = _parsed(labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)))
@@ -132,16 +143,14 @@ def train_url_model(labelled: DataFrame, **tree_options: float) -> UrlModel:
     return UrlModel(trees, statistics, block_rate)
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, model: UrlModel | None = None, threshold: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """The columns of ``match_rules`` and a ``block_probability``, which decides the ``verdict`` where no rule does.
 
-    Such a URL is blocked if the probability exceeds the ``threshold``. Without a ``model``, one is trained on the
-    pages that the rules decide; if there are none, it blocks nothing. Every row is judged, null and repeated ones
-    too, and keeps its other columns, except those that the results replace. An empty table stays empty.
+    Such a URL is blocked if the probability exceeds the ``threshold``, so a model without labels blocks nothing.
+    Every row is judged, null and repeated ones too, and keeps its other columns, except those that the results
+    replace. An empty table stays empty.
     """
-    matched = match_rules(pages, rules)
-    model = model or train_url_model(matched)
-    scored = _with_features(_parsed(matched), model.suffix_statistics, model.block_rate)
+    scored = _with_features(_parsed(match_rules(pages, rules)), model.suffix_statistics, model.block_rate)
     scored = scored.withColumn("probability", model.trees.probability())
     predicted = F.when(F.col("probability") > threshold, BLOCK).otherwise(ALLOW)
     return unwrapped(scored, verdict=F.coalesce("row.verdict", predicted), block_probability=F.col("probability"))

@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.boosting import train_trees
-from tallyhouse.llm.urls import entropy, filter_urls, match_rules, train_url_model
+from tallyhouse.llm.urls import entropy, filter_urls, label_by_host_words, match_rules, train_url_model
 from tests.compare import assert_rows
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.shops import frame
@@ -73,15 +74,23 @@ def test_held_out_urls_are_told_apart_by_how_they_are_written(spark, assert_nati
 
 def test_without_labels_odd_urls_are_allowed_and_an_empty_table_stays_empty(spark):
     pages, no_rules = frame(spark, "url string", [row[:1] for row in MATCHES]), frame(spark, RULES, [])
-    assert_rows(filter_urls(pages, no_rules).select("url", "verdict"), [(row[0], "allow") for row in MATCHES])
-    assert filter_urls(pages.limit(0), frame(spark, RULES, list(queries.URL_RULES))).collect() == []
+    model = train_url_model(label_by_host_words(pages.limit(0), ["casino"]))
+    assert_rows(filter_urls(pages, no_rules, model).select("url", "verdict"), [(row[0], "allow") for row in MATCHES])
+    assert filter_urls(pages.limit(0), frame(spark, RULES, list(queries.URL_RULES)), model).collect() == []
 
 
-def test_the_query_judges_every_page_and_its_trees_agree_with_most_rules(spark, corpus_dir):
+def test_only_whole_words_of_the_host_label_a_url(spark):
+    labelled = [("http://Best-CASINO24.org/", "block"), ("http://alphabet.org/casino", "allow")]
+    pages = frame(spark, "url string", [*labelled, (None,), ("casino",)])
+    assert_rows(label_by_host_words(pages, ["bet", "casino"]), labelled)
+
+
+def test_the_query_judges_every_page_and_its_trees_know_the_spam_hosts(spark, corpus_dir):
     judged = queries.url_filter(spark, corpus_dir).collect()
     verdicts = {host + path: verdict for host, path, verdict in queries.URL_RULES}
     ruled = [page for page in judged if page.rule]
     assert len({page.page_id for page in judged}) == len(judged) == 250 > len(ruled)
     assert all(page.verdict == verdicts[page.rule] for page in ruled)
     assert all((page.verdict == "block") == (page.block_probability > 0.5) for page in judged if not page.rule)
-    assert sum((page.block_probability > 0.5) == (page.verdict == "block") for page in ruled) > 0.8 * len(ruled)
+    spam = [page for page in judged if set(re.findall("[a-z]+", page.host)).intersection(queries.SPAM_WORDS)]
+    assert [page for page in judged if page.block_probability > 0.5] == spam != []
