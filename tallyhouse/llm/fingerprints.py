@@ -25,7 +25,9 @@ BAND_DIGITS = 16
 MAX_EDITS = 16
 
 _COMPARISON = "struct<fingerprint: string, likeness: double, is_candidate: boolean, distance: int>"
-_MEMBERS_PER_PART = 1_000
+# Buckets are verified in tiles of about this size, in which a text takes some room beside its characters.
+_TILE_BYTES, _ENTRY_BYTES = 1 << 20, 256
+_LETTER_BINS = 64
 
 
 def edit_fingerprint(text: Column, seed: int = 0) -> Column:
@@ -96,7 +98,7 @@ def _is_within(first: Column, second: Column, max_edits: int) -> Column:
         pairs = ((ours.as_py(), theirs.as_py()) for ours, theirs in zip(firsts, seconds, strict=True))
         return pa.array([edit_distance_within(*pair, max_edits) is not None for pair in pairs], pa.bool_())
 
-    return verify(F.make_valid_utf8(first), F.make_valid_utf8(second))
+    return verify(first, second)
 
 
 def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, band_digits: int = BAND_DIGITS) -> DataFrame:
@@ -108,10 +110,12 @@ def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, band_digits: int
     a class only if it has no other. Other columns are ignored, and an empty table stays empty.
 
     A bucket's members are first verified against its leader alone, which settles a group of near copies in linear
-    work. Only members that are then still apart from the leader are verified against the rest of their bucket.
+    work. Only members that are then still apart from the leader are verified against the rest of their bucket,
+    tile by tile, and a task passes on only the links that join two classes.
     """
     _check_bands(band_digits)
-    rows = docs.select("doc_id", F.sha2(or_empty("text"), 256).alias("node"), or_empty("text").alias("text"))
+    text = or_empty("text")
+    rows = docs.select("doc_id", F.sha2(text, 256).alias("node"), F.make_valid_utf8(text).alias("text"))
     printed = materialize(rows.select("doc_id", "node", edit_fingerprint(F.col("text")).alias("fingerprint")))
     distinct = printed.select("node", "fingerprint").distinct()
     index = distinct.select("node", F.explode(_bands(band_digits)).alias("band"))
@@ -121,17 +125,18 @@ def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, band_digits: int
         sparse_join(rows.drop("doc_id"), members.select("node").distinct(), ["node"], "inner", once_per_key=True)
     )
 
-    links = _verified(members.selectExpr("leader AS a", "node AS b"), texts, max_edits)
-    grouped = _with_component(members, connected_components(links), "node", "leader")
-    links = links.union(_verified(_unsettled_pairs(grouped), texts, max_edits))
+    links = _links_to_leaders(members, texts, max_edits)
+    grouped = materialize(_with_component(members, connected_components(links), "node", "leader"))
+    meetings = _unsettled_tiles(grouped, texts)
+    links = links.union(meetings.mapInArrow(partial(_verify_tiles, max_edits), "a string, b string"))
 
     classed = _with_component(printed, connected_components(links), "node")
     names = materialize(classed.groupBy("node_component").agg(F.min("doc_id").alias("class_id")))
     return salted_lookup(classed, names, ["node_component"]).select("doc_id", "fingerprint", "class_id")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    pairs = materialize(pairs.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _links_to_leaders(members: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    pairs = materialize(members.where("leader <> node").selectExpr("leader AS a", "node AS b").distinct())
     with_texts = pairs
     for end in ("b", "a"):
         with_texts = salted_lookup(with_texts, texts.toDF(end, f"{end}_text"), [end], "inner", sample=pairs)
@@ -147,11 +152,53 @@ def _with_component(rows: DataFrame, components: DataFrame, *nodes: str) -> Data
     return labelled
 
 
-def _unsettled_pairs(members: DataFrame) -> DataFrame:
-    """Pair each member that is apart from its leader with those of other components, by parts of its bucket."""
-    members = members.withColumn("parts", F.ceil(F.col("size") / _MEMBERS_PER_PART))
-    apart = members.where("node_component <> leader_component").selectExpr(
-        "band", "explode(sequence(0, parts - 1)) AS part", "node AS a", "node_component AS a_component"
+def _unsettled_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each tile of members that are apart from their leader, ``ours``, beside each tile of their bucket, ``theirs``."""
+    is_apart, size = F.expr("node_component <> leader_component"), F.octet_length("text") + _ENTRY_BYTES
+    unsettled = sparse_join(members, members.where(is_apart).select("band").distinct(), ["band"], "inner", salted=True)
+    entries = materialize(unsettled.join(texts, "node"))
+    grids = entries.groupBy("band").agg(
+        F.ceil(F.sum(F.when(is_apart, size)) / _TILE_BYTES).alias("rows"),
+        F.ceil(F.sum(size) / _TILE_BYTES).alias("columns"),
     )
-    others = members.selectExpr("band", "pmod(xxhash64(node), parts) AS part", "node AS b", "node_component")
-    return lookup(others, apart, ["band", "part"], "inner").where("a_component <> node_component").select("a", "b")
+    entries = salted_lookup(entries, materialize(grids), ["band"])
+
+    def tiles(side: DataFrame, own: str, across: str, name: str) -> DataFrame:
+        tile = F.pmod(F.xxhash64("node"), f"{own}s").alias(own)
+        contents = F.sort_array(F.collect_list(F.struct("node_component", "text"))).alias(name)
+        copies = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across)
+        return side.groupBy("band", f"{across}s", tile).agg(contents).select("band", own, copies, name)
+
+    ours, theirs = tiles(entries.where(is_apart), "row", "column", "ours"), tiles(entries, "column", "row", "theirs")
+    return ours.join(theirs.hint("merge"), ["band", "row", "column"]).select("ours", "theirs")
+
+
+def _verify_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        meetings = ((ours.as_py(), theirs.as_py()) for ours, theirs in zip(*batch.columns, strict=True))
+        links = {link for ours, theirs in meetings for link in _joining_links(ours, theirs, max_edits)}
+        yield pa.record_batch([pa.array([link[end] for link in links], pa.string()) for end in (0, 1)], ["a", "b"])
+
+
+def _joining_links(ours: list[dict], theirs: list[dict], max_edits: int) -> Iterator[tuple[str, str]]:
+    """Links between the components of two tiles. Texts whose components are joined already are not verified."""
+    merged_into = {}
+
+    def root(entry: dict) -> str:
+        component = entry["node_component"]
+        while component in merged_into:
+            component = merged_into[component]
+        return component
+
+    # An edit changes the letter counts by two at most, which rules out most pairs at once.
+    their_letters = np.array([_letter_counts(other["text"]) for other in theirs])
+    for entry in ours:
+        gaps = np.abs(their_letters - _letter_counts(entry["text"])).sum(axis=1)
+        for other in (theirs[place] for place in np.flatnonzero(gaps <= 2 * max_edits)):
+            if root(entry) != root(other) and edit_distance_within(entry["text"], other["text"], max_edits) is not None:
+                merged_into[root(entry)] = root(other)
+                yield entry["node_component"], other["node_component"]
+
+
+def _letter_counts(text: str) -> np.ndarray:
+    return np.bincount(np.frombuffer(text.encode("utf-32-le"), "<u4") % _LETTER_BINS, minlength=_LETTER_BINS)
