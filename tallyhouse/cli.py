@@ -12,8 +12,10 @@ from tallyhouse.audits.files import file_verdicts
 from tallyhouse.errors import LoadError, ValidationError
 from tallyhouse.feeds import FEEDS
 from tallyhouse.functions.file_names import ORDERS_PATTERN
+from tallyhouse.functions.orders import month_label
 from tallyhouse.plans.backfill import backfill, catch_up, days_to_load, today
 from tallyhouse.plans.batch import OUTPUT_FORMATS, run_batch
+from tallyhouse.plans.compaction import OrderArchive
 from tallyhouse.plans.daily import DailyRun, run_day
 from tallyhouse.plans.erasure import CustomerErasure
 from tallyhouse.plans.imports import import_orders, load_listings
@@ -21,11 +23,13 @@ from tallyhouse.plans.merges import Catalog, OrderBook, StockLedger
 from tallyhouse.plans.publish import publish_reports
 from tallyhouse.plans.redelivery import apply_deliveries, list_deliveries
 from tallyhouse.plans.shop import answer, load_shop
+from tallyhouse.plans.star import SalesMart
 from tallyhouse.registry import QUERIES
 from tallyhouse.scratch import scratch_space
 from tallyhouse.session import build_session
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.csv_folder import CsvFolder
+from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.ingest import OrderIngest
 
 EXIT_LOAD_ERROR = 1
@@ -85,12 +89,34 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_shop(spark, _source(spark, args), args.output_dir, args.database, args.strict)
 
 
+def _loaded(spark: SparkSession, args: Namespace, *tables: str) -> Warehouse:
+    warehouse = Warehouse(spark, args.output_dir)
+    if missing := [table for table in tables if not warehouse.exists(table)]:
+        raise LoadError(f"tables are missing: {', '.join(missing)}")
+    return warehouse
+
+
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Remove the ids of long inactive customers from the table order_lines."""
-    warehouse = Warehouse(spark, args.output_dir)
-    if not warehouse.exists("order_lines"):
-        raise LoadError("tables are missing: order_lines")
-    print(f"{len(CustomerErasure(warehouse).erase(args.as_of, args.retention_days))} days were rewritten")
+    days = CustomerErasure(_loaded(spark, args, "order_lines")).erase(args.as_of, args.retention_days)
+    print(f"{len(days)} days were rewritten")
+
+
+def _mart(spark: SparkSession, args: Namespace) -> None:
+    """Extend the sales mart by the days of order_lines since a date. Repeating the last number repeats that load."""
+    warehouse = _loaded(spark, args, "order_lines", "products")
+    lines, catalog = read_tables(spark, args.output_dir, "order_history", "products")
+    SalesMart(warehouse).load(lines.where(lines.file_day >= args.since) if args.since else lines, catalog, args.number)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Bring the table order_archive up to date with order_lines, and fold its closed months."""
+    archive = OrderArchive(_loaded(spark, args, "order_lines"))
+    is_sealed = month_label("file_day").isin(sorted(archive.sealed_months()))
+    archive.store(read_table(spark, args.output_dir, "order_history").where(~is_sealed))
+    print(f"{len(archive.compact(args.open_from, args.file_megabytes * 1024**2))} months were compacted")
+    for folder in archive.superseded():
+        print(f"no longer read: {folder}")
 
 
 def _redeliver(spark: SparkSession, args: Namespace) -> None:
@@ -123,9 +149,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the four standing reports from the tables of an earlier load."""
-    warehouse, tables = Warehouse(spark, args.output_dir), [args.orders, "products", "inventory"]
-    if missing := [table for table in tables if not warehouse.exists(table)]:
-        raise LoadError(f"tables are missing: {', '.join(missing)}")
+    tables = [args.orders, "products", "inventory"]
+    warehouse = _loaded(spark, args, *tables)
     publish_reports(*map(warehouse.read, tables), warehouse.folder / "reports")
     print(warehouse.folder / "reports")
 
@@ -184,6 +209,12 @@ def _parser() -> ArgumentParser:
     erase = command(_erase, target)
     erase.add_argument("--as-of", type=date.fromisoformat, default=today(), help="by default today, in UTC")
     erase.add_argument("--retention-days", type=int, default=365)
+    mart = command(_mart, target)
+    mart.add_argument("number", type=int, help="the load's number, counting from 0")
+    mart.add_argument("--since", type=date.fromisoformat, help="by default all days")
+    archive = command(_archive, target)
+    archive.add_argument("--open-from", type=date.fromisoformat, default=today(), help="a day of the first open month")
+    archive.add_argument("--file-megabytes", type=int, default=512)
     command(_redeliver, source, target)
     listings = command(_listings, source, target, storing)
     listings.add_argument("--mode", choices=["append", "replace"], default="append")

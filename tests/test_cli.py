@@ -3,6 +3,8 @@
 import pytest
 
 from tallyhouse.cli import EXIT_BAD_DATA, EXIT_LOAD_ERROR, main
+from tallyhouse.plans.compaction import OrderArchive
+from tallyhouse.plans.star import SalesMart
 from tests.compare import assert_rows, csv_rows
 from tests.shops import corner_shop, write_files
 
@@ -72,3 +74,11 @@ def test_loaded_customers_can_be_erased(folders, warehouse):
     assert main(["load", *folders]) == 0
     assert main(["erase", folders[1], "--as-of", "2025-10-26", "--retention-days", "2"]) == 0
     assert_rows(warehouse.read("order_lines").where("user_id IS NULL").select("order_id"), [(12,), (13,)])
+
+
+def test_loaded_orders_feed_the_mart_and_the_archive(folders, warehouse):
+    assert main(["load", *folders]) == main(["mart", folders[1], "0", "--since", "2025-10-25"]) == 0
+    assert_rows(SalesMart(warehouse).read().select("order_id", "product_key"), [(21, 2), (22, 4), (31, 1)])
+    for _ in range(2):
+        assert main(["archive", folders[1], "--open-from", "2025-11-01"]) == 0
+    assert_rows(OrderArchive(warehouse).read().select("stored_in"), [("2025-10",)] * 6)
