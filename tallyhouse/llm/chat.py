@@ -88,12 +88,13 @@ def format_chats(turns: DataFrame, loss_role: str = "assistant", turns_per_part:
     part = F.lit(0).cast("long") if turns_per_part is None else F.floor(F.col("turn") / turns_per_part)
     contents = [or_empty(name).alias(name) for name in ("role", "text")]
     source = turns.select("conv_id", part.alias("part"), "turn", *contents)
-    # Rendering after the shuffle moves each text once rather than in both of its forms.
-    source = source.repartition("conv_id", "part")
+    # Turns are rendered and verified where they lie. Only an escaped one takes its source along, to settle ties by.
     rendered = source.select("*", F.inline(F.array(_render(F.col("role"), F.col("text")))))
-    rendered = rendered.withColumn("whole", F.concat("header", "body", F.lit(TURN_END)))
+    rendered = rendered.withColumn("text", F.when(F.col("escape_level") > 0, F.col("text")))
+    rendered = rendered.repartition("conv_id", "part").withColumn("whole", F.concat("header", "body", F.lit(TURN_END)))
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    turn_order = [F.asc_nulls_last("turn"), "role", F.coalesce("text", "body")]
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*turn_order)
     span = []
     for prefix, size in (("", F.length), ("byte_", F.octet_length)):
         turn_stop = F.sum(size("whole")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -47,7 +47,11 @@ def sparse_join(
 
 
 def _may_be_listed(findings: DataFrame, keys: Sequence[str]) -> Column:
-    size = min(findings.count() // _KEYS_PER_WORD + 1, MAX_BITMAP_WORDS)
+    count = findings.count()
+    if count > 64 * MAX_BITMAP_WORDS:
+        # Most bits would be set, so a second scan of the rows would cost more than it saves.
+        return F.lit(True)
+    size = min(count // _KEYS_PER_WORD + 1, MAX_BITMAP_WORDS)
     key_hash = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(size)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
