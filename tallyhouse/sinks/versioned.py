@@ -6,8 +6,10 @@ replaces it, so a stream that uses its batch id as the number stores each micro-
 A table has one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tallyhouse.storage import Folder, escape_glob
 
 DELETED = "_deleted"
 _CHANGE_COLUMNS = f", {DELETED} boolean, _version bigint"
+_RECENT_STEPS = 32
 
 
 class _Versioned:
@@ -27,11 +30,19 @@ class _Versioned:
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def _steps(self, kind: str, before: int | None) -> dict[int, str]:
-        """The finished steps of a kind: each number with its folder."""
-        folders = [marker.removesuffix("/_SUCCESS") for marker in self._folder.glob(f"{kind}-*/_SUCCESS")]
+    def _steps(self, kind: str, before: int | None, since: int = 0) -> dict[int, str]:
+        """The finished steps of a kind from ``since`` on: each number with its folder."""
+        digits = "" if before is None else commonprefix([f"{since:08d}", f"{before:08d}"])
+        folders = [marker.removesuffix("/_SUCCESS") for marker in self._folder.glob(f"{kind}-{digits}*/_SUCCESS")]
         steps = {int(re.search(r"\d+$", folder)[0]): folder for folder in folders}
-        return {version: folder for version, folder in steps.items() if before is None or version < before}
+        stop = math.inf if before is None else before
+        return {version: folder for version, folder in steps.items() if since <= version < stop}
+
+    def _last_step(self, kind: str, before: int | None, since: int = 0) -> tuple[int, list[str]]:
+        """The number and folder of the latest such step, or ``since - 1`` and none. Recent steps are tried first."""
+        recent = since if before is None else max(since, before - _RECENT_STEPS)
+        steps = self._steps(kind, before, recent) or (self._steps(kind, recent, since) if recent > since else {})
+        return (max(steps), [steps[max(steps)]]) if steps else (since - 1, [])
 
     def _read(self, folders: Sequence[str], more_columns: str = "") -> DataFrame:
         paths = [escape_glob(self._folder / folder) for folder in folders]
@@ -106,12 +117,9 @@ class KeyedTable(_Versioned):
 
     def _live_steps(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if there is one, and the changes after it."""
-        snapshots = self._steps("snapshot", before)
-        latest = max(snapshots, default=-1)
-        folds = {version: folder for version, folder in self._steps("folded", before).items() if version > latest}
-        since = max(folds, default=latest)
-        changes = [folder for version, folder in self._steps("changes", before).items() if version > since]
-        return [snapshots[latest]] if snapshots else [], [folds[since], *changes] if folds else changes
+        snapshot_at, snapshot = self._last_step("snapshot", before)
+        folded_at, folded = self._last_step("folded", before, since=snapshot_at + 1)
+        return snapshot, [*folded, *self._steps("changes", before, since=folded_at + 1).values()]
 
     def _latest(self, changes: Sequence[str]) -> DataFrame:
         changed = self._read(changes, _CHANGE_COLUMNS)
