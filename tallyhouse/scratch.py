@@ -1,7 +1,7 @@
 """Working space that outlives executors: the shared folder named by ``spark.checkpoint.dir``."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -50,7 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors. Unlike ``checkpoint()``, it can be read a
     column at a time and has a known size, from which Spark decides whether to broadcast it.
     """
-    spark = rows.sparkSession
+    return _stored_at(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``compute``, and remove the scratch tables that it made on the way there."""
     path = scratch_folder(spark, "table")
+    with scratch_space(spark):
+        return _stored_at(path, compute())
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import LoadError
 from tallyhouse.parallel import meanwhile, side_by_side
-from tallyhouse.scratch import materialize, scratch_root, scratch_space
+from tallyhouse.scratch import materialize, materialize_only, scratch_root, scratch_space
 from tallyhouse.sinks.documents import write_csv_report, write_json_documents
 from tallyhouse.sinks.versioned import AppendTable, KeyedTable
 from tallyhouse.sinks.warehouse import Warehouse
@@ -98,6 +98,17 @@ def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
     assert all(map(Path.exists, outside)) and not any(map(Path.exists, inside))
 
 
+def test_a_result_can_be_kept_without_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 1")
+
+    assert_rows(materialize_only(spark, compute), [(2,)])
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0].inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
