@@ -22,7 +22,7 @@ from tallyhouse.llm.difference_cover import repeated_ranges
 from tallyhouse.llm.expressions import let, or_empty, unwrapped, wrapped
 from tallyhouse.llm.sparse import sparse_join
 from tallyhouse.operators.joins import salted_lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_only
 
 MAX_ANCHOR_BYTES = 1 << 19
 
@@ -49,7 +49,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_anchor_bytes: int = M
     if length < 1 or max_anchor_bytes > MAX_ANCHOR_BYTES:
         raise ValueError(f"length must be positive, and max_anchor_bytes at most {MAX_ANCHOR_BYTES}")
     data = or_empty("text").cast("binary")
-    found = _repeated_spans(docs.select(data.alias("data")), length, (length + 1) // 2, max_anchor_bytes)
+    search = partial(_repeated_spans, docs.select(data.alias("data")), length, (length + 1) // 2, max_anchor_bytes)
+    found = materialize_only(docs.sparkSession, search)
     marked = sparse_join(wrapped(docs, digest=_digest(data)), found, ["digest"], "left", salted=True)
 
     spans, data = F.col("spans"), or_empty("row.text").cast("binary")
