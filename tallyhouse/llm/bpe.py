@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tallyhouse.llm.batches import bounds_of, byte_sizes, flat_bytes, portions
+from tallyhouse.llm.batches import bounds_of, byte_sizes, flat_bytes, portions, use_small_batches
 from tallyhouse.llm.expressions import or_empty
 
 # The bytes that are visible Latin-1 characters stand for themselves. The others take the code points from 256 on.
@@ -154,6 +154,7 @@ def map_encoded(
     It is given the encoder, the portion's ``doc_id`` and ``text``, its ids and their bounds. The encoder is broadcast;
     its size is that of the vocabulary.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(columns)])
     shared = docs.sparkSession.sparkContext.broadcast(vars(encoder))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import byte_cnn
-from tallyhouse.llm.batches import byte_sizes, fixed_windows, flat_bytes, portions
+from tallyhouse.llm.batches import byte_sizes, fixed_windows, flat_bytes, portions, use_small_batches
 from tallyhouse.llm.expressions import let, or_empty, unwrapped, wrapped
 
 UNDETERMINED = "und"
@@ -121,6 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict_language(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 
+    use_small_batches(docs.sparkSession)
     # The mark keeps Spark from running the network a second time for a filter on its result.
     judged = wrapped(docs, verdict=predict_language.asNondeterministic()(F.make_valid_utf8(or_empty("text"))))
     return unwrapped(judged, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))

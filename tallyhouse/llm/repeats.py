@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import stretches
+from tallyhouse.llm.batches import use_small_batches
 from tallyhouse.llm.difference_cover import repeated_ranges
 from tallyhouse.llm.expressions import let, or_empty, unwrapped, wrapped
 from tallyhouse.llm.sparse import sparse_join
@@ -48,6 +49,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_anchor_bytes: int = M
     """
     if length < 1 or max_anchor_bytes > MAX_ANCHOR_BYTES:
         raise ValueError(f"length must be positive, and max_anchor_bytes at most {MAX_ANCHOR_BYTES}")
+    use_small_batches(docs.sparkSession)
     data = or_empty("text").cast("binary")
     search = partial(_repeated_spans, docs.select(data.alias("data")), length, (length + 1) // 2, max_anchor_bytes)
     found = materialize_only(docs.sparkSession, search)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tallyhouse.llm.batches import use_small_batches
 from tallyhouse.llm.expressions import or_empty, unwrapped, wrapped
 from tallyhouse.llm.sparse import sparse_join
 from tallyhouse.operators.graphs import connected_components
@@ -152,6 +153,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's fingerprint, with the ``first`` row of its component and that component's size."""
+    use_small_batches(docs.sparkSession)
     text = or_empty("text")
     hashes = F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle_words).alias("fingerprint")
     rows = materialize(docs.select("doc_id", *hashes))
