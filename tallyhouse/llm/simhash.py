@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import use_small_batches
 from tallyhouse.llm.expressions import or_empty, unwrapped, wrapped
+from tallyhouse.llm.hamming import spanning_links
 from tallyhouse.llm.sparse import sparse_join
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, salted_lookup
@@ -25,7 +26,7 @@ from tallyhouse.scratch import materialize
 SEED = 42
 # Buckets up to this size are joined row by row. Larger ones are joined as tiles of about ``TILE`` fingerprints.
 SMALL_BUCKET = 16
-TILE = 1024
+TILE = 32_768
 
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -62,7 +63,8 @@ def near_links(
     """Links ``a``, ``b`` that connect all distinct values of ``fingerprint`` within ``max_distance`` bits.
 
     A bucket of many near copies does not yield all its pairs. It is cut into tiles, every two tiles are
-    verified in some task, and only enough links to connect the same fingerprints leave that task.
+    verified in some task (see ``hamming``), and only enough links to connect the same fingerprints leave that
+    task. Up to some 30 billion fingerprints, those that share a variant by chance fit one tile.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
@@ -78,12 +80,11 @@ def near_links(
         return links.distinct()
 
     members = index.join(crowded, "variant").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-    # Sorted members give the same links again when a lost task is rerun. Halves of two forests might not connect.
-    in_order = F.sort_array(F.collect_list("fingerprint"))
-    tiles = members.groupBy("variant", "tiles", "tile").agg(in_order.alias("members"))
+    tiles = members.groupBy("variant", "tiles", "tile").agg(F.collect_list("fingerprint").alias("members"))
     lower = tiles.selectExpr("variant", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "members AS ours")
     upper = tiles.selectExpr("variant", "explode(sequence(0, tile)) AS low", "tile AS high", "members AS theirs")
-    meetings = lower.join(upper, ["variant", "low", "high"]).select("ours", "theirs")
+    together = F.expr("if(low = high, ours, concat(ours, theirs))").alias("members")
+    meetings = lower.join(upper.hint("merge"), ["variant", "low", "high"]).select(together)
     return links.union(meetings.mapInArrow(partial(_verify_tiles, max_distance), "a bigint, b bigint")).distinct()
 
 
@@ -101,23 +102,9 @@ def _variants(max_distance: int) -> Column:
 
 def _verify_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tiles = ((row.values.to_numpy() for row in column) for column in batch.columns)
-        links = {link for ours, theirs in zip(*tiles, strict=True) for link in _spanning(ours, theirs, max_distance)}
-        yield pa.record_batch([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], names=["a", "b"])
-
-
-def _spanning(ours: np.ndarray, theirs: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the near pairs between two tiles: each of ours links once to every tree that it touches."""
-    near = np.bitwise_count((ours[:, None] ^ theirs).view(np.uint64)) <= max_distance
-    tree = np.arange(len(theirs))
-    for row in np.flatnonzero(near.any(axis=1)):
-        partners = np.flatnonzero(near[row])
-        touched = dict(zip(tree[partners].tolist(), theirs[partners].tolist(), strict=True))
-        yield from ((int(ours[row]), other) for other in touched.values() if other != ours[row])
-        if len(touched) > 1:
-            merging = np.zeros(len(theirs), bool)
-            merging[list(touched)] = True
-            tree[merging[tree]] = min(touched)
+        forests = [spanning_links(members.values.to_numpy(), max_distance) for members in batch["members"]]
+        if forests:
+            yield pa.record_batch(list(np.concatenate(forests, axis=1)), names=["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
