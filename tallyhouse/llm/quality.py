@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import or_empty, unwrapped, wrapped
-from tallyhouse.llm.sparse import sparse_join
+from tallyhouse.llm.sparse import may_be_listed
 from tallyhouse.llm.text_signals import text_signals
 from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.scratch import materialize
@@ -102,38 +102,58 @@ def judge_quality(
     of its own, and one without labels has only the base rules. Every row is judged, also if its id is null or
     repeated. Other columns are ignored, and an empty table stays empty.
     """
-    verdicts = _verdicts(docs, labels, stratum, control)
+    signals = materialize(_with_signals(docs, stratum).drop("row"))
+    measured = _measured(signals, control)
+    verdicts = _judged(measured, _chosen(measured, _known(labels), control), control)
     return verdicts.select("doc_id", *SIGNALS, "base_failed", "kept", "failed_rules", "cutoffs")
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", control: RiskControl = DEFAULT_CONTROL
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    keys = _row_keys(stratum)
-    rejected = _verdicts(docs, labels, stratum, control).where("NOT kept").select(*keys).distinct()
-    return unwrapped(sparse_join(wrapped(docs, **keys), rejected, list(keys), "left_anti"))
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    A first pass measures the labelled documents, to choose the cutoffs. The second judges every row where it lies,
+    so no text is shuffled however many are rejected, as long as one row per stratum can be broadcast.
+    """
+    known = materialize(_known(labels))
+    labelled = docs.where(may_be_listed(known.select(_id_as_in(docs)), ["doc_id"]))
+    chosen = _chosen(_measured(_with_signals(labelled, stratum), control), known, control)
+    strata = docs.select(F.col(stratum).alias("stratum"))
+    return unwrapped(_judged(_measured(_with_signals(docs, stratum), control), chosen, control, strata).where("kept"))
+
+
+def _id_as_in(docs: DataFrame) -> Column:
+    """``doc_id`` in the documents' own type, because an int and a bigint of equal value have different hashes."""
+    return F.col("doc_id").try_cast(docs.select("doc_id").schema[0].dataType).alias("doc_id")
 
 
-def _row_keys(stratum: str) -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id"), "stratum": F.col(stratum), "text_hash": F.xxhash64(or_empty("text"))}
+def _with_signals(docs: DataFrame, stratum: str) -> DataFrame:
+    rows = wrapped(docs, doc_id=F.col("doc_id"), stratum=F.col(stratum), text=or_empty("text"))
+    signals = F.inline(F.array(text_signals(F.col("text"))))
+    return rows.withColumn("text_hash", F.xxhash64("text")).select("row", "doc_id", "stratum", "text_hash", signals)
 
 
-def _verdicts(docs: DataFrame, labels: DataFrame, stratum: str, control: RiskControl) -> DataFrame:
-    keys = [column.alias(name) for name, column in _row_keys(stratum).items()]
-    measured = materialize(docs.select(*keys, F.inline(F.array(text_signals(or_empty("text"))))))
+def _measured(signals: DataFrame, control: RiskControl) -> DataFrame:
     passed = F.array(*[rule.cutoffs_passed() for rule in control.rules])
-    measured = measured.withColumns({"base_failed": F.expr(BASE_FAILED), "passed": passed})
+    return signals.withColumns({"base_failed": F.expr(BASE_FAILED), "passed": passed})
 
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+
+
+def _chosen(measured: DataFrame, known: DataFrame, control: RiskControl) -> DataFrame:
     holdout = measured.where("NOT base_failed").join(known, "doc_id")
     holdout = holdout.groupBy("stratum", "text_hash", "passed").agg(F.max("good").alias("good"))
-    chosen = materialize(calibrate(holdout, control).select("stratum", "strictness", "cutoffs"))
+    return materialize(calibrate(holdout, control).select("stratum", "strictness", "cutoffs"))
+
 
+def _judged(measured: DataFrame, chosen: DataFrame, control: RiskControl, strata: DataFrame | None = None) -> DataFrame:
     rejects = control.rejects(F.col("strictness"), F.col("passed"))
     names = [F.when(rejected, rule.name) for rejected, rule in zip(rejects, control.rules, strict=True)]
     failed = F.array_compact(F.array(*names))
-    judged = salted_lookup(measured, chosen, ["stratum"]).withColumn("failed_rules", failed)
+    judged = salted_lookup(measured, chosen, ["stratum"], sample=strata).withColumn("failed_rules", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 

@@ -34,7 +34,7 @@ def sparse_join(
     if fits_broadcast(findings):
         joined = lookup(rows, findings, keys, how)
         return joined.dropDuplicates(list(keys)) if once_per_key else joined
-    listed = _may_be_listed(findings, keys)
+    listed = may_be_listed(findings, keys)
     if once_per_key:
         # A plain join reuses the shuffle that drops the copies. Keys in a struct match even where they are null.
         ours, theirs = (side.withColumn("_key", F.struct(*keys)) for side in (rows.where(listed), findings))
@@ -46,7 +46,8 @@ def sparse_join(
     return joined if how == "inner" else joined.unionByName(rows.where(~listed), allowMissingColumns=True)
 
 
-def _may_be_listed(findings: DataFrame, keys: Sequence[str]) -> Column:
+def may_be_listed(findings: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that needs no shuffle, and that every row passes whose ``keys`` are among the stored ``findings``."""
     count = findings.count()
     if count > 64 * MAX_BITMAP_WORDS:
         # Most bits would be set, so a second scan of the rows would cost more than it saves.
