@@ -1,5 +1,7 @@
 """Moving between Arrow batches and flat numpy arrays inside a task, in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -17,6 +19,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would else keep the peak of every job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the ``len(texts) + 1`` bounds between them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -8,8 +8,8 @@ joined to those of its neighbours before anything is read as text.
 import base64
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tallyhouse.llm.batches import bounds_of, byte_sizes, flat_bytes, portions, use_small_batches
+from tallyhouse.llm.batches import bounds_of, byte_sizes, flat_bytes, portions, release_memory, use_small_batches
 from tallyhouse.llm.expressions import or_empty
 
 # The bytes that are visible Latin-1 characters stand for themselves. The others take the code points from 256 on.
@@ -32,8 +32,8 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 _PORTION_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
-# A worker remembers the ids of this many words, of up to this many bytes each.
-_MAX_KNOWN_WORDS, _MAX_KNOWN_BYTES = 500_000, 64
+# A worker remembers the last word of each slot, if it has no more than this many bytes and ids: 24 MB in all.
+_CACHE_SLOTS, _CACHED_BYTES, _CACHED_IDS = 3 << 17, 30, 16
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Encoder:
     tokenizer: Tokenizer
     token_bytes: pa.Array
     token_sizes: np.ndarray
-    known_words: dict[bytes, bytes] = field(default_factory=dict, repr=False)
+    known_words: np.ndarray = field(repr=False)
 
     @classmethod
     def from_tokenizer(cls, tokenizer: Tokenizer) -> "Encoder":
@@ -60,7 +60,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         token_bytes = _token_bytes(tokenizer)
-        return cls(tokenizer, token_bytes, byte_sizes(token_bytes))
+        return cls(tokenizer, token_bytes, byte_sizes(token_bytes), _empty_cache(len(token_bytes)))
 
     @classmethod
     def from_file(cls, path: str) -> "Encoder":
@@ -95,28 +95,40 @@ class Encoder:
 
     def _packed_ids(self, distinct_words: pa.Array) -> pa.Array:
         """Each word's ids as 32-bit integers in one binary value."""
-        # The common words were among the first to be seen, so the latest ones make room.
-        if len(self.known_words) > _MAX_KNOWN_WORDS:
-            while len(self.known_words) > _MAX_KNOWN_WORDS * 3 // 4:
-                self.known_words.popitem()
+        words, sizes = distinct_words.to_numpy(zero_copy_only=False), byte_sizes(distinct_words)
+        slots = np.fromiter(map(crc32, words), np.int64, len(words)) % len(self.known_words)
+        entries, spelled = self.known_words[slots], words.astype(f"S{_CACHED_BYTES}")
+        known = (entries["word"] == spelled) & (entries["size"] == sizes)
+
+        counts = entries["count"].astype(np.int64)
+        new_ids, counts[~known] = self._encode_words(words[~known], sizes[~known])
+        ids, filled = np.empty(counts.sum(), np.int32), np.arange(_CACHED_IDS) < counts[:, None]
+        ids[np.repeat(known, counts)] = entries["ids"][filled & known[:, None]]
+        ids[np.repeat(~known, counts)] = new_ids
+
+        learned = ~known & (sizes <= _CACHED_BYTES) & (counts <= _CACHED_IDS)
+        fresh = entries[learned]
+        fresh["word"], fresh["size"], fresh["count"] = spelled[learned], sizes[learned], counts[learned]
+        fresh["ids"][filled[learned]] = ids[np.repeat(learned, counts)]
+        self.known_words[slots[learned]] = fresh
+        buffers = [None, pa.py_buffer(4 * bounds_of(counts)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _encode_words(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that the library gives the words, end to end, and how many each word has."""
         self.tokenizer.encode_special_tokens = True
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self.known_words.get, words), object, len(words))
-        unknown = np.flatnonzero(~packed.astype(bool))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            packed[some] = np.array(self._encode_words(words[some].tolist()), object)
-        learned = zip(words[unknown], packed[unknown], strict=True)
-        self.known_words.update((word, ids) for word, ids in learned if len(word) <= _MAX_KNOWN_BYTES)
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = list(map(bytes.decode, words))
-        (encoding,) = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        edges = 4 * np.searchsorted(bounds_of(self.token_sizes[ids]), bounds_of(list(map(len, words))))
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise(edges.tolist())]
+        parts = [np.empty(0, np.int32)]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            texts = list(map(bytes.decode, words[first : first + _WORDS_PER_CALL]))
+            (encoding,) = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+            parts.append(np.array(encoding.ids, np.int32))
+        ids = np.concatenate(parts)
+        return ids, np.diff(np.searchsorted(bounds_of(self.token_sizes[ids]), bounds_of(sizes)))
+
+
+def _empty_cache(vocabulary_size: int) -> np.ndarray:
+    ids = ("ids", np.min_scalar_type(vocabulary_size), _CACHED_IDS)
+    return np.zeros(_CACHE_SLOTS, [("word", f"S{_CACHED_BYTES}"), ("size", np.uint8), ("count", np.uint8), ids])
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -157,11 +169,14 @@ def map_encoded(
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(columns)])
-    shared = docs.sparkSession.sparkContext.broadcast(vars(encoder))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(encoder) | {"known_words": None})
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shared.value["known_words"] is None:
+            shared.value["known_words"] = _empty_cache(len(shared.value["token_bytes"]))
         own = Encoder(**shared.value)
         for batch in batches:
+            release_memory()
             for rows in portions(byte_sizes(batch["text"]), _PORTION_BYTES):
                 ids, bounds = own.ids(batch["text"][rows])
                 yield pa.record_batch(build(own, batch[rows], ids, bounds), names=schema.names)

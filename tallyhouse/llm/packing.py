@@ -8,11 +8,12 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import bounds_of, enumerate_parts
+from tallyhouse.llm.batches import bounds_of, enumerate_parts, release_memory
 from tallyhouse.llm.bin_completion import pack_sizes
 from tallyhouse.llm.bpe import Encoder, map_encoded
 from tallyhouse.llm.expressions import or_empty
@@ -84,10 +85,11 @@ def _pool_of_piece(docs: DataFrame, capacity: int, pool_pieces: int) -> Column:
 
 
 def _pack_pool(pool: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "piece", "start", "ids_crc32")])
+    release_memory()
+    order = pc.sort_indices(pool, [(name, "ascending") for name in ("doc_id", "piece", "start", "ids_crc32")])
     lengths = pool["length"].to_pylist()
     waiting = defaultdict(list)
-    for row in reversed(range(len(lengths))):
+    for row in reversed(order.to_pylist()):
         waiting[lengths[row]].append(row)
 
     packing = pack_sizes(lengths, capacity, steps_per_piece * len(lengths))

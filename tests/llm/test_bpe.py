@@ -53,7 +53,7 @@ def test_cutting_into_words_changes_neither_ids_nor_offsets(encoder, expected_id
 
 
 def test_forgetting_words_changes_no_ids(tokenizer_dir, expected_ids, monkeypatch):
-    monkeypatch.setattr("tallyhouse.llm.bpe._MAX_KNOWN_WORDS", 4)
+    monkeypatch.setattr("tallyhouse.llm.bpe._CACHE_SLOTS", 4)
     encoder = Encoder.from_file(tokenizer_dir / "byte_bpe_50k.json")
     for text in ["one two three four five six", "six five <|endoftext|>", "one two three four five six"]:
         assert encoder.ids(pa.array([text]))[0].tolist() == expected_ids(text)
