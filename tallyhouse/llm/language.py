@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import byte_cnn
-from tallyhouse.llm.batches import byte_sizes, fixed_windows, flat_bytes, portions, use_small_batches
+from tallyhouse.llm.batches import byte_sizes, fixed_windows, flat_bytes, portions, release_memory, use_small_batches
 from tallyhouse.llm.expressions import let, or_empty, unwrapped, wrapped
 
 UNDETERMINED = "und"
@@ -119,6 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict_language(texts: pa.Array) -> pa.Array:
+        release_memory()
         return model.predict(texts)
 
     use_small_batches(docs.sparkSession)

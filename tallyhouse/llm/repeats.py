@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import stretches
-from tallyhouse.llm.batches import use_small_batches
+from tallyhouse.llm.batches import release_memory, use_small_batches
 from tallyhouse.llm.difference_cover import repeated_ranges
 from tallyhouse.llm.expressions import let, or_empty, unwrapped, wrapped
 from tallyhouse.llm.sparse import sparse_join
@@ -130,6 +130,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[bytes, list[tupl
     """Gather stretches, which come by anchor, into blocks of whole anchors: each distinct one with its places."""
     block, size, previous = defaultdict(list), 0, None
     for batch in batches:
+        release_memory()
         for digest, anchor, start, data in zip(*batch.to_pydict().values(), strict=True):
             if size >= _BLOCK_BYTES and anchor != previous:
                 yield block

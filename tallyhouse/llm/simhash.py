@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.batches import use_small_batches
+from tallyhouse.llm.batches import release_memory, use_small_batches
 from tallyhouse.llm.expressions import or_empty, unwrapped, wrapped
 from tallyhouse.llm.hamming import spanning_links
 from tallyhouse.llm.sparse import sparse_join
@@ -40,6 +40,7 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array([_simhash(data.as_py() or b"", shingle_words) for data in texts], pa.int64())
 
     return simhash(text.cast("binary"))
