@@ -38,7 +38,8 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> D
         "doc_id", (F.length(data).cast("long") + 8).alias("size"), F.crc32(data).alias("text_crc32")
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.equal_weights(shards + 1))
-    return sharding.assign_shards(materialize(records), sharding.equal_weights(shards)).select(
+    weights = sharding.equal_weights(shards)
+    return sharding.assign_shards(materialize(records), weights, tiebreak=["text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard")
     )
 

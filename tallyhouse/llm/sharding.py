@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import let, unwrapped, wrapped
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.scratch import materialize
 
 ROWS_PER_STRIPE = 2_000
 
+_MAX_HOT_ROWS = 1_000
+
 
 def equal_weights(shards: int) -> dict[int, float]:
     return dict.fromkeys(range(shards), 1.0)
@@ -50,23 +52,40 @@ def assign_shards(
 
     Slots run from 0 without gaps, in a fixed pseudo-random order of the ``key`` and the ``tiebreak`` columns.
     Rows of one key, null included, share a shard. Rows that also agree in the tiebreak, such as repeated rows,
-    get consecutive slots; name a tiebreak wherever a key can be very common. An empty table stays empty.
+    get consecutive slots in no set order. An empty table stays empty.
 
-    No task numbers a whole shard. The order is cut into stripes, which are numbered apart and then shifted by
-    the counts of those before them. ``rows_per_stripe`` does not affect the result.
+    No task numbers a whole shard, or all copies of a very common row. The order is cut into cells, which are
+    numbered apart and then shifted by the counts of those before them. ``rows_per_stripe`` is about the size of
+    a cell, and does not affect the result.
     """
     placed = wrapped(rows, shard=shard_of(F.col(key), weights), identity=F.struct(key, *tiebreak))
-    largest_shard = rows.count() * max(weights.values()) / sum(weights.values())
-    stripe_bits = max(1, int(largest_shard / rows_per_stripe).bit_length())
     placed = placed.withColumn("order", F.xxhash64("identity"))
-    placed = placed.withColumn("stripe", F.shiftright("order", 64 - stripe_bits))
-
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
-    stripes = placed.groupBy("shard", "stripe").count().select("shard", "stripe", before.alias("before"))
-    in_stripe = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("order", "identity")) - 1
-    numbered = placed.withColumn("in_stripe", in_stripe)
-    numbered = numbered.join(broadcast_if_few(stripes, len(weights) << stripe_bits), ["shard", "stripe"], "left")
-    return unwrapped(numbered, shard=F.col("shard"), slot=F.col("before") + F.col("in_stripe"))
+    placed, cell = _in_cells(placed, max(weights.values()) / sum(weights.values()), rows_per_stripe)
+
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy(cell)) - F.col("count")
+    cells = placed.groupBy("shard", *cell).count().select("shard", *cell, before.alias("before"))
+    in_cell = F.row_number().over(Window.partitionBy("shard", *cell).orderBy("order", "identity")) - 1
+    # The join reuses the window's shuffle, so the rows move only once however many cells there are.
+    numbered = placed.withColumn("in_cell", in_cell).join(cells, ["shard", *cell], "left")
+    return unwrapped(numbered, shard=F.col("shard"), slot=F.col("before") + F.col("in_cell"))
+
+
+def _in_cells(placed: DataFrame, largest_share: float, rows_per_stripe: int) -> tuple[DataFrame, list[str]]:
+    """Add columns that cut each shard's ``order`` into consecutive cells, and name them, the coarsest first.
+
+    A cell is a stripe of hash values. Stripes with a very common row are cut further, by row and input partition.
+    """
+    commonest = F.call_function("approx_top_k", F.col("order"), F.lit(_MAX_HOT_ROWS))
+    total, counts = placed.agg(F.count("*"), commonest).first()
+    shift = 64 - max(1, int(total * largest_share / rows_per_stripe).bit_length())
+    placed = placed.withColumn("stripe", F.shiftright("order", shift))
+    crowded = [order >> shift for order, count in counts if count > rows_per_stripe]
+    if not crowded:
+        return placed, ["stripe"]
+    finer = {"run": F.col("order"), "part": F.spark_partition_id()}
+    finer = {name: F.when(F.col("stripe").isin(crowded), value).otherwise(0) for name, value in finer.items()}
+    # Stored, so that counting and numbering see each row in the same part, also after a task is run again.
+    return materialize(placed.withColumns(finer)), ["stripe", *finer]
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries
 from tallyhouse.llm.sharding import assign_shards, equal_weights, shard_of, write_shards
 from tests.compare import assert_rows
-from tests.llm.corpora import documents, odd_rows, table_rows, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, table_rows, with_clashing_columns
 
 WEIGHTS = {0: 1.0, 3: 2.0, 7: 5.0, 9: 0.0}
 
@@ -49,6 +49,24 @@ def test_odd_rows_get_gapless_slots_whatever_the_stripes(large_scale_spark):
     assert len(placed) == len(rows)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_the_copies_of_a_very_common_row_are_numbered_by_several_tasks(large_scale_spark, hot_key):
+    rows = large_scale_spark.range(3000, numPartitions=24).selectExpr(f"if(id % 10 = 0, id, {hot_key}) AS doc_id")
+    split, whole = (assign_shards(with_clashing_columns(rows), WEIGHTS, rows_per_stripe=size) for size in (50, 5000))
+    placed = split.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 2000
+    assert_gapless(placed)
+    assert_rows(whole, [row[:-1] for row in placed])
+
+
+def test_the_query_orders_texts_of_one_id_however_they_arrive(spark, tmp_path):
+    rows, found = [(1, prose(n, 5)) for n in range(20)], []
+    for name, arrived in (("forward", rows), ("backward", rows[::-1])):
+        documents(spark, arrived).coalesce(1).write.parquet(str(tmp_path / name / "documents.parquet"))
+        found.append(queries.rendezvous_shards(spark, str(tmp_path / name)))
+    assert_rows(found[0], found[1].collect())
+
+
 def test_written_shards_are_in_slot_order(large_scale_spark, tmp_path):
     write_shards(assign_shards(large_scale_spark.range(500), equal_weights(2), key="id"), str(tmp_path / "out"))
     parts = [sorted(shard.glob("part-*")) for shard in tmp_path.glob("out/shard=*")]
