@@ -4,8 +4,8 @@ At every step a walk writes down the character under it, and moves on if a coin
 so. All texts share the coins. After an edit, the walks over two texts drift until they stand on matching characters
 at the same step, and from then on write the same again. So few edits mean few differing places.
 
-A fingerprint samples four hash bits at each of a fixed number of such places, as one hexadecimal digit. Long texts
-are walked in segments side by side, and the samples fall evenly on all of them.
+A fingerprint samples four hash bits at each of a fixed number of such places, as one hexadecimal digit. Every walk
+runs unbroken through its whole text, so a shift that it has made up for stays made up for.
 """
 
 import numpy as np
@@ -13,17 +13,19 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_128_digest
 
-from tallyhouse.llm.batches import bounds_of, byte_sizes, fixed_windows, portions
+from tallyhouse.llm.batches import bounds_of, byte_sizes, portions
 
 WALKS = 8
 SAMPLES_PER_WALK = 32
 DIGITS = WALKS * SAMPLES_PER_WALK
-SEGMENT = 1024
 
-# A walk takes two steps per character on average, and all but surely fewer than three.
-_STEPS = 3 * SEGMENT
+# Characters are read in blocks to bound memory. A walk enters each block at the step at which it left the last.
+_BLOCK = 256
+_COIN_PERIOD = 2048
+# A walk takes two steps per character on average, and all but surely fewer than four.
+_STEPS = _COIN_PERIOD + 4 * _BLOCK
 _COIN_CLASSES = 256
-_LANES = 512
+_COINS_PER_STEP = WALKS * _COIN_CLASSES
 _PORTION_BYTES = 1 << 22
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -54,8 +56,8 @@ class EditEmbedding:
     def __init__(self, seed: int):
         # This generator's stream is frozen, so stored fingerprints stay valid under any version of numpy.
         random = np.random.RandomState(seed)
-        self._moves = [_moves(random) for _ in range(WALKS)]
-        self._characters, self._steps = _Reservoirs(random), _Reservoirs(random)
+        self._moves = _moves(random)
+        self._steps = _Reservoirs(random)
         self._mixers = random.randint(1 << 32, size=DIGITS + WALKS, dtype=np.uint32) | 1
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
@@ -70,43 +72,48 @@ class EditEmbedding:
         return pa.array(_HEX[digits[twins]].view(f"S{DIGITS}").ravel(), pa.binary()).cast(pa.string())
 
     def _digits(self, texts: list[str]) -> np.ndarray:
-        points = np.frombuffer(("".join(texts) + "\0" * SEGMENT).encode("utf-32-le"), "<u4")
+        points = np.frombuffer(("".join(texts) + "\0" * _BLOCK).encode("utf-32-le"), "<u4")
         lengths = np.array([len(text) for text in texts])
-        owners, starts, sizes = fixed_windows(bounds_of(lengths), SEGMENT)
-
-        # Each digit samples the segment that holds a uniformly chosen character.
-        chosen = self._characters.below(lengths, np.arange(DIGITS)[:, None]) // SEGMENT
-        chosen += np.searchsorted(owners, np.arange(len(texts)))
-        by_size = np.argsort(sizes, kind="stable")
-        lane_of = np.argsort(by_size)[chosen]
-
-        sampled = np.empty((DIGITS, len(texts)), np.uint32)
-        for first in range(0, len(by_size), _LANES):
-            lanes = by_size[first : first + _LANES]
-            characters = sliding_window_view(points, sizes[lanes[-1]])[starts[lanes]].T.copy()
-            for walk in range(WALKS):
-                own = lane_of[walk * SAMPLES_PER_WALK : (walk + 1) * SAMPLES_PER_WALK] - first
-                samples, rows = np.nonzero((own >= 0) & (own < _LANES))
-                digits, lane = walk * SAMPLES_PER_WALK + samples, own[samples, rows]
-                departures = self._departures(walk, characters)
-                steps = self._steps.below(departures[sizes[lanes[lane]] - 1, lane] // _COIN_CLASSES, digits)
-                sampled[digits, rows] = characters[_first_above(departures, lane, steps * _COIN_CLASSES), lane]
-        return ((sampled + 1) * self._mixers[:DIGITS, None] >> 28).T
-
-    def _departures(self, walk: int, characters: np.ndarray) -> np.ndarray:
-        """Walk down all columns at once: the step by which each character is left, as a row offset in the moves."""
-        departures = np.empty(characters.shape, np.int32)
-        moves, mixer, now = self._moves[walk], self._mixers[DIGITS + walk], 0
-        for coin_classes, departure in zip((characters * mixer >> 24).view(np.int32), departures, strict=True):
-            now = moves.take(now + coin_classes, out=departure, mode="clip")
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts, lengths = bounds_of(lengths)[longest_first], lengths[longest_first]
+
+        # A lane is one walk over one text. A walk that ends before a sampled step stays on its last character.
+        sampled_steps = self._steps.below(2 * lengths[:, None], np.arange(DIGITS)).reshape(-1, SAMPLES_PER_WALK)
+        places, walked = np.full(sampled_steps.shape, lengths[0]), np.zeros(len(sampled_steps), np.int64)
+        blocks = sliding_window_view(points, _BLOCK)
+        for offset in range(0, lengths[0], _BLOCK):
+            characters = blocks[starts[lengths > offset] + offset].T.copy()
+            before = walked[: characters.shape[1] * WALKS]
+            origin = before - before % _COIN_PERIOD
+            departures = self._departures(characters, before - origin)
+            walked = origin + departures[-1] // _COINS_PER_STEP
+            steps = sampled_steps[: len(walked)]
+            lanes, samples = np.nonzero((steps >= before[:, None]) & (steps < walked[:, None]))
+            due = (steps[lanes, samples] - origin[lanes]) * _COINS_PER_STEP
+            places[lanes, samples] = offset + _first_above(departures, lanes, due)
+        sampled = points[starts[:, None] + np.minimum(places.reshape(-1, DIGITS), lengths[:, None] - 1)]
+        return ((sampled + 1) * self._mixers[:DIGITS] >> 28)[np.argsort(longest_first)]
+
+    def _departures(self, characters: np.ndarray, first_steps: np.ndarray) -> np.ndarray:
+        """Walk down all lanes at once: the step by which each character is left, as a row offset in the moves."""
+        coins = np.repeat(characters, WALKS, axis=1)
+        walks = np.arange(coins.shape[1], dtype=np.uint32) % WALKS
+        coins *= self._mixers[DIGITS + walks]
+        coins >>= 24
+        coins += walks * _COIN_CLASSES
+        departures, now = coins.view(np.int32), first_steps * _COINS_PER_STEP
+        for row in departures:
+            now = self._moves.take(now + row, out=row, mode="clip")
         return departures
 
 
 def _moves(random: np.random.RandomState) -> np.ndarray:
-    """For each step and class of character, the step after its next heads. Steps are given as offsets of their rows."""
-    heads = random.randint(2, size=(_STEPS + 1, _COIN_CLASSES), dtype=bool)
-    following = np.minimum(np.arange(1, _STEPS + 2, dtype=np.int32), _STEPS)[:, None]
-    return (np.minimum.accumulate(np.where(heads, following, _STEPS)[::-1])[::-1] * _COIN_CLASSES).ravel()
+    """For each step, walk and class of character, the step after its next heads, given as the offset of its row."""
+    heads = random.randint(2, size=(_COIN_PERIOD, _COINS_PER_STEP), dtype=bool)
+    moves = np.full((_STEPS + 1, _COINS_PER_STEP), _STEPS * _COINS_PER_STEP, np.int32)
+    for step in reversed(range(_STEPS)):
+        moves[step] = np.where(heads[step % _COIN_PERIOD], (step + 1) * _COINS_PER_STEP, moves[step + 1])
+    return moves.ravel()
 
 
 def _first_above(rising: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:

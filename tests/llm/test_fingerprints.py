@@ -66,6 +66,18 @@ def test_the_end_of_a_text_counts_as_much_as_the_rest_at_any_length(mean_likenes
     assert mean_likeness(texts, changed) == pytest.approx(0.75 + 0.25 / 16, abs=0.08)
 
 
+@pytest.mark.parametrize("length", [5_120, 20_480])
+@pytest.mark.parametrize("shift", [8, 12, -8, -12])
+def test_long_texts_share_a_band_after_an_early_insertion_or_deletion(length, shift):
+    # Made up for the test: each copy gains or loses a word near its start.
+    texts = [prose(n, length // 5)[:length] for n in range(100)]
+    copies = [text[:n] + prose(-n, 9)[: max(shift, 0)] + text[n + max(-shift, 0) :] for n, text in enumerate(texts)]
+    assert all(edit_distance_within(*pair, 16) == abs(shift) for pair in zip(texts, copies, strict=True))
+    prints = "".join(EditEmbedding(0).fingerprints(pa.array(texts + copies)).to_pylist())
+    ours, theirs = np.frombuffer(prints.encode(), "S16").reshape(2, len(texts), -1)
+    assert (ours == theirs).any(axis=1).mean() >= 0.9
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_texts_of_its_batch():
     embedding, texts = EditEmbedding(0), [text for _, text in odd_rows()] + [prose(n, n % 300) for n in range(700)]
     together = embedding.fingerprints(pa.array(texts)).to_pylist()
