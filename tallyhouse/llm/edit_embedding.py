@@ -8,6 +8,8 @@ A fingerprint samples four hash bits at each of a fixed number of such places, a
 runs unbroken through its whole text, so a shift that it has made up for stays made up for.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -27,6 +29,7 @@ _STEPS = _COIN_PERIOD + 4 * _BLOCK
 _COIN_CLASSES = 256
 _COINS_PER_STEP = WALKS * _COIN_CLASSES
 _PORTION_BYTES = 1 << 22
+_COLUMNS_AT_ONCE = 128
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -66,6 +69,8 @@ class EditEmbedding:
         twins = [seen.setdefault(xxh3_128_digest(text.as_buffer() or b""), row) for row, text in enumerate(texts)]
         sizes = byte_sizes(texts)
         walked = np.array([row for row in seen.values() if sizes[row]], np.int64)
+        # A portion takes as many turns as its longest text has characters, so long texts go together.
+        walked = walked[np.argsort(sizes[walked])]
         digits = np.zeros((len(texts), DIGITS), np.uint8)
         for part in portions(sizes[walked] + 4 * DIGITS, _PORTION_BYTES):
             digits[walked[part]] = self._digits(texts.take(walked[part]).to_pylist())
@@ -129,9 +134,53 @@ def _first_above(rising: np.ndarray, columns: np.ndarray, values: np.ndarray) ->
 def edit_distance_within(first: str, second: str, limit: int) -> int | None:
     """The Levenshtein distance in code points, or None if it exceeds the ``limit``.
 
-    For each number of edits, it finds how far along each diagonal they reach (Ukkonen, 1985), so the time is
-    linear in the texts' length.
+    Few edits are counted fastest along the diagonals of the distance table, and many by its columns.
     """
+    if abs(len(first) - len(second)) > limit:
+        return None
+    for _ in ("start", "end"):
+        shared = _common_prefix(first, 0, second, 0)
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    shorter, longer = sorted((first, second), key=len)
+    few = min(limit, isqrt(len(shorter)) // 4)
+    distance = _by_diagonals(shorter, longer, few)
+    return _by_columns(shorter, longer, limit) if distance is None and few < limit else distance
+
+
+def _by_columns(shorter: str, longer: str, limit: int) -> int | None:
+    """Keep a column as the bits of where it rises and falls (Myers, 1999), in the rows that the ``limit`` can reach."""
+    points = np.frombuffer(longer.encode("utf-32-le"), "<u4")
+    distance = gap = len(longer) - len(shorter)
+    slack = (limit - gap) // 2
+    rises = falls = top = low = high = 0
+    for start in range(0, len(shorter), _COLUMNS_AT_ONCE):
+        block = shorter[start : start + _COLUMNS_AT_ONCE]
+        goal_row, passed = start + len(block) + gap, max(start - slack, 0) - low
+        top += _climb(rises, falls, passed) + len(block)
+        rises, falls, low = (rises | -1 << high - low) >> passed, falls >> passed, low + passed
+        high = min(goal_row + slack, len(longer))
+        rows, letters = (1 << high - low) - 1, "".join(set(block))
+        is_same = points[low:high] == np.frombuffer(letters.encode("utf-32-le"), "<u4")[:, None]
+        packed = np.packbits(is_same, axis=1, bitorder="little")
+        matches = {letter: int.from_bytes(bits.data, "little") for letter, bits in zip(letters, packed, strict=True)}
+        rises &= rows
+        for match in map(matches.get, block):
+            level = ((match & rises) + rises ^ rises) | match | falls
+            grows, shrinks = (falls | (level | rises) ^ rows) << 1 | 1, (rises & level) << 1
+            rises, falls = (shrinks | (level | grows) ^ rows) & rows, grows & level & rows
+        # Distances never fall along the diagonal that leads to the last cell.
+        if (distance := top + _climb(rises, falls, goal_row - low)) > limit:
+            return None
+    return distance
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    first_rows = (1 << rows) - 1
+    return (rises & first_rows).bit_count() - (falls & first_rows).bit_count()
+
+
+def _by_diagonals(first: str, second: str, limit: int) -> int | None:
+    """For each number of edits, find how far along each diagonal they reach (Ukkonen, 1985)."""
     goal = len(second) - len(first)
     reached = {0: -1}
     for edits in range(limit + 1):

@@ -1,10 +1,11 @@
 """Document fingerprints that stay alike under a few edits, and a search for such edited copies.
 
-Fingerprints come from ``edit_embedding``. They are cut into bands; texts that share a band are candidates, and a
-candidate pair counts only if its exact edit distance is small enough.
+Fingerprints come from ``edit_embedding``. They are cut into bands, and ``passage_bands`` adds bands that outlast many
+edits. Texts that share a band are candidates, and a candidate pair counts only if its exact edit distance is within
+the limit: ``max_percent`` of the longer text's length, or ``max_edits`` where that is more.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import flat_bytes
+from tallyhouse.llm.batches import bounds_of, flat_bytes, use_small_batches
 from tallyhouse.llm.edit_embedding import DIGITS, EditEmbedding, edit_distance_within
 from tallyhouse.llm.expressions import or_empty
+from tallyhouse.llm.passage_bands import PASSAGE_BANDS, PassageBands, passage_hashes
 from tallyhouse.llm.sparse import sparse_join
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import salted_lookup
@@ -23,11 +25,12 @@ from tallyhouse.scratch import materialize
 # Shorter bands find more edited copies, and more false candidates.
 BAND_DIGITS = 16
 MAX_EDITS = 16
+MAX_PERCENT = 10
 
 _COMPARISON = "struct<fingerprint: string, likeness: double, is_candidate: boolean, distance: int>"
 # Buckets are verified in tiles of about this size, in which a text takes some room beside its characters.
 _TILE_BYTES, _ENTRY_BYTES = 1 << 20, 256
-_LETTER_BINS = 64
+_PIECE, _PIECE_BITS = 6, 18
 
 
 def edit_fingerprint(text: Column, seed: int = 0) -> Column:
@@ -41,31 +44,38 @@ def edit_fingerprint(text: Column, seed: int = 0) -> Column:
 
 
 def compare_texts(
-    text: Column, others: Sequence[Column], max_edits: int = MAX_EDITS, band_digits: int = BAND_DIGITS, seed: int = 0
+    text: Column,
+    others: Sequence[Column],
+    max_edits: int = MAX_EDITS,
+    band_digits: int = BAND_DIGITS,
+    seed: int = 0,
+    max_percent: int = MAX_PERCENT,
 ) -> Column:
     """A struct of a text's ``fingerprint`` and, in the array ``others``, how each other text of the row compares:
 
     - ``fingerprint``: that text's own
     - ``likeness``: the share of digits on which the two agree; 1 for equal texts, about 1/8 for unrelated prose
-    - ``is_candidate``: whether they agree on a whole band
-    - ``distance``: for a candidate, the exact edit distance if it is within ``max_edits``; otherwise null
+    - ``is_candidate``: whether they agree on a whole band, of the fingerprint or of passages
+    - ``distance``: for a candidate, the exact edit distance if it is within ``max_edits`` or within ``max_percent``
+      of the longer text; otherwise null
 
     Texts are read whole, and null counts as empty. No row depends on another.
     """
     _check_bands(band_digits)
-    width = 1 + len(others)
+    width, limit = 1 + len(others), partial(_edit_limit, max_edits, max_percent)
 
-    def compare_batch(embedding: EditEmbedding, rows: pa.ListArray) -> pa.StructArray:
+    def compare_batch(embedding: EditEmbedding, passages: PassageBands, rows: pa.ListArray) -> pa.StructArray:
         texts = rows.flatten().fill_null("")
         prints = embedding.fingerprints(texts)
         digits = flat_bytes(prints)[0].reshape(len(rows), width, DIGITS // band_digits, band_digits)
         agree = digits[:, 1:] == digits[:, :1]
-        is_candidate = agree.all(axis=3).any(axis=2).ravel()
+        keys = passages.keys(texts).reshape(len(rows), width, PASSAGE_BANDS)
+        is_candidate = (agree.all(axis=3).any(axis=2) | (keys[:, 1:] == keys[:, :1]).any(axis=2)).ravel()
 
         compared = np.flatnonzero(np.arange(len(texts)) % width)
         distances = np.full(len(compared), None)
         distances[is_candidate] = [
-            edit_distance_within(texts[other - other % width].as_py(), texts[other].as_py(), max_edits)
+            _distance(texts[other - other % width].as_py(), texts[other].as_py(), limit)
             for other in compared[is_candidate]
         ]
         likeness = agree.mean(axis=(2, 3)).ravel()
@@ -76,7 +86,7 @@ def compare_texts(
 
     @F.arrow_udf(f"fingerprint string, others array<{_COMPARISON}>")
     def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(partial(compare_batch, EditEmbedding(seed)), batches)
+        yield from map(partial(compare_batch, EditEmbedding(seed), PassageBands(seed)), batches)
 
     return compare(F.array(*map(F.make_valid_utf8, [text, *others])))
 
@@ -86,61 +96,85 @@ def _check_bands(band_digits: int) -> None:
         raise ValueError(f"band_digits must divide {DIGITS}")
 
 
+def _edit_limit(max_edits: int, max_percent: int, length: int) -> int:
+    return max(max_edits, length * max_percent // 100)
+
+
+def _distance(first: str, second: str, limit: Callable[[int], int]) -> int | None:
+    return edit_distance_within(first, second, limit(max(len(first), len(second))))
+
+
+def _passage_bands(text: Column) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def find_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for keys in map(PassageBands(0).keys, batches):
+            yield pa.ListArray.from_arrays(np.arange(len(keys) + 1) * PASSAGE_BANDS, keys.ravel())
+
+    return find_keys(text)
+
+
 def _bands(band_digits: int) -> Column:
     """A key for each band of ``fingerprint``."""
     starts = F.sequence(F.lit(1), F.lit(DIGITS), F.lit(band_digits))
     return F.transform(starts, lambda start: F.xxhash64(start, F.substring("fingerprint", start, band_digits)))
 
 
-def _is_within(first: Column, second: Column, max_edits: int) -> Column:
+def _is_within(first: Column, second: Column, limit: Callable[[int], int]) -> Column:
     @F.arrow_udf("boolean")
     def verify(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         pairs = ((ours.as_py(), theirs.as_py()) for ours, theirs in zip(firsts, seconds, strict=True))
-        return pa.array([edit_distance_within(*pair, max_edits) is not None for pair in pairs], pa.bool_())
+        return pa.array([_distance(*pair, limit) is not None for pair in pairs], pa.bool_())
 
     return verify(first, second)
 
 
-def edited_copies(docs: DataFrame, max_edits: int = MAX_EDITS, band_digits: int = BAND_DIGITS) -> DataFrame:
+def edited_copies(
+    docs: DataFrame, max_edits: int = MAX_EDITS, band_digits: int = BAND_DIGITS, max_percent: int = MAX_PERCENT
+) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``class_id``: the least id that a chain of verified pairs reaches.
 
-    Texts are paired if they share a band and are within ``max_edits``. No pair is false; the more edits there
-    are and the shorter the text, the likelier it is that a true one shares no band. Equal texts, null and empty
-    ones among them, always share a class. Repeated rows are returned as often as they come, and a null id names
-    a class only if it has no other. Other columns are ignored, and an empty table stays empty.
+    Texts are paired if they share a band and are within ``max_edits`` or within ``max_percent`` of the longer
+    one. No pair is false; the denser and the more evenly spread the edits, the likelier it is that a true one
+    shares no band. Equal texts, null and empty ones among them, always share a class. Repeated rows are returned
+    as often as they come, and a null id names a class only if it has no other. Other columns are ignored, and an
+    empty table stays empty.
 
     A bucket's members are first verified against its leader alone, which settles a group of near copies in linear
     work. Only members that are then still apart from the leader are verified against the rest of their bucket,
     tile by tile, and a task passes on only the links that join two classes.
     """
     _check_bands(band_digits)
-    text = or_empty("text")
+    use_small_batches(docs.sparkSession)
+    text, limit = or_empty("text"), partial(_edit_limit, max_edits, max_percent)
     rows = docs.select("doc_id", F.sha2(text, 256).alias("node"), F.make_valid_utf8(text).alias("text"))
-    printed = materialize(rows.select("doc_id", "node", edit_fingerprint(F.col("text")).alias("fingerprint")))
-    distinct = printed.select("node", "fingerprint").distinct()
-    index = distinct.select("node", F.explode(_bands(band_digits)).alias("band"))
-    buckets = index.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(sparse_join(index, buckets, ["band"], "inner", salted=True))
+    sketches = {"fingerprint": edit_fingerprint(F.col("text")), "passages": _passage_bands(F.col("text"))}
+    printed = materialize(rows.withColumns(sketches).drop("text"))
+    distinct = printed.select("node", "fingerprint", "passages").distinct()
+    index = distinct.select("node", F.explode(F.concat(_bands(band_digits), "passages")).alias("band"))
+    shared = index.groupBy("band").count().where("count > 1").select("band")
+    members = materialize(sparse_join(index, shared, ["band"], "inner", salted=True))
+    leaders = materialize(members.groupBy("band").agg(F.min("node").alias("leader")))
+    members = materialize(salted_lookup(members, leaders, ["band"]))
     texts = materialize(
         sparse_join(rows.drop("doc_id"), members.select("node").distinct(), ["node"], "inner", once_per_key=True)
     )
 
-    links = _links_to_leaders(members, texts, max_edits)
+    links = _links_to_leaders(members, texts, limit)
     grouped = materialize(_with_component(members, connected_components(links), "node", "leader"))
     meetings = _unsettled_tiles(grouped, texts)
-    links = links.union(meetings.mapInArrow(partial(_verify_tiles, max_edits), "a string, b string"))
+    links = links.union(meetings.mapInArrow(partial(_verify_tiles, limit), "a string, b string"))
 
-    classed = _with_component(printed, connected_components(links), "node")
+    classed = _with_component(printed.drop("passages"), connected_components(links), "node")
     names = materialize(classed.groupBy("node_component").agg(F.min("doc_id").alias("class_id")))
     return salted_lookup(classed, names, ["node_component"]).select("doc_id", "fingerprint", "class_id")
 
 
-def _links_to_leaders(members: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _links_to_leaders(members: DataFrame, texts: DataFrame, limit: Callable[[int], int]) -> DataFrame:
     pairs = materialize(members.where("leader <> node").selectExpr("leader AS a", "node AS b").distinct())
     with_texts = pairs
     for end in ("b", "a"):
         with_texts = salted_lookup(with_texts, texts.toDF(end, f"{end}_text"), [end], "inner", sample=pairs)
-    return materialize(with_texts.where(_is_within(F.col("a_text"), F.col("b_text"), max_edits)).select("a", "b"))
+    return materialize(with_texts.where(_is_within(F.col("a_text"), F.col("b_text"), limit)).select("a", "b"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame, *nodes: str) -> DataFrame:
@@ -173,14 +207,14 @@ def _unsettled_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     return ours.join(theirs.hint("merge"), ["band", "row", "column"]).select("ours", "theirs")
 
 
-def _verify_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(limit: Callable[[int], int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         meetings = ((ours.as_py(), theirs.as_py()) for ours, theirs in zip(*batch.columns, strict=True))
-        links = {link for ours, theirs in meetings for link in _joining_links(ours, theirs, max_edits)}
+        links = {link for ours, theirs in meetings for link in _joining_links(ours, theirs, limit)}
         yield pa.record_batch([pa.array([link[end] for link in links], pa.string()) for end in (0, 1)], ["a", "b"])
 
 
-def _joining_links(ours: list[dict], theirs: list[dict], max_edits: int) -> Iterator[tuple[str, str]]:
+def _joining_links(ours: list[dict], theirs: list[dict], limit: Callable[[int], int]) -> Iterator[tuple[str, str]]:
     """Links between the components of two tiles. Texts whose components are joined already are not verified."""
     merged_into = {}
 
@@ -190,15 +224,20 @@ def _joining_links(ours: list[dict], theirs: list[dict], max_edits: int) -> Iter
             component = merged_into[component]
         return component
 
-    # An edit changes the letter counts by two at most, which rules out most pairs at once.
-    their_letters = np.array([_letter_counts(other["text"]) for other in theirs])
+    # Cut into pieces, a text loses at most one of them to each edit, which rules out most pairs at once.
+    pieces = [_pieces(other["text"])[::_PIECE] for other in theirs]
+    pieces, bounds = np.concatenate(pieces), bounds_of(np.array([len(own) for own in pieces]))
+    lengths = np.array([len(other["text"]) for other in theirs])
+    limits = np.array([limit(length) for length in lengths])
     for entry in ours:
-        gaps = np.abs(their_letters - _letter_counts(entry["text"])).sum(axis=1)
-        for other in (theirs[place] for place in np.flatnonzero(gaps <= 2 * max_edits)):
-            if root(entry) != root(other) and edit_distance_within(entry["text"], other["text"], max_edits) is not None:
+        is_lost, length = np.ones(1 << _PIECE_BITS, bool), len(entry["text"])
+        is_lost[_pieces(entry["text"])] = False
+        fewest_edits = np.maximum(np.diff(bounds_of(is_lost[pieces])[bounds]), np.abs(lengths - length))
+        for other in (theirs[place] for place in np.flatnonzero(fewest_edits <= np.maximum(limits, limit(length)))):
+            if root(entry) != root(other) and _distance(entry["text"], other["text"], limit) is not None:
                 merged_into[root(entry)] = root(other)
                 yield entry["node_component"], other["node_component"]
 
 
-def _letter_counts(text: str) -> np.ndarray:
-    return np.bincount(np.frombuffer(text.encode("utf-32-le"), "<u4") % _LETTER_BINS, minlength=_LETTER_BINS)
+def _pieces(text: str) -> np.ndarray:
+    return passage_hashes(text, _PIECE) >> 32 - _PIECE_BITS

@@ -102,7 +102,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's edit fingerprint and its class of copies that differ by a few characters."""
+    """Each document's edit fingerprint and its class of copies that differ in up to a tenth of their characters."""
     return fingerprints.edited_copies(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.edit_embedding import DIGITS, EditEmbedding, edit_distance_within
 from tallyhouse.llm.fingerprints import compare_texts, edited_copies
+from tallyhouse.llm.passage_bands import PassageBands
 from tests.llm.corpora import classes, documents, odd_rows, prose, with_clashing_columns
 from tests.shops import frame
 
@@ -49,6 +50,17 @@ def test_the_bounded_edit_distance_is_exact(first, second, limit):
     assert edit_distance_within(first, second, limit) == (distance if distance <= limit else None)
 
 
+def test_the_bounded_edit_distance_is_exact_at_the_limit_with_many_edits():
+    # Made up for the test: copies with random edits, a new start and a lost end.
+    chance = random.Random(3)
+    for seed in range(60):
+        text = prose(seed, chance.randint(30, 90))
+        copy = prose(-seed, seed % 7) + edited(text, chance.randint(0, 90), chance)[: -1 - 9 * (seed % 5)]
+        distance = levenshtein(text, copy)
+        found = [edit_distance_within(text, copy, limit) for limit in (distance - 1, distance, distance + 1, 1000)]
+        assert found == [None, distance, distance, distance]
+
+
 def test_likeness_falls_with_the_number_of_edits_and_survives_a_shift(mean_likeness):
     texts, chance = [prose(n, 400) for n in range(60)], random.Random(1)
     likeness = [mean_likeness(texts, [edited(text, edits, chance) for text in texts]) for edits in (0, 1, 8, 64)]
@@ -88,14 +100,15 @@ def test_a_fingerprint_does_not_depend_on_the_other_texts_of_its_batch():
 
 def test_only_candidates_are_verified(spark):
     text = prose(1, 300)
-    others = [text, text[:900] + text[902:], text + prose(2, 5) + "#" * 20, prose(2, 300)]
+    others = [text, text[:900] + text[902:], text + prose(2, 5) + "#" * 20, text + "#" * 220, prose(2, 300)]
     rows = [*[(text, other) for other in others], (None, "")]
     compared = frame(spark, "a string, b string", rows).select(compare_texts(F.col("a"), [F.col("b")])["others"][0])
     found = [(other.is_candidate, other.distance) for (other,) in compared.collect()]
-    assert found == [(True, 0), (True, 2), (True, None), (False, None), (True, 0)]
+    assert found == [(True, 0), (True, 2), (True, len(prose(2, 5)) + 20), (True, None), (False, None), (True, 0)]
 
 
-def test_edited_copies_are_those_that_banding_and_verifying_every_pair_finds(spark):
+@pytest.mark.parametrize("max_percent", [0, 10])
+def test_edited_copies_are_those_that_banding_and_verifying_every_pair_finds(spark, max_percent):
     chance, rows = random.Random(2), odd_rows()
     for seed in range(20, 40):
         text = prose(seed, 250)
@@ -103,14 +116,17 @@ def test_edited_copies_are_those_that_banding_and_verifying_every_pair_finds(spa
         family = [text, edited(text, 3, chance), cousin, edited(cousin, 1, chance)]
         rows += [(100 * seed + n, member) for n, member in enumerate(family)]
     rows += [(9000 + n, edited(prose(99, 250), 1, chance)) for n in range(40)]
-    found = edited_copies(with_clashing_columns(documents(spark, rows))).collect()
+    found = edited_copies(with_clashing_columns(documents(spark, rows)), max_percent=max_percent).collect()
 
     texts = list({text or "" for _, text in rows})
     prints = dict(zip(texts, EditEmbedding(0).fingerprints(pa.array(texts)).to_pylist(), strict=True))
+    passages = dict(zip(texts, map(set, PassageBands(0).keys(pa.array(texts))), strict=True))
 
     def is_linked(first: str, second: str) -> bool:
         shares_band = any(prints[first][at : at + 16] == prints[second][at : at + 16] for at in range(0, DIGITS, 16))
-        return shares_band and edit_distance_within(first, second, 16) is not None
+        is_candidate = shares_band or not passages[first].isdisjoint(passages[second])
+        limit = max(16, max(len(first), len(second)) * max_percent // 100)
+        return is_candidate and edit_distance_within(first, second, limit) is not None
 
     component = classes(texts, is_linked)
     least_id = {component[text or ""]: n for n, text in sorted((row for row in rows if row[0]), reverse=True)}
@@ -118,7 +134,24 @@ def test_edited_copies_are_those_that_banding_and_verifying_every_pair_finds(spa
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
     class_of = {row.doc_id: row.class_id for row in found}
     assert sum(class_of[100 * seed + 1] == 100 * seed for seed in range(20, 40)) >= 18
-    assert all(class_of[100 * seed + 3] == 100 * seed + 2 for seed in range(20, 40))
+    assert all(class_of[100 * seed + 3] == 100 * seed + (0 if max_percent else 2) for seed in range(20, 40))
+
+
+def test_reworded_copies_are_found_at_any_length_as_by_comparing_all_pairs_without_bands(spark):
+    # Made up for the test: copies in which every 40th, 12th or third word is replaced.
+    texts = []
+    for seed, length in enumerate([100, 300, 600, 1500, 4000] * 2):
+        words, others = prose(seed, length).split(), prose(seed + 100, length).split()
+        for every in (length + 1, 40, 12, 3):
+            texts.append(" ".join(word if at % every else others[at - 1] for at, word in enumerate(words, start=1)))
+
+    def is_near(first: str, second: str) -> bool:
+        return edit_distance_within(first, second, max(len(first), len(second)) // 10) is not None
+
+    component = classes(texts, is_near)
+    found = {row.doc_id: row.class_id for row in edited_copies(documents(spark, enumerate(texts))).collect()}
+    assert found == {n: min(map(texts.index, component[text])) for n, text in enumerate(texts)}
+    assert all(found[n + 1] == found[n + 2] == n != found[n + 3] for n in range(0, len(texts), 4))
 
 
 def test_an_empty_table_stays_empty(spark):
