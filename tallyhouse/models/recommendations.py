@@ -50,7 +50,7 @@ def recommend(orders: DataFrame, start: date, count: int = 10, min_share: float
     A product's score is its popularity plus its pull as a companion of the buyer's own products. Buyers
     are never paired with the whole catalog. A product without pull can be among the best only if it
     is among the ``count`` most popular that the buyer lacks, so scoring those gives the exact result.
-    A companion was bought with the product more than once, and in at least ``min_share`` of all its pairings.
+    A companion was bought with the product more than once, and in at least ``min_share`` of its repeated pairings.
     """
     baskets = checkout_baskets(orders.where(ordered_between(None, start - timedelta(days=1))))
     bought = materialize(
@@ -63,7 +63,7 @@ def recommend(orders: DataFrame, start: date, count: int = 10, min_share: float
 
     # From here to the last join, a product goes by its place in popularity.
     places = popular.select("product_id", "place")
-    companions = baskets.companions(min_share, PRIOR_PAIRINGS).where(F.col("count") > 1)
+    companions = baskets.companions(min_share, PRIOR_PAIRINGS)
     companions = materialize(companions.selectExpr("a AS product_id", "b AS companion", "share"))
     pulls = materialize(salted_lookup(companions, places.toDF("companion", "place"), ["companion"]))
     with_counts = salted_lookup(bought.drop("age"), buyers, ["user_id"])

@@ -7,7 +7,6 @@ set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). What remains of a wid
 tiles, so that no join key has more than about ``TILE`` rows on either side.
 """
 
-import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -114,28 +113,52 @@ class Baskets:
         return candidates, self._probe(candidates, held, rest)
 
     def companions(self, min_share: float, prior: int = 0) -> DataFrame:
-        """Each item ``b`` with at least ``min_share`` of the pairings of an item ``a``: their ``count`` and ``share``.
+        """Each ``b`` with at least ``min_share`` of the repeated pairings of ``a``: their ``count`` and ``share``.
 
-        An item has a pairing with every other item of each of its baskets, and ``prior`` more. A wide basket adds
-        more to these than it could add to any share. So the candidates, at most ``1 / min_share`` for an item, all
-        come from the narrow baskets, and wide ones are never paired, only probed.
+        An item's repeated pairings are the counts of all its pairs that share two baskets or more, and ``prior``
+        more. Items that it met only once, as most of a huge basket, thus take nothing from its companions.
         """
-        if self._tile * min_share < 1:
-            return Baskets(self.items, math.ceil(1 / min_share) + 1).companions(min_share, prior)
-        links = both_ways(self.narrow_links)
-        pairings = links.selectExpr("a", "count AS pairings", "0 AS wide")
         if self.has_wide:
-            pairings = pairings.union(self.wide_items.selectExpr("item", "size - 1", "1"))
-        totals = pairings.groupBy("a").agg((F.sum("pairings") + prior).alias("total"), F.sum("wide").alias("wide"))
-        found = salted_lookup(links, materialize(totals), ["a"]).where(F.expr("(count + wide) / total") >= min_share)
-        found = found.select("a", "b", "total", "count")
-        if self.has_wide:
-            found, members = materialize(found), self.wide_items.select("number", "item")
-            asked = salted_lookup(members.withColumnRenamed("item", "a"), found, ["a"], "inner")
-            confirmed = lookup(asked, members.withColumnRenamed("item", "b"), ["number", "b"], "left_semi")
-            found = found.union(confirmed.select("a", "b", "total", F.lit(1)))
-            found = found.groupBy("a", "b", "total").agg(F.sum("count").alias("count"))
-        return found.selectExpr("a", "b", "count", "count / total AS share").where(F.col("share") >= min_share)
+            links, pairings = self._companion_candidates(min_share, prior)
+        else:
+            links = pairings = both_ways(materialize(self.frequent_pairs(2)))
+        totals = materialize(pairings.groupBy("a").agg((F.sum("count") + prior).alias("total")))
+        found = salted_lookup(links, totals, ["a"]).withColumn("share", F.try_divide("count", "total"))
+        return found.where(F.col("share") >= min_share).select("a", "b", "count", "share")
+
+    def _companion_candidates(self, min_share: float, prior: int) -> tuple[DataFrame, DataFrame]:
+        """Counted pairs that include all companions, and rows whose ``count`` sums to the repeated pairings of ``a``.
+
+        Items that lie in the same wide baskets are paired as one group, whose widest basket is only probed. A group's
+        pairings set the support that its companions need, and only pairs of groups that have it are spelled out.
+        """
+        groups = self._groups_by_wide_baskets()
+        leaders = groups.where("item = leader").select("item", "members")
+        led = Baskets(self.wide_items.join(leaders, "item").selectExpr("number AS basket", "item"), self._tile)
+        within = led.item_counts.where("count > 1").selectExpr("item AS a", "item AS b", "count")
+        met = materialize(both_ways(led.frequent_pairs(2)).unionByName(within))
+        sized = salted_lookup(met, leaders.toDF("b", "members"), ["b"])
+        reach = materialize(sized.groupBy("a").agg(F.expr("sum(count * (members - int(a = b))) AS pairings")))
+
+        strong = salted_lookup(met, reach, ["a"]).where(F.try_divide("count", F.col("pairings") + prior) >= min_share)
+        for end in "ba":
+            members = groups.selectExpr(f"leader AS {end}", "item")
+            strong = salted_lookup(materialize(strong), members, [end], "inner")
+            strong = strong.withColumn(end, F.col("item")).select("a", "b", "count")
+
+        narrow = self.narrow_links
+        asked = salted_lookup(narrow, self.wide_items.selectExpr("item AS a", "number"), ["a"], "inner")
+        probed = lookup(asked, self.wide_items.selectExpr("item AS b", "number"), ["number", "b"], "left_semi")
+        mixed = narrow.selectExpr("a", "b", "count", "0 AS wide").union(probed.selectExpr("a", "b", "1", "1"))
+        mixed = mixed.groupBy("a", "b").agg(F.sum("count").alias("count"), F.sum("wide").alias("wide"))
+        mixed = both_ways(materialize(mixed.where("count > 1")))
+
+        links = strong.where("a <> b").unionByName(mixed.drop("wide"))
+        links = materialize(links.groupBy("a", "b").agg(F.max("count").alias("count")))
+        through_wide = salted_lookup(groups, reach.toDF("leader", "pairings"), ["leader"], "inner")
+        # The wide baskets of a pair that shares two of them are already among its groups' pairings.
+        further = mixed.selectExpr("a", "count - if(wide > 1, wide, 0) AS count")
+        return links, further.union(through_wide.select("item", "pairings"))
 
     def occurrences(self, min_shared: int) -> DataFrame:
         """The keys, ``a`` and ``b``, with ``a < b``, for every basket of every pair that shares ``min_shared``.

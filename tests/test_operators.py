@@ -172,15 +172,24 @@ def test_similar_pairs_are_exact_with_far_fewer_candidates_than_pairs(large_scal
     assert 0 < len(expected) <= candidates.count() < 0.7 * sum(n >= 2 for n in shared.values())
 
 
-def test_companions_are_exact_although_wide_baskets_are_never_paired(spark, overlapping_contents, monkeypatch):
-    shared = Counter(pair for basket in overlapping_contents for pair in permutations(basket, 2))
+@pytest.mark.parametrize("tile", [16, 64])
+def test_companions_are_exact_shares_of_the_repeated_pairings(spark, overlapping_contents, tile):
+    contents = overlapping_contents + [list(range(200, 220))] * 2 + [[200, 201], [0, 202]]
+    shared = Counter(pair for basket in contents for pair in permutations(basket, 2))
+    shared = Counter({pair: n for pair, n in shared.items() if n > 1})
     totals = Counter(a for a, _ in shared.elements())
     expected = [(a, b, n, n / (totals[a] + 5)) for (a, b), n in shared.items() if n / (totals[a] + 5) >= 0.04]
-    monkeypatch.delattr(Baskets, "_tiled_join")
-    assert_rows(as_baskets(spark, overlapping_contents, tile=16).companions(0.04, prior=5), expected)
+    assert_rows(as_baskets(spark, contents, tile).companions(0.04, prior=5), expected)
     assert expected
 
 
+def test_huge_baskets_leave_real_companions_in_place_and_are_not_spelled_out(large_scale_spark):
+    size = 50_000
+    contents = [[0, 1]] * 30 + [list(range(1, size))] + [list(range(size, 2 * size))] * 2
+    found = as_baskets(large_scale_spark, contents, tile=64).companions(0.02, prior=10)
+    assert_rows(found, [(0, 1, 30, 0.75), (1, 0, 30, 0.75)])
+
+
 def test_items_in_the_same_wide_baskets_have_their_neighbours_counted_once(spark):
     size = 30_000
     contents = [list(range(start, start + size)) for start in (0, 0, size // 2, size)] + [[0, 2 * size - 1], [0, 1]]
