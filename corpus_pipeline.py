@@ -20,6 +20,8 @@ from tallyhouse.scratch import materialize
 
 # Low enough for a document that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
+# Short enough for a passage of 51 words of ordinary length.
+MIN_REPEAT_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +49,12 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes or more that occur twice, and count the ``n_chars`` of cut texts anew.
+    """Cut out all passages of 250 bytes or more that occur twice, and count the ``n_chars`` of cut texts anew.
 
     A document that loses all of its text goes. One that loses nothing, as a null or empty one, stays as it is.
     """
     is_cut = F.size("spans") > 0
-    cleaned = remove_repeats(wrapped(docs, text=F.col("text")), length=400)
+    cleaned = remove_repeats(wrapped(docs, text=F.col("text")), length=MIN_REPEAT_BYTES)
     shortened = F.col("row").withField("text", F.col("kept_text"))
     shortened = shortened.withField("n_chars", F.length("kept_text").cast("long"))
     first_span = F.get("spans", 0)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, run
 from tallyhouse.llm.tables import SCHEMAS
 from tallyhouse.scratch import materialize
 from tests.llm.corpora import SYLLABLES, odd_rows, prose, with_clashing_columns
@@ -49,6 +49,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {piece.doc_id for piece in STAGES[-1][1](spark, docs, data_dir).collect()} == left
 
 
+def test_a_shared_passage_of_51_words_is_cut_and_clean_documents_stay(spark):
+    passage, clean = prose(2, 51), {n: text for n, (text, _) in CLEAN.items()}
+    assert len(passage.encode()) < 400
+    texts = clean | {8: f"{prose(8, 200)}<{passage}", 9: f"{passage}>{prose(9, 200)}"}
+    docs = frame(spark, SCHEMAS["documents"], [(n, text, "aa", "web", len(text)) for n, text in texts.items()])
+    found = {row.doc_id: row.text for row in cut_repeated_passages(spark, docs, "unused").collect()}
+    assert found == clean | {8: f"{prose(8, 200)}<", 9: f">{prose(9, 200)}"}
+
+
 @pytest.fixture(scope="module")
 def odd_runs(request, spark, tmp_path_factory):
     def prepare(number, rows_left):
