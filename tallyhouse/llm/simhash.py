@@ -75,7 +75,8 @@ def near_links(
 
     small = index.join(crowded, "variant", "left_anti")
     near = f"a.fingerprint < b.fingerprint AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance:d}"
-    pairs = small.alias("a").join(small.alias("b"), F.expr(f"a.variant = b.variant AND {near}"))
+    # Spark would broadcast the index by its size before each fingerprint became 64 rows.
+    pairs = small.alias("a").join(small.alias("b").hint("merge"), F.expr(f"a.variant = b.variant AND {near}"))
     links = pairs.selectExpr("a.fingerprint AS a", "b.fingerprint AS b")
     if crowded.isEmpty():
         return links.distinct()

@@ -7,6 +7,7 @@ import xxhash
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicates, near_links
+from tallyhouse.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpora import classes, documents, odd_rows, prose, table_rows, with_clashing_columns
 from tests.shops import frame
@@ -71,3 +72,23 @@ def test_the_query_gives_hexadecimal_fingerprints(spark, small_corpus_dir):
     rows = grouped(table_rows(small_corpus_dir, "documents", "doc_id", "text"))
     expected = [(doc_id, f"{own:016x}", *group) for doc_id, own, *group in rows]
     assert_rows(queries.simhash_near_dedup(spark, small_corpus_dir), expected)
+
+
+def broadcast_tables(rows) -> list[str]:
+    """The plan of each table that Spark means to gather and send to all tasks."""
+    waiting, found = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting.extend(node.children().apply(at) for at in range(node.children().size()))
+        if node.nodeName() == "BroadcastExchange":
+            found.append(node.toString())
+    return found
+
+
+def stored_strangers(spark):
+    return materialize(spark.range(200, numPartitions=1).selectExpr("xxhash64(id) AS fingerprint"))
+
+
+def test_the_index_of_variants_is_not_broadcast_however_small_the_table_of_fingerprints(spark):
+    links = near_links(stored_strangers(spark), 4)
+    assert [plan for plan in broadcast_tables(links) if "Generate" in plan] == []
