@@ -20,7 +20,7 @@ from tallyhouse.llm.expressions import or_empty, unwrapped, wrapped
 from tallyhouse.llm.hamming import spanning_links
 from tallyhouse.llm.sparse import sparse_join
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup, salted_lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup, salted_lookup
 from tallyhouse.scratch import materialize
 
 SEED = 42
@@ -72,8 +72,10 @@ def near_links(
     index = fingerprints.select("fingerprint", F.explode(_variants(max_distance)).alias("variant"))
     sizes = index.groupBy("variant").count().where(F.col("count") > small_bucket)
     crowded = materialize(sizes.select("variant", F.ceil(F.col("count") / tile).alias("tiles")))
+    # Left to choose, Spark may take the index for the smaller side of a join with the crowded buckets.
+    buckets = crowded.hint("broadcast" if fits_broadcast(crowded) else "merge")
 
-    small = index.join(crowded, "variant", "left_anti")
+    small = index.join(buckets, "variant", "left_anti")
     near = f"a.fingerprint < b.fingerprint AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance:d}"
     # Spark would broadcast the index by its size before each fingerprint became 64 rows.
     pairs = small.alias("a").join(small.alias("b").hint("merge"), F.expr(f"a.variant = b.variant AND {near}"))
@@ -81,7 +83,7 @@ def near_links(
     if crowded.isEmpty():
         return links.distinct()
 
-    members = index.join(crowded, "variant").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+    members = index.join(buckets, "variant").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
     tiles = members.groupBy("variant", "tiles", "tile").agg(F.collect_list("fingerprint").alias("members"))
     lower = tiles.selectExpr("variant", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "members AS ours")
     upper = tiles.selectExpr("variant", "explode(sequence(0, tile)) AS low", "tile AS high", "members AS theirs")

@@ -92,3 +92,8 @@ def stored_strangers(spark):
 def test_the_index_of_variants_is_not_broadcast_however_small_the_table_of_fingerprints(spark):
     links = near_links(stored_strangers(spark), 4)
     assert [plan for plan in broadcast_tables(links) if "Generate" in plan] == []
+
+
+def test_the_index_of_variants_is_not_broadcast_to_a_larger_table_of_crowded_buckets(spark):
+    links = near_links(stored_strangers(spark), 4, small_bucket=0)
+    assert [plan for plan in broadcast_tables(links) if "Generate" in plan] == []
