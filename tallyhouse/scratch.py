@@ -44,13 +44,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _open_space.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for a result that is read again or ends a loop's step.
 
     Unlike a cache, the table survives the loss of executors. Unlike ``checkpoint()``, it can be read a
     column at a time and has a known size, from which Spark decides whether to broadcast it.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
-    return _stored_at(scratch_folder(rows.sparkSession, "table"), rows)
+    return _stored_at(scratch_folder(rows.sparkSession, "table"), rows, compression)
 
 
 def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -60,6 +61,6 @@ def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
         return _stored_at(path, compute())
 
 
-def _stored_at(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
+def _stored_at(path: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -1,8 +1,8 @@
 """A folder of delivered CSV files as a landing zone.
 
 Files are read as plain text, so that a huge file is shared among many tasks and every file keeps its
-own header. The text is never copied: a first scan leaves one row per split, with its number of lines and
-its first line, and later scans number their lines from those rows.
+own header. A first scan leaves one row per split, with its number of lines and its first line, and later
+scans number their lines from those rows. The text is copied, compressed, only if a line leaves a quote open.
 """
 
 from collections.abc import Collection

@@ -3,8 +3,18 @@
 A line that leaves a quoted cell open starts a record. The record ends at the first later line that closes the cell
 properly, with a quote followed by a comma or the line's end, and opens no other. If the next quote is of any other
 kind, or the file ends first, the opening quote was a stray one: its line stays by itself, as do those after it.
+
+Nearly all records are put together by the task that reads them. Only the lines at the edges of its batches depend on
+text that it cannot see, and only records among those are shuffled.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +23,65 @@ from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.operators.running import running_maxima, running_sums
 from tallyhouse.scratch import materialize
 
+# Tasks get this module's functions with their code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LINE = ["file_name", "line_no", "csv_line"]
+
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """From rows of ``file_name``, ``line_no`` and ``csv_line`` to one per record, under the number of its first line.
 
     Records may have any number of lines. One that is too large for a single value fails the job.
     """
+    schema = "file_name string, line_no bigint, csv_line string, is_whole boolean"
+    # Batches may be cut differently in another scan, so they are stored before anything depends on their edges.
+    stored = materialize(_with_quote_marks(lines).mapInArrow(_join_within_batches, schema), compression="zstd")
+    return stored.where("is_whole").select(_LINE).union(_join_across_tasks(stored.where("NOT is_whole").select(_LINE)))
+
+
+def _with_quote_marks(lines: DataFrame) -> DataFrame:
+    """Add whether a line ``opens`` a cell, and whether it ``stops`` an open record and ``closes`` it properly."""
+    has_quote = """contains(csv_line, '"')"""
+    return lines.selectExpr(
+        *_LINE,
+        f"{ends_inside_quotes('csv_line')} AS opens",
+        f"{has_quote} AND NOT ({keeps_quotes_open('csv_line')}) AS stops",
+        f"{has_quote} AND {closes_open_cell('csv_line')} AS closes",
+    )
+
+
+def _join_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the records that a batch shows to be whole, and pass its other lines on as they are.
+
+    No cell is open after a line that stops and does not open, whatever came before. So all that lies between two such
+    lines, in a run of consecutive lines of one file, can be read by itself.
+    """
+    for batch in filter(len, batches):
+        names, numbers, texts, *marks = batch.columns
+        opens, stops, closes = (mark.to_numpy(zero_copy_only=False) for mark in marks)
+        other_file = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+        runs = np.cumsum(np.r_[False, other_file | (np.diff(numbers.to_numpy()) != 1)])
+        resets = stops & ~opens
+        passed, reset_runs = np.cumsum(resets) - resets, np.r_[-1, runs[resets], -1]
+        is_whole = (reset_runs[passed] == runs) & (reset_runs[passed + 1] == runs)
+
+        starts, stoppers = np.flatnonzero(opens & is_whole), np.flatnonzero(stops)
+        ends = stoppers[np.searchsorted(stoppers, starts, side="right")]
+        is_first, last_end = np.ones(len(batch), bool), -1
+        for start, end in np.c_[starts, ends][closes[ends]].tolist():
+            if start > last_end:
+                is_first[start + 1 : end + 1], last_end = False, end
+
+        firsts = np.flatnonzero(is_first)
+        grouped = pa.ListArray.from_arrays(np.r_[firsts, len(batch)], texts)
+        records = pc.binary_join(grouped, pa.scalar("\n", texts.type))
+        columns = [names.take(firsts), numbers.take(firsts), records, pa.array(is_whole[firsts])]
+        yield pa.record_batch(columns, names=[*_LINE, "is_whole"])
+
+
+def _join_across_tasks(lines: DataFrame) -> DataFrame:
+    """Join the records among lines that lie anywhere and in any order."""
     parts = materialize(_multiline_records(lines))
     parts = broadcast_if_few(parts, parts.count())
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "csv_line")))["csv_line"]
@@ -34,14 +97,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
 def _multiline_records(lines: DataFrame) -> DataFrame:
     """``file_name``, ``line_no`` and the ``record``'s first line, for the lines of records that have several."""
     marks = (
-        lines.where("""contains(csv_line, '"')""")
-        .selectExpr(
-            "file_name",
-            "line_no",
-            f"{ends_inside_quotes('csv_line')} AS opens",
-            f"NOT ({keeps_quotes_open('csv_line')}) AS stops",
-            f"{closes_open_cell('csv_line')} AS closes",
-        )
+        _with_quote_marks(lines)
+        .drop("csv_line")
         .where("opens OR stops")
         .selectExpr("*", "int(stops) AS stoppers", "int(opens AND stops AND closes) AS flips")
     )

@@ -18,6 +18,7 @@ from tallyhouse.scratch import scratch_folder, scratch_space
 from tallyhouse.sources.csv_folder import CsvFolder
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shops import ORDER_HEADER, corner_shop, odd_files, write_files
+from tests.work import measured
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -131,3 +132,25 @@ def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_p
     assert_rows(lines, [])
     with pytest.raises(LoadError, match="no input folder"):
         read_all(spark, tmp_path / "mistyped")
+
+
+def test_records_with_line_breaks_are_put_together_without_shuffling_their_lines(spark, tmp_path):
+    records = [f'{number},"a\nb\nc"' if number % 2 else f'{number},"a"' for number in range(4000)]
+    with measured(spark) as work:
+        found = read_all(spark, write_files(tmp_path, {"notes.csv": ["id,note", *records]}))[1].collect()
+    assert sorted(row.csv_line for row in found) == sorted(records)
+    assert work.shuffled_rows < len(records) / 10
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_records_do_not_depend_on_where_batches_end(spark, tmp_path, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    kinds = [["1,x"], ['2,"x"'], ['3,"x\n\ny"'], ['4,"x\ny","z\n"'], ['5,"x\n",z'], ['6,"cut', "7,x", '8,13" pan']]
+    files, expected, chance = {}, [], random.Random(4)
+    for name in ("a.csv", "b.csv"):
+        files[name], number = ["a,b,c"], 2
+        for record in [record for kind in chance.choices(kinds, k=150) for record in kind]:
+            files[name].append(record)
+            expected.append((name, number, record))
+            number += record.count("\n") + 1
+    assert_rows(read_all(spark, write_files(tmp_path, files))[1], expected)
