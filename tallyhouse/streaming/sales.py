@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.common import present
 from tallyhouse.functions.orders import is_completed, order_day
+from tallyhouse.operators.sizing import spread
 from tallyhouse.parallel import meanwhile
 from tallyhouse.reports.summary import SUMMARY_SCHEMA, TOTALS_SCHEMA, add_up, category_totals, summarise
 from tallyhouse.scratch import materialize
@@ -80,11 +81,10 @@ class TrendingProducts(StreamJob):
         starts = DayRanges.covering(daily, F.col("day")).widened(before=self._reach)
         # Spark keeps only each task's best rows per window before it shuffles for this ranking.
         rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("units"), "product_id"))
+        units = self._units.read(starts.widened(after=self._reach), before=batch_id).unionByName(daily)
         leaders = (
-            self._units.read(starts.widened(after=self._reach), before=batch_id)
-            .unionByName(daily)
             # A product has one row per day and batch. Gathering those spares shuffling each once per window.
-            .repartition("product_id")
+            spread(units, units.count() * (self._reach + 1), "product_id")
             .withColumn("window_start", F.explode(F.sequence(F.date_sub("day", self._reach), "day")))
             .where(starts.contain("window_start"))
             .groupBy("window_start", "product_id")
