@@ -35,9 +35,12 @@ def completed_with_totals(orders: DataFrame) -> DataFrame:
     return orders.where(is_completed()).withColumn("order_total", order_total())
 
 
-def with_category(orders: DataFrame, products: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def with_category(
+    orders: DataFrame, products: DataFrame, sample: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
     """Add the category of the product's first catalog line; null for an unknown or missing product."""
-    return salted_lookup(orders, catalog_entries(products, "category"), ["product_id"], sample=sample)
+    categories = catalog_entries(products, "category")
+    return salted_lookup(orders, categories, ["product_id"], sample=sample, row_count=row_count)
 
 
 def _numbered(listing: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.common import quoted
+from tallyhouse.operators import sizing
 
 # A key is hot if it is on one in this many rows, so no more than this many keys can be.
 MAX_HOT_KEYS = 100
@@ -29,20 +30,28 @@ def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
 
 
-def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left", row_count: int | None = None
+) -> DataFrame:
     """Join ``details`` to ``rows`` on ``keys``, with a null key matching a null key.
 
     Rows meet by a hash of their keys and are then compared exactly. A single 64-bit key gets Spark's fastest
     hash table and sort, which makes this two to three times as fast as joining with ``<=>``. It also gives
     both sides a shuffle of their own, without which adaptive execution cannot split a hot key's partition.
+
+    With a ``row_count``, both sides are instead spread over enough tasks for that many rows. No key may then be hot.
     """
     rows, details = _with_same_key_types(rows, details, keys)
     renamed = {key: f"_details_{key}" for key in keys}
     ours, theirs = [quoted(key) for key in renamed], [quoted(key) for key in renamed.values()]
-    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
+    our_hash, their_hash = (f"xxhash64({', '.join(names)})" for names in (ours, theirs))
     same_keys = [f"coalesce({a} = {b}, {a} IS NULL AND {b} IS NULL)" for a, b in zip(ours, theirs, strict=True)]
-    condition = F.expr(" AND ".join([same_hash, *same_keys]))
-    return rows.join(details.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    condition = F.expr(" AND ".join([f"{our_hash} = {their_hash}", *same_keys]))
+    details = details.withColumnsRenamed(renamed)
+    if row_count is not None:
+        rows = sizing.spread(rows, row_count, F.expr(our_hash))
+        details = sizing.spread(details, row_count, F.expr(their_hash)).hint("merge")
+    return rows.join(details, condition, how).drop(*renamed.values())
 
 
 def lookup_for_sums(
@@ -61,19 +70,25 @@ def lookup_for_sums(
 
 
 def salted_lookup(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left", sample: DataFrame | None = None
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """A ``lookup`` for rows that must stay as they are, such as order lines.
 
     If they have to be shuffled, one pass over their keys first finds the hot ones. The rows of those are
     spread over all tasks, each of which gets a copy of their details. Where ``rows`` are costly to compute,
     that pass can read a ``sample`` of the keys instead; this affects the spread, never the result.
+    Nor does a ``row_count``, which sets the number of tasks of that shuffle.
     """
     if fits_broadcast(details):
         return lookup(rows, details, keys, how)
     # Unlike a random number, a row's partition is the same when a lost task is run again.
     salted, copies = salt_hot_keys(rows, details, keys, F.spark_partition_id(), sample)
-    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return lookup(salted, copies, [*keys, "_salt"], how, row_count).drop("_salt")
 
 
 def salt_hot_keys(

@@ -10,9 +10,13 @@ from tallyhouse.operators.calendar import fill_gaps
 from tallyhouse.operators.dedup import catalog_entries, last_per_key
 from tallyhouse.operators.enrich import with_category
 from tallyhouse.operators.joins import lookup, lookup_for_sums
+from tallyhouse.operators.sizing import spread
 
 BASELINE_WEEKS = 8
 
+# One buyer's orders of a month and category, such as the guest account's, are summed by up to this many tasks.
+_TASKS_PER_BUYER = 16
+
 
 def _sales_with(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Amounts of ``revenue``, also as ``exact`` decimals, with their ``order_day`` and the product's ``details``."""
@@ -90,23 +94,32 @@ def revenue_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue and buyers by month and category, with subtotals for both and a grand total.
 
     ``level`` tells a subtotal from a group whose month or category is really unknown. Orders are summed per
-    buyer before they are expanded to the four levels.
+    buyer, and a buyer's sums meet in one task before they are expanded to the four levels. Tasks thus count
+    different buyers, and their counts only have to be added.
     """
     sales = orders.where(is_completed()).select(
         order_month().alias("month"), "product_id", "user_id", "qty", line_value().alias("value")
     )
-    level = F.element_at(F.lit(["month_category", "month", "category", "total"]), F.grouping_id().cast("int") + 1)
+    row_count, keys = orders.count(), ["month", "category", "user_id", "_salt"]
+    sums = [F.sum(name).alias(name) for name in ("orders", "qty", "value")]
+    sales = with_category(sales, products, row_count=row_count).withColumns(
+        {"orders": F.lit(1), "_salt": F.spark_partition_id() % _TASKS_PER_BUYER}
+    )
+    by_buyer = spread(sales, row_count, *keys).groupBy(keys).agg(*sums).drop("_salt")
+    # Unlike a cube, a generator keeps the partitioning by buyer.
+    levels = ["month_category", "month", "category", "total"]
+    group = [F.when(F.col("level").contains(name), F.col(name)).alias(name) for name in ("month", "category")]
     return (
-        with_category(sales, products)
-        .groupBy("month", "category", "user_id")
-        .agg(F.count("*").alias("orders"), F.sum("qty").alias("qty"), F.sum("value").alias("value"))
-        .cube("month", "category")
+        spread(by_buyer, len(levels) * row_count, "user_id")
+        .withColumn("level", F.explode(F.lit(levels)))
+        .groupBy("level", *group, "user_id")
+        .agg(*sums)
+        .groupBy("level", "month", "category")
         .agg(
-            level.alias("level"),
             F.sum("orders").alias("order_count"),
             sum_or_zero("qty").alias("units"),
             sum_or_zero("value").alias("revenue"),
-            F.count_distinct("user_id").alias("buyers"),
+            F.count("user_id").alias("buyers"),
         )
         .withColumn("order_month", month_label("month"))
         .select("level", "order_month", "category", "order_count", "units", "revenue", "buyers")

@@ -53,3 +53,9 @@ def test_trending_tasks_leave_room_for_seven_windows_per_day_and_product(outgrow
     lines = history(*[{"product_id": product} for product in range(TASK_ROWS)])
     work = work_of("stream_trending_products", outgrown_spark, write_tables(tmp_path, {"order_history": lines}))
     assert work.most_tasks >= 7
+
+
+def test_rollup_tasks_stay_small_and_no_row_is_shuffled_once_per_level(outgrown_spark, busy_dir):
+    work = work_of("revenue_rollup", outgrown_spark, busy_dir)
+    assert work.rows_per_task < 1.1 * TASK_ROWS
+    assert work.shuffled_rows < 3 * LINES
