@@ -9,6 +9,7 @@ from tallyhouse.functions.common import or_zero
 from tallyhouse.functions.orders import ordered_between
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.operators.running import running_sums
+from tallyhouse.operators.sizing import spread
 from tallyhouse.reports.baskets import checkout_baskets
 from tallyhouse.scratch import materialize
 
@@ -44,6 +45,13 @@ def _best_places(buyers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     return behind_owned.union(buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(count)))))
 
 
+def _pull_count(owned: DataFrame, pulls: DataFrame) -> int:
+    """How many rows pairing the owners of each product with its companions gives, without pairing them."""
+    owners, companions = (rows.groupBy("product_id").count() for rows in (owned, pulls))
+    both = owners.toDF("product_id", "owners").join(companions, "product_id")
+    return both.agg(F.sum(F.col("owners") * F.col("count"))).first()[0] or 0
+
+
 def recommend(orders: DataFrame, start: date, count: int = 10, min_share: float = MIN_COMPANION_SHARE) -> DataFrame:
     """For each buyer, the ``count`` best products that they had not bought before ``start``.
 
@@ -66,27 +74,30 @@ def recommend(orders: DataFrame, start: date, count: int = 10, min_share: float
     companions = baskets.companions(min_share, PRIOR_PAIRINGS)
     companions = materialize(companions.selectExpr("a AS product_id", "b AS companion", "share"))
     pulls = materialize(salted_lookup(companions, places.toDF("companion", "place"), ["companion"]))
-    with_counts = salted_lookup(bought.drop("age"), buyers, ["user_id"])
-    owned = materialize(salted_lookup(with_counts, places, ["product_id"], sample=bought))
+    purchase_count = bought.count()
+    with_counts = salted_lookup(bought.drop("age"), buyers, ["user_id"], row_count=purchase_count)
+    owned = materialize(salted_lookup(with_counts, places, ["product_id"], sample=bought, row_count=purchase_count))
 
-    pulled = salted_lookup(owned.drop("place"), pulls, ["product_id"], "inner").select(
+    pulled = salted_lookup(owned.drop("place"), pulls, ["product_id"], "inner", row_count=purchase_count).select(
         "user_id",
         "place",
         (COMPANION_WEIGHT * F.col("share") / F.sqrt("owned_count")).alias("pull"),
         F.lit(False).alias("is_owned"),
     )
     best_sellers = _best_places(buyers, owned, count)
+    offered = pulled.union(best_sellers.select("user_id", "place", F.lit(0.0), F.lit(False)))
+    entries = offered.union(owned.select("user_id", "place", F.lit(0.0), F.lit(True)))
+    row_count = _pull_count(owned, pulls) + best_sellers.count() + purchase_count
     candidates = (
-        pulled.union(best_sellers.select("user_id", "place", F.lit(0.0), F.lit(False)))
-        .union(owned.select("user_id", "place", F.lit(0.0), F.lit(True)))
+        spread(entries, row_count, "user_id", "place")
         .groupBy("user_id", "place")
         .agg(F.sum("pull").alias("pull"), F.max("is_owned").alias("is_owned"))
         .where(~F.col("is_owned"))
     )
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
+    scored = salted_lookup(candidates, popular, ["place"], "inner", sample=best_sellers, row_count=row_count)
     return (
-        salted_lookup(candidates, popular, ["place"], "inner", sample=best_sellers)
-        .withColumn("score", F.col("popularity") + F.col("pull"))
+        spread(scored.withColumn("score", F.col("popularity") + F.col("pull")), row_count, "user_id")
         .select("user_id", rank.alias("item_rank"), "product_id", "score")
         .where(F.col("item_rank") <= count)
     )

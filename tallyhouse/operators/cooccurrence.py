@@ -220,6 +220,10 @@ class Baskets:
     def _sizes(self) -> DataFrame:
         return self.items.groupBy(self.keys).agg(F.count("*").alias("size"))
 
+    @cached_property
+    def _row_count(self) -> int:
+        return self.items.count()
+
     @cached_property
     def _census(self) -> Row:
         is_wide = F.col("size") > self._tile
@@ -233,8 +237,8 @@ class Baskets:
     def _narrow_pairs(self) -> DataFrame:
         items = lookup(self.items, self._wide, self.keys, "left_anti") if self.has_wide else self.items
         # Both sides share one shuffle, whereas a broadcast of one would be built by a single thread.
-        firsts, seconds = items.withColumnRenamed("item", "a"), items.withColumnRenamed("item", "b").hint("merge")
-        return lookup(firsts, seconds, self.keys, "inner").where("a < b")
+        firsts, seconds = items.withColumnRenamed("item", "a"), items.withColumnRenamed("item", "b")
+        return lookup(firsts, seconds, self.keys, "inner", row_count=2 * self._row_count).where("a < b")
 
     def _search(self, min_shared: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The occurrences found by pairing, the counted candidates among them, and their further occurrences.

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.registry import QUERIES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.shops import history, write_tables
 from tests.work import Work, measured
 
@@ -59,3 +59,10 @@ def test_rollup_tasks_stay_small_and_no_row_is_shuffled_once_per_level(outgrown_
     work = work_of("revenue_rollup", outgrown_spark, busy_dir)
     assert work.rows_per_task < 1.1 * TASK_ROWS
     assert work.shuffled_rows < 3 * LINES
+
+
+def test_recommendation_candidates_are_ranked_by_many_tasks_with_the_same_result(spark, outgrown_spark, busy_dir):
+    expected = QUERIES["product_recommendations"](spark, busy_dir).collect()
+    with measured(outgrown_spark) as work:
+        assert_rows(QUERIES["product_recommendations"](outgrown_spark, busy_dir), expected)
+    assert work.rows_per_task <= LINES < len(expected)
