@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.common import or_zero, present
 from tallyhouse.functions.orders import order_day
 from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.operators.sizing import spread
 from tallyhouse.parallel import side_by_side
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.versioned import DELETED
@@ -17,6 +18,7 @@ _KEY = ["user_id", "session_start"]
 _SESSION = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, checkouts bigint, order_count bigint"
 )
+_TIME_AND_ID = "inline(array(struct(order_date AS checkout, NULL AS order_id), struct(NULL AS checkout, order_id)))"
 
 
 class ShoppingSessions(StreamJob):
@@ -28,6 +30,9 @@ class ShoppingSessions(StreamJob):
     New orders extend or merge the stored sessions next to them. The longest of those, the *base*, keeps its counts,
     and only checkouts and order ids that it lacks are added. So a session that never ends is never read again. To
     tell whether an id is in it nonetheless, the stream's state remembers the slots in which each order was seen.
+
+    A session is *fresh* if it joins no stored one and no order id can lie in two of its slots. Its counts are the sums
+    of its slots' counts, so its lines are not looked at a second time.
     """
 
     def __init__(self, orders: DataFrame, folder: str, gap_minutes: int = 30):
@@ -61,14 +66,19 @@ class ShoppingSessions(StreamJob):
         short = self._short.read(new_days.widened(margin + 1, margin), before=batch_id).drop("day")
         long = self._long.read(before=batch_id)
         near = short.union(long.where(new_days.widened(margin, margin).overlap("session_start", "session_end")))
-        parts = materialize(self._parts_of_touched_sessions(arrived, near))
+        row_count = batch.count()
+        touched = materialize(self._parts_of_touched_sessions(self._new_slots(batch, row_count), near, row_count))
+        fresh = touched.where("is_fresh").selectExpr(*_KEY, "`end` AS session_end", "checkouts", "order_count")
+        parts = materialize(touched.where("NOT is_fresh"))
 
         recounted = parts.where("NOT is_base")
         days = DayRanges.covering(recounted, F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+        joining = self._lines_in(parts.where("is_new"), arrived, row_count)
         sightings = self._sightings(
-            arrived, self._placed.read(days, before=batch_id), redated.union(self._redated.read(days, before=batch_id))
+            joining, self._placed.read(days, before=batch_id), redated.union(self._redated.read(days, before=batch_id))
         )
-        changes = materialize(_changes(self._counted(parts, sightings), parts.where("NOT is_new")))
+        changes = materialize(_changes(self._counted(parts, materialize(sightings)), parts.where("NOT is_new")))
+        changes = changes.unionByName(_written(fresh))
         to_short = changes.where("NOT is_long").drop("is_long").withColumn("day", F.to_date("session_start"))
         side_by_side(
             self.spark,
@@ -80,32 +90,65 @@ class ShoppingSessions(StreamJob):
             ],
         )
 
-    def _parts_of_touched_sessions(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new slots and the stored sessions that they join, each from ``start`` to ``end``, by new session."""
-        slots = arrived.groupBy("user_id", self._slot("order_date")).agg(
-            F.min("order_date").alias("start"), F.max("order_date").alias("end")
+    def _new_slots(self, batch: DataFrame, row_count: int) -> DataFrame:
+        """Each slot with new lines, its counts, and whether it ``has_redated`` orders, which other slots have too."""
+        slots = F.coalesce("seen.slot", F.array(self._slot("order_date")))
+        lines = batch.select("user_id", "order_id", "order_date", F.explode(slots).alias("slot"))
+        return (
+            spread(lines, 2 * row_count, "user_id", "slot")
+            .selectExpr("user_id", "slot", "order_date IS NULL AS is_redated", _TIME_AND_ID)
+            .groupBy("user_id", "slot", "checkout", "order_id")
+            .agg(F.bool_or("is_redated").alias("is_redated"))
+            .groupBy("user_id", "slot")
+            .agg(
+                F.min("checkout").alias("start"),
+                F.max("checkout").alias("end"),
+                F.count("checkout").alias("checkouts"),
+                F.count("order_id").alias("order_count"),
+                F.bool_or("is_redated").alias("has_redated"),
+            )
+            .where(present("start"))
+            .drop("slot")
         )
-        parts = slots.select("user_id", "start", "end").unionByName(
-            stored.withColumnsRenamed({"session_start": "start", "session_end": "end"}), allowMissingColumns=True
+
+    def _parts_of_touched_sessions(self, slots: DataFrame, stored: DataFrame, row_count: int) -> DataFrame:
+        """The new slots and the stored sessions that they join, each from ``start`` to ``end``, by new session.
+
+        A session that ``is_fresh`` is given as one part.
+        """
+        stored = stored.withColumnsRenamed({"session_start": "start", "session_end": "end"})
+        parts = slots.withColumn("is_new", F.lit(True)).unionByName(
+            stored.withColumns({"has_redated": F.lit(False), "is_new": F.lit(False)})
         )
         in_order, session = Window.partitionBy("user_id").orderBy("start"), Window.partitionBy(*_KEY)
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("start") <= reach + F.expr(f"interval {self._gap_minutes} minutes")
         extent = F.when(~F.col("is_new"), F.struct(F.col("end") - F.col("start"), "start"))
+        is_fresh = F.bool_and("is_new").over(session) & (F.count_if("has_redated").over(session) < 2)
+        totals = {
+            name: F.when(F.col("is_fresh"), total(name).over(session)).otherwise(F.col(name))
+            for name, total in [("end", F.max), ("checkouts", F.sum), ("order_count", F.sum)]
+        }
         return (
-            parts.withColumn("is_new", F.col("checkouts").isNull())
+            spread(parts, row_count, "user_id")
             .withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
             .withColumn("session_start", F.max("opening").over(in_order))
             .withColumn("is_base", ~F.col("is_new") & (extent == F.max(extent).over(session)))
-            .withColumn("touched", F.bool_or("is_new").over(session))
-            .where("touched")
+            .withColumns({"touched": F.bool_or("is_new").over(session), "is_fresh": is_fresh})
+            .withColumns(totals)
+            .where("touched AND (NOT is_fresh OR start = session_start)")
+            .drop("opening", "touched", "has_redated")
         )
 
+    def _lines_in(self, slots: DataFrame, lines: DataFrame, row_count: int) -> DataFrame:
+        wanted = slots.select("user_id", self._slot("start").alias("slot"))
+        slotted = lines.withColumn("slot", self._slot("order_date"))
+        return salted_lookup(slotted, wanted, ["user_id", "slot"], "left_semi", row_count=row_count).drop("slot")
+
     def _sightings(self, arrived: DataFrame, stored: DataFrame, redated: DataFrame) -> DataFrame:
         """Each ``checkout`` time and ``order_id`` once per user and ``slot``, and whether it ``was_known`` there."""
         lines = arrived.withColumn("is_stored", F.lit(False)).union(stored.withColumn("is_stored", F.lit(True)))
-        both = "inline(array(struct(order_date AS checkout, NULL AS order_id), struct(NULL AS checkout, order_id)))"
-        direct = lines.select("user_id", self._slot("order_date").alias("slot"), "is_stored", F.expr(both))
+        direct = lines.select("user_id", self._slot("order_date").alias("slot"), "is_stored", F.expr(_TIME_AND_ID))
         remembered = redated.select("user_id", "order_id", F.explode("slots").alias("slot"))
         # A slot that is remembered, though no line of this batch has it, comes from an earlier batch.
         return (
@@ -146,9 +189,13 @@ class ShoppingSessions(StreamJob):
         return self._short.read().drop("day").union(self._long.read())
 
 
+def _written(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumns({"is_long": F.datediff("session_end", "session_start") > 1, DELETED: F.lit(False)})
+
+
 def _changes(sessions: DataFrame, replaced: DataFrame) -> DataFrame:
     """The new sessions, and a deletion for each stored one that none of them overwrites in its own table."""
-    written = sessions.withColumns({"is_long": F.datediff("session_end", "session_start") > 1, DELETED: F.lit(False)})
+    written = _written(sessions)
     gone = replaced.selectExpr("user_id", "start AS session_start", "datediff(`end`, start) > 1 AS is_long")
     deleted = gone.join(written, [*_KEY, "is_long"], "left_anti").withColumn(DELETED, F.lit(True))
     return written.unionByName(deleted, allowMissingColumns=True)

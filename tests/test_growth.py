@@ -66,3 +66,7 @@ def test_recommendation_candidates_are_ranked_by_many_tasks_with_the_same_result
     with measured(outgrown_spark) as work:
         assert_rows(QUERIES["product_recommendations"](outgrown_spark, busy_dir), expected)
     assert work.rows_per_task <= LINES < len(expected)
+
+
+def test_the_lines_of_new_sessions_are_not_shuffled_again_to_be_counted(outgrown_spark, busy_dir):
+    assert work_of("stream_customer_sessions", outgrown_spark, busy_dir).shuffled_rows < 6 * LINES
