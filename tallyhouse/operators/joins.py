@@ -102,10 +102,19 @@ def salt_hot_keys(
     return salted, details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key is too common for one task. This takes one pass over the keys."""
+    return bool(_hot_hashes(rows, keys))
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys)).isin(_hot_hashes(rows, keys))
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     key = F.xxhash64(*map(quoted, keys))
     commonest, total = rows.agg(F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS)), F.count("*")).first()
-    return key.isin([value for value, count in commonest if count * MAX_HOT_KEYS >= total])
+    return [value for value, count in commonest if count * MAX_HOT_KEYS >= total]
 
 
 def _with_same_key_types(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -11,8 +11,9 @@ from tallyhouse.errors import LoadError
 from tallyhouse.functions.common import or_zero, present
 from tallyhouse.functions.orders import month_label, order_day
 from tallyhouse.operators.dedup import catalog_entries, last_per_key
-from tallyhouse.operators.joins import lookup, salted_lookup
+from tallyhouse.operators.joins import has_hot_key, lookup, salted_lookup
 from tallyhouse.operators.running import running_sums
+from tallyhouse.operators.sizing import spread
 from tallyhouse.parallel import side_by_side
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.versioned import AppendTable, KeyedTable
@@ -56,33 +57,41 @@ class SalesMart:
         if number < self.facts.next_version() - 1:
             raise LoadError(f"load {number} cannot be repeated, because later loads build on it")
         lines = lines.where(present("order_id"))
-        latest, *_ = side_by_side(
+        side_by_side(
             self._spark,
             [
-                lambda: materialize(self._newer_than_stored(lines, number)),
                 lambda: self._extend_products(lines, catalog, number),
                 lambda: self._extend_customers(lines, number),
                 lambda: self._extend_dates(lines, number),
             ],
         )
-        facts = salted_lookup(latest, self.products.read().select("product_id", "product_key"), ["product_id"])
-        facts = salted_lookup(facts, self.customers.read(), ["user_id"], sample=latest)
-        self.facts.merge(facts.withColumn("date_key", date_key(order_day())).select(self.facts.read().columns), number)
+        row_count, product_keys = lines.count(), self.products.read().select("product_id", "product_key")
+        facts = self._newer_than_stored(lines.withColumn("date_key", date_key(order_day())), number, row_count)
+        facts = salted_lookup(facts, self.customers.read(), ["user_id"], sample=lines, row_count=row_count)
+        facts = salted_lookup(facts, product_keys, ["product_id"], sample=lines, row_count=row_count)
+        self.facts.merge(facts.select(self.facts.read().columns), number)
 
     def read(self) -> DataFrame:
         """Every fact with the ids and the category of its dimensions."""
-        facts = self.facts.read()
-        described = salted_lookup(facts, self.products.read().drop("product_name"), ["product_key"], "inner")
-        return salted_lookup(described, self.customers.read(), ["customer_key"], "inner", sample=facts).select(
+        entries = self.facts.entries()
+        row_count = entries.count()
+        facts, products = self.facts.read(row_count=row_count), self.products.read().drop("product_name")
+        facts = salted_lookup(facts, products, ["product_key"], "inner", entries, row_count)
+        return salted_lookup(facts, self.customers.read(), ["customer_key"], "inner", entries, row_count).select(
             *["order_id", "date_key", "product_key", "customer_key", "product_id", "user_id", "category"],
             *["order_status", "qty", "unit_price"],
         )
 
-    def _newer_than_stored(self, lines: DataFrame, number: int) -> DataFrame:
-        arrival = F.struct("file_day", "line_no")
-        stored = self.facts.read(before=number).select("order_id", arrival.alias("stored"))
-        latest = last_per_key(lines, ["order_id"], "file_day", "line_no").join(stored, "order_id", "left")
-        return latest.where(F.col("stored").isNull() | (arrival > F.col("stored"))).drop("stored")
+    def _newer_than_stored(self, lines: DataFrame, number: int, row_count: int) -> DataFrame:
+        stored = self.facts.read(before=number).selectExpr("order_id", "file_day AS stored_day", "line_no AS stored_no")
+        # Spark's own shuffle sorts the lines twice, which pays only where it drops the copies of a hot order early.
+        if not has_hot_key(lines, ["order_id"]):
+            row_count += self.facts.entries().count()
+            lines, stored = (spread(rows, row_count, "order_id") for rows in (lines, stored))
+        latest = last_per_key(lines, ["order_id"], "file_day", "line_no")
+        known = stored.selectExpr("order_id", "struct(stored_day AS file_day, stored_no AS line_no) AS stored")
+        is_newer = F.col("stored").isNull() | (F.struct("file_day", "line_no") > F.col("stored"))
+        return latest.join(known, "order_id", "left").where(is_newer).drop("stored")
 
     def _with_null(self, values: DataFrame) -> DataFrame:
         return values.union(self._spark.range(1).select(F.lit(None))).distinct()

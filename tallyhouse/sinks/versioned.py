@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.storage import Folder, escape_glob
 
@@ -81,12 +82,17 @@ class KeyedTable(_Versioned):
         self.keys = list(keys)
         self._max_changes = max_changes
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a step."""
+    def read(self, before: int | None = None, row_count: int | None = None) -> DataFrame:
+        """The table now, or as it was before a step. A ``row_count`` sets the number of tasks that fold its changes."""
         snapshot, changes = self._live_steps(before)
         if not changes:
             return self._read(snapshot)
-        return self._apply(self._read(snapshot), self._latest(changes))
+        return self._apply(self._read(snapshot), self._latest(changes, row_count))
+
+    def entries(self) -> DataFrame:
+        """The rows that ``read`` opens, outdated ones included. They show its size and hot keys without a shuffle."""
+        snapshot, changes = self._live_steps(None)
+        return self._read([*snapshot, *changes])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -121,9 +127,13 @@ class KeyedTable(_Versioned):
         folded_at, folded = self._last_step("folded", before, since=snapshot_at + 1)
         return snapshot, [*folded, *self._steps("changes", before, since=folded_at + 1).values()]
 
-    def _latest(self, changes: Sequence[str]) -> DataFrame:
+    def _latest(self, changes: Sequence[str], row_count: int | None = None) -> DataFrame:
         changed = self._read(changes, _CHANGE_COLUMNS)
-        return last_per_key(changed, self.keys, "_version") if len(changes) > 1 else changed
+        if len(changes) == 1:
+            return changed
+        if row_count is not None:
+            changed = spread(changed, row_count, *self.keys)
+        return last_per_key(changed, self.keys, "_version")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")

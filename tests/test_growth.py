@@ -70,3 +70,9 @@ def test_recommendation_candidates_are_ranked_by_many_tasks_with_the_same_result
 
 def test_the_lines_of_new_sessions_are_not_shuffled_again_to_be_counted(outgrown_spark, busy_dir):
     assert work_of("stream_customer_sessions", outgrown_spark, busy_dir).shuffled_rows < 6 * LINES
+
+
+def test_the_mart_shuffles_facts_only_to_fold_and_join_them_and_in_small_tasks(outgrown_spark, busy_dir):
+    work = work_of("sales_star_schema", outgrown_spark, busy_dir)
+    assert work.rows_per_task < 1.5 * TASK_ROWS
+    assert work.shuffled_rows < 9 * LINES
