@@ -15,6 +15,7 @@ from tallyhouse.operators.calendar import fill_gaps
 from tallyhouse.operators.dedup import catalog_entries
 from tallyhouse.operators.joins import lookup, lookup_for_sums, salt_hot_keys
 from tallyhouse.operators.running import running_sums
+from tallyhouse.operators.sizing import spread
 
 POSITION = ["product_id", "warehouse_id"]
 
@@ -43,7 +44,7 @@ def stock_as_of_order(orders: DataFrame, inventory_history: DataFrame) -> DataFr
     """Each completed line with the stock known on its order day: the sum of every warehouse's latest count.
 
     Lines are shuffled once, by product and, for a best seller, a salt from their number. Copies of a line thus
-    meet in the same task as their product's stock levels.
+    meet in the same task as their product's stock levels. The number of tasks follows the number of rows.
     """
     lines = orders.where(is_completed()).select(
         "file_day", "line_no", "order_id", "product_id", order_day().alias("order_day")
@@ -56,10 +57,11 @@ def stock_as_of_order(orders: DataFrame, inventory_history: DataFrame) -> DataFr
     )
     keys = ["product_id", "_salt"]
     salted, copies = salt_hot_keys(lines, timelines(levels, "product_id"), keys[:1], F.xxhash64("line_no"), orders)
+    row_count = orders.count() + inventory_history.count()
     return (
-        salted.repartition(*keys)
+        spread(salted, row_count, *keys)
         .distinct()
-        .join(copies.hint("merge"), keys, "left")
+        .join(spread(copies, row_count, *keys).hint("merge"), keys, "left")
         .withColumn("level", entry_on("order_day"))
         .selectExpr(*lines.columns, "coalesce(level.warehouses, 0) AS warehouse_count", "level.stock AS stock_then")
     )

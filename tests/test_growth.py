@@ -76,3 +76,7 @@ def test_the_mart_shuffles_facts_only_to_fold_and_join_them_and_in_small_tasks(o
     work = work_of("sales_star_schema", outgrown_spark, busy_dir)
     assert work.rows_per_task < 1.5 * TASK_ROWS
     assert work.shuffled_rows < 9 * LINES
+
+
+def test_orders_meet_their_stock_in_small_tasks(outgrown_spark, busy_dir):
+    assert work_of("stock_as_of_order", outgrown_spark, busy_dir).rows_per_task <= TASK_ROWS
