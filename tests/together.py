@@ -15,7 +15,8 @@ def start_together(
 
     ``prepare`` is called with a test's parameters. It may ask for other fixtures, and returns the check to run.
     """
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    own = [test for test in request.session.items if test.module is request.module]
+    tests = [test for test in own if request.fixturename in test.fixturenames]
     checks = {test.name: prepare(**test.callspec.params) for test in tests}
     pool = ThreadPoolExecutor(CONCURRENT_CASES)
     yield {name: pool.submit(check) for name, check in checks.items()}
