@@ -94,8 +94,8 @@ def revenue_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue and buyers by month and category, with subtotals for both and a grand total.
 
     ``level`` tells a subtotal from a group whose month or category is really unknown. Orders are summed per
-    buyer, and a buyer's sums meet in one task before they are expanded to the four levels. Tasks thus count
-    different buyers, and their counts only have to be added.
+    buyer, and a buyer's sums meet in one task, which marks the first of them in each group. Buyers can then be added
+    up like the amounts, so no task holds or shuffles a row per buyer and level.
     """
     sales = orders.where(is_completed()).select(
         order_month().alias("month"), "product_id", "user_id", "qty", line_value().alias("value")
@@ -106,20 +106,24 @@ def revenue_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
         {"orders": F.lit(1), "_salt": F.spark_partition_id() % _TASKS_PER_BUYER}
     )
     by_buyer = spread(sales, row_count, *keys).groupBy(keys).agg(*sums).drop("_salt")
-    # Unlike a cube, a generator keeps the partitioning by buyer.
-    levels = ["month_category", "month", "category", "total"]
-    group = [F.when(F.col("level").contains(name), F.col(name)).alias(name) for name in ("month", "category")]
+    levels = {"month_category": ["month", "category"], "month": ["month"], "category": ["category"], "total": []}
+    places = {
+        f"buyers_{name}": F.row_number().over(Window.partitionBy("user_id", *group).orderBy("month", "category"))
+        for name, group in levels.items()
+    }
+    level = F.grouping_id().cast("int") + 1
     return (
-        spread(by_buyer, len(levels) * row_count, "user_id")
-        .withColumn("level", F.explode(F.lit(levels)))
-        .groupBy("level", *group, "user_id")
-        .agg(*sums)
-        .groupBy("level", "month", "category")
+        spread(by_buyer, 2 * row_count, "user_id")
+        .withColumns(places)
+        .groupBy("month", "category", "user_id")
+        .agg(*sums, *[F.count_if(present("user_id") & (F.col(name) == 1)).alias(name) for name in places])
+        .cube("month", "category")
         .agg(
+            F.element_at(F.lit(list(levels)), level).alias("level"),
             F.sum("orders").alias("order_count"),
             sum_or_zero("qty").alias("units"),
             sum_or_zero("value").alias("revenue"),
-            F.count("user_id").alias("buyers"),
+            F.element_at(F.array(*map(F.sum, places)), level).alias("buyers"),
         )
         .withColumn("order_month", month_label("month"))
         .select("level", "order_month", "category", "order_count", "units", "revenue", "buyers")
