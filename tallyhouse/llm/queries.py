@@ -44,16 +44,22 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> D
     )
 
 
-def suffix_array_dedup(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
-    """What each document loses when all passages of 400 bytes or more that occur twice are removed."""
+def suffix_array_dedup(spark: SparkSession, data_dir: str, length: int = 400, report_length: int = 250) -> DataFrame:
+    """What each document loses when all passages of 400 bytes or more that occur twice are removed.
+
+    A shared passage of just over 50 words is mostly shorter than that, and stays. ``n_repeated`` shows it all the
+    same: it counts the bytes in repeats of 250 bytes or more, removed or not.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     size = F.octet_length(or_empty("text")).cast("long")
-    return repeats.remove_repeats(docs, length).select(
+    repeated = F.aggregate("repeated_spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return repeats.remove_repeats(docs, length, report_length=min(report_length, length)).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         _sha256("kept_bytes").alias("kept_sha256"),
+        repeated.alias("n_repeated"),
     )
 
 

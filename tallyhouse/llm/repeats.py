@@ -34,7 +34,9 @@ _NARROWING = 14
 _RANGES = pa.schema([("digest", pa.binary()), ("start", pa.int32()), ("stop", pa.int32())])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, max_anchor_bytes: int = MAX_ANCHOR_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, max_anchor_bytes: int = MAX_ANCHOR_BYTES, report_length: int | None = None
+) -> DataFrame:
     """Cut from each ``text`` all UTF-8 bytes within a string of ``length`` bytes that also starts elsewhere.
 
     Every occurrence goes, whether the other one overlaps it, is in the same text or in another row; a repeated
@@ -45,14 +47,23 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_anchor_bytes: int = M
     - ``kept_bytes``: the remaining bytes, end to end
     - ``kept_text``: the remaining text, without the characters that a span cuts through
 
+    A ``report_length`` also shows repeats that are too short to be cut, at the cost of a second search. It adds
+    ``repeated_spans``: the maximal byte ranges within repeats of that many bytes, whether they were removed or not.
+
     ``max_anchor_bytes`` bounds what one anchor may bring to a task. It does not affect the result.
     """
     if length < 1 or max_anchor_bytes > MAX_ANCHOR_BYTES:
         raise ValueError(f"length must be positive, and max_anchor_bytes at most {MAX_ANCHOR_BYTES}")
+    if report_length is not None and not 1 <= report_length <= length:
+        raise ValueError(f"report_length must be positive and at most {length}")
     use_small_batches(docs.sparkSession)
     data = or_empty("text").cast("binary")
-    search = partial(_repeated_spans, docs.select(data.alias("data")), length, (length + 1) // 2, max_anchor_bytes)
-    found = materialize_only(docs.sparkSession, search)
+    texts = docs.select(data.alias("data"))
+    if report_length is None:
+        found, reported = _search(texts, length, max_anchor_bytes), {}
+    else:
+        found = _search_both(texts, length, report_length, max_anchor_bytes)
+        reported = {"repeated_spans": F.coalesce("repeated_spans", F.array())}
     marked = sparse_join(wrapped(docs, digest=_digest(data)), found, ["digest"], "left", salted=True)
 
     spans, data = F.col("spans"), or_empty("row.text").cast("binary")
@@ -61,6 +72,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_anchor_bytes: int = M
         spans=F.coalesce(spans, F.array()),
         kept_bytes=F.when(spans.isNull(), data).otherwise(let(data, partial(_outside, spans)).cast("binary")),
         kept_text=F.when(spans.isNull(), F.col("row.text")).otherwise(let(data, partial(_characters_outside, spans))),
+        **reported,
     )
 
 
@@ -68,6 +80,17 @@ def _digest(data: Column | str) -> Column:
     return F.unhex(F.sha2(data, 256))
 
 
+def _search(texts: DataFrame, length: int, max_anchor_bytes: int) -> DataFrame:
+    search = partial(_repeated_spans, texts, length, (length + 1) // 2, max_anchor_bytes)
+    return materialize_only(texts.sparkSession, search)
+
+
+def _search_both(texts: DataFrame, length: int, report_length: int, max_anchor_bytes: int) -> DataFrame:
+    """The ``repeated_spans`` and any ``spans`` by ``digest``. A text with a long repeat always has a short one."""
+    short = _search(texts, report_length, max_anchor_bytes).withColumnRenamed("spans", "repeated_spans")
+    return short.join(_search(texts, length, max_anchor_bytes), "digest", "left")
+
+
 def _repeated_spans(texts: DataFrame, length: int, reach: int, max_anchor_bytes: int) -> DataFrame:
     """The ``digest`` and the ``spans`` of each distinct binary ``data`` that holds a repeat."""
     texts = texts.where(F.length("data") >= length).select(_digest("data").alias("digest"), "data")

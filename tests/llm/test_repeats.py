@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -93,6 +94,36 @@ def test_crowded_anchors_are_dealt_again_without_losing_a_byte(large_scale_spark
     assert_like_brute_force(result, rows, 60)
 
 
+def test_shorter_repeats_are_reported_without_changing_what_is_cut(large_scale_spark):
+    passage = prose(20, 200)
+    rows = [*odd_rows(), (20, f"<{passage[:250]}>"), (21, f"[{passage[:250]}]{passage[600:1000]}")]
+    rows += [(22, f"<{passage[300:549]}>"), (23, f"[{passage[300:549]}]"), (24, passage[600:1000])]
+    result = remove_repeats(documents(large_scale_spark, rows), report_length=250)
+    assert_like_brute_force(result, rows, 400)
+
+    repeated = removed_spans([(text or "").encode() for _, text in rows], 250)
+    expected = [
+        (doc_id, [start for start, _ in spans], [stop for _, stop in spans])
+        for (doc_id, _), spans in zip(rows, repeated, strict=True)
+    ]
+    assert_rows(result.select("doc_id", "repeated_spans.start", "repeated_spans.stop"), expected)
+
+
+@pytest.mark.parametrize("report_length", [0, 401])
+def test_reported_repeats_are_neither_empty_nor_longer_than_those_cut(spark, report_length):
+    with pytest.raises(ValueError, match="report_length"):
+        remove_repeats(documents(spark, []), report_length=report_length)
+
+
+def test_the_query_shows_a_shared_passage_of_51_words_that_is_too_short_to_cut(spark, tmp_path):
+    passage, alone = prose(30, 51), prose(31, 200)
+    assert len(passage) < 400
+    rows = [(1, f"<{passage}>"), (2, f"[{passage}]"), (3, alone), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.suffix_array_dedup(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated")
+    assert_rows(result, [(1, 0, len(passage)), (2, 0, len(passage)), (3, 0, 0), (4, 0, 0)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
@@ -100,8 +131,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_digests_what_brute_force_keeps(spark, small_corpus_dir):
     ids, texts = zip(*table_rows(small_corpus_dir, "documents", "doc_id", "text"), strict=True)
     texts, expected = [text.encode() for text in texts], []
-    for doc_id, text, spans in zip(ids, texts, removed_spans(texts, 400), strict=True):
+    repeated = [sum(stop - start for start, stop in spans) for spans in removed_spans(texts, 250)]
+    for doc_id, text, spans, n_repeated in zip(ids, texts, removed_spans(texts, 400), repeated, strict=True):
         kept = b"".join(runs_outside(text, spans))
-        expected.append((doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
-    assert any(0 < removed < size for _, size, removed, _, _ in expected)
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(text), len(text) - len(kept), len(spans), digest, n_repeated))
+    assert any(0 < removed < size for _, size, removed, _, _, _ in expected)
     assert_rows(queries.suffix_array_dedup(spark, small_corpus_dir), expected)
